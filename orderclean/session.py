@@ -33,6 +33,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
         SparkSession.builder.master(f"local[{cores}]")
         .appName("orderclean")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
