@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +12,23 @@ from orderclean.schema import SPECS
 
 
 def create_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str = "retail") -> DataFrame:
-    """Create ``database`` if missing and (re)write the eight tables into it with their declared types.
+    """Create ``database`` if missing and register the eight tables in it with their declared types.
 
-    A rerun replaces each table.  Returns (table_name, row_count) read back from the catalog.
+    Each run writes every table to a new version folder under the database location and points the
+    catalog table at it, so a rerun replaces the table's contents without appending to it and
+    without deleting files another reader may still use.  Returns (table_name, row_count) read back
+    from the catalog.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    location = spark.catalog.getDatabase(database).locationUri
+    version = uuid.uuid4().hex
     counts = []
     for name, spec in SPECS.items():
         typed = tables[name].select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns])
-        typed.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
+        path = f"{location}/{name}/v-{version}"
+        typed.write.mode("errorifexists").parquet(path)
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet", schema=spec.schema)
         counts.append(
             spark.table(f"{database}.{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"), "row_count"
