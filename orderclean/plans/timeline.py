@@ -223,3 +223,14 @@ def repair_timeline(spark: SparkSession, root: str) -> DataFrame:
     write_and_read(change_log, f"{run}/changes")
     written["order_items"] = t["order_items"]
     return V.date_scorecard(written)
+
+
+def repair_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every value the timeline repair changes: (table_name, row_id, column_name, old_value, new_value).
+
+    Runs the same repairs as ``repair_timeline`` and returns the written change log.
+    """
+    t = tables(spark, root, *SCORECARD_TABLES)
+    run = new_run_dir(spark, "repair_change_log")
+    _, change_log = run_repairs(t, run)
+    return write_and_read(change_log, f"{run}/changes")
