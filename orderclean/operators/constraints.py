@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderclean.functions.text import db_text_key, id_text
 from orderclean.schema import SPECS, TableSpec
+from orderclean.session import cut_lineage
 
 VIOLATION_COLUMNS = ["table_name", "rule", "column_name", "row_key"]
 MONEY_LIMIT = 10**8  # decimal(10,2) holds absolute values below 10^8
@@ -63,8 +64,11 @@ def check_not_null(tables: dict[str, DataFrame], specs: dict[str, TableSpec] = S
     for name, spec in specs.items():
         if not spec.required:
             continue
+        # A cheap row filter (pushed to the scan) keeps only rows with some NULL before they are
+        # expanded into one row per NULL column.
+        any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.required])
         nulls = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in spec.required]))
-        exploded = tables[name].select(spec.key, F.explode(nulls).alias("__col"))
+        exploded = tables[name].filter(any_null).select(spec.key, F.explode(nulls).alias("__col"))
         parts.append(_violations(spec, exploded, "not_null", F.col("__col")))
     return union_all(parts).distinct()
 
@@ -105,11 +109,13 @@ def check_type_limits(tables: dict[str, DataFrame], specs: dict[str, TableSpec]
     """Text longer than its declared length in characters, and money that does not fit decimal(10,2)."""
     parts = []
     for name, spec in specs.items():
-        tests = [F.when(F.char_length(c) > n, F.lit(c)) for c, n in spec.max_lengths.items()]
-        tests += [F.when(F.abs(F.col(c)) >= MONEY_LIMIT, F.lit(c)) for c in spec.money]
-        if not tests:
+        conditions = [(c, F.char_length(c) > n) for c, n in spec.max_lengths.items()]
+        conditions += [(c, F.abs(F.col(c)) >= MONEY_LIMIT) for c in spec.money]
+        if not conditions:
             continue
-        exploded = tables[name].select(spec.key, F.explode(F.array_compact(F.array(*tests))).alias("__col"))
+        any_bad = reduce(lambda a, b: a | b, [cond for _, cond in conditions])
+        tests = F.array_compact(F.array(*[F.when(cond, F.lit(c)) for c, cond in conditions]))
+        exploded = tables[name].filter(any_bad).select(spec.key, F.explode(tests).alias("__col"))
         parts.append(_violations(spec, exploded, "type_limit", F.col("__col")))
     return union_all(parts).distinct()
 
@@ -144,15 +150,14 @@ def row_violations(tables: dict[str, DataFrame], specs: dict[str, TableSpec] = S
     )
 
 
-def quarantine(
-    tables: dict[str, DataFrame], specs: dict[str, TableSpec] = SPECS
-) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """Split each table into (clean, quarantined) distinct rows.
+def quarantine(tables: dict[str, DataFrame], specs: dict[str, TableSpec] = SPECS) -> dict[str, DataFrame]:
+    """Each table's distinct rows, flagged for quarantine.
 
-    A row is quarantined if its id breaks a row-level rule, if another distinct row holds the same id,
-    or if its id is NULL.  Quarantined rows carry the sorted list of rules their id breaks.
+    A row is quarantined if its id breaks a row-level rule, if another distinct row holds the same
+    id, or if its id is NULL.  Every row carries ``rules`` (the sorted rules its id breaks, NULL if
+    none) and ``quarantined``.  The violations of all tables are computed once and shared.
     """
-    violations = row_violations(tables, specs).select("table_name", "row_key", "rule")
+    violations = cut_lineage(row_violations(tables, specs).select("table_name", "row_key", "rule"))
     out = {}
     for name, spec in specs.items():
         distinct_rows = tables[name].distinct()
@@ -171,10 +176,7 @@ def quarantine(
         )
         keyed = distinct_rows.withColumn("__row_key", key_text)
         flagged = keyed.join(rules, keyed["__row_key"].eqNullSafe(rules["row_key"]), "left")
-        bad = F.col("rules").isNotNull()
-        clean = flagged.filter(~bad).select(*spec.column_names)
-        held = flagged.filter(bad).select(*spec.column_names, "rules")
-        out[name] = (clean, held)
+        out[name] = flagged.select(*spec.column_names, "rules", F.col("rules").isNotNull().alias("quarantined"))
     return out
 
 

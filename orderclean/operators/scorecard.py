@@ -11,7 +11,7 @@ a test that looks only at ``o`` counts ``prod_X max(n_X, 1)`` joined rows, and a
 one child row ``x`` counts ``[test(o, x)]`` times the factors of the other children.  Every input is
 therefore read once and joined on ``order_id`` against one row of per-order counts; no combination of
 children is ever built.  The only pairing is the ship-date rule, which by definition compares each
-shipment with each payment of its order.
+shipment with each payment of its order; payments are first reduced to one row per instant.
 
 Customers and products are looked up by id; their copies share one id and one set of values, so
 they are reduced to one row per id with a copy count.
@@ -136,84 +136,72 @@ def _child_events(
     return reduce(lambda a, b: a.unionByName(b), [line_events, ship_events, pay_events, review_events])
 
 
-def _order_rows(orders: DataFrame, customers: DataFrame, events: DataFrame) -> DataFrame:
-    """Each order row with its customer and the per-order child counts and order-independent failures."""
-    per_order = events.groupBy("order_id").agg(
-        *[F.sum(F.when(F.col("kind") == k, F.col("weight"))).alias(f"n_{k}") for k in "SLPR"],
-        F.sum(F.when(F.col("kind") == "L", F.col("own_fail"))).alias("fail_product_update"),
-        F.sum(F.when(F.col("kind") == "S", F.col("own_fail"))).alias("fail_delivery"),
-    )
+ORDER_VARIANT = ["order_id", "customer_id", "order_date", "o_updated_at"]
+
+
+def _order_variants(orders: DataFrame) -> DataFrame:
+    """Distinct order rows as far as the rules can see them, with their number of copies ``m``."""
     o = orders.select("order_id", "customer_id", "order_date", F.col("updated_at").alias("o_updated_at"))
-    o = o.join(customer_lookup(customers), "customer_id", "left")
-    o = o.join(per_order, "order_id", "left")
-    return o.select(
-        "*",
-        *[_max1(f"n_{k}").alias(f"f_{k}") for k in "SLPR"],
-        F.greatest(F.coalesce(F.col("c_rows"), F.lit(0)), F.lit(1)).cast("bigint").alias("f_C"),
-    )
+    return o.groupBy(*ORDER_VARIANT).agg(F.count(F.lit(1)).alias("m"))
 
 
-def _factors(*kinds: str) -> Column:
-    return reduce(lambda a, b: a * b, [F.col(f"f_{k}") for k in kinds])
+def _sum_when(kind: str, value: Column) -> Column:
+    return F.coalesce(F.sum(F.when(F.col("kind") == kind, value)), F.lit(0)).cast("bigint")
 
 
-def scorecard_parts(
-    tables: dict[str, DataFrame], lo: dt.datetime = PERIOD_START, hi: dt.datetime = PERIOD_END
-) -> tuple[DataFrame, DataFrame]:
-    """(order-level contributions, child-level contributions) of the nine counters, with the order month.
+def order_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per distinct order row: its copies, child counts, failing-child counts and customer.
 
-    Summing either frame's counters over all rows, and adding the two, gives the scorecard.
+    The order rows are joined once with all child events on ``order_id`` and aggregated by order
+    row; since the grouping keys include ``order_id``, the aggregation reuses the join's
+    partitioning.  Tests against the order (created before it, paid or reviewed in time, shipped
+    after its update) are evaluated here, per child row, and summed.
     """
     events = _child_events(
         tables["shipping"], tables["order_items"], tables["products"], tables["payments"], tables["reviews"]
     )
-    o = _order_rows(tables["shop_orders"], tables["customers"], events)
-    month = F.date_format("order_date", "yyyy-MM").alias("month")
-    od, upd = F.col("order_date"), F.col("o_updated_at")
-    zero = F.lit(0).cast("bigint")
-
-    order_level = o.select(
-        month,
-        (_flag(~od.between(_ts(lo), _ts(hi))) * _factors("C", "S", "L", "P", "R")).alias("invalid_orders"),
-        (_flag(outside(upd, od, ORDER_UPDATE_DAYS)) * _factors("C", "S", "L", "P", "R")).alias(
-            "invalid_orders_updated_at"
-        ),
-        (F.coalesce(F.col("c_rows"), zero) * _flag(F.col("signup_date") >= od) * _factors("S", "L", "P", "R")).alias(
-            "invalid_signup_dates"
-        ),
-        zero.alias("invalid_product_creating_date"),
-        (F.coalesce(F.col("fail_product_update"), zero) * _factors("C", "S", "P", "R")).alias(
-            "invalid_product_updated_date"
-        ),
-        zero.alias("invalid_payment_date"),
-        zero.alias("invalid_ship_date"),
-        (F.coalesce(F.col("fail_delivery"), zero) * _factors("C", "L", "P", "R")).alias("invalid_delivery_date"),
-        zero.alias("invalid_review_dates"),
+    variants = _order_variants(tables["shop_orders"])
+    joined = variants.join(events, "order_id", "left")
+    od, upd, t, tw = F.col("order_date"), F.col("o_updated_at"), F.col("t"), F.col("t_weight")
+    counted = joined.groupBy(*ORDER_VARIANT, "m").agg(
+        *[_sum_when(k, F.col("weight")).alias(f"n_{k}") for k in "SLPR"],
+        _sum_when("L", tw * _flag(t >= od)).alias("fail_created"),
+        _sum_when("L", F.col("own_fail")).alias("fail_product_update"),
+        _sum_when("P", tw * _flag(outside(t, od, PAYMENT_DAYS))).alias("fail_payment"),
+        _sum_when("S", tw * _flag(outside(t, upd, SHIP_DAYS))).alias("fail_ship"),
+        _sum_when("S", F.col("own_fail")).alias("fail_delivery"),
+        _sum_when("R", tw * _flag(outside(t, od, REVIEW_DAYS))).alias("fail_review"),
     )
-
-    pairs = o.join(events, "order_id", "inner")
-    kind, t, tw = F.col("kind"), F.col("t"), F.col("t_weight")
-
-    def when_kind(k: str, value: Column) -> Column:
-        return F.when(kind == k, value).otherwise(zero)
-
-    child_level = pairs.select(
-        month,
-        zero.alias("invalid_orders"),
-        zero.alias("invalid_orders_updated_at"),
-        zero.alias("invalid_signup_dates"),
-        when_kind("L", tw * _flag(t >= od) * _factors("C", "S", "P", "R")).alias("invalid_product_creating_date"),
-        zero.alias("invalid_product_updated_date"),
-        when_kind("P", tw * _flag(outside(t, od, PAYMENT_DAYS)) * _factors("C", "S", "L", "R")).alias(
-            "invalid_payment_date"
-        ),
-        when_kind("S", tw * _flag(outside(t, upd, SHIP_DAYS)) * _factors("C", "L", "R")).alias("invalid_ship_date"),
-        zero.alias("invalid_delivery_date"),
-        when_kind("R", tw * _flag(outside(t, od, REVIEW_DAYS)) * _factors("C", "S", "L", "P")).alias(
-            "invalid_review_dates"
-        ),
+    with_customer = counted.join(customer_lookup(tables["customers"]), "customer_id", "left")
+    return with_customer.select(
+        "*",
+        *[F.greatest(F.col(f"n_{k}"), F.lit(1)).alias(f"f_{k}") for k in "SLPR"],
+        F.greatest(F.coalesce(F.col("c_rows"), F.lit(0)), F.lit(1)).cast("bigint").alias("f_C"),
     )
-    return order_level, child_level
+
+
+def _factors(*kinds: str) -> Column:
+    return reduce(lambda a, b: a * b, [F.col(f"f_{k}") for k in kinds])
+
+
+def counter_columns(lo: dt.datetime = PERIOD_START, hi: dt.datetime = PERIOD_END) -> dict[str, Column]:
+    """The nine counters of one order row of ``order_counts``, in joined rows."""
+    od, upd, m = F.col("order_date"), F.col("o_updated_at"), F.col("m")
+    every = _factors("C", "S", "L", "P", "R")
+    return {
+        "invalid_orders": m * _flag(~od.between(_ts(lo), _ts(hi))) * every,
+        "invalid_orders_updated_at": m * _flag(outside(upd, od, ORDER_UPDATE_DAYS)) * every,
+        "invalid_signup_dates": m
+        * F.coalesce(F.col("c_rows"), F.lit(0))
+        * _flag(F.col("signup_date") >= od)
+        * _factors("S", "L", "P", "R"),
+        "invalid_product_creating_date": m * F.col("fail_created") * _factors("C", "S", "P", "R"),
+        "invalid_product_updated_date": m * F.col("fail_product_update") * _factors("C", "S", "P", "R"),
+        "invalid_payment_date": m * F.col("fail_payment") * _factors("C", "S", "L", "R"),
+        "invalid_ship_date": m * F.col("fail_ship") * _factors("C", "L", "R"),
+        "invalid_delivery_date": m * F.col("fail_delivery") * _factors("C", "L", "P", "R"),
+        "invalid_review_dates": m * F.col("fail_review") * _factors("C", "S", "L", "P"),
+    }
 
 
 def date_scorecard(
@@ -223,18 +211,17 @@ def date_scorecard(
     counters: tuple[str, ...] = COUNTERS,
 ) -> DataFrame:
     """One row: for each rule, the number of joined rows breaking it (all NULL when there are no orders)."""
-    order_level, child_level = scorecard_parts(tables, lo, hi)
-    both = order_level.unionByName(child_level)
-    return both.agg(*[F.sum(c).cast("bigint").alias(c) for c in counters])
+    cols = counter_columns(lo, hi)
+    return order_counts(tables).agg(*[F.sum(cols[c]).cast("bigint").alias(c) for c in counters])
 
 
 def scorecard_by_month(
     tables: dict[str, DataFrame], lo: dt.datetime = PERIOD_START, hi: dt.datetime = PERIOD_END
 ) -> DataFrame:
     """The nine counters per calendar month of the order date (NULL month for undated orders)."""
-    order_level, child_level = scorecard_parts(tables, lo, hi)
-    both = order_level.unionByName(child_level)
-    return both.groupBy("month").agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTERS])
+    cols = counter_columns(lo, hi)
+    month = F.date_format("order_date", "yyyy-MM").alias("month")
+    return order_counts(tables).groupBy(month).agg(*[F.sum(cols[c]).cast("bigint").alias(c) for c in COUNTERS])
 
 
 def scorecard_by_entity(
@@ -244,18 +231,19 @@ def scorecard_by_entity(
     events = _child_events(
         tables["shipping"], tables["order_items"], tables["products"], tables["payments"], tables["reviews"]
     )
-    o = _order_rows(tables["shop_orders"], tables["customers"], events)
+    variants = _order_variants(tables["shop_orders"])
+    with_customer = variants.join(customer_lookup(tables["customers"]), "customer_id", "left")
     od, upd = F.col("order_date"), F.col("o_updated_at")
 
     def failing(name: str, frame: DataFrame, test: Column, id_col: str) -> DataFrame:
         return frame.filter(test).select(F.lit(name).alias("counter"), F.col(id_col).cast("bigint").alias("id"))
 
-    pairs = o.join(events, "order_id", "inner")
+    pairs = variants.join(events, "order_id", "inner")
     kind, t = F.col("kind"), F.col("t")
     parts = [
-        failing("invalid_orders", o, ~od.between(_ts(lo), _ts(hi)), "order_id"),
-        failing("invalid_orders_updated_at", o, outside(upd, od, ORDER_UPDATE_DAYS), "order_id"),
-        failing("invalid_signup_dates", o, (F.col("c_rows") > 0) & (F.col("signup_date") >= od), "customer_id"),
+        failing("invalid_orders", variants, ~od.between(_ts(lo), _ts(hi)), "order_id"),
+        failing("invalid_orders_updated_at", variants, outside(upd, od, ORDER_UPDATE_DAYS), "order_id"),
+        failing("invalid_signup_dates", with_customer, (F.col("c_rows") > 0) & (F.col("signup_date") >= od), "customer_id"),
         failing("invalid_product_creating_date", pairs, (kind == "L") & (F.col("t_weight") > 0) & (t >= od), "child_id"),
         failing("invalid_product_updated_date", pairs, (kind == "L") & (F.col("own_fail") > 0), "child_id"),
         failing("invalid_payment_date", pairs, (kind == "P") & outside(t, od, PAYMENT_DAYS), "child_id"),
@@ -264,9 +252,9 @@ def scorecard_by_entity(
         failing("invalid_review_dates", pairs, (kind == "R") & outside(t, od, REVIEW_DAYS), "child_id"),
     ]
     failures = reduce(lambda a, b: a.unionByName(b), parts).distinct()
-    counts = failures.groupBy("counter").agg(F.count(F.lit(1)).alias("n"))
-    row = counts.agg(*[F.coalesce(F.sum(F.when(F.col("counter") == c, F.col("n"))), F.lit(0)).cast("bigint").alias(c) for c in COUNTERS])
-    return row
+    return failures.agg(
+        *[F.count(F.when(F.col("counter") == c, 1)).cast("bigint").alias(c) for c in COUNTERS]
+    )
 
 
 def late_signups(customers: DataFrame, orders: DataFrame) -> DataFrame:

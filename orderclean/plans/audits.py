@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from orderclean.operators import constraints as K
 from orderclean.operators import duplicates as D
 from orderclean.operators import reconcile as M
-from orderclean.plans.common import table, tables, write_result
+from orderclean.plans.common import table, tables, write_many, write_result
+from orderclean.session import new_run_dir
 from orderclean.schema import SPECS
 
 ALL = tuple(SPECS)
@@ -145,25 +146,30 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Split each table into clean and quarantined rows, write both, and count them per table."""
+    """Split each table into clean and quarantined rows, write both, and count them per table.
+
+    Each table is written once, partitioned by ``quarantined``: the ``quarantined=false`` folder holds
+    the clean rows and ``quarantined=true`` the held rows with the rules they break.
+    """
     t = tables(spark, root, *ALL)
-    split = K.quarantine(t)
-    outputs = {}
-    for name, (clean, held) in split.items():
-        outputs[f"{name}/clean"] = clean
-        outputs[f"{name}/quarantined"] = held
-    written = write_result(spark, "quarantine_invalid_rows", outputs)
-    counts = []
+    flagged = K.quarantine(t)
+    run = new_run_dir(spark, "quarantine_invalid_rows")
+    write_many([(flagged[name], f"{run}/{name}") for name in ALL], partition_by=["quarantined"])
+    parts = []
     for name in ALL:
-        for measure, frame in (
-            ("rows_in", t[name]),
-            ("rows_clean", written[f"{name}/clean"]),
-            ("rows_quarantined", written[f"{name}/quarantined"]),
-        ):
-            counts.append(frame.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), F.lit(measure).alias("measure"), "n"))
-    long = K.union_all(counts)
-    return long.groupBy("table_name").agg(
-        *[F.sum(F.when(F.col("measure") == m, F.col("n"))).cast("bigint").alias(m) for m in ("rows_in", "rows_clean", "rows_quarantined")]
+        path = f"{run}/{name}"
+        written = spark.read.parquet(path).select(F.lit(name).alias("table_name"), F.col("quarantined").cast("boolean"))
+        given = t[name].select(F.lit(name).alias("table_name"), F.lit(None).cast("boolean").alias("quarantined"))
+        parts += [written, given]
+    # One aggregation over all written tables and inputs counts everything in a single job.
+    return (
+        K.union_all(parts)
+        .groupBy("table_name")
+        .agg(
+            F.count(F.when(F.col("quarantined").isNull(), 1)).cast("bigint").alias("rows_in"),
+            F.count(F.when(~F.col("quarantined"), 1)).cast("bigint").alias("rows_clean"),
+            F.count(F.when(F.col("quarantined"), 1)).cast("bigint").alias("rows_quarantined"),
+        )
     )
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderclean.session import new_run_dir
 from orderclean.sources.tables import read_table, read_tables
+from orderclean.sources.writes import write_and_read, write_many
+
+__all__ = ["table", "tables", "write_and_read", "write_many", "write_result"]
 
 
 def tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
@@ -18,13 +21,8 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def write_and_read(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet to a new ``path`` (failing if it exists) and return the table read back."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def write_result(spark: SparkSession, job: str, outputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write each named output of one run of ``job`` into the run's own folder and read them back."""
     run = new_run_dir(spark, job)
     return {name: write_and_read(df, os.path.join(run, name)) for name, df in outputs.items()}
+

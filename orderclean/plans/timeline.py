@@ -14,7 +14,7 @@ from orderclean.functions.draws import DEFAULT_SEED
 from orderclean.functions.text import id_text, instant_text
 from orderclean.operators import repair as T
 from orderclean.operators import scorecard as V
-from orderclean.plans.common import table, tables, write_and_read, write_result
+from orderclean.plans.common import table, tables, write_and_read, write_many, write_result
 from orderclean.session import new_run_dir
 
 SCORECARD_TABLES = ("shop_orders", "shipping", "order_items", "products", "customers", "payments", "reviews")
@@ -169,18 +169,29 @@ def run_repairs(t: dict[str, DataFrame], out_dir: str, seed: int = DEFAULT_SEED,
     def save(name: str, df: DataFrame) -> DataFrame:
         return write_and_read(df, f"{out_dir}/tracked/{name}")
 
+    def save_together(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        write_many([(df, f"{out_dir}/tracked/{name}") for name, df in frames.items()])
+        return {name: t[name].sparkSession.read.schema(df.schema).parquet(f"{out_dir}/tracked/{name}") for name, df in frames.items()}
+
     orders = save("shop_orders", T.fix_order_updated_at(T.fix_order_dates(tracked["shop_orders"], lo, hi, seed), seed))
-    customers = save("customers", T.fix_signup_dates(tracked["customers"], orders, seed))
-    products = save(
-        "products",
-        T.fix_product_updated_at(T.fix_product_created_at(tracked["products"], t["order_items"], orders, seed), seed),
+    # Customers, products and payments depend only on the repaired orders: written side by side.
+    middle = save_together(
+        {
+            "customers": T.fix_signup_dates(tracked["customers"], orders, seed),
+            "products": T.fix_product_updated_at(
+                T.fix_product_created_at(tracked["products"], t["order_items"], orders, seed), seed
+            ),
+            "payments": T.fix_payment_dates(tracked["payments"], orders, seed),
+        }
     )
-    payments = save("payments", T.fix_payment_dates(tracked["payments"], orders, seed))
+    customers, products, payments = middle["customers"], middle["products"], middle["payments"]
     shipping = T.fix_ship_date_from_payment(tracked["shipping"], orders, payments)
     shipping = T.fix_ship_date_from_order(shipping, orders, payments)
-    shipping = save("shipping", T.fix_delivery_dates(shipping, seed))
+    shipping = T.fix_delivery_dates(shipping, seed)
     reviews = T.link_reviews_to_orders(tracked["reviews"], orders, t["order_items"], products, customers, seed)
-    reviews = save("reviews", T.fix_review_dates(reviews, orders, seed))
+    reviews = T.fix_review_dates(reviews, orders, seed)
+    last = save_together({"shipping": shipping, "reviews": reviews})
+    shipping, reviews = last["shipping"], last["reviews"]
     done = {
         "shop_orders": orders,
         "customers": customers,
@@ -219,8 +230,8 @@ def repair_timeline(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root, *SCORECARD_TABLES)
     run = new_run_dir(spark, "repair_timeline")
     repaired, change_log = run_repairs(t, run)
-    written = {name: write_and_read(df, f"{run}/{name}") for name, df in repaired.items()}
-    write_and_read(change_log, f"{run}/changes")
+    write_many([(df, f"{run}/{name}") for name, df in repaired.items()] + [(change_log, f"{run}/changes")])
+    written = {name: spark.read.schema(df.schema).parquet(f"{run}/{name}") for name, df in repaired.items()}
     written["order_items"] = t["order_items"]
     return V.date_scorecard(written)
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderclean.schema import DUMP_TABLES, SPECS, TableSpec
+from orderclean.sources.writes import write_many
 
 # Regular expressions (Java syntax).  Possessive quantifiers keep matching linear on long strings.
 LEADING_COMMENTS = r"^(?:[ \t]*+(?:--[^\n]*+)?\r?\n)*+"
@@ -184,11 +185,11 @@ def load_dump(statements: DataFrame, out_dir: str) -> DataFrame:
     classified_path = f"{out_dir}/_classified"
     classify_inserts(statements).write.mode("errorifexists").parquet(classified_path)
     classified = spark.read.parquet(classified_path)
-    for name in DUMP_TABLES.values():
-        typed_rows(classified, name).write.mode("append").parquet(f"{out_dir}/{name}")
-    classified.filter(F.col("reason").isNotNull()).select(
+    rejected = classified.filter(F.col("reason").isNotNull()).select(
         "statement_id", "dump_file", "line_no", "table_name", "reason"
-    ).write.mode("append").parquet(f"{out_dir}/_rejected")
+    )
+    writes = [(typed_rows(classified, name), f"{out_dir}/{name}") for name in DUMP_TABLES.values()]
+    write_many(writes + [(rejected, f"{out_dir}/_rejected")], mode="append")
     return load_counts(classified)
 
 
