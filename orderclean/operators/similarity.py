@@ -26,6 +26,8 @@ from orderclean.session import cut_lineage
 
 TOKEN = r"[\p{L}\p{Nd}]+"
 SHINGLE_SIZE = 3
+# At each token start of a space-joined token string, capture the next three tokens.
+SHINGLE_AT_TOKEN_START = r"(?<=^| )(?=(" + " ".join([r"\S+"] * SHINGLE_SIZE) + "))"
 BANDS = 20
 ROWS = 5
 THRESHOLD = 0.8
@@ -35,14 +37,12 @@ def shingles(text: Column) -> Column:
     """The distinct runs of three consecutive lower-cased tokens of ``text``; empty if it has fewer
     than three tokens.
 
-    Neighbouring tokens are paired with ``zip_with`` over shifted copies of the token array, so each
-    token is visited a constant number of times.
+    Tokens are joined by single spaces and lower-cased in one call (tokens hold no spaces, so this
+    equals lower-casing each token); a zero-width match at every token start then captures the next
+    three tokens.  Only built-in, code-generated string functions run per row.
     """
-    tokens = F.transform(F.regexp_extract_all(text, F.lit(TOKEN), 0), lambda t: F.lower(t))
-    n = F.size(tokens)
-    pairs = F.zip_with(tokens, F.slice(tokens, 2, n), lambda x, y: F.concat(x, F.lit(" "), y))
-    triples = F.zip_with(pairs, F.slice(tokens, 3, n), lambda xy, z: F.concat(xy, F.lit(" "), z))
-    return F.array_distinct(F.filter(triples, lambda g: g.isNotNull()))
+    joined = F.lower(F.array_join(F.regexp_extract_all(text, F.lit(TOKEN), 0), " "))
+    return F.array_distinct(F.regexp_extract_all(joined, F.lit(SHINGLE_AT_TOKEN_START), 1))
 
 
 def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold: float = THRESHOLD) -> DataFrame:
