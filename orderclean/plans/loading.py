@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderclean.operators import duplicates as D
 from orderclean.operators import reconcile as M
-from orderclean.plans.common import table, tables, write_and_read
+from orderclean.plans.common import table, tables, write_and_read, write_many
 from orderclean.schema import DUMP_TABLES, SPECS
 from orderclean.session import new_run_dir
 from orderclean.sources import catalog, dump
@@ -47,13 +49,18 @@ def upsert_dump_batch(spark: SparkSession, root: str) -> DataFrame:
     classified.filter(F.col("reason").isNotNull()).select(
         "statement_id", "dump_file", "line_no", "table_name", "reason"
     ).write.parquet(f"{run}/_rejected")
-    parts = []
-    for name in DUMP_TABLES.values():
-        existing = table(spark, root, name)
+    names = list(DUMP_TABLES.values())
+
+    def merge(name: str):
         loaded = dump.typed_rows(classified, name, keep_position=True)
-        merged, counts = dump.upsert(existing, loaded, SPECS[name].key)
-        merged.write.parquet(f"{run}/{name}")
-        parts.append(counts.select(F.lit(name).alias("table_name"), "rows_inserted", "rows_replaced"))
+        return dump.upsert(table(spark, root, name), loaded, SPECS[name].key)
+
+    # Each table's merge is independent; their batch-sized steps run as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        results = dict(zip(names, pool.map(merge, names)))
+    merges = [(results[n][0], f"{run}/{n}") for n in names]
+    parts = [results[n][1].select(F.lit(n).alias("table_name"), "rows_inserted", "rows_replaced") for n in names]
+    write_many(merges)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

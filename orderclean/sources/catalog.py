@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderclean.schema import SPECS
+from orderclean.sources.writes import write_many
 
 
 def create_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str = "retail") -> DataFrame:
@@ -22,13 +23,17 @@ def create_tables(spark: SparkSession, tables: dict[str, DataFrame], database: s
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     location = spark.catalog.getDatabase(database).locationUri
     version = uuid.uuid4().hex
+    paths = {name: f"{location}/{name}/v-{version}" for name in SPECS}
+    write_many(
+        [
+            (tables[name].select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns]), paths[name])
+            for name, spec in SPECS.items()
+        ]
+    )
     counts = []
     for name, spec in SPECS.items():
-        typed = tables[name].select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns])
-        path = f"{location}/{name}/v-{version}"
-        typed.write.mode("errorifexists").parquet(path)
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet", schema=spec.schema)
+        spark.catalog.createTable(f"{database}.{name}", path=paths[name], source="parquet", schema=spec.schema)
         counts.append(
             spark.table(f"{database}.{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"), "row_count"

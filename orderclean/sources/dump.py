@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderclean.schema import DUMP_TABLES, SPECS, TableSpec
+from orderclean.session import cut_lineage
 from orderclean.sources.writes import write_many
 
 # Regular expressions (Java syntax).  Possessive quantifiers keep matching linear on long strings.
@@ -205,10 +206,12 @@ def upsert(existing: DataFrame, loaded: DataFrame, key: str) -> tuple[DataFrame,
     winners = loaded.filter(F.col(key).isNotNull()).groupBy(key).agg(F.max(ranked).alias("__w"))
     winners = winners.select(*[F.col(f"__w.{c}").alias(c) for c in cols])
     existing_ids = existing.select(key).distinct().withColumn("__exists", F.lit(True))
-    flagged = winners.join(existing_ids, key, "left")
+    # The winners are the size of the batch, not of the table: materialise them once so that the
+    # merge and the counts share one computation.
+    flagged = cut_lineage(winners.join(existing_ids, key, "left"))
     counts = flagged.agg(
         F.count(F.when(F.col("__exists").isNull(), 1)).alias("rows_inserted"),
         F.count(F.when(F.col("__exists"), 1)).alias("rows_replaced"),
     )
-    kept = existing.join(winners.select(key), key, "left_anti").select(*cols)
-    return kept.unionByName(winners.select(*cols)), counts
+    kept = existing.join(flagged.select(key), key, "left_anti").select(*cols)
+    return kept.unionByName(flagged.select(*cols)), counts
