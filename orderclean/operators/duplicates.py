@@ -125,3 +125,25 @@ def shared_values(df: DataFrame, value_col: str, id_col: str, count_name: str) -
     pairs = df.filter(F.col(value_col).isNotNull()).select(value_col, id_col).distinct()
     counted = pairs.groupBy(value_col).agg(F.count(F.lit(1)).alias(count_name))
     return counted.filter(F.col(count_name) > 1)
+
+
+def review_content_duplicates(reviews: DataFrame, literal: bool = False) -> DataFrame:
+    """Reviews of one product by one customer at one instant recorded more than once.
+
+    ``literal=True`` also groups by ``review_id``, as the cleaning script's query is written; on a
+    table whose ids are unique that form can only find exact copies.
+    """
+    keys = ["customer_id", "product_id", "review_date"]
+    return find_duplicates(reviews, (["review_id"] if literal else []) + keys)
+
+
+def shipping_order_duplicates(shipping: DataFrame, literal: bool = False) -> DataFrame:
+    """Orders with more than one shipment.
+
+    ``literal=True`` groups by ``shipping_id`` and shows the smallest ``order_id`` of each group,
+    the reading of the cleaning script's query that a strict SQL engine accepts.
+    """
+    if not literal:
+        return find_duplicates(shipping, ["order_id"])
+    grouped = shipping.groupBy("shipping_id").agg(F.min("order_id").alias("order_id"), F.count(F.lit(1)).alias(COUNT_COL))
+    return grouped.filter(F.col(COUNT_COL) > 1).select("order_id", COUNT_COL)

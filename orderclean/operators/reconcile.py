@@ -39,15 +39,27 @@ def price_mismatches(products: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def payment_differences(
-    orders: DataFrame, items: DataFrame, payments: DataFrame, overpaid_only: bool = False
+    orders: DataFrame, items: DataFrame, payments: DataFrame, overpaid_only: bool = False, join_first: bool = False
 ) -> DataFrame:
     """Distinct (order_id, payment_amount) pairs that differ from the order's line total, ordered by order.
 
-    ``overpaid_only`` keeps only payments above the total.
+    ``overpaid_only`` keeps only payments above the total.  ``join_first=True`` reproduces the
+    cleaning script's audit as written: lines are joined to payments before they are summed per
+    (order, amount), so an order with two payments of one amount counts its lines twice.
     """
-    totals = known_order_totals(orders, items)
     pays = payments.select("order_id", F.col("amount").alias("payment_amount"))
-    joined = pays.join(totals, "order_id", "inner")
+    if join_first:
+        lines = items.select("order_id", (F.col("unit_price") * F.col("quantity")).alias("__line"))
+        joined = (
+            orders.select("order_id")
+            .join(lines, "order_id")
+            .join(pays, "order_id")
+            .groupBy("order_id", "payment_amount")
+            .agg(F.sum("__line").cast(TOTAL_TYPE).alias("order_total"))
+        )
+    else:
+        totals = known_order_totals(orders, items)
+        joined = pays.join(totals, "order_id", "inner")
     diff = (F.col("payment_amount") - F.col("order_total")).cast("decimal(18,2)")
     out = joined.select("order_id", "payment_amount", "order_total", diff.alias("difference"))
     out = out.filter(F.col("difference") > 0) if overpaid_only else out.filter(F.col("difference") != 0)

@@ -71,13 +71,21 @@ def fix_order_updated_at(orders: DataFrame, seed: int = DEFAULT_SEED) -> DataFra
     return _replace(orders, "updated_at", new)
 
 
-def fix_signup_dates(customers: DataFrame, orders: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Move signups at or after the customer's first order to first order - (1 + U(20)) days."""
+def fix_signup_dates(
+    customers: DataFrame, orders: DataFrame, seed: int = DEFAULT_SEED, literal: bool = False
+) -> DataFrame:
+    """Move signups at or after the customer's first order to first order - (1 + U(20)) days.
+
+    ``literal=True`` follows the repair script as written: the offset is U(20) days (0 to 19, so a
+    signup can land on the first order itself), and every other customer's signup becomes NULL.
+    """
     first = _first_order_dates(orders, "customer_id").withColumnRenamed("__order_date", "__first")
     joined = _lookup(customers, first, "customer_id")
-    back = F.lit(1) + uniform(seed, "customers.signup_date.day", "customer_id", n=SIGNUP_BACKDATE_DAYS)
+    draw = uniform(seed, "customers.signup_date.day", "customer_id", n=SIGNUP_BACKDATE_DAYS)
+    back = draw if literal else F.lit(1) + draw
     signup = F.col("signup_date")
-    value = F.when(signup >= F.col("__first"), add_days(F.col("__first"), -back)).otherwise(signup)
+    moved = F.when(signup >= F.col("__first"), add_days(F.col("__first"), -back))
+    value = moved if literal else moved.otherwise(signup)
     return joined.select(*[value.alias(c) if c == "signup_date" else F.col(c) for c in customers.columns])
 
 

@@ -58,3 +58,19 @@ def assign_ids(batch: DataFrame, existing: DataFrame, id_col: str, order_by: lis
     ranked = bucketed.join(F.broadcast(offset_df), "__bucket").withColumn("__rank", F.row_number().over(w))
     new_id = (F.lit(current_max) + F.col("__offset") + F.col("__rank")).cast("bigint")
     return ranked.withColumn(id_col, new_id).drop("__bucket", "__offset", "__rank")
+
+
+def by_position(batch: DataFrame, spec: TableSpec) -> DataFrame:
+    """Bind a batch's columns to the table's columns by position (as an INSERT without a column list
+    does) and cast them to the declared types."""
+    if len(batch.columns) != len(spec.columns):
+        raise ValueError(f"{spec.name} takes {len(spec.columns)} values per row, the batch has {len(batch.columns)}")
+    return batch.select(*[F.col(src).cast(dtype).alias(name) for src, (name, dtype) in zip(batch.columns, spec.columns)])
+
+
+def append_rows(batch: DataFrame, spec: TableSpec, table_dir: str) -> None:
+    """Append a batch, bound by position, to the Parquet table at ``table_dir``.
+
+    No reference is checked here: a load appends all tables first and audits foreign keys after.
+    """
+    by_position(batch, spec).write.mode("append").parquet(table_dir)

@@ -34,3 +34,13 @@ def test_assign_ids_dense_and_split_independent(spark, monkeypatch):
     again = batch.assign_ids(b.coalesce(1), existing, "customer_id", ["statement_id", "tuple_no"])
     assert sorted((r["statement_id"], r["tuple_no"], r["customer_id"]) for r in again.collect()) == got
     assert out.filter(F.col("customer_id").isNull()).count() == 0
+
+
+def test_append_binds_by_position(spark, scratch_dir):
+    rows = [(1, "Toys", None), (2, "Games", 1)]
+    b = spark.createDataFrame(rows, "a int, b string, c int")
+    batch.append_rows(b, SPECS["categories"], f"{scratch_dir}/categories")
+    batch.append_rows(b, SPECS["categories"], f"{scratch_dir}/categories")
+    got = spark.read.parquet(f"{scratch_dir}/categories")
+    assert got.schema == SPECS["categories"].schema
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(rows * 2, key=str)

@@ -56,3 +56,16 @@ def test_keep_first_is_idempotent_and_partition_independent(spark):
     a = sorted(tuple(r) for r in once.collect())
     assert a == sorted(tuple(r) for r in twice.collect()) == sorted(tuple(r) for r in split.collect())
     assert len(a) == 150
+
+
+def test_literal_forms_of_the_two_keyed_audits(spark):
+    from orderclean.operators.duplicates import review_content_duplicates, shipping_order_duplicates
+
+    reviews = spark.createDataFrame(
+        [(1, 5, 9, None), (2, 5, 9, None), (2, 5, 9, None)], "review_id bigint, customer_id bigint, product_id bigint, review_date timestamp_ntz"
+    )
+    assert review_content_duplicates(reviews).collect()[0]["num_of_duplicates"] == 3
+    assert [tuple(r) for r in review_content_duplicates(reviews, literal=True).collect()] == [(2, 5, 9, None, 2)]
+    shipping = spark.createDataFrame([(1, 7), (2, 7), (3, 8), (3, 8)], "shipping_id bigint, order_id bigint")
+    assert sorted(tuple(r) for r in shipping_order_duplicates(shipping).collect()) == [(7, 2), (8, 2)]
+    assert [tuple(r) for r in shipping_order_duplicates(shipping, literal=True).collect()] == [(8, 2)]

@@ -69,3 +69,40 @@ def test_full_repair_zeroes_the_scorecard(spark, tables, scratch_dir):
     again, _ = timeline.run_repairs(tables, os.path.join(scratch_dir, "again"))
     for name in ("shop_orders", "reviews"):
         assert sorted(map(tuple, again[name].collect()), key=str) == sorted(map(tuple, repaired[name].collect()), key=str)
+
+
+def test_literal_signup_repair_clears_other_signups(spark):
+    from orderclean.schema import SPECS
+
+    D = dt.datetime
+    customers = spark.createDataFrame(
+        [
+            (1, "a", "b", "c", None, D(2025, 1, 5), None, None, 0, None),
+            (2, "a", "b", "c", None, D(2024, 1, 1), None, None, 0, None),
+        ],
+        SPECS["customers"].schema,
+    )
+    orders = spark.createDataFrame([(9, 1, D(2025, 1, 1), "Pending", None), (8, 2, D(2025, 1, 1), "Pending", None)], SPECS["shop_orders"].schema)
+    intended = {r["customer_id"]: r["signup_date"] for r in T.fix_signup_dates(customers, orders).collect()}
+    literal = {r["customer_id"]: r["signup_date"] for r in T.fix_signup_dates(customers, orders, literal=True).collect()}
+    assert intended[2] == D(2024, 1, 1) and intended[1] < D(2025, 1, 1)
+    assert literal[2] is None and literal[1] <= D(2025, 1, 1)
+
+
+def test_literal_overpayment_audit_joins_before_summing(spark):
+    from orderclean.operators.reconcile import payment_differences
+    from orderclean.schema import SPECS
+
+    orders = spark.createDataFrame([(1, 1, None, None, None)], SPECS["shop_orders"].schema)
+    items = spark.createDataFrame([(1, 1, 5, 2, dt_money("10.00"), None)], SPECS["order_items"].schema)
+    pays = spark.createDataFrame(
+        [(1, 1, None, None, dt_money("30.00"), None), (2, 1, None, None, dt_money("30.00"), None)], SPECS["payments"].schema
+    )
+    assert [r["difference"] for r in payment_differences(orders, items, pays, overpaid_only=True).collect()] == [dt_money("10.00")]
+    assert payment_differences(orders, items, pays, overpaid_only=True, join_first=True).count() == 0
+
+
+def dt_money(text):
+    import decimal
+
+    return decimal.Decimal(text)
