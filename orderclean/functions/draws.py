@@ -9,6 +9,8 @@ U(n) is the first 15 hex digits of md5('seed|tag|key'), read as an integer, modu
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ def uniform_sql(seed: int, tag: str, keys_sql: list[str], n: int) -> str:
     return f"(('0x' || substr(md5({cat}), 1, 15))::BIGINT % {n})"
 
 
+def instant(value: dt.datetime) -> Column:
+    """A timestamp-without-time-zone literal, independent of the session and Python time zones."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
 def add_days(ts: Column, days: Column | int) -> Column:
     """``ts`` plus a whole number of days (time of day kept)."""
     return F.timestamp_add("DAY", days if isinstance(days, Column) else F.lit(days), ts)

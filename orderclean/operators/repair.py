@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderclean.functions.draws import DEFAULT_SEED, SECONDS_PER_DAY, add_days, add_seconds, outside, uniform
+from orderclean.functions.draws import DEFAULT_SEED, SECONDS_PER_DAY, add_days, add_seconds, instant, outside, uniform
 from orderclean.operators.scorecard import (
     DELIVERY_DAYS,
     PAYMENT_DAYS,
@@ -55,8 +55,8 @@ def fix_order_dates(
 ) -> DataFrame:
     """Redraw order dates outside [lo, hi] to lo + U(days in period) days + U(86400) seconds."""
     span = (hi - lo).days
-    lo_c = F.lit(lo).cast("timestamp_ntz")
-    hi_c = F.lit(hi).cast("timestamp_ntz")
+    lo_c = instant(lo)
+    hi_c = instant(hi)
     od = F.col("order_date")
     new = add_seconds(
         add_days(lo_c, uniform(seed, "shop_orders.order_date.day", "order_id", n=span)),

@@ -25,7 +25,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderclean.functions.draws import add_days, outside
+from orderclean.functions.draws import add_days, instant, outside
 
 # The business period: orders must fall between these instants, both at midnight.
 PERIOD_START = dt.datetime(2024, 9, 1)
@@ -53,7 +53,7 @@ REVIEW_DAYS = 50
 
 
 def _ts(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return instant(value)
 
 
 def _flag(test: Column) -> Column:

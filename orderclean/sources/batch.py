@@ -8,6 +8,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderclean.functions.draws import instant
 from orderclean.schema import NOW, TableSpec
 
 # Target number of rows ranked by one task when new ids are assigned.
@@ -27,7 +28,7 @@ def apply_defaults(batch: DataFrame, spec: TableSpec, as_of: dt.datetime) -> Dat
             cols.append(F.col(name).cast(dtype).alias(name))
             continue
         default = spec.defaults.get(name)
-        value = F.lit(as_of) if default == NOW else F.lit(default)
+        value = instant(as_of) if default == NOW else F.lit(default)
         cols.append(value.cast(dtype).alias(name))
     return batch.select(*cols)
 
