@@ -2,8 +2,8 @@
 
 Jobs never pick a machine-local folder on their own: written tables go under the folder named by
 ``spark.orderclean.outputDir`` or, when that is unset, under ``spark.checkpoint.dir``.  Both are
-cluster settings that point at shared storage.  ``local_session`` fills them in for a single-machine
-run only when they are missing.
+cluster settings that point at shared storage.  Only a single-machine session (a ``local`` master)
+that names neither gets a scratch folder of its own; on a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -45,11 +45,22 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
     return configure(spark)
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """True for a ``local`` master, where driver and executors share one machine's disk."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a scratch one only if none is configured."""
+    """Return the session's checkpoint folder.
+
+    If none is configured and the session runs on one machine, a scratch folder is created for it;
+    on a cluster the folder must be configured, because executors need shared storage.
+    """
     current = checkpoint_dir(spark)
     if current:
         return current
+    if not is_single_machine(spark):
+        raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a shared folder")
     scratch = tempfile.mkdtemp(prefix="orderclean-ckpt-")
     spark.conf.set(CHECKPOINT_DIR_CONF, scratch)
     spark.sparkContext.setCheckpointDir(scratch)
@@ -72,11 +83,7 @@ def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError(
-            f"set {OUTPUT_DIR_CONF} or {CHECKPOINT_DIR_CONF} to a shared folder before running jobs that write"
-        )
+    base = checkpoint_dir(spark) or ensure_checkpoint_dir(spark)
     return os.path.join(base, "orderclean-output")
 
 
@@ -87,5 +94,5 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder, so that lost executors do not replay the plan."""
-    checkpoint_dir(df.sparkSession)
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
