@@ -1,8 +1,18 @@
-"""Append-only change logs written by micro-batches and read back as current tables."""
+"""Append-only change logs written by micro-batches and read back as current tables.
+
+Layout under a job's work folder::
+
+    log/batch_id=<n>/        changes of micro-batch n (rewritten only by a retry of batch n)
+    snapshots/upto=<n>.<id>/ the current table as of batch n, written by ``compact``
+
+The current table is the newest snapshot merged with the log batches after it, so reads stay
+proportional to the table plus the changes since the last compaction.
+"""
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +35,59 @@ def read_log(spark: SparkSession, log_dir: str, schema: T.StructType) -> DataFra
         raise
 
 
+def _children(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
+def _has_success(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def latest_snapshot(spark: SparkSession, work_dir: str) -> tuple[int, str] | None:
+    """(last batch covered, folder) of the newest complete snapshot, if any."""
+    root = os.path.join(work_dir, "snapshots")
+    done = [
+        (int(n.split("=", 1)[1].split(".", 1)[0]), os.path.join(root, n))
+        for n in _children(spark, root)
+        if n.startswith("upto=")
+    ]
+    done = [d for d in done if _has_success(spark, d[1])]
+    return max(done) if done else None
+
+
+def read_current(spark: SparkSession, work_dir: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The current table: newest snapshot plus the log batches written after it, newest change per key."""
+    log = read_log(spark, os.path.join(work_dir, "log"), schema)
+    snapshot = latest_snapshot(spark, work_dir)
+    if snapshot is not None:
+        upto, folder = snapshot
+        snap = spark.read.schema(schema).parquet(folder)
+        log = snap.withColumn("batch_id", F.lit(upto).cast("bigint")).unionByName(log.filter(F.col("batch_id") > upto))
+    return current(log, keys)
+
+
+def compact(spark: SparkSession, work_dir: str, schema: T.StructType, keys: list[str]) -> None:
+    """Write the current table as a snapshot covering every batch logged so far.
+
+    The snapshot goes to a new folder named after the last batch it covers; readers use it only once
+    it is complete, so a compaction interrupted by a failure is simply redone in another folder.
+    """
+    log = read_log(spark, os.path.join(work_dir, "log"), schema)
+    last = log.agg(F.max("batch_id")).first()[0]
+    snapshot = latest_snapshot(spark, work_dir)
+    if last is None or (snapshot is not None and last <= snapshot[0]):
+        return
+    target = os.path.join(work_dir, "snapshots", f"upto={last}.{uuid.uuid4().hex}")
+    read_current(spark, work_dir, schema, keys).write.mode("errorifexists").parquet(target)
+
+
 def current(log: DataFrame, keys: list[str]) -> DataFrame:
     """The newest change per key (merge on read)."""
     value_cols = [c for c in log.columns if c not in keys and c != "batch_id"]

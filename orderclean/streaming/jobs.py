@@ -44,8 +44,8 @@ def run_dedupe_order_items(spark: SparkSession, source: str, work_dir: str) -> D
         changelog.write_batch(batch, log_dir, batch_id)
 
     _run(changes.writeStream.outputMode("update").foreachBatch(upsert), work_dir)
-    log = changelog.read_log(spark, log_dir, spec.schema)
-    return changelog.current(log, LINE_KEYS).select(*spec.column_names)
+    changelog.compact(spark, work_dir, spec.schema, LINE_KEYS)
+    return changelog.read_current(spark, work_dir, spec.schema, LINE_KEYS).select(*spec.column_names)
 
 
 def run_duplicate_key_audit(spark: SparkSession, source: str, work_dir: str) -> DataFrame:
@@ -59,8 +59,8 @@ def run_duplicate_key_audit(spark: SparkSession, source: str, work_dir: str) ->
         changelog.write_batch(batch, log_dir, batch_id)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(upsert), work_dir)
-    log = changelog.read_log(spark, log_dir, counts.schema)
-    return changelog.current(log, LINE_KEYS).filter(F.col("num_of_duplicates") > 1)
+    changelog.compact(spark, work_dir, counts.schema, LINE_KEYS)
+    return changelog.read_current(spark, work_dir, counts.schema, LINE_KEYS).filter(F.col("num_of_duplicates") > 1)
 
 
 def run_payment_reconciliation(spark: SparkSession, items_source: str, payments_source: str, work_dir: str) -> DataFrame:
@@ -84,8 +84,8 @@ def run_payment_reconciliation(spark: SparkSession, items_source: str, payments_
         changelog.write_batch(batch, log_dir, batch_id)
 
     _run(totals.writeStream.outputMode("update").foreachBatch(upsert), work_dir)
-    log = changelog.read_log(spark, log_dir, totals.schema)
-    now = changelog.current(log, ["order_id"])
+    changelog.compact(spark, work_dir, totals.schema, ["order_id"])
+    now = changelog.read_current(spark, work_dir, totals.schema, ["order_id"])
     differs = (
         (F.col("order_total") != F.col("paid_total"))
         | (F.col("order_total").isNull() & F.col("paid_total").isNotNull())
