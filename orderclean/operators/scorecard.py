@@ -8,10 +8,12 @@ children of each order, and a few orders with many children would dominate one t
 Instead the counters are computed from per-order counts.  For one order row ``o`` with ``n_X``
 rows of child X (a missing child still yields one joined row, so its factor is ``max(n_X, 1)``),
 a test that looks only at ``o`` counts ``prod_X max(n_X, 1)`` joined rows, and a test that looks at
-one child row ``x`` counts ``[test(o, x)]`` times the factors of the other children.  Every input is
-therefore read once and joined on ``order_id`` against one row of per-order counts; no combination of
-children is ever built.  The only pairing is the ship-date rule, which by definition compares each
-shipment with each payment of its order; payments are first reduced to one row per instant.
+one child row ``x`` counts ``[test(o, x)]`` times the factors of the other children.  All children
+become one stream of "events" keyed by ``order_id``; each distinct order row is joined with its
+events once and aggregated to one row of counts, from which the nine counters are products of
+numbers.  No combination of children is ever built.  The only pairing is the ship-date rule, which
+by definition compares each shipment with each payment of its order; payments are first reduced to
+one row per instant.
 
 Customers and products are looked up by id; their copies share one id and one set of values, so
 they are reduced to one row per id with a copy count.
@@ -25,7 +27,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderclean.functions.draws import add_days, instant, outside
+from orderclean.functions.draws import instant, outside
 
 # The business period: orders must fall between these instants, both at midnight.
 PERIOD_START = dt.datetime(2024, 9, 1)
@@ -61,10 +63,6 @@ def _flag(test: Column) -> Column:
     return F.when(test, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
 
 
-def _max1(c: str) -> Column:
-    return F.greatest(F.coalesce(F.col(c), F.lit(0)), F.lit(1)).cast("bigint")
-
-
 def customer_lookup(customers: DataFrame) -> DataFrame:
     return customers.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("c_rows"), F.min("signup_date").alias("signup_date")
