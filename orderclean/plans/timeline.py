@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,8 @@ from orderclean.functions.draws import DEFAULT_SEED
 from orderclean.functions.text import id_text, instant_text
 from orderclean.operators import repair as T
 from orderclean.operators import scorecard as V
-from orderclean.plans.common import table, tables, write_and_read, write_many, write_result
+from orderclean.plans.common import table, tables, write_many, write_result
+from orderclean.schema import SPECS
 from orderclean.session import new_run_dir
 
 SCORECARD_TABLES = ("shop_orders", "shipping", "order_items", "products", "customers", "payments", "reviews")
@@ -154,28 +156,55 @@ REPAIRED_COLUMNS = {
 }
 
 
+def _change_rows(name: str, tracked: DataFrame) -> DataFrame:
+    """Distinct (table_name, row_id, column_name, old_value, new_value) for every changed value."""
+    key = SPECS[name].key
+    parts = []
+    for c in REPAIRED_COLUMNS[name]:
+        as_text = id_text if c == "order_id" else instant_text
+        changed = tracked.filter(~F.col(c).eqNullSafe(F.col(f"__old_{c}")))
+        parts.append(
+            changed.select(
+                F.lit(name).alias("table_name"),
+                id_text(key).alias("row_id"),
+                F.lit(c).alias("column_name"),
+                as_text(f"__old_{c}").alias("old_value"),
+                as_text(c).alias("new_value"),
+            )
+        )
+    return reduce(lambda a, b: a.unionByName(b), parts).distinct()
+
+
 def run_repairs(t: dict[str, DataFrame], out_dir: str, seed: int = DEFAULT_SEED, lo=V.PERIOD_START, hi=V.PERIOD_END):
     """Run all eleven repairs in dependency order, writing each table once it is final.
 
     Each repaired table is written to ``out_dir/<table>`` and read back before later steps use it,
-    which keeps plans short and lets a lost executor recompute from the written files.  Every table
-    carries copies of its original repaired columns (``__old_<col>``) so that changes can be listed.
-    Returns (repaired tables, changes).
+    which keeps plans short and lets a lost executor recompute from the written files.  While a table
+    is repaired it carries copies of its original repaired columns (``__old_<col>``); the repaired
+    rows are persisted once and written twice from the same computation: the table itself and its
+    changed values under ``out_dir/_changes/<table>``.  Tables that depend only on the repaired
+    orders are written side by side.  Returns (repaired tables, change log), both read back.
     """
-    tracked = {}
-    for name, cols in REPAIRED_COLUMNS.items():
-        tracked[name] = t[name].select("*", *[F.col(c).alias(f"__old_{c}") for c in cols])
-
-    def save(name: str, df: DataFrame) -> DataFrame:
-        return write_and_read(df, f"{out_dir}/tracked/{name}")
-
-    def save_together(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        write_many([(df, f"{out_dir}/tracked/{name}") for name, df in frames.items()])
-        return {name: t[name].sparkSession.read.schema(df.schema).parquet(f"{out_dir}/tracked/{name}") for name, df in frames.items()}
+    spark = t["shop_orders"].sparkSession
+    tracked = {
+        name: t[name].select("*", *[F.col(c).alias(f"__old_{c}") for c in cols]) for name, cols in REPAIRED_COLUMNS.items()
+    }
 
-    orders = save("shop_orders", T.fix_order_updated_at(T.fix_order_dates(tracked["shop_orders"], lo, hi, seed), seed))
-    # Customers, products and payments depend only on the repaired orders: written side by side.
-    middle = save_together(
+    def save(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        kept = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in frames.items()}
+        writes = []
+        for name, df in kept.items():
+            writes.append((df.select(*SPECS[name].column_names), f"{out_dir}/{name}"))
+            writes.append((_change_rows(name, df), f"{out_dir}/_changes/{name}"))
+        write_many(writes)
+        for df in kept.values():
+            df.unpersist()
+        return {name: spark.read.schema(SPECS[name].schema).parquet(f"{out_dir}/{name}") for name in frames}
+
+    orders = save({"shop_orders": T.fix_order_updated_at(T.fix_order_dates(tracked["shop_orders"], lo, hi, seed), seed)})[
+        "shop_orders"
+    ]
+    middle = save(
         {
             "customers": T.fix_signup_dates(tracked["customers"], orders, seed),
             "products": T.fix_product_updated_at(
@@ -190,37 +219,16 @@ def run_repairs(t: dict[str, DataFrame], out_dir: str, seed: int = DEFAULT_SEED,
     shipping = T.fix_delivery_dates(shipping, seed)
     reviews = T.link_reviews_to_orders(tracked["reviews"], orders, t["order_items"], products, customers, seed)
     reviews = T.fix_review_dates(reviews, orders, seed)
-    last = save_together({"shipping": shipping, "reviews": reviews})
-    shipping, reviews = last["shipping"], last["reviews"]
-    done = {
+    last = save({"shipping": shipping, "reviews": reviews})
+    repaired = {
         "shop_orders": orders,
         "customers": customers,
         "products": products,
         "payments": payments,
-        "shipping": shipping,
-        "reviews": reviews,
+        "shipping": last["shipping"],
+        "reviews": last["reviews"],
     }
-
-    from orderclean.schema import SPECS
-
-    changes = []
-    repaired = {}
-    for name, df in done.items():
-        key = SPECS[name].key
-        repaired[name] = df.select(*SPECS[name].column_names)
-        for c in REPAIRED_COLUMNS[name]:
-            as_text = id_text if c == "order_id" else instant_text
-            changed = df.filter(~F.col(c).eqNullSafe(F.col(f"__old_{c}")))
-            changes.append(
-                changed.select(
-                    F.lit(name).alias("table_name"),
-                    id_text(key).alias("row_id"),
-                    F.lit(c).alias("column_name"),
-                    as_text(f"__old_{c}").alias("old_value"),
-                    as_text(c).alias("new_value"),
-                )
-            )
-    change_log = reduce(lambda a, b: a.unionByName(b), changes).distinct()
+    change_log = spark.read.parquet(*[f"{out_dir}/_changes/{name}" for name in REPAIRED_COLUMNS])
     return repaired, change_log
 
 
@@ -228,12 +236,8 @@ def repair_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Repair every instant in dependency order, write the repaired tables and a change log, and
     return the date scorecard of the repaired tables."""
     t = tables(spark, root, *SCORECARD_TABLES)
-    run = new_run_dir(spark, "repair_timeline")
-    repaired, change_log = run_repairs(t, run)
-    write_many([(df, f"{run}/{name}") for name, df in repaired.items()] + [(change_log, f"{run}/changes")])
-    written = {name: spark.read.schema(df.schema).parquet(f"{run}/{name}") for name, df in repaired.items()}
-    written["order_items"] = t["order_items"]
-    return V.date_scorecard(written)
+    repaired, _ = run_repairs(t, new_run_dir(spark, "repair_timeline"))
+    return V.date_scorecard({**repaired, "order_items": t["order_items"]})
 
 
 def repair_change_log(spark: SparkSession, root: str) -> DataFrame:
@@ -241,7 +245,5 @@ def repair_change_log(spark: SparkSession, root: str) -> DataFrame:
 
     Runs the same repairs as ``repair_timeline`` and returns the written change log.
     """
-    t = tables(spark, root, *SCORECARD_TABLES)
-    run = new_run_dir(spark, "repair_change_log")
-    _, change_log = run_repairs(t, run)
-    return write_and_read(change_log, f"{run}/changes")
+    _, change_log = run_repairs(tables(spark, root, *SCORECARD_TABLES), new_run_dir(spark, "repair_change_log"))
+    return change_log
