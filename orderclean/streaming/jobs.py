@@ -18,6 +18,8 @@ from orderclean.sources import dump
 from orderclean.streaming import changelog
 
 LINE_KEYS = ["order_id", "product_id"]
+# Files read per micro-batch; a batch's size bounds the work between two commits.
+FILES_PER_BATCH = 16
 
 
 def _run(query_writer, work_dir: str) -> None:
@@ -27,14 +29,14 @@ def _run(query_writer, work_dir: str) -> None:
         raise q.exception()
 
 
-def run_dedupe_order_items(spark: SparkSession, source: str, work_dir: str) -> DataFrame:
+def run_dedupe_order_items(spark: SparkSession, source: str, work_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep, per (order_id, product_id), the line with the lowest order_item_id as lines stream in.
 
     The streaming aggregation keeps the best line per pair in its state; each micro-batch emits only
     the pairs whose best line changed, and those are upserted into the change log.
     """
     spec = SPECS["order_items"]
-    lines = changelog.stream_table(spark, source, spec.schema)
+    lines = changelog.stream_table(spark, source, spec.schema, files_per_batch)
     ordered = F.struct(F.col("order_item_id").alias("__order"), *[F.col(c) for c in spec.column_names])
     best = lines.groupBy(*LINE_KEYS).agg(F.min(ordered).alias("__best"))
     changes = best.select(*[F.col(f"__best.{c}").alias(c) for c in spec.column_names])
@@ -48,10 +50,10 @@ def run_dedupe_order_items(spark: SparkSession, source: str, work_dir: str) -> D
     return changelog.read_current(spark, work_dir, spec.schema, LINE_KEYS).select(*spec.column_names)
 
 
-def run_duplicate_key_audit(spark: SparkSession, source: str, work_dir: str) -> DataFrame:
+def run_duplicate_key_audit(spark: SparkSession, source: str, work_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Maintain the count of lines per (order_id, product_id); report pairs held by more than one line."""
     spec = SPECS["order_items"]
-    lines = changelog.stream_table(spark, source, spec.schema)
+    lines = changelog.stream_table(spark, source, spec.schema, files_per_batch)
     counts = lines.groupBy(*LINE_KEYS).agg(F.count(F.lit(1)).alias("num_of_duplicates"))
     log_dir = os.path.join(work_dir, "log")
 
@@ -63,11 +65,13 @@ def run_duplicate_key_audit(spark: SparkSession, source: str, work_dir: str) ->
     return changelog.read_current(spark, work_dir, counts.schema, LINE_KEYS).filter(F.col("num_of_duplicates") > 1)
 
 
-def run_payment_reconciliation(spark: SparkSession, items_source: str, payments_source: str, work_dir: str) -> DataFrame:
+def run_payment_reconciliation(
+    spark: SparkSession, items_source: str, payments_source: str, work_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Maintain per order the line total and the paid total from two streams; report orders where
     they differ or exactly one is missing."""
-    items = changelog.stream_table(spark, items_source, SPECS["order_items"].schema)
-    pays = changelog.stream_table(spark, payments_source, SPECS["payments"].schema)
+    items = changelog.stream_table(spark, items_source, SPECS["order_items"].schema, files_per_batch)
+    pays = changelog.stream_table(spark, payments_source, SPECS["payments"].schema, files_per_batch)
     money = "decimal(18,2)"
     line_amounts = items.select(
         "order_id",
@@ -102,14 +106,14 @@ def run_payment_reconciliation(spark: SparkSession, items_source: str, payments_
 LEDGER_SCHEMA = "statement_id bigint, target string, reason string, n_tuples int"
 
 
-def run_load_dump(spark: SparkSession, source: str, work_dir: str) -> DataFrame:
+def run_load_dump(spark: SparkSession, source: str, work_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Load dump statements as they stream in, each statement at most once, and count per table.
 
     A ledger of handled statement ids is written with every batch; a batch skips ids in the ledger
     of earlier batches and repeats within itself.  Accepted tuples are appended to
     ``work_dir/tables/<table>``, rejected statements to ``work_dir/rejected``, both per batch.
     """
-    statements = changelog.stream_table(spark, source, DUMP_STATEMENTS_SCHEMA)
+    statements = changelog.stream_table(spark, source, DUMP_STATEMENTS_SCHEMA, files_per_batch)
     ledger_dir = os.path.join(work_dir, "ledger")
     from pyspark.sql import types as T
 

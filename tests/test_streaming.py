@@ -41,12 +41,12 @@ def test_dedupe_stream_resumes_and_matches_batch(spark, data_dir, scratch_dir):
     source = os.path.join(scratch_dir, "stream_in")
     work = os.path.join(scratch_dir, "work")
     _stage(spark, parts, source, 2)
-    jobs.run_dedupe_order_items(spark, source, work)
+    jobs.run_dedupe_order_items(spark, source, work, files_per_batch=1)
     _stage(spark, parts, source, 4)
-    got = jobs.run_dedupe_order_items(spark, source, work)
+    got = jobs.run_dedupe_order_items(spark, source, work, files_per_batch=1)
     expected = keep_first(items, ["order_id", "product_id"], "order_item_id")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
-    assert len(os.listdir(os.path.join(work, "log"))) >= 2
+    assert len(os.listdir(os.path.join(work, "log"))) >= 4
 
 
 def test_duplicate_audit_and_reconciliation_streams(spark, data_dir, scratch_dir):
