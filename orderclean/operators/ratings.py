@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 NUM_FEATURES = 1 << 16
 
 
-def rating_pipeline() -> Pipeline:
+def rating_model() -> Pipeline:
+    """Tokenise, hash unigram and bigram counts, and fit multinomial naive Bayes."""
     tokens = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[\p{L}\p{Nd}]+", gaps=False, toLowercase=True)
     bigrams = NGram(n=2, inputCol="tokens", outputCol="bigrams")
     tf1 = HashingTF(inputCol="tokens", outputCol="tf1", numFeatures=NUM_FEATURES)
@@ -37,7 +38,7 @@ def labelled(reviews: DataFrame) -> DataFrame:
 
 
 def train(training: DataFrame) -> PipelineModel:
-    return rating_pipeline().fit(training)
+    return rating_model().fit(training)
 
 
 def predict(model: PipelineModel, reviews: DataFrame) -> DataFrame:
