@@ -18,7 +18,7 @@ NUM_FEATURES = 1 << 16
 
 
 def rating_model() -> Pipeline:
-    """Tokenise, hash unigram and bigram counts, and fit multinomial naive Bayes."""
+    """Stages that tokenise, hash unigram and bigram counts and learn multinomial naive Bayes."""
     tokens = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[\p{L}\p{Nd}]+", gaps=False, toLowercase=True)
     bigrams = NGram(n=2, inputCol="tokens", outputCol="bigrams")
     tf1 = HashingTF(inputCol="tokens", outputCol="tf1", numFeatures=NUM_FEATURES)
