@@ -96,3 +96,23 @@ def test_scorecard_is_null_without_orders(spark):
     assert all(v is None for v in row)
     entity = V.scorecard_by_entity(tables).collect()[0]
     assert all(v == 0 for v in entity)
+
+
+def test_hot_order_counts_without_building_the_fan_out(spark):
+    """One order with 40 lines, 30 payments, 20 shipments and 25 reviews stands for 600,000 joined
+    rows; the counters still equal the literal join."""
+    tables = _tables(spark)
+    hot = 900
+    rows = {
+        "shop_orders": [(hot, 10, D(2024, 10, 1), "Pending", D(2024, 10, 5))],
+        "order_items": [(10_000 + i, hot, 100 if i % 2 else 101, 1, None, None) for i in range(40)],
+        "payments": [(10_000 + i, hot, D(2024, 10, 1 + i % 5, i % 24), None, None, None) for i in range(30)],
+        "shipping": [(10_000 + i, hot, None, None, None, D(2024, 10, 3 + i % 4), D(2024, 10, 8 + i % 7), None) for i in range(20)],
+        "reviews": [(10_000 + i, 10, 100, hot, 5, "x", D(2024, 10, 1) + dt.timedelta(days=3 * i)) for i in range(25)],
+    }
+    for name, extra in rows.items():
+        tables[name] = tables[name].unionByName(spark.createDataFrame(extra, SPECS[name].schema))
+    con = duckdb_over_frames(tables)
+    expected = con.execute(sql.DATE_SCORECARD).fetchall()
+    assert as_multiset(V.date_scorecard(tables).collect()) == as_multiset(expected)
+    assert expected[0][0] is not None and max(expected[0]) > 100_000
