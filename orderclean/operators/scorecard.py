@@ -11,9 +11,9 @@ a test that looks only at ``o`` counts ``prod_X max(n_X, 1)`` joined rows, and a
 one child row ``x`` counts ``[test(o, x)]`` times the factors of the other children.  All children
 become one stream of "events" keyed by ``order_id``; each distinct order row is joined with its
 events once and aggregated to one row of counts, from which the nine counters are products of
-numbers.  No combination of children is ever built.  The only pairing is the ship-date rule, which
-by definition compares each shipment with each payment of its order; payments are first reduced to
-one row per instant.
+numbers.  No combination of children is ever built, not even for the ship-date rule, which compares
+each shipment with each payment of its order: that count, like every test of a child against an
+order row, is a range count over instants sorted per order.
 
 Customers and products are looked up by id; their copies share one id and one set of values, so
 they are reduced to one row per id with a copy count.
@@ -24,10 +24,10 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderclean.functions.draws import instant, outside
+from orderclean.functions.draws import add_days, instant, outside
 
 # The business period: orders must fall between these instants, both at midnight.
 PERIOD_START = dt.datetime(2024, 9, 1)
@@ -77,6 +77,73 @@ def product_lookup(products: DataFrame) -> DataFrame:
     )
 
 
+_POINT, _LO, _HI, _ANCHOR = "point", "lo", "hi", "anchor"
+# Sort position of rows sharing one instant: a lower bound sorts before the points at that instant
+# (they are inside the window), an upper bound after them (also inside).
+_ORDER = {_LO: 0, _POINT: 1, _HI: 2, _ANCHOR: 3}
+
+
+def _position(side: Column) -> Column:
+    return (
+        F.when(side == _LO, F.lit(_ORDER[_LO]))
+        .when(side == _POINT, F.lit(_ORDER[_POINT]))
+        .when(side == _HI, F.lit(_ORDER[_HI]))
+        .otherwise(F.lit(_ORDER[_ANCHOR]))
+    )
+
+
+def _shipment_events(shipping: DataFrame, payments: DataFrame) -> DataFrame:
+    """Ship events: one row per distinct shipment with ``t_weight`` = copies x payments it misses.
+
+    A shipment misses a payment of its order when its ship date is outside [payment, +1 day].
+    Instead of pairing shipments with payments, payment instants and each shipment's window bounds
+    [ship - 1 day, ship] are sorted together per order; a running count of payments gives, at each
+    bound, the payments before it, so the payments inside the window are a difference of two
+    running counts.  Work per order is a sort of its rows, never their product.
+    """
+    keys = ["shipping_id", "order_id", "ship_date", "delivery_date"]
+    shipments = shipping.groupBy(*keys).agg(F.count(F.lit(1)).alias("s_rows"))
+    nulls = {k: F.lit(None).cast(dt_) for k, dt_ in (("shipping_id", "bigint"), ("ship_date", "timestamp_ntz"), ("delivery_date", "timestamp_ntz"), ("s_rows", "bigint"))}
+    points = payments.filter(F.col("payment_date").isNotNull()).select(
+        "order_id", F.col("payment_date").alias("t"), F.lit(_POINT).alias("side"), *[v.alias(k) for k, v in nulls.items()]
+    )
+    ship_cols = [F.col(c) for c in ("shipping_id", "ship_date", "delivery_date", "s_rows")]
+    lo = shipments.filter(F.col("ship_date").isNotNull()).select(
+        "order_id", add_days(F.col("ship_date"), -SHIP_DAYS).alias("t"), F.lit(_LO).alias("side"), *ship_cols
+    )
+    hi = shipments.filter(F.col("ship_date").isNotNull()).select(
+        "order_id", F.col("ship_date").alias("t"), F.lit(_HI).alias("side"), *ship_cols
+    )
+    anchor = shipments.select("order_id", F.lit(None).cast("timestamp_ntz").alias("t"), F.lit(_ANCHOR).alias("side"), *ship_cols)
+    rows = reduce(lambda a, b: a.unionByName(b), [points, lo, hi, anchor])
+    is_point = F.col("side") == _POINT
+    running = Window.partitionBy("order_id").orderBy(F.col("t").asc_nulls_first(), _position(F.col("side"))).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    whole = Window.partitionBy("order_id")
+    counted = rows.select(
+        "*",
+        F.coalesce(F.sum(F.when(is_point, 1)).over(running), F.lit(0)).alias("before"),
+        F.coalesce(F.sum(F.when(is_point, 1)).over(whole), F.lit(0)).alias("paid"),
+    ).filter(~is_point)
+    per_shipment = counted.groupBy(*keys, "s_rows").agg(
+        F.max("paid").alias("paid"),
+        F.max(F.when(F.col("side") == _LO, F.col("before"))).alias("before_lo"),
+        F.max(F.when(F.col("side") == _HI, F.col("before"))).alias("upto_hi"),
+    )
+    inside = F.col("upto_hi") - F.col("before_lo")
+    missed = F.when(F.col("ship_date").isNotNull(), F.col("paid") - inside).otherwise(F.lit(0))
+    return per_shipment.select(
+        "order_id",
+        F.lit("S").alias("kind"),
+        F.col("shipping_id").alias("child_id"),
+        F.col("s_rows").alias("weight"),
+        F.col("ship_date").alias("t"),
+        (F.col("s_rows") * missed).cast("bigint").alias("t_weight"),
+        (F.col("s_rows") * _flag(outside(F.col("delivery_date"), F.col("ship_date"), DELIVERY_DAYS))).alias("own_fail"),
+    )
+
+
 def _child_events(
     shipping: DataFrame, items: DataFrame, products: DataFrame, payments: DataFrame, reviews: DataFrame
 ) -> DataFrame:
@@ -96,23 +163,7 @@ def _child_events(
         .alias("own_fail"),
     )
 
-    # The ship-date rule pairs each shipment with each payment of its order; payments are first
-    # counted per (order, instant), so the pairing stays one row per payment instant.
-    pay_by_instant = payments.groupBy("order_id", "payment_date").agg(F.count(F.lit(1)).alias("pay_rows"))
-    shipment_keys = ["shipping_id", "order_id", "ship_date", "delivery_date"]
-    shipments = shipping.groupBy(*shipment_keys).agg(F.count(F.lit(1)).alias("s_rows"))
-    paired = shipments.join(pay_by_instant, "order_id", "left")
-    misses_payment = F.col("pay_rows") * _flag(outside(F.col("ship_date"), F.col("payment_date"), SHIP_DAYS))
-    ship_nb = paired.groupBy(*shipment_keys, "s_rows").agg(F.coalesce(F.sum(misses_payment), F.lit(0)).alias("nb"))
-    ship_events = ship_nb.select(
-        "order_id",
-        F.lit("S").alias("kind"),
-        F.col("shipping_id").alias("child_id"),
-        F.col("s_rows").alias("weight"),
-        F.col("ship_date").alias("t"),
-        (F.col("s_rows") * F.col("nb")).cast("bigint").alias("t_weight"),
-        (F.col("s_rows") * _flag(outside(F.col("delivery_date"), F.col("ship_date"), DELIVERY_DAYS))).alias("own_fail"),
-    )
+    ship_events = _shipment_events(shipping, payments)
     pay_events = payments.select(
         "order_id",
         F.lit("P").alias("kind"),
@@ -147,28 +198,101 @@ def _sum_when(kind: str, value: Column) -> Column:
     return F.coalesce(F.sum(F.when(F.col("kind") == kind, value)), F.lit(0)).cast("bigint")
 
 
+# Window each order-dependent rule tests, as (child kind, instant of the order row, days after it);
+# None means the rule only asks "at or after the order" (no upper bound).
+_ORDER_RULES = {
+    "L": ("order_date", None),
+    "P": ("order_date", PAYMENT_DAYS),
+    "R": ("order_date", REVIEW_DAYS),
+    "S": ("o_updated_at", SHIP_DAYS),
+}
+
+
 def order_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per distinct order row: its copies, child counts, failing-child counts and customer.
 
-    The order rows are joined once with all child events on ``order_id`` and aggregated by order
-    row; since the grouping keys include ``order_id``, the aggregation reuses the join's
-    partitioning.  Tests against the order (created before it, paid or reviewed in time, shipped
-    after its update) are evaluated here, per child row, and summed.
+    Tests against the order row (created before it, paid or reviewed in time, shipped within a day
+    of its update) are range counts: the child instants and each order row's window bounds are
+    sorted together per order, and the children inside a window are the difference of two running
+    sums.  An order with many children and many versions costs one sort of its rows, never their
+    product.  The same per-order pass also sums the child counts and the order-independent failures.
     """
     events = _child_events(
         tables["shipping"], tables["order_items"], tables["products"], tables["payments"], tables["reviews"]
     )
     variants = _order_variants(tables["shop_orders"])
-    joined = variants.join(events, "order_id", "left")
-    od, upd, t, tw = F.col("order_date"), F.col("o_updated_at"), F.col("t"), F.col("t_weight")
-    counted = joined.groupBy(*ORDER_VARIANT, "m").agg(
-        *[_sum_when(k, F.col("weight")).alias(f"n_{k}") for k in "SLPR"],
-        _sum_when("L", tw * _flag(t >= od)).alias("fail_created"),
-        _sum_when("L", F.col("own_fail")).alias("fail_product_update"),
-        _sum_when("P", tw * _flag(outside(t, od, PAYMENT_DAYS))).alias("fail_payment"),
-        _sum_when("S", tw * _flag(outside(t, upd, SHIP_DAYS))).alias("fail_ship"),
-        _sum_when("S", F.col("own_fail")).alias("fail_delivery"),
-        _sum_when("R", tw * _flag(outside(t, od, REVIEW_DAYS))).alias("fail_review"),
+    vid = F.struct(*[F.col(c) for c in ORDER_VARIANT + ["m"]]).alias("vid")
+    empty_vid = F.lit(None).cast(variants.select(vid).schema["vid"].dataType).alias("vid")
+    point_rows = events.select(
+        "order_id", "kind", "t", F.lit(_POINT).alias("side"), "weight", "t_weight", "own_fail", empty_vid
+    )
+    zero = F.lit(None).cast("bigint")
+    query_parts = [
+        variants.select(
+            "order_id", F.lit("O").alias("kind"), F.lit(None).cast("timestamp_ntz").alias("t"), F.lit(_ANCHOR).alias("side"),
+            zero.alias("weight"), zero.alias("t_weight"), zero.alias("own_fail"), vid,
+        )
+    ]
+    for kind, (col, days) in _ORDER_RULES.items():
+        bounds = [(_LO, F.col(col))] + ([(_HI, add_days(F.col(col), days))] if days is not None else [])
+        for side, value in bounds:
+            query_parts.append(
+                variants.filter(F.col(col).isNotNull()).select(
+                    "order_id", F.lit(kind).alias("kind"), value.alias("t"), F.lit(side).alias("side"),
+                    zero.alias("weight"), zero.alias("t_weight"), zero.alias("own_fail"), vid,
+                )
+            )
+    rows = reduce(lambda a, b: a.unionByName(b), [point_rows] + query_parts)
+
+    is_point = F.col("side") == _POINT
+    dated_point = is_point & F.col("t").isNotNull()
+    running = (
+        Window.partitionBy("order_id")
+        .orderBy(F.col("kind"), F.col("t").asc_nulls_first(), _position(F.col("side")))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    whole = Window.partitionBy("order_id")
+
+    def per_kind(value: Column, kind: str, dated: bool) -> Column:
+        return F.when((F.col("kind") == kind) & (dated_point if dated else is_point), value)
+
+    sums = rows.select(
+        "order_id",
+        "kind",
+        "side",
+        "vid",
+        *[F.coalesce(F.sum(per_kind(F.col("t_weight"), k, True)).over(running), F.lit(0)).alias(f"run_{k}") for k in _ORDER_RULES],
+        *[F.coalesce(F.sum(per_kind(F.col("t_weight"), k, True)).over(whole), F.lit(0)).alias(f"tot_{k}") for k in _ORDER_RULES],
+        *[F.coalesce(F.sum(per_kind(F.col("weight"), k, False)).over(whole), F.lit(0)).alias(f"n_{k}") for k in "SLPR"],
+        F.coalesce(F.sum(per_kind(F.col("own_fail"), "L", False)).over(whole), F.lit(0)).alias("fail_product_update"),
+        F.coalesce(F.sum(per_kind(F.col("own_fail"), "S", False)).over(whole), F.lit(0)).alias("fail_delivery"),
+    ).filter(~is_point)
+
+    def bound(kind: str, side: str) -> Column:
+        return F.max(F.when((F.col("kind") == kind) & (F.col("side") == side), F.col(f"run_{kind}")))
+
+    per_variant = sums.groupBy("order_id", "vid").agg(
+        *[F.max(f"tot_{k}").alias(f"tot_{k}") for k in _ORDER_RULES],
+        *[F.max(f"n_{k}").cast("bigint").alias(f"n_{k}") for k in "SLPR"],
+        F.max("fail_product_update").cast("bigint").alias("fail_product_update"),
+        F.max("fail_delivery").cast("bigint").alias("fail_delivery"),
+        *[bound(k, _LO).alias(f"lo_{k}") for k in _ORDER_RULES],
+        *[bound(k, _HI).alias(f"hi_{k}") for k in _ORDER_RULES if _ORDER_RULES[k][1] is not None],
+    )
+
+    def outside_count(kind: str) -> Column:
+        inside = F.col(f"hi_{kind}") - F.col(f"lo_{kind}")
+        return F.coalesce(F.col(f"tot_{kind}") - inside, F.lit(0)).cast("bigint")
+
+    counted = per_variant.select(
+        *[F.col(f"vid.{c}").alias(c) for c in ORDER_VARIANT + ["m"]],
+        *[F.col(f"n_{k}") for k in "SLPR"],
+        "fail_product_update",
+        "fail_delivery",
+        F.coalesce(F.col("tot_L") - F.col("lo_L"), F.lit(0)).cast("bigint").alias("fail_created"),
+        outside_count("P").alias("fail_payment"),
+        outside_count("R").alias("fail_review"),
+        outside_count("S").alias("fail_ship"),
     )
     with_customer = counted.join(customer_lookup(tables["customers"]), "customer_id", "left")
     return with_customer.select(
@@ -225,29 +349,48 @@ def scorecard_by_month(
 def scorecard_by_entity(
     tables: dict[str, DataFrame], lo: dt.datetime = PERIOD_START, hi: dt.datetime = PERIOD_END
 ) -> DataFrame:
-    """One row: for each rule, the number of distinct records of the owning table that break it."""
+    """One row: for each rule, the number of distinct records of the owning table that break it.
+
+    A child record breaks a rule if it fails against some row of its order.  Against several order
+    rows, "outside [d, d + n] for some d" is "before the latest d or after the earliest d + n", so
+    each child is tested against one row of per-order extremes instead of every order row.
+    """
     events = _child_events(
         tables["shipping"], tables["order_items"], tables["products"], tables["payments"], tables["reviews"]
     )
     variants = _order_variants(tables["shop_orders"])
     with_customer = variants.join(customer_lookup(tables["customers"]), "customer_id", "left")
     od, upd = F.col("order_date"), F.col("o_updated_at")
+    extremes = variants.groupBy("order_id").agg(
+        F.min("order_date").alias("min_od"),
+        F.max("order_date").alias("max_od"),
+        F.min("o_updated_at").alias("min_upd"),
+        F.max("o_updated_at").alias("max_upd"),
+    )
+    children = events.join(extremes, "order_id", "inner")
 
     def failing(name: str, frame: DataFrame, test: Column, id_col: str) -> DataFrame:
         return frame.filter(test).select(F.lit(name).alias("counter"), F.col(id_col).cast("bigint").alias("id"))
 
-    pairs = variants.join(events, "order_id", "inner")
+    def outside_some(t: Column, low: str, high: str, days: int) -> Column:
+        return (t < F.col(high)) | (t > add_days(F.col(low), days))
+
     kind, t = F.col("kind"), F.col("t")
     parts = [
         failing("invalid_orders", variants, ~od.between(_ts(lo), _ts(hi)), "order_id"),
         failing("invalid_orders_updated_at", variants, outside(upd, od, ORDER_UPDATE_DAYS), "order_id"),
         failing("invalid_signup_dates", with_customer, (F.col("c_rows") > 0) & (F.col("signup_date") >= od), "customer_id"),
-        failing("invalid_product_creating_date", pairs, (kind == "L") & (F.col("t_weight") > 0) & (t >= od), "child_id"),
-        failing("invalid_product_updated_date", pairs, (kind == "L") & (F.col("own_fail") > 0), "child_id"),
-        failing("invalid_payment_date", pairs, (kind == "P") & outside(t, od, PAYMENT_DAYS), "child_id"),
-        failing("invalid_ship_date", pairs, (kind == "S") & (F.col("t_weight") > 0) & outside(t, upd, SHIP_DAYS), "child_id"),
-        failing("invalid_delivery_date", pairs, (kind == "S") & (F.col("own_fail") > 0), "child_id"),
-        failing("invalid_review_dates", pairs, (kind == "R") & outside(t, od, REVIEW_DAYS), "child_id"),
+        failing("invalid_product_creating_date", children, (kind == "L") & (F.col("t_weight") > 0) & (t >= F.col("min_od")), "child_id"),
+        failing("invalid_product_updated_date", children, (kind == "L") & (F.col("own_fail") > 0), "child_id"),
+        failing("invalid_payment_date", children, (kind == "P") & outside_some(t, "min_od", "max_od", PAYMENT_DAYS), "child_id"),
+        failing(
+            "invalid_ship_date",
+            children,
+            (kind == "S") & (F.col("t_weight") > 0) & outside_some(t, "min_upd", "max_upd", SHIP_DAYS),
+            "child_id",
+        ),
+        failing("invalid_delivery_date", children, (kind == "S") & (F.col("own_fail") > 0), "child_id"),
+        failing("invalid_review_dates", children, (kind == "R") & outside_some(t, "min_od", "max_od", REVIEW_DAYS), "child_id"),
     ]
     failures = reduce(lambda a, b: a.unionByName(b), parts).distinct()
     return failures.agg(
