@@ -112,7 +112,8 @@ def purchases(orders: DataFrame, items: DataFrame) -> DataFrame:
 def reviews_without_purchase(reviews: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Reviews whose customer never ordered the reviewed product."""
     lines = items.select("order_id", "product_id")
-    bought = lines.join(orders.select("order_id", "customer_id"), "order_id").select("customer_id", "product_id").distinct()
+    owners = orders.select("order_id", "customer_id").distinct()
+    bought = lines.join(owners, "order_id").select("customer_id", "product_id").distinct()
     r = reviews.select("review_id", "customer_id", "product_id")
     return r.join(bought, ["customer_id", "product_id"], "left_anti").distinct().select(
         "review_id", "customer_id", "product_id"

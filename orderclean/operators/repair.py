@@ -179,8 +179,10 @@ def review_order_choices(
     Spark combines map-side, so a customer with a huge order history costs no single hot task.
     """
     lines = items.select("order_id", "product_id").join(products.select("product_id").distinct(), "product_id", "left_semi")
-    owners = orders.select("order_id", "customer_id").join(
-        customers.select("customer_id").distinct(), "customer_id", "left_semi"
+    owners = (
+        orders.select("order_id", "customer_id")
+        .distinct()
+        .join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
     )
     candidates = lines.join(owners, "order_id", "inner")
     rank = F.xxhash64(F.lit(seed), F.col("customer_id"), F.col("product_id"), F.col("order_id"))
