@@ -58,10 +58,8 @@ CASES = {
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def folder(request, data_dir):
-    path = os.path.join(data_dir, request.param)
-    if not os.path.isdir(path):
-        path = os.path.join(os.path.dirname(data_dir.rstrip("/")), request.param)
-    return path
+    """The smallest tables, and their copy with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_dir, request.param)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
