@@ -55,7 +55,7 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold:
     members = cut_lineage(with_sets.select("id", F.sha2(F.array_join("sh", "\u0001"), 256).alias("sig"), "sh"))
 
     sets = members.groupBy("sig").agg(F.first("sh").alias("sh"))
-    per_shingle = sets.select("sig", F.explode(F.transform("sh", lambda s: F.xxhash64(s))).alias("h"))
+    per_shingle = sets.select("sig", F.explode("sh").alias("s")).select("sig", F.xxhash64("s").alias("h"))
     mins = per_shingle.groupBy("sig").agg(*[F.min(F.xxhash64("h", F.lit(i))).alias(f"m{i}") for i in range(BANDS * ROWS)])
     hashed = mins.select("sig", F.array(*[F.col(f"m{i}") for i in range(BANDS * ROWS)]).alias("mh"))
     banded = hashed.select(
