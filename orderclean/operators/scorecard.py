@@ -208,19 +208,9 @@ _ORDER_RULES = {
 }
 
 
-def order_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per distinct order row: its copies, child counts, failing-child counts and customer.
-
-    Tests against the order row (created before it, paid or reviewed in time, shipped within a day
-    of its update) are range counts: the child instants and each order row's window bounds are
-    sorted together per order, and the children inside a window are the difference of two running
-    sums.  An order with many children and many versions costs one sort of its rows, never their
-    product.  The same per-order pass also sums the child counts and the order-independent failures.
-    """
-    events = _child_events(
-        tables["shipping"], tables["order_items"], tables["products"], tables["payments"], tables["reviews"]
-    )
-    variants = _order_variants(tables["shop_orders"])
+def _counts_by_sort(events: DataFrame, variants: DataFrame) -> DataFrame:
+    """Per-order-row counts by range counting over instants sorted per order (any number of rows
+    per order; cost is a sort of the order's rows)."""
     vid = F.struct(*[F.col(c) for c in ORDER_VARIANT + ["m"]]).alias("vid")
     empty_vid = F.lit(None).cast(variants.select(vid).schema["vid"].dataType).alias("vid")
     point_rows = events.select(
@@ -294,6 +284,48 @@ def order_counts(tables: dict[str, DataFrame]) -> DataFrame:
         outside_count("R").alias("fail_review"),
         outside_count("S").alias("fail_ship"),
     )
+    return counted
+
+
+def _counts_by_join(events: DataFrame, variants: DataFrame) -> DataFrame:
+    """Per-order-row counts by joining each order row with its children and aggregating: the fast
+    form for orders with a single distinct row, where the join adds no rows."""
+    joined = variants.join(events, "order_id", "left")
+    od, upd, t, tw = F.col("order_date"), F.col("o_updated_at"), F.col("t"), F.col("t_weight")
+    return joined.groupBy(*ORDER_VARIANT, "m").agg(
+        *[_sum_when(k, F.col("weight")).alias(f"n_{k}") for k in "SLPR"],
+        _sum_when("L", F.col("own_fail")).alias("fail_product_update"),
+        _sum_when("S", F.col("own_fail")).alias("fail_delivery"),
+        _sum_when("L", tw * _flag(t >= od)).alias("fail_created"),
+        _sum_when("P", tw * _flag(outside(t, od, PAYMENT_DAYS))).alias("fail_payment"),
+        _sum_when("R", tw * _flag(outside(t, od, REVIEW_DAYS))).alias("fail_review"),
+        _sum_when("S", tw * _flag(outside(t, upd, SHIP_DAYS))).alias("fail_ship"),
+    )
+
+
+def order_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per distinct order row: its copies, child counts, failing-child counts and customer.
+
+    Tests against the order row (created before it, paid or reviewed in time, shipped within a day
+    of its update) need each child compared with each row of its order.  Orders with one distinct
+    row - nearly all - are joined with their children and aggregated, which adds no rows.  Orders
+    with several distinct rows go through range counting instead: the child instants and each
+    order row's window bounds are sorted together per order, and the children inside a window are
+    the difference of two running sums, so even an order holding a third of all rows costs one sort
+    of its rows, never the product of its rows and its children.  Both forms are exact.
+    """
+    events = _child_events(
+        tables["shipping"], tables["order_items"], tables["products"], tables["payments"], tables["reviews"]
+    )
+    variants = _order_variants(tables["shop_orders"])
+    rows_per_order = variants.groupBy("order_id").agg(F.count(F.lit(1)).alias("__rows"))
+    tagged_variants = variants.join(rows_per_order, "order_id")
+    tagged_events = events.join(rows_per_order, "order_id")
+    single = F.col("__rows") == 1
+    counted = _counts_by_join(tagged_events.filter(single).drop("__rows"), tagged_variants.filter(single).drop("__rows"))
+    counted = counted.unionByName(
+        _counts_by_sort(tagged_events.filter(~single).drop("__rows"), tagged_variants.filter(~single).drop("__rows"))
+    )
     with_customer = counted.join(customer_lookup(tables["customers"]), "customer_id", "left")
     return with_customer.select(
         "*",
