@@ -106,3 +106,13 @@ def dt_money(text):
     import decimal
 
     return decimal.Decimal(text)
+
+
+def test_change_log_lists_exactly_the_changed_values(spark, tables, scratch_dir):
+    repaired, changes = timeline.run_repairs(tables, os.path.join(scratch_dir, "log"))
+    assert changes.columns == ["table_name", "row_id", "column_name", "old_value", "new_value"]
+    assert changes.filter(F.col("old_value").eqNullSafe(F.col("new_value"))).count() == 0
+    order_dates = changes.filter((F.col("table_name") == "shop_orders") & (F.col("column_name") == "order_date"))
+    before = tables["shop_orders"].select(F.col("order_id").cast("string").alias("row_id"), "order_date")
+    outside_period = before.filter(~F.col("order_date").between(dt.datetime(2024, 9, 1), dt.datetime(2025, 8, 31)))
+    assert order_dates.select("row_id").distinct().count() == outside_period.select("row_id").distinct().count()
