@@ -39,6 +39,7 @@ def dup_customer_phone(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dup_review_id(spark: SparkSession, root: str) -> DataFrame:
+    """Review ids held by more than one row."""
     return _audit(spark, root, "dup_review_id")
 
 
@@ -48,6 +49,7 @@ def dup_review_content(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dup_product_id(spark: SparkSession, root: str) -> DataFrame:
+    """Product ids held by more than one row."""
     return _audit(spark, root, "dup_product_id")
 
 
@@ -57,14 +59,17 @@ def dup_product_identity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dup_category_id(spark: SparkSession, root: str) -> DataFrame:
+    """Category ids held by more than one row."""
     return _audit(spark, root, "dup_category_id")
 
 
 def dup_category_name(spark: SparkSession, root: str) -> DataFrame:
+    """Category names used more than once, compared ignoring case and accents."""
     return _audit(spark, root, "dup_category_name")
 
 
 def dup_order_id(spark: SparkSession, root: str) -> DataFrame:
+    """Order ids held by more than one row, copies and differing versions alike."""
     return _audit(spark, root, "dup_order_id")
 
 
@@ -74,6 +79,7 @@ def dup_order_customer_date(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dup_order_item_id(spark: SparkSession, root: str) -> DataFrame:
+    """Order line ids held by more than one row."""
     return _audit(spark, root, "dup_order_item_id")
 
 
@@ -83,6 +89,7 @@ def dup_order_item_product(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dup_payment_id(spark: SparkSession, root: str) -> DataFrame:
+    """Payment ids held by more than one row."""
     return _audit(spark, root, "dup_payment_id")
 
 
@@ -92,6 +99,7 @@ def dup_payment_order(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dup_shipping_id(spark: SparkSession, root: str) -> DataFrame:
+    """Shipment ids held by more than one row."""
     return _audit(spark, root, "dup_shipping_id")
 
 
@@ -112,30 +120,37 @@ def duplicate_audit_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Ids that are NULL or held by more than one row, in all eight tables."""
     return K.check_primary_keys(tables(spark, root, *ALL))
 
 
 def check_unique_email(spark: SparkSession, root: str) -> DataFrame:
+    """Customers sharing an email with another customer id."""
     return K.check_unique_email(table(spark, root, "customers"))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs in the columns the schema declares required."""
     return K.check_not_null(tables(spark, root, *ALL))
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """References that point at no parent row; NULL references pass."""
     return K.check_foreign_keys(tables(spark, root, *ALL))
 
 
 def check_enums(spark: SparkSession, root: str) -> DataFrame:
+    """Order and shipment statuses outside their allowed sets."""
     return K.check_enums(tables(spark, root, *ALL))
 
 
 def check_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Review ratings outside 1 to 5."""
     return K.check_ranges(tables(spark, root, *ALL))
 
 
 def check_type_limits(spark: SparkSession, root: str) -> DataFrame:
+    """Text longer than its declared length and money that does not fit decimal(10,2)."""
     return K.check_type_limits(tables(spark, root, *ALL))
 
 
@@ -195,29 +210,35 @@ def delete_restrict(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Each order's line total (unit price times quantity) and line count."""
     return M.order_totals(table(spark, root, "order_items"))
 
 
 def price_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines whose unit price differs from the catalogue price."""
     t = tables(spark, root, "products", "order_items")
     return M.price_mismatches(t["products"], t["order_items"])
 
 
 def overpayments(spark: SparkSession, root: str) -> DataFrame:
+    """Orders paid more than their line total."""
     t = tables(spark, root, "shop_orders", "order_items", "payments")
     return M.payment_differences(t["shop_orders"], t["order_items"], t["payments"], overpaid_only=True)
 
 
 def payment_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Payments differing from their order's line total in either direction."""
     t = tables(spark, root, "shop_orders", "order_items", "payments")
     return M.payment_differences(t["shop_orders"], t["order_items"], t["payments"])
 
 
 def incomplete_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders without a payment or without a shipment."""
     t = tables(spark, root, "shop_orders", "payments", "shipping")
     return M.incomplete_orders(t["shop_orders"], t["payments"], t["shipping"])
 
 
 def reviews_without_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews of a product their customer never ordered."""
     t = tables(spark, root, "reviews", "shop_orders", "order_items")
     return M.reviews_without_purchase(t["reviews"], t["shop_orders"], t["order_items"])

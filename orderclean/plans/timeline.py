@@ -32,38 +32,47 @@ def _counter(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def invalid_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Joined scorecard rows whose order date is outside the business period."""
     return _counter(spark, root, "invalid_orders")
 
 
 def invalid_orders_updated_at(spark: SparkSession, root: str) -> DataFrame:
+    """Joined scorecard rows whose order update is not within two days of the order."""
     return _counter(spark, root, "invalid_orders_updated_at")
 
 
 def invalid_signup_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Joined scorecard rows where the customer signed up at or after the order."""
     return _counter(spark, root, "invalid_signup_dates")
 
 
 def invalid_product_creating_date(spark: SparkSession, root: str) -> DataFrame:
+    """Joined scorecard rows where the product was created at or after the order."""
     return _counter(spark, root, "invalid_product_creating_date")
 
 
 def invalid_product_updated_date(spark: SparkSession, root: str) -> DataFrame:
+    """Joined scorecard rows whose product update is not within fifteen days of creation."""
     return _counter(spark, root, "invalid_product_updated_date")
 
 
 def invalid_payment_date(spark: SparkSession, root: str) -> DataFrame:
+    """Joined scorecard rows whose payment is not within two days of the order."""
     return _counter(spark, root, "invalid_payment_date")
 
 
 def invalid_ship_date(spark: SparkSession, root: str) -> DataFrame:
+    """Joined scorecard rows shipped within a day of neither the order update nor the payment."""
     return _counter(spark, root, "invalid_ship_date")
 
 
 def invalid_delivery_date(spark: SparkSession, root: str) -> DataFrame:
+    """Joined scorecard rows delivered outside six days after shipping."""
     return _counter(spark, root, "invalid_delivery_date")
 
 
 def invalid_review_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Joined scorecard rows reviewed outside fifty days after the order."""
     return _counter(spark, root, "invalid_review_dates")
 
 
@@ -78,6 +87,7 @@ def scorecard_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_signups(spark: SparkSession, root: str) -> DataFrame:
+    """Customers who signed up at or after their first order, with the gap in seconds."""
     t = tables(spark, root, "customers", "shop_orders")
     return V.late_signups(t["customers"], t["shop_orders"])
 
@@ -87,60 +97,71 @@ def _written(spark: SparkSession, job: str, name: str, df: DataFrame) -> DataFra
 
 
 def fix_order_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with dates outside the business period redrawn inside it; written out."""
     return _written(spark, "fix_order_dates", "shop_orders", T.fix_order_dates(table(spark, root, "shop_orders")))
 
 
 def fix_order_updated_at(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with updated_at set within a day after the order date; written out."""
     return _written(
         spark, "fix_order_updated_at", "shop_orders", T.fix_order_updated_at(table(spark, root, "shop_orders"))
     )
 
 
 def fix_signup_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Customers with late signups moved before their first order; written out."""
     t = tables(spark, root, "customers", "shop_orders")
     return _written(spark, "fix_signup_dates", "customers", T.fix_signup_dates(t["customers"], t["shop_orders"]))
 
 
 def fix_product_created_at(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered products with creation set before their first order; written out."""
     t = tables(spark, root, "products", "order_items", "shop_orders")
     fixed = T.fix_product_created_at(t["products"], t["order_items"], t["shop_orders"])
     return _written(spark, "fix_product_created_at", "products", fixed)
 
 
 def fix_product_updated_at(spark: SparkSession, root: str) -> DataFrame:
+    """Products with updates redrawn within fifteen days of creation; written out."""
     return _written(
         spark, "fix_product_updated_at", "products", T.fix_product_updated_at(table(spark, root, "products"))
     )
 
 
 def fix_payment_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Payments redrawn within a day after the order where outside two days; written out."""
     t = tables(spark, root, "payments", "shop_orders")
     return _written(spark, "fix_payment_dates", "payments", T.fix_payment_dates(t["payments"], t["shop_orders"]))
 
 
 def fix_ship_date_from_payment(spark: SparkSession, root: str) -> DataFrame:
+    """Shipments dated a day after a payment made at or after the order update; written out."""
     t = tables(spark, root, "shipping", "shop_orders", "payments")
     fixed = T.fix_ship_date_from_payment(t["shipping"], t["shop_orders"], t["payments"])
     return _written(spark, "fix_ship_date_from_payment", "shipping", fixed)
 
 
 def fix_ship_date_from_order(spark: SparkSession, root: str) -> DataFrame:
+    """Shipments dated a day after an order update that followed a payment; written out."""
     t = tables(spark, root, "shipping", "shop_orders", "payments")
     fixed = T.fix_ship_date_from_order(t["shipping"], t["shop_orders"], t["payments"])
     return _written(spark, "fix_ship_date_from_order", "shipping", fixed)
 
 
 def fix_delivery_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries redrawn under three days after shipping where outside six days; written out."""
     return _written(spark, "fix_delivery_dates", "shipping", T.fix_delivery_dates(table(spark, root, "shipping")))
 
 
 def link_reviews_to_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews pointed at an order in which their customer bought the product; written out."""
     t = tables(spark, root, "reviews", "shop_orders", "order_items", "products", "customers")
     fixed = T.link_reviews_to_orders(t["reviews"], t["shop_orders"], t["order_items"], t["products"], t["customers"])
     return _written(spark, "link_reviews_to_orders", "reviews", fixed)
 
 
 def fix_review_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Linked reviews redrawn within fifty days of their order where outside; written out."""
     t = tables(spark, root, "reviews", "shop_orders")
     return _written(spark, "fix_review_dates", "reviews", T.fix_review_dates(t["reviews"], t["shop_orders"]))
 
