@@ -92,29 +92,44 @@ def _position(side: Column) -> Column:
     )
 
 
-def _shipment_events(shipping: DataFrame, payments: DataFrame) -> DataFrame:
-    """Ship events: one row per distinct shipment with ``t_weight`` = copies x payments it misses.
-
-    A shipment misses a payment of its order when its ship date is outside [payment, +1 day].
-    Instead of pairing shipments with payments, payment instants and each shipment's window bounds
-    [ship - 1 day, ship] are sorted together per order; a running count of payments gives, at each
-    bound, the payments before it, so the payments inside the window are a difference of two
-    running counts.  Work per order is a sort of its rows, never their product.
-    """
-    keys = ["shipping_id", "order_id", "ship_date", "delivery_date"]
-    shipments = shipping.groupBy(*keys).agg(F.count(F.lit(1)).alias("s_rows"))
-    nulls = {k: F.lit(None).cast(dt_) for k, dt_ in (("shipping_id", "bigint"), ("ship_date", "timestamp_ntz"), ("delivery_date", "timestamp_ntz"), ("s_rows", "bigint"))}
-    points = payments.filter(F.col("payment_date").isNotNull()).select(
-        "order_id", F.col("payment_date").alias("t"), F.lit(_POINT).alias("side"), *[v.alias(k) for k, v in nulls.items()]
-    )
-    ship_cols = [F.col(c) for c in ("shipping_id", "ship_date", "delivery_date", "s_rows")]
-    lo = shipments.filter(F.col("ship_date").isNotNull()).select(
-        "order_id", add_days(F.col("ship_date"), -SHIP_DAYS).alias("t"), F.lit(_LO).alias("side"), *ship_cols
+# Orders with at most this many distinct payment instants pair each shipment with them directly
+# (at most this many rows per shipment); busier orders use range counting.
+PAIRING_LIMIT = 16
+
+
+def _missed_by_pairing(shipments: DataFrame, pay_by_instant: DataFrame) -> DataFrame:
+    """Payments each shipment misses, by pairing it with its order's payment instants."""
+    keys = ["shipping_id", "order_id", "ship_date", "delivery_date", "s_rows"]
+    paired = shipments.join(pay_by_instant, "order_id", "left")
+    misses = F.col("pay_rows") * _flag(outside(F.col("ship_date"), F.col("payment_date"), SHIP_DAYS))
+    return paired.groupBy(*keys).agg(F.coalesce(F.sum(misses), F.lit(0)).cast("bigint").alias("missed"))
+
+
+def _missed_by_sorting(shipments: DataFrame, pay_by_instant: DataFrame) -> DataFrame:
+    """Payments each shipment misses, by range counting: payment instants and each shipment's
+    window bounds [ship - 1 day, ship] are sorted together per order, and the payments inside a
+    window are the difference of two running counts.  Work per order is a sort of its rows."""
+    keys = ["shipping_id", "order_id", "ship_date", "delivery_date", "s_rows"]
+    nulls = {
+        "shipping_id": "bigint",
+        "ship_date": "timestamp_ntz",
+        "delivery_date": "timestamp_ntz",
+        "s_rows": "bigint",
+    }
+    points = pay_by_instant.select(
+        "order_id",
+        F.col("payment_date").alias("t"),
+        F.lit(_POINT).alias("side"),
+        F.col("pay_rows").alias("w"),
+        *[F.lit(None).cast(t).alias(k) for k, t in nulls.items()],
     )
-    hi = shipments.filter(F.col("ship_date").isNotNull()).select(
-        "order_id", F.col("ship_date").alias("t"), F.lit(_HI).alias("side"), *ship_cols
+    ship_cols = [F.col(c) for c in nulls]
+    dated = shipments.filter(F.col("ship_date").isNotNull())
+    lo = dated.select("order_id", add_days(F.col("ship_date"), -SHIP_DAYS).alias("t"), F.lit(_LO).alias("side"), F.lit(0).cast("bigint").alias("w"), *ship_cols)
+    hi = dated.select("order_id", F.col("ship_date").alias("t"), F.lit(_HI).alias("side"), F.lit(0).cast("bigint").alias("w"), *ship_cols)
+    anchor = shipments.select(
+        "order_id", F.lit(None).cast("timestamp_ntz").alias("t"), F.lit(_ANCHOR).alias("side"), F.lit(0).cast("bigint").alias("w"), *ship_cols
     )
-    anchor = shipments.select("order_id", F.lit(None).cast("timestamp_ntz").alias("t"), F.lit(_ANCHOR).alias("side"), *ship_cols)
     rows = reduce(lambda a, b: a.unionByName(b), [points, lo, hi, anchor])
     is_point = F.col("side") == _POINT
     running = Window.partitionBy("order_id").orderBy(F.col("t").asc_nulls_first(), _position(F.col("side"))).rowsBetween(
@@ -123,23 +138,50 @@ def _shipment_events(shipping: DataFrame, payments: DataFrame) -> DataFrame:
     whole = Window.partitionBy("order_id")
     counted = rows.select(
         "*",
-        F.coalesce(F.sum(F.when(is_point, 1)).over(running), F.lit(0)).alias("before"),
-        F.coalesce(F.sum(F.when(is_point, 1)).over(whole), F.lit(0)).alias("paid"),
+        F.coalesce(F.sum(F.when(is_point, F.col("w"))).over(running), F.lit(0)).alias("before"),
+        F.coalesce(F.sum(F.when(is_point, F.col("w"))).over(whole), F.lit(0)).alias("paid"),
     ).filter(~is_point)
-    per_shipment = counted.groupBy(*keys, "s_rows").agg(
+    per_shipment = counted.groupBy(*keys).agg(
         F.max("paid").alias("paid"),
         F.max(F.when(F.col("side") == _LO, F.col("before"))).alias("before_lo"),
         F.max(F.when(F.col("side") == _HI, F.col("before"))).alias("upto_hi"),
     )
     inside = F.col("upto_hi") - F.col("before_lo")
     missed = F.when(F.col("ship_date").isNotNull(), F.col("paid") - inside).otherwise(F.lit(0))
-    return per_shipment.select(
+    return per_shipment.select(*keys, missed.cast("bigint").alias("missed"))
+
+
+def _shipment_events(shipping: DataFrame, payments: DataFrame) -> DataFrame:
+    """Ship events: one row per distinct shipment with ``t_weight`` = copies x payments it misses.
+
+    A shipment misses a payment of its order when its ship date is outside [payment, +1 day].
+    Payments are first reduced to one row per (order, instant).  Orders with few payment instants
+    pair each shipment with them (a bounded number of rows per shipment); orders with many use
+    range counting, so no order ever multiplies its shipments by its payments.
+    """
+    keys = ["shipping_id", "order_id", "ship_date", "delivery_date"]
+    shipments = shipping.groupBy(*keys).agg(F.count(F.lit(1)).alias("s_rows"))
+    pay_by_instant = (
+        payments.filter(F.col("payment_date").isNotNull())
+        .groupBy("order_id", "payment_date")
+        .agg(F.count(F.lit(1)).alias("pay_rows"))
+    )
+    instants = pay_by_instant.groupBy("order_id").agg(F.count(F.lit(1)).alias("__instants"))
+    tagged = shipments.join(instants, "order_id", "left")
+    few = F.coalesce(F.col("__instants"), F.lit(0)) <= PAIRING_LIMIT
+    busy_orders = instants.filter(F.col("__instants") > PAIRING_LIMIT).select("order_id")
+    missed = _missed_by_pairing(tagged.filter(few).drop("__instants"), pay_by_instant).unionByName(
+        _missed_by_sorting(
+            tagged.filter(~few).drop("__instants"), pay_by_instant.join(busy_orders, "order_id", "left_semi")
+        )
+    )
+    return missed.select(
         "order_id",
         F.lit("S").alias("kind"),
         F.col("shipping_id").alias("child_id"),
         F.col("s_rows").alias("weight"),
         F.col("ship_date").alias("t"),
-        (F.col("s_rows") * missed).cast("bigint").alias("t_weight"),
+        (F.col("s_rows") * F.col("missed")).cast("bigint").alias("t_weight"),
         (F.col("s_rows") * _flag(outside(F.col("delivery_date"), F.col("ship_date"), DELIVERY_DAYS))).alias("own_fail"),
     )
 
