@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from orderclean.functions.text import db_text_key
 from orderclean.session import cut_lineage
 
-MAX_LABEL_ROUNDS = 10_000
-
 
 def category_ancestry(categories: DataFrame) -> DataFrame:
     """Top-level ancestor and depth of every category, by pointer jumping.
@@ -80,26 +78,42 @@ def category_ancestry(categories: DataFrame) -> DataFrame:
     )
 
 
-def _min_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """One propagation round: each key takes the least label of its members, each member the least
-    label of its keys (or keeps its own if that is lower)."""
-    key_labels = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-    offered = edges.join(key_labels, "key").groupBy("node").agg(F.min("key_label").alias("offer"))
-    return labels.join(offered, "node", "left").select(
-        "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
-    )
-
+def _star(edges: DataFrame, larger: bool) -> DataFrame:
+    """One star step over (node, other) links with node > other.
 
-def connected_labels(edges: DataFrame) -> DataFrame:
-    """Connected components of a bipartite graph of (node, key) edges: (node, label = least node id)."""
-    labels = cut_lineage(edges.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(MAX_LABEL_ROUNDS):
-        updated = cut_lineage(_min_labels(edges, labels))
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old"))
-        if changed.isEmpty():
-            return updated
-        labels = updated
-    raise RuntimeError("label propagation did not converge")
+    ``larger`` points the larger neighbours of every node at the least node around it; otherwise the
+    smaller ones, and the node itself, are pointed there.  The least neighbours are checkpointed
+    first: a join of two plain inputs is one that Spark can split when a node has very many links.
+    """
+    seen = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other"))) if larger else edges
+    least = cut_lineage(seen.groupBy("node").agg(F.min("other").alias("least")))
+    if larger:
+        around = least.select("node", F.least("node", "least").alias("least"))
+        links = seen.join(around, "node").filter(F.col("other") > F.col("node")).select(F.col("other").alias("node"), F.col("least").alias("other"))
+    else:
+        links = edges.join(least, "node").select(F.col("other").alias("node"), F.col("least").alias("other"))
+        links = links.unionByName(least.withColumnRenamed("least", "other"))
+    return cut_lineage(links.filter(F.col("node") != F.col("other")).distinct())
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, label) for every node of the undirected (node, other) links; label is its component's least node.
+
+    Alternates star steps that pull each node towards the least node it can see.  The number of
+    rounds grows with the logarithm of the longest chain, and the loop ends when nothing changes.
+    Links with a null end are ignored.
+    """
+    ends = links.select("node", "other").dropna()
+    nodes = ends.select("node").unionByName(ends.select(F.col("other").alias("node"))).distinct()
+    edges = cut_lineage(ends.filter("node <> other").select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct())
+    state = None
+    while True:
+        digest = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
+        if digest == state:
+            break
+        state = digest
+        edges = _star(_star(edges, larger=True), larger=False)
+    return nodes.join(edges, "node", "left").select("node", F.coalesce("other", "node").alias("label"))
 
 
 def identity_clusters(customers: DataFrame) -> DataFrame:
@@ -118,8 +132,9 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     phone_edges = customers.filter(F.col("phone_number").isNotNull()).select(
         F.col("customer_id").alias("node"), F.concat(F.lit("phone:"), F.col("phone_number")).alias("key")
     )
-    edges = cut_lineage(email_edges.unionByName(phone_edges).filter(F.col("node").isNotNull()).distinct())
-    labels = connected_labels(edges)
+    members = cut_lineage(email_edges.unionByName(phone_edges).filter(F.col("node").isNotNull()).distinct())
+    first = cut_lineage(members.groupBy("key").agg(F.min("node").alias("other")))
+    labels = cut_lineage(connected_components(members.join(first, "key").select("node", "other")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (
         labels.join(sizes, "label")
