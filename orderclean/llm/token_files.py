@@ -13,9 +13,11 @@ streams: frequencies (token, frequency), blocks (offset, size, tokens, lanes, cr
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +38,10 @@ WORD = np.uint64(32)
 LANES = 4096
 BLOCK_TOKENS = 1 << 20
 FILE_TOKENS = 1 << 23
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
+
+_SENTENCE_MARK = re.compile(rb"(?<=[A-Za-z0-9])([.,])(?=\s|$)")
+_CASE_MATTERS = re.compile(rb"<\||[\xcc\xcd]")
 
 
 def frequencies(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,14 +163,25 @@ class TokenFile:
 
 
 class WordTokens(dict):
-    """Token ids, as little-endian 32-bit bytes, of each blank-separated word; no token of these tokenizers spans a blank."""
+    """Token ids, as little-endian 32-bit bytes, of each blank-separated word.
+
+    No token of a tokenizer that drops blanks spans one.  Such a tokenizer also splits a sentence mark
+    from the word before it, so words are kept without it.  ``fold`` lower-cases A-Z for tokenizers
+    that do so themselves; texts with special tokens or combining marks, which case may change, are
+    left alone.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__()
         self.tokenizer = tokenizer
+        self.fold = tokenizer.encode("A", add_special_tokens=False).ids == tokenizer.encode("a", add_special_tokens=False).ids
+
+    def words(self, text: bytes) -> list[bytes]:
+        text = _SENTENCE_MARK.sub(rb" \1", text)
+        return (text.lower() if self.fold and not _CASE_MATTERS.search(text) else text).split()
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
-        split = [(text or b"").split() for text in texts]
+        split = [self.words(text or b"") for text in texts]
         if len(self) > KNOWN_WORDS:
             self.clear()
         new = list(set().union(*split) - self.keys())
@@ -174,6 +190,12 @@ class WordTokens(dict):
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer_json: str) -> WordTokens:
+    """The words known so far to this Python worker, which serves many tasks."""
+    return WordTokens(Tokenizer.from_str(tokenizer_json))
+
+
 def write_tokens(docs: DataFrame, tokenizer_json: str, end_id: int, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Tokenize whole texts, end each with ``end_id`` and write them in ascending id order.
 
@@ -188,7 +210,7 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, end_id: int, id_column: s
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        known = WordTokens(Tokenizer.from_str(shared.value))
+        known = word_tokens(shared.value)
         part = TaskContext.get().partitionId()
         ids, coded, size, start, place = [], [], 0, 0, 0
 
