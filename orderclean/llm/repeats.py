@@ -188,6 +188,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.R
 def repeated_anchor_filter(texts: DataFrame) -> np.ndarray:
     """Bits set for the anchors that occur in two or more passages, in a table of fixed size.
 
+    The low bits of an anchor's hash name its bit, as the high ones are small in all anchors.
     Unrelated anchors may share a bit; their passages then meet nobody and fall out later.
     """
 
@@ -197,8 +198,8 @@ def repeated_anchor_filter(texts: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["anchor", "n"])
 
     counted = texts.select("text").mapInArrow(anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).filter("n > 1")
-    bit = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
-    words = counted.select(F.shiftright(bit, 6).alias("word"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 63 as int))").alias("bits"))
+    word = F.shiftright(F.col("anchor").bitwiseAND((1 << FILTER_BITS) - 1), 6)
+    words = counted.select(word.alias("word"), F.expr("shiftleft(1L, cast(anchor & 63 as int))").alias("bits"))
     table = np.zeros(1 << FILTER_BITS - 6, np.int64)
     rows = words.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
     table[rows["word"].to_numpy()] = rows["bits"].to_numpy()
@@ -217,7 +218,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         table, seen = shared.value, {}
         for batch, values in _pieces(batches, "text"):
             anchor, text, start, count = passages(values)
-            bit = anchor >> np.uint64(64 - FILTER_BITS)
+            bit = anchor & np.uint64((1 << FILTER_BITS) - 1)
             chosen = np.flatnonzero(table[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1))
             rows = batch.column("row").to_pylist()
             out = []
