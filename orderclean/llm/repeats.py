@@ -14,6 +14,7 @@ span ``LENGTH`` bytes, every interval of two or more suffixes is a repeated stri
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -230,9 +231,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                     seen[name] = (rows[t], s)
                     out.append((a, rows[t], s, n, passage))
                 else:
-                    out.append((int.from_bytes(name[:8], "big", signed=True), rows[t], s, n, None))
+                    out.append((_anywhere(rows[t], s), rows[t], s, n, None))
                     if known:
-                        out.append((int.from_bytes(name[8:], "big", signed=True), *known, n, None))
+                        out.append((_anywhere(*known), *known, n, None))
                         seen[name] = ()
             yield _candidate_batch(out)
 
@@ -253,6 +254,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return met.mapInArrow(compare, "row string, start long, end long")
 
 
+def _anywhere(row: str, start: int) -> int:
+    """A place to send a settled passage to, which spreads copies over all tasks."""
+    return zlib.crc32(f"{start}/{row}".encode())
+
+
 def _candidate_batch(rows: list[tuple]) -> pa.RecordBatch:
     columns = list(zip(*rows)) or [()] * 5
     types = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.binary())
