@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from orderclean.llm.common import binary_values, read, written
 
 LENGTH = 400
-ANCHOR = 100
+ANCHOR = 200
 SYMBOL = 50
 PIECE_BYTES = 2_000_000
 SHARD_BYTES = 500_000
