@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from orderclean.llm.common import binary_values, free_name, held_out, read
 
-SAMPLE_ROWS = 1_500
+SAMPLE_ROWS = 1_000
 PASSAGE_WORDS = 8
 GRAMS = (3, 4, 5, 6)
 BUCKETS = 1 << 18
