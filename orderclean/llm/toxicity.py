@@ -53,8 +53,8 @@ def word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     data = np.frombuffer(b"<" + b"><".join(words) + b">", np.uint8).astype(np.uint32)
     lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
-    word = np.repeat(np.arange(len(words)), lengths)
-    left = np.cumsum(lengths)[word] - np.arange(len(data))
+    word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
+    left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(data))
     buckets, owners = [], []
     rolling = np.zeros(len(data) + 1, np.uint32)
     for n in range(1, max(GRAMS) + 1):
@@ -65,16 +65,16 @@ def word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             owners.append(word[whole])
         rolling = np.append(rolling, np.uint32(0))
     counts = np.bincount(np.concatenate(owners), minlength=len(words))
-    shares = [(0.5 / counts)[x] for x in owners]
+    shares = [(0.5 / np.maximum(counts, 1)).astype(np.float32)[x] for x in owners]
     buckets.append(_bucket(np.fromiter(map(zlib.crc32, words), np.uint32, len(words)), 0))
-    owners.append(np.arange(len(words)))
-    shares.append(np.where(counts > 0, 0.5, 1.0))
+    owners.append(np.arange(len(words), dtype=np.int32))
+    shares.append(np.where(counts > 0, 0.5, 1.0).astype(np.float32))
     return np.concatenate(buckets), np.concatenate(owners), np.concatenate(shares)
 
 
 def _bucket(hashes: np.ndarray, salt: int) -> np.ndarray:
     mixed = (hashes ^ np.uint32(salt * 0x9E3779B1 & 0xFFFFFFFF)) * np.uint32(0x85EBCA6B)
-    return ((mixed ^ (mixed >> np.uint32(15))) % np.uint32(BUCKETS)).astype(np.int64)
+    return ((mixed ^ (mixed >> np.uint32(15))) % np.uint32(BUCKETS)).astype(np.int32)
 
 
 def passage_logits(word_scores: np.ndarray) -> np.ndarray:
