@@ -28,7 +28,8 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
         aggs = [F.count(F.lit(1)).alias("__rows")]
         for i, c in enumerate(df.columns):
             # The sketch takes integers, strings and bytes; other types are counted by their exact text.
-            value = F.col(c) if types[c] in ("bigint", "int", "string") else F.col(c).cast("string")
+            # It skips empty strings, so every text gets a character in front.
+            value = F.col(c) if types[c] in ("bigint", "int") else F.concat(F.lit("="), F.col(c).cast("string"))
             aggs.append(F.count(F.col(c)).alias(f"__nn{i}"))
             aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_LG_K)).alias(f"__d{i}"))
         wide = df.agg(*aggs)

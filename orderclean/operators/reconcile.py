@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderclean.functions.text import db_text_key
+
 TOTAL_TYPE = "decimal(18,2)"
 
 
@@ -71,11 +73,13 @@ def fix_payment_amounts(payments: DataFrame, orders: DataFrame, items: DataFrame
 
     Payments of orders missing from ``orders`` or without a total keep their amount; every payment
     of an order gets the full total, even when the order was paid in parts.  A total too large for
-    the money type leaves the amount as it is.
+    the money type is an error.
     """
     totals = known_order_totals(orders, items).withColumnRenamed("order_total", "__total")
     joined = payments.join(totals, "order_id", "left")
-    new_total = F.col("__total").try_cast("decimal(10,2)")
+    fitting = F.col("__total").try_cast("decimal(10,2)")
+    too_large = F.raise_error(F.concat(F.lit("order total does not fit the amount: "), F.col("__total").cast("string"))).cast("decimal(10,2)")
+    new_total = F.when(F.col("__total").isNotNull() & fitting.isNull(), too_large).otherwise(fitting)
     fixed = F.when(new_total.isNotNull() & (F.col("amount") != new_total), new_total).otherwise(F.col("amount"))
     return joined.select(*[fixed.alias(c) if c == "amount" else F.col(c) for c in payments.columns])
 
@@ -118,3 +122,41 @@ def reviews_without_purchase(reviews: DataFrame, orders: DataFrame, items: DataF
     return r.join(bought, ["customer_id", "product_id"], "left_anti").distinct().select(
         "review_id", "customer_id", "product_id"
     )
+
+
+def status_conflicts(orders: DataFrame, shipping: DataFrame) -> DataFrame:
+    """Orders whose status disagrees with their shipments.
+
+    Of rows sharing an order id the one updated last counts.  ``status_differs``: order and some
+    shipment have statuses that the shop's database tells apart.  ``delivery_missing``: a delivered
+    order has no shipment, or one without a delivery date.
+    """
+    newest = F.max(F.struct("updated_at", "order_date", "status"))["status"]
+    current = orders.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(newest.alias("order_status"))
+    sent = shipping.groupBy("order_id").agg(
+        F.sort_array(F.collect_set("status")).alias("shipment_statuses"),
+        F.max(F.col("delivery_date").isNull()).alias("undelivered"),
+    )
+    rows = current.join(sent, "order_id", "left").withColumn("shipment_statuses", F.coalesce("shipment_statuses", F.array().cast("array<string>")))
+    differs = F.exists("shipment_statuses", lambda s: db_text_key(s) != db_text_key("order_status"))
+    delivered = db_text_key("order_status") == db_text_key(F.lit("Delivered"))
+    rows = rows.select(
+        "order_id",
+        "order_status",
+        "shipment_statuses",
+        F.coalesce(differs, F.lit(False)).alias("status_differs"),
+        F.coalesce(delivered & F.coalesce("undelivered", F.lit(True)), F.lit(False)).alias("delivery_missing"),
+    )
+    return rows.filter(F.col("status_differs") | F.col("delivery_missing"))
+
+
+def currency_spellings(payments: DataFrame) -> DataFrame:
+    """Every spelling of each currency code that has more than one, with its number of payments.
+
+    The code is the text in upper case without white space around it; US DOLLARS stands for USD.
+    """
+    spelled = payments.filter(F.col("currency").isNotNull()).groupBy(F.col("currency").alias("spelling")).agg(F.count_distinct("payment_id").alias("payments"))
+    bare = F.upper(F.regexp_replace("spelling", r"(?U)^\s+|\s+$", ""))
+    coded = spelled.withColumn("currency_code", F.when(bare == "US DOLLARS", "USD").otherwise(bare))
+    several = coded.groupBy("currency_code").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return coded.join(several, "currency_code").select("currency_code", "spelling", "payments")

@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderclean.functions.text import db_text_key
+from orderclean.session import cut_lineage
 from orderclean.session import cut_lineage
 
 TOKEN = r"[\p{L}\p{Nd}]+"
@@ -90,3 +92,13 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold:
         F.greatest("id_1", "id_2").alias(f"{id_col}_b"),
         "similarity",
     )
+
+
+def identical_texts(rows: DataFrame, id_col: str, text: str) -> DataFrame:
+    """(id, first id, group size) of rows whose text, as the shop's database compares it, has several ids.
+
+    The output has at most one row per id.  Null and empty texts are left out.
+    """
+    texts = rows.filter((F.length(text) > 0) & F.col(id_col).isNotNull()).select(id_col, db_text_key(text).alias("__text"))
+    groups = texts.groupBy("__text").agg(F.min(id_col).alias(f"first_{id_col}"), F.count_distinct(id_col).alias("group_size")).filter("group_size > 1")
+    return texts.join(cut_lineage(groups), "__text").select(id_col, f"first_{id_col}", "group_size").distinct()

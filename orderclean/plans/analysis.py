@@ -42,11 +42,18 @@ def near_duplicate_reviews(spark: SparkSession, root: str) -> DataFrame:
     return similarity.near_duplicate_pairs(table(spark, root, "reviews"), "review_id", "review_text")
 
 
+def identical_review_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Each review whose text was posted under several review ids, with the first of them."""
+    return similarity.identical_texts(table(spark, root, "reviews"), "review_id", "review_text")
+
+
 def predict_review_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Train on labelled reviews outside the held-out fifth (ids divisible by 5) and predict a rating
     for every review with text; the predictions are written to this run's folder."""
     reviews = table(spark, root, "reviews")
     training, _ = ratings.holdout_split(ratings.labelled(reviews))
+    if training.isEmpty():
+        return reviews.limit(0).select("review_id", F.lit(None).cast("int").alias("predicted_rating"))
     model = ratings.train(training)
     predictions = ratings.predict(model, reviews)
     return write_and_read(predictions, f"{new_run_dir(spark, 'predict_review_ratings')}/predictions")

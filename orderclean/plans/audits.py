@@ -173,11 +173,12 @@ def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for name in ALL:
         path = f"{run}/{name}"
-        written = spark.read.parquet(path).select(F.lit(name).alias("table_name"), F.col("quarantined").cast("boolean"))
+        written = spark.read.schema(flagged[name].schema).parquet(path).select(F.lit(name).alias("table_name"), F.col("quarantined").cast("boolean"))
         given = t[name].select(F.lit(name).alias("table_name"), F.lit(None).cast("boolean").alias("quarantined"))
         parts += [written, given]
-    # One aggregation over all written tables and inputs counts everything in a single job.
-    return (
+    # One aggregation over all written tables and inputs counts everything in a single job; an empty
+    # table has no rows there and gets its zeros from the list of names.
+    counted = (
         K.union_all(parts)
         .groupBy("table_name")
         .agg(
@@ -186,6 +187,8 @@ def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
             F.count(F.when(F.col("quarantined"), 1)).cast("bigint").alias("rows_quarantined"),
         )
     )
+    names = spark.createDataFrame([(name,) for name in ALL], "table_name string")
+    return names.join(counted, "table_name", "left").fillna(0)
 
 
 def delete_category_set_null(spark: SparkSession, root: str) -> DataFrame:
@@ -214,6 +217,17 @@ def order_totals(spark: SparkSession, root: str) -> DataFrame:
     return M.order_totals(table(spark, root, "order_items"))
 
 
+def order_status_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose latest status differs from a shipment's, or that are delivered without a delivery date."""
+    t = tables(spark, root, "shop_orders", "shipping")
+    return M.status_conflicts(t["shop_orders"], t["shipping"])
+
+
+def currency_standardisation(spark: SparkSession, root: str) -> DataFrame:
+    """Payment currencies written in more than one way, with each spelling and its number of payments."""
+    return M.currency_spellings(table(spark, root, "payments"))
+
+
 def price_mismatches(spark: SparkSession, root: str) -> DataFrame:
     """Order lines whose unit price differs from the catalogue price."""
     t = tables(spark, root, "products", "order_items")

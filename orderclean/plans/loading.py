@@ -28,10 +28,11 @@ def dump_rejects(spark: SparkSession, root: str) -> DataFrame:
 def load_dump_tables(spark: SparkSession, root: str) -> DataFrame:
     """Append the dump's accepted rows to the seven tables and count statements and rows per table.
 
-    The loaded rows are appended under a fresh folder of this run; rejected statements are
-    quarantined beside them with their reason.
+    The tables are first copied to a fresh folder of this run, so the given ones stay as they are;
+    rejected statements are quarantined beside them with their reason.
     """
     run = new_run_dir(spark, "load_dump_tables")
+    write_many([(table(spark, root, name), f"{run}/{name}") for name in DUMP_TABLES.values()])
     counts = dump.load_dump(table(spark, root, "dump_statements"), run)
     return write_and_read(counts, f"{run}/_counts")
 

@@ -247,68 +247,6 @@ SELECT customer_id, signup_date, first_order_date,
 FROM f WHERE signup_date >= first_order_date
 """
 
-_SCORECARD_JOIN = """
-FROM shop_orders o
-LEFT JOIN shipping s ON s.order_id = o.order_id
-LEFT JOIN order_items oi ON o.order_id = oi.order_id
-LEFT JOIN products p ON oi.product_id = p.product_id
-LEFT JOIN customers c ON o.customer_id = c.customer_id
-LEFT JOIN payments ps ON o.order_id = ps.order_id
-LEFT JOIN reviews r ON o.order_id = r.order_id
-"""
-
-SCORECARD_TESTS = {
-    "invalid_orders": f"o.order_date NOT BETWEEN {PERIOD}",
-    "invalid_orders_updated_at": "o.updated_at NOT BETWEEN o.order_date AND o.order_date + INTERVAL 2 DAY",
-    "invalid_signup_dates": "c.signup_date >= o.order_date",
-    "invalid_product_creating_date": "p.created_at >= o.order_date",
-    "invalid_product_updated_date": "p.updated_at NOT BETWEEN p.created_at AND p.created_at + INTERVAL 15 DAY",
-    "invalid_payment_date": "ps.payment_date NOT BETWEEN o.order_date AND o.order_date + INTERVAL 2 DAY",
-    "invalid_ship_date": "s.ship_date NOT BETWEEN o.updated_at AND o.updated_at + INTERVAL 1 DAY "
-    "AND s.ship_date NOT BETWEEN ps.payment_date AND ps.payment_date + INTERVAL 1 DAY",
-    "invalid_delivery_date": "s.delivery_date NOT BETWEEN s.ship_date AND s.ship_date + INTERVAL 6 DAY",
-    "invalid_review_dates": "r.review_date NOT BETWEEN o.order_date AND o.order_date + INTERVAL 50 DAY",
-}
-SCORECARD_OWNERS = {
-    "invalid_orders": "o.order_id",
-    "invalid_orders_updated_at": "o.order_id",
-    "invalid_signup_dates": "c.customer_id",
-    "invalid_product_creating_date": "p.product_id",
-    "invalid_product_updated_date": "p.product_id",
-    "invalid_payment_date": "ps.payment_id",
-    "invalid_ship_date": "s.shipping_id",
-    "invalid_delivery_date": "s.shipping_id",
-    "invalid_review_dates": "r.review_id",
-}
-
-
-def scorecard_counter(name: str) -> str:
-    """One counter of the date scorecard over the full joined rows."""
-    return f"SELECT SUM(CASE WHEN {SCORECARD_TESTS[name]} THEN 1 ELSE 0 END)::BIGINT AS {name} {_SCORECARD_JOIN}"
-
-
-DATE_SCORECARD = (
-    "SELECT "
-    + ",\n".join(f"SUM(CASE WHEN {t} THEN 1 ELSE 0 END)::BIGINT AS {n}" for n, t in SCORECARD_TESTS.items())
-    + _SCORECARD_JOIN
-)
-
-DATE_SCORECARD_BY_ENTITY = (
-    "SELECT "
-    + ",\n".join(
-        f"count(DISTINCT CASE WHEN {t} THEN {SCORECARD_OWNERS[n]} END)::BIGINT AS {n}" for n, t in SCORECARD_TESTS.items()
-    )
-    + _SCORECARD_JOIN
-)
-
-DATE_SCORECARD_BY_MONTH = (
-    "SELECT strftime(o.order_date, '%Y-%m') AS month, "
-    + ",\n".join(f"SUM(CASE WHEN {t} THEN 1 ELSE 0 END)::BIGINT AS {n}" for n, t in SCORECARD_TESTS.items())
-    + _SCORECARD_JOIN
-    + " GROUP BY 1"
-)
-
-
 def _u(tag: str, key: str, n: int) -> str:
     return uniform_sql(42, tag, [key], n)
 

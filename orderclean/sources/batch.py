@@ -3,19 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderclean.functions.draws import instant
 from orderclean.schema import NOW, TableSpec
-
-# Target number of rows ranked by one task when new ids are assigned, and the most ranges used
-# (the range test is one comparison per bound, so the bounds stay few; ranges then grow instead).
-ROWS_PER_ID_BUCKET = 1_000_000
-MAX_ID_BUCKETS = 1024
+from orderclean.session import cut_lineage
 
 
 def apply_defaults(batch: DataFrame, spec: TableSpec, as_of: dt.datetime) -> DataFrame:
@@ -40,35 +34,19 @@ def assign_ids(batch: DataFrame, existing: DataFrame, id_col: str, order_by: lis
     """Give each batch row the id ``m + k``: m is the largest ``id_col`` of ``existing`` (0 if empty),
     and k counts from 1 in ``order_by`` order.
 
-    Ids are dense, unique and independent of how the batch is split.  The first ordering column is
-    cut into ranges of about ``ROWS_PER_ID_BUCKET`` rows at its approximate quantiles; each range is
-    ranked by its own task, and its offset is the number of rows in earlier ranges.  Only the range
-    bounds and one count per range reach the driver.
+    Ids are dense, unique and independent of how the batch is split.  Rows are dealt into ranges of
+    all ordering columns and checkpointed; each range is ranked by its own task, and its offset is the
+    number of rows in earlier ranges.  Only one count per range reaches the driver.
     """
     current_max = existing.agg(F.max(id_col)).first()[0] or 0
-    lead = order_by[0]
-    n = batch.count()
-    if n == 0:
-        return batch.withColumn(id_col, F.lit(None).cast("bigint"))
-    buckets = min(MAX_ID_BUCKETS, max(1, math.ceil(n / ROWS_PER_ID_BUCKET)))
-    if buckets == 1:
-        bucketed = batch.withColumn("__bucket", F.lit(0).cast("bigint"))
-    else:
-        bounds = batch.approxQuantile(lead, [i / buckets for i in range(1, buckets)], 1.0 / (10 * buckets))
-        splits = [-math.inf] + sorted(set(bounds)) + [math.inf]
-        # A row's range is the number of bounds at or below its value: ranges follow the order.
-        bucket = reduce(lambda acc, b: acc + F.when(F.col(lead) >= F.lit(b), 1).otherwise(0), splits[1:-1], F.lit(0))
-        bucketed = batch.withColumn("__bucket", bucket.cast("bigint"))
-    sizes = sorted((r["__bucket"], r["n"]) for r in bucketed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, running = [], 0
-    for b, size in sizes:
-        offsets.append((b, running))
-        running += size
-    offset_df = batch.sparkSession.createDataFrame(offsets, "__bucket bigint, __offset bigint")
-    w = Window.partitionBy("__bucket").orderBy(*order_by)
-    ranked = bucketed.join(F.broadcast(offset_df), "__bucket").withColumn("__rank", F.row_number().over(w))
+    ranged = cut_lineage(batch.repartitionByRange(*order_by).withColumn("__range", F.spark_partition_id()))
+    sizes = sorted((r["__range"], r["n"]) for r in ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets = [(k, sum(n for _, n in sizes[:i])) for i, (k, _) in enumerate(sizes)]
+    offset_df = batch.sparkSession.createDataFrame(offsets, "__range int, __offset bigint")
+    w = Window.partitionBy("__range").orderBy(*order_by)
+    ranked = ranged.join(F.broadcast(offset_df), "__range").withColumn("__rank", F.row_number().over(w))
     new_id = (F.lit(current_max) + F.col("__offset") + F.col("__rank")).cast("bigint")
-    return ranked.withColumn(id_col, new_id).drop("__bucket", "__offset", "__rank")
+    return ranked.withColumn(id_col, new_id).drop("__range", "__offset", "__rank")
 
 
 def by_position(batch: DataFrame, spec: TableSpec) -> DataFrame:

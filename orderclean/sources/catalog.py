@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderclean.schema import SPECS
+from orderclean.session import cut_lineage
 from orderclean.sources.writes import write_many
 
 
@@ -48,17 +49,13 @@ def create_tables(spark: SparkSession, tables: dict[str, DataFrame], database: s
 def write_if_clean(candidate: DataFrame, check: Callable[[DataFrame], DataFrame], path: str) -> tuple[int, bool]:
     """Write ``candidate`` to the new location ``path`` only if ``check(candidate)`` finds no rows.
 
-    The candidate is materialised once (written to a staging folder beside ``path``), so the check
-    and the write see the same rows.  An existing ``path`` makes the write fail rather than overwrite.
+    The candidate is checkpointed once, so the check and the write see the same rows and a failed check
+    leaves nothing at ``path`` or beside it.  An existing ``path`` makes the write fail rather than overwrite.
     Returns (rows found by the check, written).
     """
-    spark = candidate.sparkSession
-    staging = f"{path}._staging"
-    candidate.write.mode("errorifexists").parquet(staging)
-    staged = spark.read.schema(candidate.schema).parquet(staging)
+    staged = cut_lineage(candidate)
     failed = check(staged).count()
     if failed:
         return failed, False
     staged.write.mode("errorifexists").parquet(path)
-    spark.read.parquet(path).count()
     return 0, True

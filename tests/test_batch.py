@@ -23,11 +23,10 @@ def test_defaults_fill_only_omitted_columns(spark):
     )
 
 
-def test_assign_ids_dense_and_split_independent(spark, monkeypatch):
+def test_assign_ids_dense_and_split_independent(spark):
     existing = spark.createDataFrame([(10,), (42,), (7,)], "customer_id bigint")
     rows = [(s, t) for s in (5, 9, 200, 3000) for t in range(1, 4)]
     b = spark.createDataFrame(rows, "statement_id bigint, tuple_no int")
-    monkeypatch.setattr(batch, "ROWS_PER_ID_BUCKET", 4)
     out = batch.assign_ids(b.repartition(5), existing, "customer_id", ["statement_id", "tuple_no"])
     got = sorted((r["statement_id"], r["tuple_no"], r["customer_id"]) for r in out.collect())
     assert [g[2] for g in got] == list(range(43, 43 + len(rows)))
@@ -36,6 +35,17 @@ def test_assign_ids_dense_and_split_independent(spark, monkeypatch):
     assert out.filter(F.col("customer_id").isNull()).count() == 0
 
 
+def test_assign_ids_orders_text_dates_and_nothing(spark):
+    existing = spark.createDataFrame([], "k bigint")
+    rows = [(f"{i * 37 % 100:02}", dt.date(2025, 1, 1) + dt.timedelta(days=i * 53 % 100)) for i in range(100)]
+    b = spark.createDataFrame(rows, "name string, day date").repartition(7)
+    for column in ("name", "day"):
+        got = batch.assign_ids(b, existing, "k", [column]).orderBy("k").collect()
+        assert [r["k"] for r in got] == list(range(1, 101))
+        assert [r[column] for r in got] == sorted(r[column] for r in got)
+    assert batch.assign_ids(b.limit(0), existing, "k", ["name"]).count() == 0
+
+
 def test_append_binds_by_position(spark, scratch_dir):
     rows = [(1, "Toys", None), (2, "Games", 1)]
     b = spark.createDataFrame(rows, "a int, b string, c int")

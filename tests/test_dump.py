@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import os
 
 from pyspark.sql import functions as F
 
+from orderclean.plans import loading
 from orderclean.schema import DUMP_STATEMENTS_SCHEMA, SPECS
+from orderclean.session import output_root
 from orderclean.sources import dump
 
 
@@ -125,3 +128,14 @@ def test_money_and_decimal_checks_accept_rounding_but_not_overflow(spark):
     row = spark.range(1).select(ok.alias("ok"), bad.alias("bad")).collect()[0]
     assert row["ok"] and not row["bad"]
     assert decimal.Decimal("99999999.99") < 10**8
+
+
+def test_load_keeps_the_rows_that_were_there(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    counts = {r["table_name"]: r["rows_loaded"] for r in loading.load_dump_tables(spark, folder).collect()}
+    runs = f"{output_root(spark)}/load_dump_tables"
+    newest = max(os.scandir(runs), key=lambda d: d.stat().st_mtime).path
+    for name, loaded in counts.items():
+        before, after = (spark.read.parquet(p) for p in (f"{folder}/{name}.parquet", f"{newest}/{name}"))
+        assert after.count() == before.count() + loaded
+        assert before.exceptAll(after).isEmpty()

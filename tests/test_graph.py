@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from orderclean.operators import graph
 from orderclean.operators.graph import category_ancestry, identity_clusters
 from orderclean.schema import SPECS
 
@@ -78,3 +79,14 @@ def test_identity_clusters_follow_links_transitively(spark):
     schema = "customer_id bigint, email string, phone_number string"
     got = {r["customer_id"]: (r["cluster_id"], r["cluster_size"]) for r in identity_clusters(spark.createDataFrame(rows, schema)).collect()}
     assert got == _clusters(rows)
+
+
+def test_long_chain_is_one_component_in_few_rounds(spark, monkeypatch):
+    order = [i * 73 % 200 for i in range(200)]
+    links = spark.createDataFrame(list(zip(order, order[1:])) + [(500, 500), (501, None)], "node long, other long")
+    rounds = []
+    star = graph._star
+    monkeypatch.setattr(graph, "_star", lambda edges, larger: rounds.append(larger) or star(edges, larger))
+    labels = {r["node"]: r["label"] for r in graph.connected_components(links).collect()}
+    assert labels == dict.fromkeys(range(200), 0) | {500: 500}
+    assert len(rounds) < 40

@@ -32,10 +32,6 @@ CASES = {
     "payment_mismatches": (audits.payment_mismatches, sql.PAYMENT_MISMATCHES),
     "incomplete_orders": (audits.incomplete_orders, sql.INCOMPLETE_ORDERS),
     "reviews_without_purchase": (audits.reviews_without_purchase, sql.REVIEWS_WITHOUT_PURCHASE),
-    "date_scorecard": (timeline.date_scorecard, sql.DATE_SCORECARD),
-    "invalid_ship_date": (timeline.invalid_ship_date, sql.scorecard_counter("invalid_ship_date")),
-    "date_scorecard_by_entity": (timeline.date_scorecard_by_entity, sql.DATE_SCORECARD_BY_ENTITY),
-    "scorecard_by_month": (timeline.scorecard_by_month, sql.DATE_SCORECARD_BY_MONTH),
     "late_signups": (timeline.late_signups, sql.LATE_SIGNUPS),
     "fix_order_dates": (timeline.fix_order_dates, sql.FIXED_ORDER_DATES),
     "fix_order_updated_at": (timeline.fix_order_updated_at, sql.FIXED_ORDER_UPDATES),

@@ -1,15 +1,63 @@
-"""The per-order decomposition of the scorecard equals counting the full left join row by row."""
+"""The per-order decomposition of the scorecard equals counting every joined row in plain Python."""
 
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+from collections import Counter, defaultdict
 
 from orderclean.operators import scorecard as V
-from orderclean.plans import reference_sql as sql
 from orderclean.schema import SPECS
-from tests.helpers import as_multiset, duckdb_over_frames
 
 D = dt.datetime
+NOTHING = defaultdict(lambda: None)
+
+
+def _outside(value, start, days) -> bool:
+    return value is not None and start is not None and not start <= value <= start + dt.timedelta(days=days)
+
+
+def _late(value, limit) -> bool:
+    return value is not None and limit is not None and value >= limit
+
+
+# Each rule: the table whose records it blames, and whether a joined row breaks it.
+RULES = {
+    "invalid_orders": ("order", lambda r: _outside(r["order"]["order_date"], D(2024, 9, 1), 364)),
+    "invalid_orders_updated_at": ("order", lambda r: _outside(r["order"]["updated_at"], r["order"]["order_date"], 2)),
+    "invalid_signup_dates": ("customer", lambda r: _late(r["customer"]["signup_date"], r["order"]["order_date"])),
+    "invalid_product_creating_date": ("product", lambda r: _late(r["product"]["created_at"], r["order"]["order_date"])),
+    "invalid_product_updated_date": ("product", lambda r: _outside(r["product"]["updated_at"], r["product"]["created_at"], 15)),
+    "invalid_payment_date": ("payment", lambda r: _outside(r["payment"]["payment_date"], r["order"]["order_date"], 2)),
+    "invalid_ship_date": ("shipping", lambda r: _outside(r["shipping"]["ship_date"], r["order"]["updated_at"], 1) and _outside(r["shipping"]["ship_date"], r["payment"]["payment_date"], 1)),
+    "invalid_delivery_date": ("shipping", lambda r: _outside(r["shipping"]["delivery_date"], r["shipping"]["ship_date"], 6)),
+    "invalid_review_dates": ("review", lambda r: _outside(r["review"]["review_date"], r["order"]["order_date"], 50)),
+}
+
+
+def _joined_rows(tables):
+    """Every order row with each combination of its related rows; nothing stands in where there is none."""
+    data = {name: [r.asDict() for r in df.collect()] for name, df in tables.items()}
+    of = lambda name, key, value: [r for r in data[name] if value is not None and r[key] == value] or [NOTHING]
+    for order in data["shop_orders"]:
+        products = [p for line in of("order_items", "order_id", order["order_id"]) for p in of("products", "product_id", line["product_id"])]
+        others = [of(name, "order_id", order["order_id"]) for name in ("payments", "shipping", "reviews")]
+        for row in itertools.product([order], of("customers", "customer_id", order["customer_id"]), products, *others):
+            yield dict(zip(("order", "customer", "product", "payment", "shipping", "review"), row))
+
+
+def _counts(tables):
+    """Broken rules per joined row, per blamed record and per month of the order."""
+    rows, records, months = Counter(), defaultdict(set), defaultdict(Counter)
+    for r in _joined_rows(tables):
+        date = r["order"]["order_date"]
+        month = months[date and date.strftime("%Y-%m")]
+        for name, (blamed, broken) in RULES.items():
+            if broken(r):
+                rows[name] += 1
+                month[name] += 1
+                records[name].add(r[blamed][f"{blamed}_id"])
+    return rows, {name: len(ids) for name, ids in records.items()}, months
 
 
 def _tables(spark):
@@ -69,24 +117,28 @@ def _tables(spark):
     return {name: spark.createDataFrame(r, SPECS[name].schema) for name, r in rows.items()}
 
 
-def test_scorecard_equals_full_join(spark):
-    tables = _tables(spark)
-    con = duckdb_over_frames(tables)
-    expected = con.execute(sql.DATE_SCORECARD).fetchall()
-    got = V.date_scorecard(tables).collect()
-    assert as_multiset(got) == as_multiset(expected)
-    assert any(v for v in got[0])
+def _by_rule(row) -> dict[str, int]:
+    return {name: row[name] for name in RULES if row[name]}
 
 
-def test_scorecard_by_entity_and_month_equal_full_join(spark):
+def test_scorecard_counts_joined_rows(spark):
     tables = _tables(spark)
-    con = duckdb_over_frames(tables)
-    assert as_multiset(V.scorecard_by_entity(tables).collect()) == as_multiset(
-        con.execute(sql.DATE_SCORECARD_BY_ENTITY).fetchall()
-    )
-    assert as_multiset(V.scorecard_by_month(tables).collect()) == as_multiset(
-        con.execute(sql.DATE_SCORECARD_BY_MONTH).fetchall()
-    )
+    rows, records, months = _counts(tables)
+    assert _by_rule(V.date_scorecard(tables).first()) == rows and len(rows) == len(RULES)
+    assert _by_rule(V.scorecard_by_entity(tables).first()) == records
+    assert {r["month"]: _by_rule(r) for r in V.scorecard_by_month(tables).collect()} == months
+
+
+def test_an_order_counts_once_for_each_combination(spark):
+    """An order outside the period with 3 lines and 2 reviews stands for 6 joined rows."""
+    tables = {name: df.limit(0) for name, df in _tables(spark).items()}
+    rows = {
+        "shop_orders": [(1, 1, D(2024, 1, 1), "Pending", D(2024, 1, 1))],
+        "order_items": [(i, 1, 5, 1, None, None) for i in range(3)],
+        "reviews": [(i, 1, 5, 1, 5, "x", D(2024, 1, 2)) for i in range(2)],
+    }
+    tables |= {name: spark.createDataFrame(r, SPECS[name].schema) for name, r in rows.items()}
+    assert _by_rule(V.date_scorecard(tables).first()) == {"invalid_orders": 6}
 
 
 def test_scorecard_is_null_without_orders(spark):
@@ -112,7 +164,6 @@ def test_hot_order_counts_without_building_the_fan_out(spark):
     }
     for name, extra in rows.items():
         tables[name] = tables[name].unionByName(spark.createDataFrame(extra, SPECS[name].schema))
-    con = duckdb_over_frames(tables)
-    expected = con.execute(sql.DATE_SCORECARD).fetchall()
-    assert as_multiset(V.date_scorecard(tables).collect()) == as_multiset(expected)
-    assert expected[0][0] is not None and max(expected[0]) > 100_000
+    rows, _, _ = _counts(tables)
+    assert _by_rule(V.date_scorecard(tables).first()) == rows
+    assert max(rows.values()) > 100_000

@@ -36,6 +36,7 @@ def test_write_if_clean_refuses_failures_and_existing_targets(spark, scratch_dir
     df = spark.createDataFrame([(1, 1), (2, 1)], "order_item_id bigint, order_id bigint")
     failed, written = catalog.write_if_clean(df, lambda d: find_duplicates(d, ["order_id"]), f"{scratch_dir}/a")
     assert (failed, written) == (1, False) and not os.path.exists(f"{scratch_dir}/a")
+    assert os.listdir(scratch_dir) == []
     failed, written = catalog.write_if_clean(df, lambda d: find_duplicates(d, ["order_item_id"]), f"{scratch_dir}/b")
     assert (failed, written) == (0, True)
     with pytest.raises(Exception):
