@@ -26,7 +26,7 @@ SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\u000b\f\r"
 
 # How far above its group's median a measure may always lie, however narrow the group's range is.
-SLACK = {"word_length": 4.0, "symbol_share": 0.05, "dup_line_share": 0.2, "repeat_share": 0.15}
+SLACK = {"word_length": 4.0, "symbol_share": 0.05, "dup_line_share": 0.2, "repeat_share": 0.3}
 
 
 def _let(value: Column, result: Callable[[Column], Column]) -> Column:
