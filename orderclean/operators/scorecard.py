@@ -8,15 +8,16 @@ children of each order, and a few orders with many children would dominate one t
 Instead the counters are computed from per-order counts.  For one order row ``o`` with ``n_X``
 rows of child X (a missing child still yields one joined row, so its factor is ``max(n_X, 1)``),
 a test that looks only at ``o`` counts ``prod_X max(n_X, 1)`` joined rows, and a test that looks at
-one child row ``x`` counts ``[test(o, x)]`` times the factors of the other children.  All children
-become one stream of "events" keyed by ``order_id``; each distinct order row is joined with its
-events once and aggregated to one row of counts, from which the nine counters are products of
-numbers.  No combination of children is ever built, not even for the ship-date rule, which compares
-each shipment with each payment of its order: that count, like every test of a child against an
-order row, is a range count over instants sorted per order.
+one child row ``x`` counts ``[test(o, x)]`` times the factors of the other children.
+
+Children that fail against an order row are counted by range: ``weight_outside`` adds up the
+children before and after a window from running sums per order and day, so no child is ever paired
+with an order row, nor a shipment with a payment.
 
 Customers and products are looked up by id; their copies share one id and one set of values, so
-they are reduced to one row per id with a copy count.
+they are reduced to one row per id with a copy count.  These lookups are checkpointed before they
+are joined: Spark then sees a plain input on both sides and can split a customer or product that
+holds a large share of all rows.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderclean.functions.draws import add_days, instant, outside
+from orderclean.session import cut_lineage
 
 # The business period: orders must fall between these instants, both at midnight.
 PERIOD_START = dt.datetime(2024, 9, 1)
@@ -64,167 +66,108 @@ def _flag(test: Column) -> Column:
 
 
 def customer_lookup(customers: DataFrame) -> DataFrame:
-    return customers.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("c_rows"), F.min("signup_date").alias("signup_date")
-    )
+    rows = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("c_rows"), F.min("signup_date").alias("signup_date"))
+    return cut_lineage(rows)
 
 
 def product_lookup(products: DataFrame) -> DataFrame:
-    return products.groupBy("product_id").agg(
+    rows = products.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("p_rows"),
         F.min("created_at").alias("created_at"),
         F.min("updated_at").alias("p_updated_at"),
     )
+    return cut_lineage(rows)
 
 
-_POINT, _LO, _HI, _ANCHOR = "point", "lo", "hi", "anchor"
-# Sort position of rows sharing one instant: a lower bound sorts before the points at that instant
-# (they are inside the window), an upper bound after them (also inside).
-_ORDER = {_LO: 0, _POINT: 1, _HI: 2, _ANCHOR: 3}
-
-
-def _position(side: Column) -> Column:
-    return (
-        F.when(side == _LO, F.lit(_ORDER[_LO]))
-        .when(side == _POINT, F.lit(_ORDER[_POINT]))
-        .when(side == _HI, F.lit(_ORDER[_HI]))
-        .otherwise(F.lit(_ORDER[_ANCHOR]))
-    )
-
-
-# Orders with at most this many distinct payment instants pair each shipment with them directly
-# (at most this many rows per shipment); busier orders use range counting.
-PAIRING_LIMIT = 16
+def _window_bounds(start: Column, days: int | None, kind: str) -> Column:
+    """The bounds of the window [start, start + days] as an array; with no days, of all before ``start``."""
+    upper = start if days is None else F.timestamp_add("MICROSECOND", F.lit(1), add_days(start, days))
+    bounds = [F.struct(F.lit(kind).alias("kind"), upper.alias("t"), F.lit(True).alias("upper"))]
+    if days is not None:
+        bounds.append(F.struct(F.lit(kind).alias("kind"), start.alias("t"), F.lit(False).alias("upper")))
+    return F.array(*bounds)
 
 
-def _missed_by_pairing(shipments: DataFrame, pay_by_instant: DataFrame) -> DataFrame:
-    """Payments each shipment misses, by pairing it with its order's payment instants."""
-    keys = ["shipping_id", "order_id", "ship_date", "delivery_date", "s_rows"]
-    paired = shipments.join(pay_by_instant, "order_id", "left")
-    misses = F.col("pay_rows") * _flag(outside(F.col("ship_date"), F.col("payment_date"), SHIP_DAYS))
-    return paired.groupBy(*keys).agg(F.coalesce(F.sum(misses), F.lit(0)).cast("bigint").alias("missed"))
+def weight_outside(points: DataFrame, bounds: DataFrame) -> DataFrame:
+    """``bounds`` with ``missed``: the weight of the points beyond each bound, among those of its order and kind.
 
+    ``points`` has order_id, kind, t and w; ``bounds`` has order_id, kind, t, upper and any further
+    columns.  Beyond a lower bound lie the points before it, beyond an upper bound those at or after
+    it, so the two bounds of a window add up to the weight outside it.  Bounds without an order id or
+    instant are left out.
 
-def _missed_by_sorting(shipments: DataFrame, pay_by_instant: DataFrame) -> DataFrame:
-    """Payments each shipment misses, by range counting: payment instants and each shipment's
-    window bounds [ship - 1 day, ship] are sorted together per order, and the payments inside a
-    window are the difference of two running counts.  Work per order is a sort of its rows."""
-    keys = ["shipping_id", "order_id", "ship_date", "delivery_date", "s_rows"]
-    nulls = {
-        "shipping_id": "bigint",
-        "ship_date": "timestamp_ntz",
-        "delivery_date": "timestamp_ntz",
-        "s_rows": "bigint",
-    }
-    points = pay_by_instant.select(
-        "order_id",
-        F.col("payment_date").alias("t"),
-        F.lit(_POINT).alias("side"),
-        F.col("pay_rows").alias("w"),
-        *[F.lit(None).cast(t).alias(k) for k, t in nulls.items()],
-    )
-    ship_cols = [F.col(c) for c in nulls]
-    dated = shipments.filter(F.col("ship_date").isNotNull())
-    lo = dated.select("order_id", add_days(F.col("ship_date"), -SHIP_DAYS).alias("t"), F.lit(_LO).alias("side"), F.lit(0).cast("bigint").alias("w"), *ship_cols)
-    hi = dated.select("order_id", F.col("ship_date").alias("t"), F.lit(_HI).alias("side"), F.lit(0).cast("bigint").alias("w"), *ship_cols)
-    anchor = shipments.select(
-        "order_id", F.lit(None).cast("timestamp_ntz").alias("t"), F.lit(_ANCHOR).alias("side"), F.lit(0).cast("bigint").alias("w"), *ship_cols
-    )
-    rows = reduce(lambda a, b: a.unionByName(b), [points, lo, hi, anchor])
-    is_point = F.col("side") == _POINT
-    running = Window.partitionBy("order_id").orderBy(F.col("t").asc_nulls_first(), _position(F.col("side"))).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    whole = Window.partitionBy("order_id")
-    counted = rows.select(
-        "*",
-        F.coalesce(F.sum(F.when(is_point, F.col("w"))).over(running), F.lit(0)).alias("before"),
-        F.coalesce(F.sum(F.when(is_point, F.col("w"))).over(whole), F.lit(0)).alias("paid"),
-    ).filter(~is_point)
-    per_shipment = counted.groupBy(*keys).agg(
-        F.max("paid").alias("paid"),
-        F.max(F.when(F.col("side") == _LO, F.col("before"))).alias("before_lo"),
-        F.max(F.when(F.col("side") == _HI, F.col("before"))).alias("upto_hi"),
+    Points and bounds are sorted together within one day of one order, and the days of an order are
+    added up from one row each, so no task has to sort a whole order.
+    """
+    day = ["order_id", "kind", "day"]
+    rows = bounds.unionByName(points.select("order_id", "kind", "t", "w"), allowMissingColumns=True)
+    rows = rows.filter(F.col("order_id").isNotNull() & F.col("t").isNotNull()).withColumn("day", F.to_date("t"))
+    whole = Window.partitionBy("order_id", "kind")
+    earlier = whole.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(*day).agg(F.coalesce(F.sum("w"), F.lit(0)).alias("w")).select(
+        *day, F.coalesce(F.sum("w").over(earlier), F.lit(0)).alias("earlier"), F.sum("w").over(whole).alias("all")
     )
-    inside = F.col("upto_hi") - F.col("before_lo")
-    missed = F.when(F.col("ship_date").isNotNull(), F.col("paid") - inside).otherwise(F.lit(0))
-    return per_shipment.select(*keys, missed.cast("bigint").alias("missed"))
+    # At one instant bounds come first: a point there is not before them.
+    until = Window.partitionBy(*day).orderBy("t", F.col("w").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = rows.withColumn("same_day", F.coalesce(F.sum("w").over(until), F.lit(0))).filter(F.col("w").isNull())
+    before = F.col("earlier") + F.col("same_day")
+    missed = F.when(F.col("upper"), F.col("all") - before).otherwise(before)
+    return counted.join(days, day).select(*bounds.columns, missed.alias("missed"))
 
 
-def _shipment_events(shipping: DataFrame, payments: DataFrame) -> DataFrame:
-    """Ship events: one row per distinct shipment with ``t_weight`` = copies x payments it misses.
+def _shipments(shipping: DataFrame, payments: DataFrame, compared: bool) -> DataFrame:
+    """Shipments per order and ship date; ``w`` counts their pairs with payments they do not follow within a day.
 
-    A shipment misses a payment of its order when its ship date is outside [payment, +1 day].
-    Payments are first reduced to one row per (order, instant).  Orders with few payment instants
-    pair each shipment with them (a bounded number of rows per shipment); orders with many use
-    range counting, so no order ever multiplies its shipments by its payments.
+    A shipment follows a payment in time if the payment lies within the day before it.
     """
-    keys = ["shipping_id", "order_id", "ship_date", "delivery_date"]
-    shipments = shipping.groupBy(*keys).agg(F.count(F.lit(1)).alias("s_rows"))
-    pay_by_instant = (
-        payments.filter(F.col("payment_date").isNotNull())
-        .groupBy("order_id", "payment_date")
-        .agg(F.count(F.lit(1)).alias("pay_rows"))
-    )
-    instants = pay_by_instant.groupBy("order_id").agg(F.count(F.lit(1)).alias("__instants"))
-    tagged = shipments.join(instants, "order_id", "left")
-    few = F.coalesce(F.col("__instants"), F.lit(0)) <= PAIRING_LIMIT
-    busy_orders = instants.filter(F.col("__instants") > PAIRING_LIMIT).select("order_id")
-    missed = _missed_by_pairing(tagged.filter(few).drop("__instants"), pay_by_instant).unionByName(
-        _missed_by_sorting(
-            tagged.filter(~few).drop("__instants"), pay_by_instant.join(busy_orders, "order_id", "left_semi")
-        )
-    )
-    return missed.select(
-        "order_id",
-        F.lit("S").alias("kind"),
-        F.col("shipping_id").alias("child_id"),
-        F.col("s_rows").alias("weight"),
-        F.col("ship_date").alias("t"),
-        (F.col("s_rows") * F.col("missed")).cast("bigint").alias("t_weight"),
-        (F.col("s_rows") * _flag(outside(F.col("delivery_date"), F.col("ship_date"), DELIVERY_DAYS))).alias("own_fail"),
+    late = _flag(outside(F.col("delivery_date"), F.col("ship_date"), DELIVERY_DAYS))
+    sent = shipping.groupBy("order_id", F.col("ship_date").alias("t")).agg(F.count(F.lit(1)).alias("n"), F.sum(late).alias("fail"))
+    if not compared:
+        return sent.withColumn("w", F.lit(0).cast("bigint"))
+    paid = payments.groupBy("order_id", F.col("payment_date").alias("t")).agg(F.count(F.lit(1)).alias("w"))
+    window = _window_bounds(add_days(F.col("t"), -SHIP_DAYS), SHIP_DAYS, "P")
+    bounds = sent.select("order_id", F.col("t").alias("ship_date"), F.inline(window))
+    missed = weight_outside(paid.withColumn("kind", F.lit("P")), bounds).select(
+        "order_id", F.col("ship_date").alias("t"), "missed"
     )
+    both = sent.unionByName(missed, allowMissingColumns=True).groupBy("order_id", "t")
+    totals = both.agg(F.sum("n").alias("n"), F.sum("fail").alias("fail"), F.coalesce(F.sum("missed"), F.lit(0)).alias("missed"))
+    return totals.select("order_id", "t", "n", "fail", (F.col("n") * F.col("missed")).alias("w"))
 
 
-def _child_events(
-    shipping: DataFrame, items: DataFrame, products: DataFrame, payments: DataFrame, reviews: DataFrame
-) -> DataFrame:
-    """One row per child row of an order: kind, weight, the instant tested against the order, and
-    counts of failures that do not depend on the order row."""
-    prod = product_lookup(products)
-    lines = items.select("order_id", "product_id").join(prod, "product_id", "left")
-    line_events = lines.select(
-        "order_id",
-        F.lit("L").alias("kind"),
-        F.col("product_id").alias("child_id"),
-        F.coalesce(F.col("p_rows"), F.lit(1)).cast("bigint").alias("weight"),
-        F.col("created_at").alias("t"),
-        F.coalesce(F.col("p_rows"), F.lit(0)).cast("bigint").alias("t_weight"),
-        (F.coalesce(F.col("p_rows"), F.lit(0)) * _flag(outside(F.col("p_updated_at"), F.col("created_at"), PRODUCT_UPDATE_DAYS)))
-        .cast("bigint")
-        .alias("own_fail"),
-    )
+# The window each rule on children sets from the order row: child kind, its start, and its days (None: all before it).
+_ORDER_RULES = {
+    "invalid_product_creating_date": ("L", "order_date", None),
+    "invalid_payment_date": ("P", "order_date", PAYMENT_DAYS),
+    "invalid_review_dates": ("R", "order_date", REVIEW_DAYS),
+    "invalid_ship_date": ("S", "o_updated_at", SHIP_DAYS),
+}
 
-    ship_events = _shipment_events(shipping, payments)
-    pay_events = payments.select(
-        "order_id",
-        F.lit("P").alias("kind"),
-        F.col("payment_id").alias("child_id"),
-        F.lit(1).cast("bigint").alias("weight"),
-        F.col("payment_date").alias("t"),
-        F.lit(1).cast("bigint").alias("t_weight"),
-        F.lit(0).cast("bigint").alias("own_fail"),
-    )
-    review_events = reviews.filter(F.col("order_id").isNotNull()).select(
-        "order_id",
-        F.lit("R").alias("kind"),
-        F.col("review_id").alias("child_id"),
-        F.lit(1).cast("bigint").alias("weight"),
-        F.col("review_date").alias("t"),
-        F.lit(1).cast("bigint").alias("t_weight"),
-        F.lit(0).cast("bigint").alias("own_fail"),
-    )
-    return reduce(lambda a, b: a.unionByName(b), [line_events, ship_events, pay_events, review_events])
+
+def _children(tables: dict[str, DataFrame], counters: tuple[str, ...]) -> DataFrame:
+    """The related rows of each order, one row per kind and instant.
+
+    ``n`` counts the joined rows they stand for, ``w`` those that a test against the order row can
+    fail, and ``fail`` those failing a test that does not depend on it.  Instants are kept for the kinds
+    that ``counters`` compare with the order row.
+    """
+    lines = tables["order_items"].select("order_id", "product_id").join(product_lookup(tables["products"]), "product_id", "left")
+    found = F.coalesce("p_rows", F.lit(0))
+    updated_wrongly = _flag(outside(F.col("p_updated_at"), F.col("created_at"), PRODUCT_UPDATE_DAYS))
+    one = F.lit(1).cast("bigint")
+    parts = {
+        "L": lines.select("order_id", F.col("created_at").alias("t"), F.greatest(found, one).alias("n"), found.alias("w"), (found * updated_wrongly).alias("fail")),
+        "S": _shipments(tables["shipping"], tables["payments"], "invalid_ship_date" in counters),
+        "P": tables["payments"].select("order_id", F.col("payment_date").alias("t"), one.alias("n"), one.alias("w")),
+        "R": tables["reviews"].select("order_id", F.col("review_date").alias("t"), one.alias("n"), one.alias("w")),
+    }
+    dated = {kind for name, (kind, _, _) in _ORDER_RULES.items() if name in counters}
+    rows = [
+        (part if kind in dated else part.withColumn("t", F.lit(None).cast("timestamp_ntz"))).withColumn("kind", F.lit(kind))
+        for kind, part in parts.items()
+    ]
+    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows).filter(F.col("order_id").isNotNull())
+    return union.groupBy("order_id", "kind", "t").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "w", "fail")])
 
 
 ORDER_VARIANT = ["order_id", "customer_id", "order_date", "o_updated_at"]
@@ -236,168 +179,58 @@ def _order_variants(orders: DataFrame) -> DataFrame:
     return o.groupBy(*ORDER_VARIANT).agg(F.count(F.lit(1)).alias("m"))
 
 
-def _sum_when(kind: str, value: Column) -> Column:
-    return F.coalesce(F.sum(F.when(F.col("kind") == kind, value)), F.lit(0)).cast("bigint")
+def _sum_when(kind: str, value: str) -> Column:
+    return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col(value))), F.lit(0))
 
 
-# Window each order-dependent rule tests, as (child kind, instant of the order row, days after it);
-# None means the rule only asks "at or after the order" (no upper bound).
-_ORDER_RULES = {
-    "L": ("order_date", None),
-    "P": ("order_date", PAYMENT_DAYS),
-    "R": ("order_date", REVIEW_DAYS),
-    "S": ("o_updated_at", SHIP_DAYS),
-}
-
-
-def _counts_by_sort(events: DataFrame, variants: DataFrame) -> DataFrame:
-    """Per-order-row counts by range counting over instants sorted per order (any number of rows
-    per order; cost is a sort of the order's rows)."""
-    vid = F.struct(*[F.col(c) for c in ORDER_VARIANT + ["m"]]).alias("vid")
-    empty_vid = F.lit(None).cast(variants.select(vid).schema["vid"].dataType).alias("vid")
-    point_rows = events.select(
-        "order_id", "kind", "t", F.lit(_POINT).alias("side"), "weight", "t_weight", "own_fail", empty_vid
-    )
-    zero = F.lit(None).cast("bigint")
-    query_parts = [
-        variants.select(
-            "order_id", F.lit("O").alias("kind"), F.lit(None).cast("timestamp_ntz").alias("t"), F.lit(_ANCHOR).alias("side"),
-            zero.alias("weight"), zero.alias("t_weight"), zero.alias("own_fail"), vid,
-        )
-    ]
-    for kind, (col, days) in _ORDER_RULES.items():
-        bounds = [(_LO, F.col(col))] + ([(_HI, add_days(F.col(col), days))] if days is not None else [])
-        for side, value in bounds:
-            query_parts.append(
-                variants.filter(F.col(col).isNotNull()).select(
-                    "order_id", F.lit(kind).alias("kind"), value.alias("t"), F.lit(side).alias("side"),
-                    zero.alias("weight"), zero.alias("t_weight"), zero.alias("own_fail"), vid,
-                )
-            )
-    rows = reduce(lambda a, b: a.unionByName(b), [point_rows] + query_parts)
-
-    is_point = F.col("side") == _POINT
-    dated_point = is_point & F.col("t").isNotNull()
-    running = (
-        Window.partitionBy("order_id")
-        .orderBy(F.col("kind"), F.col("t").asc_nulls_first(), _position(F.col("side")))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    whole = Window.partitionBy("order_id")
-
-    def per_kind(value: Column, kind: str, dated: bool) -> Column:
-        return F.when((F.col("kind") == kind) & (dated_point if dated else is_point), value)
-
-    sums = rows.select(
-        "order_id",
-        "kind",
-        "side",
-        "vid",
-        *[F.coalesce(F.sum(per_kind(F.col("t_weight"), k, True)).over(running), F.lit(0)).alias(f"run_{k}") for k in _ORDER_RULES],
-        *[F.coalesce(F.sum(per_kind(F.col("t_weight"), k, True)).over(whole), F.lit(0)).alias(f"tot_{k}") for k in _ORDER_RULES],
-        *[F.coalesce(F.sum(per_kind(F.col("weight"), k, False)).over(whole), F.lit(0)).alias(f"n_{k}") for k in "SLPR"],
-        F.coalesce(F.sum(per_kind(F.col("own_fail"), "L", False)).over(whole), F.lit(0)).alias("fail_product_update"),
-        F.coalesce(F.sum(per_kind(F.col("own_fail"), "S", False)).over(whole), F.lit(0)).alias("fail_delivery"),
-    ).filter(~is_point)
-
-    def bound(kind: str, side: str) -> Column:
-        return F.max(F.when((F.col("kind") == kind) & (F.col("side") == side), F.col(f"run_{kind}")))
-
-    per_variant = sums.groupBy("order_id", "vid").agg(
-        *[F.max(f"tot_{k}").alias(f"tot_{k}") for k in _ORDER_RULES],
-        *[F.max(f"n_{k}").cast("bigint").alias(f"n_{k}") for k in "SLPR"],
-        F.max("fail_product_update").cast("bigint").alias("fail_product_update"),
-        F.max("fail_delivery").cast("bigint").alias("fail_delivery"),
-        *[bound(k, _LO).alias(f"lo_{k}") for k in _ORDER_RULES],
-        *[bound(k, _HI).alias(f"hi_{k}") for k in _ORDER_RULES if _ORDER_RULES[k][1] is not None],
-    )
-
-    def outside_count(kind: str) -> Column:
-        inside = F.col(f"hi_{kind}") - F.col(f"lo_{kind}")
-        return F.coalesce(F.col(f"tot_{kind}") - inside, F.lit(0)).cast("bigint")
-
-    counted = per_variant.select(
-        *[F.col(f"vid.{c}").alias(c) for c in ORDER_VARIANT + ["m"]],
-        *[F.col(f"n_{k}") for k in "SLPR"],
-        "fail_product_update",
-        "fail_delivery",
-        F.coalesce(F.col("tot_L") - F.col("lo_L"), F.lit(0)).cast("bigint").alias("fail_created"),
-        outside_count("P").alias("fail_payment"),
-        outside_count("R").alias("fail_review"),
-        outside_count("S").alias("fail_ship"),
-    )
-    return counted
-
-
-def _counts_by_join(events: DataFrame, variants: DataFrame) -> DataFrame:
-    """Per-order-row counts by joining each order row with its children and aggregating: the fast
-    form for orders with a single distinct row, where the join adds no rows."""
-    joined = variants.join(events, "order_id", "left")
-    od, upd, t, tw = F.col("order_date"), F.col("o_updated_at"), F.col("t"), F.col("t_weight")
-    return joined.groupBy(*ORDER_VARIANT, "m").agg(
-        *[_sum_when(k, F.col("weight")).alias(f"n_{k}") for k in "SLPR"],
-        _sum_when("L", F.col("own_fail")).alias("fail_product_update"),
-        _sum_when("S", F.col("own_fail")).alias("fail_delivery"),
-        _sum_when("L", tw * _flag(t >= od)).alias("fail_created"),
-        _sum_when("P", tw * _flag(outside(t, od, PAYMENT_DAYS))).alias("fail_payment"),
-        _sum_when("R", tw * _flag(outside(t, od, REVIEW_DAYS))).alias("fail_review"),
-        _sum_when("S", tw * _flag(outside(t, upd, SHIP_DAYS))).alias("fail_ship"),
-    )
-
-
-def order_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per distinct order row: its copies, child counts, failing-child counts and customer.
-
-    Tests against the order row (created before it, paid or reviewed in time, shipped within a day
-    of its update) need each child compared with each row of its order.  Orders with one distinct
-    row - nearly all - are joined with their children and aggregated, which adds no rows.  Orders
-    with several distinct rows go through range counting instead: the child instants and each
-    order row's window bounds are sorted together per order, and the children inside a window are
-    the difference of two running sums, so even an order holding a third of all rows costs one sort
-    of its rows, never the product of its rows and its children.  Both forms are exact.
-    """
-    events = _child_events(
-        tables["shipping"], tables["order_items"], tables["products"], tables["payments"], tables["reviews"]
-    )
+def order_counts(tables: dict[str, DataFrame], counters: tuple[str, ...] = COUNTERS) -> DataFrame:
+    """One row per distinct order row: its copies, the factors ``f_X`` of its related rows, its
+    customer's sign-up, and the failing rows that ``counters`` need (``fail_<counter>``)."""
     variants = _order_variants(tables["shop_orders"])
-    rows_per_order = variants.groupBy("order_id").agg(F.count(F.lit(1)).alias("__rows"))
-    tagged_variants = variants.join(rows_per_order, "order_id")
-    tagged_events = events.join(rows_per_order, "order_id")
-    single = F.col("__rows") == 1
-    counted = _counts_by_join(tagged_events.filter(single).drop("__rows"), tagged_variants.filter(single).drop("__rows"))
-    counted = counted.unionByName(
-        _counts_by_sort(tagged_events.filter(~single).drop("__rows"), tagged_variants.filter(~single).drop("__rows"))
-    )
-    with_customer = counted.join(customer_lookup(tables["customers"]), "customer_id", "left")
-    return with_customer.select(
-        "*",
-        *[F.greatest(F.col(f"n_{k}"), F.lit(1)).alias(f"f_{k}") for k in "SLPR"],
-        F.greatest(F.coalesce(F.col("c_rows"), F.lit(0)), F.lit(1)).cast("bigint").alias("f_C"),
+    children = _children(tables, counters)
+    rules = {name: rule for name, rule in _ORDER_RULES.items() if name in counters}
+    if rules:
+        children = cut_lineage(children)
+        windows = [_window_bounds(F.col(start), days, kind) for kind, start, days in rules.values()]
+        failing = weight_outside(children.filter("w > 0"), variants.select("*", F.inline(F.concat(*windows))))
+        variants = variants.unionByName(failing.drop("t", "upper"), allowMissingColumns=True).groupBy(*ORDER_VARIANT, "m").agg(
+            *[_sum_when(kind, "missed").alias(f"fail_{name}") for name, (kind, _, _) in rules.items()]
+        )
+    totals = children.groupBy("order_id").agg(
+        *[_sum_when(kind, "n").alias(f"n_{kind}") for kind in "SLPR"],
+        _sum_when("L", "fail").alias("fail_invalid_product_updated_date"),
+        _sum_when("S", "fail").alias("fail_invalid_delivery_date"),
     )
+    counted = variants.join(totals, "order_id", "left").join(customer_lookup(tables["customers"]), "customer_id", "left")
+    factors = {"C": "c_rows"} | {kind: f"n_{kind}" for kind in "SLPR"}
+    return counted.select("*", *[F.greatest(F.coalesce(n, F.lit(0)), F.lit(1)).alias(f"f_{k}") for k, n in factors.items()])
 
 
 def _factors(*kinds: str) -> Column:
     return reduce(lambda a, b: a * b, [F.col(f"f_{k}") for k in kinds])
 
 
-def counter_columns(lo: dt.datetime = PERIOD_START, hi: dt.datetime = PERIOD_END) -> dict[str, Column]:
-    """The nine counters of one order row of ``order_counts``, in joined rows."""
-    od, upd, m = F.col("order_date"), F.col("o_updated_at"), F.col("m")
-    every = _factors("C", "S", "L", "P", "R")
-    return {
-        "invalid_orders": m * _flag(~od.between(_ts(lo), _ts(hi))) * every,
-        "invalid_orders_updated_at": m * _flag(outside(upd, od, ORDER_UPDATE_DAYS)) * every,
-        "invalid_signup_dates": m
-        * F.coalesce(F.col("c_rows"), F.lit(0))
-        * _flag(F.col("signup_date") >= od)
-        * _factors("S", "L", "P", "R"),
-        "invalid_product_creating_date": m * F.col("fail_created") * _factors("C", "S", "P", "R"),
-        "invalid_product_updated_date": m * F.col("fail_product_update") * _factors("C", "S", "P", "R"),
-        "invalid_payment_date": m * F.col("fail_payment") * _factors("C", "S", "L", "R"),
-        "invalid_ship_date": m * F.col("fail_ship") * _factors("C", "L", "R"),
-        "invalid_delivery_date": m * F.col("fail_delivery") * _factors("C", "L", "P", "R"),
-        "invalid_review_dates": m * F.col("fail_review") * _factors("C", "S", "L", "P"),
+def counter_columns(counters: tuple[str, ...] = COUNTERS, lo: dt.datetime = PERIOD_START, hi: dt.datetime = PERIOD_END) -> list[Column]:
+    """Sums of ``counters``, in joined rows, over the rows of ``order_counts``."""
+    od, upd = F.col("order_date"), F.col("o_updated_at")
+    # Failing rows of one kind, and the kinds whose rows each of them is combined with.
+    failing = {
+        "invalid_orders": (lambda: _flag(~od.between(_ts(lo), _ts(hi))), "CSLPR"),
+        "invalid_orders_updated_at": (lambda: _flag(outside(upd, od, ORDER_UPDATE_DAYS)), "CSLPR"),
+        "invalid_signup_dates": (lambda: F.coalesce("c_rows", F.lit(0)) * _flag(F.col("signup_date") >= od), "SLPR"),
+        "invalid_product_creating_date": (None, "CSPR"),
+        "invalid_product_updated_date": (None, "CSPR"),
+        "invalid_payment_date": (None, "CSLR"),
+        "invalid_ship_date": (None, "CLR"),
+        "invalid_delivery_date": (None, "CLPR"),
+        "invalid_review_dates": (None, "CSLP"),
     }
+    sums = []
+    for name in counters:
+        test, others = failing[name]
+        rows = test() if test else F.coalesce(f"fail_{name}", F.lit(0))
+        sums.append(F.sum(F.col("m") * rows * _factors(*others)).cast("bigint").alias(name))
+    return sums
 
 
 def date_scorecard(
@@ -407,17 +240,15 @@ def date_scorecard(
     counters: tuple[str, ...] = COUNTERS,
 ) -> DataFrame:
     """One row: for each rule, the number of joined rows breaking it (all NULL when there are no orders)."""
-    cols = counter_columns(lo, hi)
-    return order_counts(tables).agg(*[F.sum(cols[c]).cast("bigint").alias(c) for c in counters])
+    return order_counts(tables, counters).agg(*counter_columns(counters, lo, hi))
 
 
 def scorecard_by_month(
     tables: dict[str, DataFrame], lo: dt.datetime = PERIOD_START, hi: dt.datetime = PERIOD_END
 ) -> DataFrame:
     """The nine counters per calendar month of the order date (NULL month for undated orders)."""
-    cols = counter_columns(lo, hi)
     month = F.date_format("order_date", "yyyy-MM").alias("month")
-    return order_counts(tables).groupBy(month).agg(*[F.sum(cols[c]).cast("bigint").alias(c) for c in COUNTERS])
+    return order_counts(tables).groupBy(month).agg(*counter_columns(lo=lo, hi=hi))
 
 
 def scorecard_by_entity(
@@ -425,51 +256,44 @@ def scorecard_by_entity(
 ) -> DataFrame:
     """One row: for each rule, the number of distinct records of the owning table that break it.
 
-    A child record breaks a rule if it fails against some row of its order.  Against several order
-    rows, "outside [d, d + n] for some d" is "before the latest d or after the earliest d + n", so
-    each child is tested against one row of per-order extremes instead of every order row.
+    A record breaks a rule if it fails against some row it is joined to.  "Outside [d, d + n] for some
+    d" is "before the latest d or after the earliest d + n", so each record is tested against the
+    extremes of its order, of its payments or of the orders that hold it, never against single rows.
     """
-    events = _child_events(
-        tables["shipping"], tables["order_items"], tables["products"], tables["payments"], tables["reviews"]
-    )
-    variants = _order_variants(tables["shop_orders"])
-    with_customer = variants.join(customer_lookup(tables["customers"]), "customer_id", "left")
-    od, upd = F.col("order_date"), F.col("o_updated_at")
-    extremes = variants.groupBy("order_id").agg(
-        F.min("order_date").alias("min_od"),
-        F.max("order_date").alias("max_od"),
-        F.min("o_updated_at").alias("min_upd"),
-        F.max("o_updated_at").alias("max_upd"),
-    )
-    children = events.join(extremes, "order_id", "inner")
-
-    def failing(name: str, frame: DataFrame, test: Column, id_col: str) -> DataFrame:
-        return frame.filter(test).select(F.lit(name).alias("counter"), F.col(id_col).cast("bigint").alias("id"))
-
-    def outside_some(t: Column, low: str, high: str, days: int) -> Column:
-        return (t < F.col(high)) | (t > add_days(F.col(low), days))
-
-    kind, t = F.col("kind"), F.col("t")
+    orders = tables["shop_orders"]
+    od, upd = F.col("order_date"), F.col("updated_at")
+
+    def span(column: str, name: str) -> list[Column]:
+        return [F.min(column).alias(f"first_{name}"), F.max(column).alias(f"last_{name}")]
+
+    def outside_some(column: str, name: str, days: int) -> Column:
+        return (F.col(column) < F.col(f"last_{name}")) | (F.col(column) > add_days(F.col(f"first_{name}"), days))
+
+    paid = tables["payments"].groupBy("order_id").agg(*span("payment_date", "paid"))
+    of_order = orders.groupBy("order_id").agg(*span("order_date", "ordered"), *span("updated_at", "updated"))
+    of_order = cut_lineage(of_order.join(paid, "order_id", "left"))
+    ordered = tables["order_items"].join(of_order, "order_id").groupBy("product_id").agg(F.min("first_ordered").alias("first_ordered"))
+    products = tables["products"].join(ordered, "product_id")
+    customers = tables["customers"].join(orders.groupBy("customer_id").agg(F.min("order_date").alias("first_ordered")), "customer_id")
+    payments, shipping, reviews = (tables[name].join(of_order, "order_id") for name in ("payments", "shipping", "reviews"))
+
+    broken = {
+        "invalid_orders": (orders, "order_id", ~od.between(_ts(lo), _ts(hi))),
+        "invalid_orders_updated_at": (orders, "order_id", outside(upd, od, ORDER_UPDATE_DAYS)),
+        "invalid_signup_dates": (customers, "customer_id", F.col("signup_date") >= F.col("first_ordered")),
+        "invalid_product_creating_date": (products, "product_id", F.col("created_at") >= F.col("first_ordered")),
+        "invalid_product_updated_date": (products, "product_id", outside(upd, F.col("created_at"), PRODUCT_UPDATE_DAYS)),
+        "invalid_payment_date": (payments, "payment_id", outside_some("payment_date", "ordered", PAYMENT_DAYS)),
+        "invalid_ship_date": (shipping, "shipping_id", outside_some("ship_date", "updated", SHIP_DAYS) & outside_some("ship_date", "paid", SHIP_DAYS)),
+        "invalid_delivery_date": (shipping, "shipping_id", outside(F.col("delivery_date"), F.col("ship_date"), DELIVERY_DAYS)),
+        "invalid_review_dates": (reviews, "review_id", outside_some("review_date", "ordered", REVIEW_DAYS)),
+    }
     parts = [
-        failing("invalid_orders", variants, ~od.between(_ts(lo), _ts(hi)), "order_id"),
-        failing("invalid_orders_updated_at", variants, outside(upd, od, ORDER_UPDATE_DAYS), "order_id"),
-        failing("invalid_signup_dates", with_customer, (F.col("c_rows") > 0) & (F.col("signup_date") >= od), "customer_id"),
-        failing("invalid_product_creating_date", children, (kind == "L") & (F.col("t_weight") > 0) & (t >= F.col("min_od")), "child_id"),
-        failing("invalid_product_updated_date", children, (kind == "L") & (F.col("own_fail") > 0), "child_id"),
-        failing("invalid_payment_date", children, (kind == "P") & outside_some(t, "min_od", "max_od", PAYMENT_DAYS), "child_id"),
-        failing(
-            "invalid_ship_date",
-            children,
-            (kind == "S") & (F.col("t_weight") > 0) & outside_some(t, "min_upd", "max_upd", SHIP_DAYS),
-            "child_id",
-        ),
-        failing("invalid_delivery_date", children, (kind == "S") & (F.col("own_fail") > 0), "child_id"),
-        failing("invalid_review_dates", children, (kind == "R") & outside_some(t, "min_od", "max_od", REVIEW_DAYS), "child_id"),
+        rows.filter(test).select(F.lit(name).alias("counter"), F.col(key).cast("bigint").alias("id"))
+        for name, (rows, key, test) in broken.items()
     ]
     failures = reduce(lambda a, b: a.unionByName(b), parts).distinct()
-    return failures.agg(
-        *[F.count(F.when(F.col("counter") == c, 1)).cast("bigint").alias(c) for c in COUNTERS]
-    )
+    return failures.agg(*[F.count(F.when(F.col("counter") == c, F.col("id"))).alias(c) for c in COUNTERS])
 
 
 def late_signups(customers: DataFrame, orders: DataFrame) -> DataFrame:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import re
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from orderclean.operators import scorecard as V
 from orderclean.schema import SPECS
 
@@ -167,3 +170,48 @@ def test_hot_order_counts_without_building_the_fan_out(spark):
     rows, _, _ = _counts(tables)
     assert _by_rule(V.date_scorecard(tables).first()) == rows
     assert max(rows.values()) > 100_000
+
+
+def test_a_window_splits_points_before_inside_and_after(spark):
+    """Both ends of a window belong to it, on its first, last and any other day; other orders and kinds do not count."""
+    at = lambda day, hour=0: D(2025, 1, day, hour)
+    points = [(1, "P", at(1), 1), (1, "P", at(3, 12), 2), (1, "P", at(3, 13), 4), (1, "P", at(5, 12), 8), (1, "P", at(5, 13), 16), (1, "R", at(1), 32), (2, "P", at(1), 64), (1, "P", None, 128), (None, "P", at(1), 256)]
+    bounds = spark.createDataFrame([(1, at(3, 12)), (1, at(9)), (3, at(1)), (1, None), (None, at(3))], "order_id bigint, start timestamp_ntz")
+    bounds = bounds.select("order_id", "start", F.inline(V._window_bounds(F.col("start"), 2, "P")))
+    frame = spark.createDataFrame(points, "order_id bigint, kind string, t timestamp_ntz, w bigint")
+    got = V.weight_outside(frame, bounds).groupBy("order_id", "start").agg(F.sum("missed")).collect()
+    assert sorted(map(tuple, got)) == [(1, at(3, 12), 1 + 16), (1, at(9), 31), (3, at(1), 0)]
+
+
+def test_a_product_and_a_customer_on_most_rows_are_split(spark):
+    """Spark splits the joins to the product and the customer that hold most order lines and orders."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2.0",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    ids = spark.range(0, 60_000, 1, 8)
+    mostly_one = F.when(F.col("id") % 10 < 6, F.lit(0)).otherwise(F.col("id"))
+    filled = {
+        "shop_orders": ids.select(F.col("id").alias("order_id"), mostly_one.alias("customer_id")),
+        "order_items": ids.select(F.col("id").alias("order_id"), mostly_one.alias("product_id")),
+        "products": ids.select(F.col("id").alias("product_id")),
+        "customers": ids.select(F.col("id").alias("customer_id")),
+    }
+    tables = {name: df.limit(0) for name, df in _tables(spark).items()}
+    tables |= {name: tables[name].unionByName(df, allowMissingColumns=True) for name, df in filled.items()}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        counts = V.date_scorecard(tables, counters=("invalid_orders",))
+        counts.collect()
+        plan = counts._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    split = re.findall(r"SortMergeJoin\(skew=true\) \[(\w+)#", plan)
+    assert {"product_id", "customer_id"} <= set(split)
