@@ -84,13 +84,10 @@ def fix_payment_amounts(payments: DataFrame, orders: DataFrame, items: DataFrame
     return joined.select(*[fixed.alias(c) if c == "amount" else F.col(c) for c in payments.columns])
 
 
-def changed_payments(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Distinct payments whose amount changed: payment_id, order_id, old_amount, new_amount."""
-    b = before.select("payment_id", "order_id", F.col("amount").alias("old_amount")).distinct()
-    a = after.select("payment_id", F.col("amount").alias("new_amount")).distinct()
-    return b.join(a, "payment_id").filter(F.col("old_amount") != F.col("new_amount")).select(
-        "payment_id", "order_id", "old_amount", "new_amount"
-    )
+def changed_payments(tracked: DataFrame) -> DataFrame:
+    """Distinct payments whose ``amount`` differs from their ``old_amount``."""
+    changed = tracked.filter(F.col("old_amount") != F.col("amount"))
+    return changed.select("payment_id", "order_id", "old_amount", F.col("amount").alias("new_amount")).distinct()
 
 
 def incomplete_orders(orders: DataFrame, payments: DataFrame, shipping: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from orderclean.operators import duplicates as D
 from orderclean.operators import reconcile as M
 from orderclean.plans.common import table, tables, write_and_read, write_many
 from orderclean.schema import DUMP_TABLES, SPECS
-from orderclean.session import new_run_dir
+from orderclean.session import cut_lineage, new_run_dir
 from orderclean.sources import catalog, dump
 
 
@@ -89,13 +89,15 @@ def fix_payment_amounts(spark: SparkSession, root: str) -> DataFrame:
 def clean_orders(spark: SparkSession, root: str) -> DataFrame:
     """De-duplicate order lines, then set payments to the de-duplicated totals; list changed payments.
 
-    Both cleaned tables are written; the change list compares the input and written payments.
+    Both cleaned tables are written; payments carry their old amount along until the changes are listed.
     """
     t = tables(spark, root, "order_items", "payments", "shop_orders")
     run = new_run_dir(spark, "clean_orders")
     deduped = write_and_read(D.keep_first(t["order_items"], ["order_id", "product_id"], "order_item_id"), f"{run}/order_items")
-    fixed = write_and_read(M.fix_payment_amounts(t["payments"], t["shop_orders"], deduped), f"{run}/payments")
-    return M.changed_payments(t["payments"], fixed)
+    payments = t["payments"].withColumn("old_amount", F.col("amount"))
+    fixed = cut_lineage(M.fix_payment_amounts(payments, t["shop_orders"], deduped))
+    write_and_read(fixed.drop("old_amount"), f"{run}/payments")
+    return M.changed_payments(fixed)
 
 
 def write_cleaned(spark: SparkSession, root: str) -> DataFrame:

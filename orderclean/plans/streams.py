@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderclean.plans.common import table, write_many
+from orderclean.schema import DUMP_TABLES
 from orderclean.session import new_run_dir
 from orderclean.sources.tables import table_path
 from orderclean.streaming import jobs
@@ -30,5 +32,11 @@ def stream_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_load_dump(spark: SparkSession, root: str) -> DataFrame:
-    """The dump loaded as a stream of statements, each at most once, with per-table counts."""
-    return jobs.run_load_dump(spark, table_path(root, "dump_statements"), new_run_dir(spark, "stream_load_dump"))
+    """The dump appended to the seven tables as a stream of statements, each at most once, with per-table counts.
+
+    The tables are first copied to this run's folder, as the batch before the first, so the given ones stay
+    as they are.
+    """
+    run = new_run_dir(spark, "stream_load_dump")
+    write_many([(table(spark, root, name), f"{run}/tables/{name}/batch_id=-1") for name in DUMP_TABLES.values()])
+    return jobs.run_load_dump(spark, table_path(root, "dump_statements"), run)

@@ -5,9 +5,9 @@ The default business period is 2024-09-01 to 2025-08-31, both at midnight; repai
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +17,7 @@ from orderclean.operators import repair as T
 from orderclean.operators import scorecard as V
 from orderclean.plans.common import table, tables, write_many, write_result
 from orderclean.schema import SPECS
-from orderclean.session import new_run_dir
+from orderclean.session import cut_lineage, new_run_dir
 
 SCORECARD_TABLES = ("shop_orders", "shipping", "order_items", "products", "customers", "payments", "reviews")
 
@@ -202,8 +202,8 @@ def run_repairs(t: dict[str, DataFrame], out_dir: str, seed: int = DEFAULT_SEED,
     Each repaired table is written to ``out_dir/<table>`` and read back before later steps use it,
     which keeps plans short and lets a lost executor recompute from the written files.  While a table
     is repaired it carries copies of its original repaired columns (``__old_<col>``); the repaired
-    rows are persisted once and written twice from the same computation: the table itself and its
-    changed values under ``out_dir/_changes/<table>``.  Tables that depend only on the repaired
+    rows are checkpointed once and written twice: the table itself and its changed values under
+    ``out_dir/_changes/<table>``.  Tables that depend only on the repaired
     orders are written side by side.  Returns (repaired tables, change log), both read back.
     """
     spark = t["shop_orders"].sparkSession
@@ -212,14 +212,13 @@ def run_repairs(t: dict[str, DataFrame], out_dir: str, seed: int = DEFAULT_SEED,
     }
 
     def save(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        kept = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in frames.items()}
+        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+            kept = dict(zip(frames, pool.map(cut_lineage, frames.values())))
         writes = []
         for name, df in kept.items():
             writes.append((df.select(*SPECS[name].column_names), f"{out_dir}/{name}"))
             writes.append((_change_rows(name, df), f"{out_dir}/_changes/{name}"))
         write_many(writes)
-        for df in kept.values():
-            df.unpersist()
         return {name: spark.read.schema(SPECS[name].schema).parquet(f"{out_dir}/{name}") for name in frames}
 
     orders = save({"shop_orders": T.fix_order_updated_at(T.fix_order_dates(tracked["shop_orders"], lo, hi, seed), seed)})[

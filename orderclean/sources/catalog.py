@@ -33,8 +33,10 @@ def create_tables(spark: SparkSession, tables: dict[str, DataFrame], database: s
     )
     counts = []
     for name, spec in SPECS.items():
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-        spark.catalog.createTable(f"{database}.{name}", path=paths[name], source="parquet", schema=spec.schema)
+        if spark.catalog.tableExists(f"{database}.{name}"):
+            spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{paths[name]}'")
+        else:
+            spark.catalog.createTable(f"{database}.{name}", path=paths[name], source="parquet", schema=spec.schema)
         counts.append(
             spark.table(f"{database}.{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"), "row_count"

@@ -4,6 +4,7 @@ reconciliation and the dump load.
 Each ``run_*`` function runs its stream until the available input is consumed
 (``availableNow``) and returns the current result table.  Calling it again with the same ``work_dir``
 resumes from the checkpoint: rows already consumed are not read again, and batches are idempotent.
+A run writes its changes only; ``changelog.compact``, run now and then, folds them into a snapshot.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderclean.schema import DUMP_STATEMENTS_SCHEMA, DUMP_TABLES, SPECS
+from orderclean.session import cut_lineage
 from orderclean.sources import dump
 from orderclean.streaming import changelog
 
@@ -46,7 +48,6 @@ def run_dedupe_order_items(spark: SparkSession, source: str, work_dir: str, file
         changelog.write_batch(batch, log_dir, batch_id)
 
     _run(changes.writeStream.outputMode("update").foreachBatch(upsert), work_dir)
-    changelog.compact(spark, work_dir, spec.schema, LINE_KEYS)
     return changelog.read_current(spark, work_dir, spec.schema, LINE_KEYS).select(*spec.column_names)
 
 
@@ -61,7 +62,6 @@ def run_duplicate_key_audit(spark: SparkSession, source: str, work_dir: str, fil
         changelog.write_batch(batch, log_dir, batch_id)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(upsert), work_dir)
-    changelog.compact(spark, work_dir, counts.schema, LINE_KEYS)
     return changelog.read_current(spark, work_dir, counts.schema, LINE_KEYS).filter(F.col("num_of_duplicates") > 1)
 
 
@@ -88,7 +88,6 @@ def run_payment_reconciliation(
         changelog.write_batch(batch, log_dir, batch_id)
 
     _run(totals.writeStream.outputMode("update").foreachBatch(upsert), work_dir)
-    changelog.compact(spark, work_dir, totals.schema, ["order_id"])
     now = changelog.read_current(spark, work_dir, totals.schema, ["order_id"])
     differs = (
         (F.col("order_total") != F.col("paid_total"))
@@ -103,38 +102,31 @@ def run_payment_reconciliation(
     )
 
 
-LEDGER_SCHEMA = "statement_id bigint, target string, reason string, n_tuples int"
+COUNTS_SCHEMA = "table_name string, statements_loaded bigint, statements_rejected bigint, rows_loaded bigint"
 
 
 def run_load_dump(spark: SparkSession, source: str, work_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Load dump statements as they stream in, each statement at most once, and count per table.
 
-    A ledger of handled statement ids is written with every batch; a batch skips ids in the ledger
-    of earlier batches and repeats within itself.  Accepted tuples are appended to
-    ``work_dir/tables/<table>``, rejected statements to ``work_dir/rejected``, both per batch.
+    The stream's state remembers the statement ids seen, so a batch costs as much as its own rows.
+    Accepted tuples are appended to ``work_dir/tables/<table>`` and rejected statements to
+    ``work_dir/rejected``, each batch in its own ``batch_id`` partition, beside rows that are already
+    there.
     """
-    statements = changelog.stream_table(spark, source, DUMP_STATEMENTS_SCHEMA, files_per_batch)
-    ledger_dir = os.path.join(work_dir, "ledger")
-    from pyspark.sql import types as T
-
-    ledger_schema = T._parse_datatype_string(LEDGER_SCHEMA)
+    statements = changelog.stream_table(spark, source, DUMP_STATEMENTS_SCHEMA, files_per_batch).dropDuplicates(["statement_id"])
+    counts_dir = os.path.join(work_dir, "counts")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        earlier = changelog.read_log(spark, ledger_dir, ledger_schema).filter(F.col("batch_id") < batch_id)
-        fresh = batch.dropDuplicates(["statement_id"]).join(earlier.select("statement_id"), "statement_id", "left_anti")
-        classified = dump.classify_inserts(fresh).persist()
+        classified = cut_lineage(dump.classify_inserts(batch))
         for name in DUMP_TABLES.values():
             changelog.write_batch(dump.typed_rows(classified, name), os.path.join(work_dir, "tables", name), batch_id)
         rejected = classified.filter(F.col("reason").isNotNull()).select(
             "statement_id", "dump_file", "line_no", "table_name", "reason"
         )
         changelog.write_batch(rejected, os.path.join(work_dir, "rejected"), batch_id)
-        handled = fresh.select("statement_id").join(
-            classified.select("statement_id", "target", "reason", F.col("n_tuples").cast("int")), "statement_id", "left"
-        )
-        changelog.write_batch(handled, ledger_dir, batch_id)
-        classified.unpersist()
+        changelog.write_batch(dump.load_counts(classified), counts_dir, batch_id)
 
     _run(statements.writeStream.foreachBatch(load), work_dir)
-    ledger = changelog.read_log(spark, ledger_dir, ledger_schema)
-    return dump.load_counts(ledger.filter(F.col("target").isNotNull()))
+    nothing = spark.createDataFrame([(name, 0, 0, 0) for name in DUMP_TABLES.values()], COUNTS_SCHEMA)
+    counts = changelog.read_log(spark, counts_dir, nothing.schema).drop("batch_id").unionByName(nothing)
+    return counts.groupBy("table_name").agg(*[F.sum(c).alias(c) for c in counts.columns[1:]])

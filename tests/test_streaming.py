@@ -12,7 +12,7 @@ from orderclean.operators.reconcile import order_totals
 from orderclean.schema import DUMP_STATEMENTS_SCHEMA, SPECS
 from orderclean.sources import dump
 from orderclean.sources.tables import read_table
-from orderclean.streaming import jobs
+from orderclean.streaming import changelog, jobs
 
 
 def _split_into_files(df, folder, parts):
@@ -42,11 +42,15 @@ def test_dedupe_stream_resumes_and_matches_batch(spark, data_dir, scratch_dir):
     work = os.path.join(scratch_dir, "work")
     _stage(spark, parts, source, 2)
     jobs.run_dedupe_order_items(spark, source, work, files_per_batch=1)
+    first_log = os.listdir(os.path.join(work, "log"))
+    schema, keys = SPECS["order_items"].schema, ["order_id", "product_id"]
+    changelog.compact(spark, work, schema, keys)
     _stage(spark, parts, source, 4)
     got = jobs.run_dedupe_order_items(spark, source, work, files_per_batch=1)
     expected = keep_first(items, ["order_id", "product_id"], "order_item_id")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
-    assert len(os.listdir(os.path.join(work, "log"))) >= 4
+    # The second run adds its own changes to the log and rewrites nothing.
+    assert set(first_log) < set(os.listdir(os.path.join(work, "log"))) and len(os.listdir(os.path.join(work, "snapshots"))) == 1
 
 
 def test_duplicate_audit_and_reconciliation_streams(spark, data_dir, scratch_dir):
