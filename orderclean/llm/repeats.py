@@ -2,7 +2,8 @@
 
 Every string of ``LENGTH`` bytes is filed under its anchor, the substring of ``ANCHOR`` bytes with the
 least hash, so equal strings share an anchor.  Neighbouring strings with one anchor form a passage.
-Passages whose anchor occurs only once are left out; the others meet by anchor.
+Passages whose anchor occurs only once are left out; the others meet by anchor.  An anchor of very many
+passages would bring them all to one place, so theirs are split into single strings, which meet by hash.
 
 There, passages are packed into shards and each shard gets its own Burrows-Wheeler transform, over
 symbols of ``SYMBOL`` bytes.  The transforms are merged by refining their interleave: each round puts
@@ -14,6 +15,7 @@ span ``LENGTH`` bytes, every interval of two or more suffixes is a repeated stri
 from __future__ import annotations
 
 import hashlib
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -31,6 +33,9 @@ SYMBOL = 50
 PIECE_BYTES = 2_000_000
 SHARD_BYTES = 500_000
 CHUNK_BYTES = 4_000_000
+ROW_BYTES = 50
+CROWDED_PASSAGES = 2_000
+MAX_KNOWN_STRINGS = 1_000_000
 FILTER_BITS = 27
 PLACE_BITS = np.uint64(30)
 
@@ -187,10 +192,11 @@ def _pieces(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.R
 
 
 def repeated_anchor_filter(texts: DataFrame) -> np.ndarray:
-    """Bits set for the anchors that occur in two or more passages, in a table of fixed size.
+    """Two tables of fixed size: bits set for the anchors of two or more passages, and for crowded anchors.
 
     The low bits of an anchor's hash name its bit, as the high ones are small in all anchors.
-    Unrelated anchors may share a bit; their passages then meet nobody and fall out later.
+    Unrelated anchors may share a bit; their passages then meet nobody and fall out later, or are
+    split into strings without need.
     """
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,43 +206,58 @@ def repeated_anchor_filter(texts: DataFrame) -> np.ndarray:
 
     counted = texts.select("text").mapInArrow(anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).filter("n > 1")
     word = F.shiftright(F.col("anchor").bitwiseAND((1 << FILTER_BITS) - 1), 6)
-    words = counted.select(word.alias("word"), F.expr("shiftleft(1L, cast(anchor & 63 as int))").alias("bits"))
-    table = np.zeros(1 << FILTER_BITS - 6, np.int64)
-    rows = words.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-    table[rows["word"].to_numpy()] = rows["bits"].to_numpy()
-    return table.view(np.uint64)
+    words = counted.select(word.alias("word"), F.expr("shiftleft(1L, cast(anchor & 63 as int))").alias("bits"), "n")
+    crowded = F.when(F.col("n") > CROWDED_PASSAGES, F.col("bits")).otherwise(0)
+    tables = np.zeros((2, 1 << FILTER_BITS - 6), np.int64)
+    rows = words.groupBy("word").agg(F.bit_or("bits").alias("bits"), F.bit_or(crowded).alias("crowded")).toArrow()
+    for table, name in zip(tables, ("bits", "crowded")):
+        table[rows["word"].to_numpy()] = rows[name].to_numpy()
+    return tables.view(np.uint64)
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(row, start, end) of the byte spans covered by repeated strings, for docs of (row, text).
+def candidates(docs: DataFrame) -> DataFrame:
+    """(anchor, row, start, n, passage) of what has to meet, by anchor, for docs of (row, text).
 
     Passages that are equal within one task need no comparison: all their strings repeat.  Only one
-    of them goes on to meet the rest, so groups of copies shrink before they are shuffled.
+    of them goes on to meet the rest, so groups of copies shrink before they are shuffled.  Settled
+    passages have no bytes.  Strings of crowded anchors have their own hash as anchor and a name as bytes.
     """
     shared = docs.sparkSession.sparkContext.broadcast(repeated_anchor_filter(docs))
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, seen = shared.value, {}
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (table, crowded), seen = shared.value, {}
+        repeated = np.empty(0, np.uint64)
         for batch, values in _pieces(batches, "text"):
             anchor, text, start, count = passages(values)
             bit = anchor & np.uint64((1 << FILTER_BITS) - 1)
             chosen = np.flatnonzero(table[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1))
+            many = crowded[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)
             rows = batch.column("row").to_pylist()
-            out = []
-            for a, t, s, n in zip(*(x[chosen].tolist() for x in (anchor.view(np.int64), text, start, count))):
+            out, split = [], []
+            for a, t, s, n, m in zip(*(x[chosen].tolist() for x in (anchor.view(np.int64), text, start, count, many))):
                 passage = values[t][s : s + n + LENGTH - 1]
                 name = hashlib.blake2b(passage, digest_size=16).digest()
                 known = seen.get(name)
                 if known is None:
                     seen[name] = (rows[t], s)
-                    out.append((a, rows[t], s, n, passage))
+                    (split if m else out).append((a, rows[t], s, n, passage))
                 else:
                     out.append((_anywhere(rows[t], s), rows[t], s, n, None))
                     if known:
                         out.append((_anywhere(*known), *known, n, None))
                         seen[name] = ()
+            if split:
+                strings, repeated = _split_strings(split, repeated)
+                out += strings
             yield _candidate_batch(out)
 
+    schema = T.StructType([T.StructField("anchor", T.LongType()), docs.schema["row"], T.StructField("start", T.LongType()), T.StructField("n", T.LongType()), T.StructField("passage", T.BinaryType())])
+    return docs.mapInArrow(find, schema)
+
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """(row, start, end) of the byte spans covered by repeated strings, for docs of (row, text)."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[dict] = []
         size = 0
@@ -246,11 +267,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                     yield _span_batch(waiting)
                     waiting, size = [], 0
                 waiting.append(row)
-                size += len(row["passage"] or b"")
+                size += ROW_BYTES + len(row["passage"] or b"")
         yield _span_batch(waiting)
 
-    schema = T.StructType([T.StructField("anchor", T.LongType()), docs.schema["row"], T.StructField("start", T.LongType()), T.StructField("n", T.LongType()), T.StructField("passage", T.BinaryType())])
-    met = docs.mapInArrow(candidates, schema).repartition("anchor").sortWithinPartitions("anchor")
+    met = candidates(docs).repartition("anchor").sortWithinPartitions("anchor")
     return met.mapInArrow(compare, "row string, start long, end long")
 
 
@@ -259,6 +279,28 @@ def _anywhere(row: str, start: int) -> int:
     return zlib.crc32(f"{start}/{row}".encode())
 
 
+def _split_strings(passages: list[tuple], repeated: np.ndarray) -> tuple[list[tuple], np.ndarray]:
+    """Candidate rows for the single strings of some passages, and the hashes of strings known to repeat.
+
+    Strings that repeat here or are known to are settled.  One of each new string goes on to meet the
+    rest, so a string that stands in very many passages still sends few rows.
+    """
+    hashes = [gram_hashes(np.frombuffer(p[-1], np.uint8), LENGTH) for p in passages]
+    strings, first, place, counts = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True, return_counts=True)
+    known = np.isin(strings, repeated)
+    settled = (known | (counts > 1))[place]
+    sent = np.zeros(len(place), bool)
+    sent[first[~known]] = True
+    rows, at = [], 0
+    for (anchor, row, start, n, _), own in zip(passages, hashes):
+        rows += [(_anywhere(row, start + a), row, start + a, b - a + 1, None) for a, b in _runs(settled[at : at + n])]
+        going = np.flatnonzero(sent[at : at + n])
+        rows += [(h, row, start + i, 1, struct.pack("<qq", anchor, h)) for i, h in zip(going.tolist(), own.view(np.int64)[going].tolist())]
+        at += n
+    again = strings[counts > 1]
+    return rows, np.union1d(repeated, again) if len(repeated) < MAX_KNOWN_STRINGS else again
+
+
 def _candidate_batch(rows: list[tuple]) -> pa.RecordBatch:
     columns = list(zip(*rows)) or [()] * 5
     types = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.binary())
@@ -277,7 +319,7 @@ def _span_batch(rows: list[dict]) -> pa.RecordBatch:
         different[same[0]["anchor"]] = different.get(same[0]["anchor"], 0) + 1
         if len(same) > 1:
             spans += [(r["row"], r["start"], r["start"] + r["n"] + LENGTH - 1) for r in same]
-    compared = [(passage, same) for passage, same in by_passage.items() if different[same[0]["anchor"]] > 1]
+    compared = [(passage, same) for passage, same in by_passage.items() if different[same[0]["anchor"]] > 1 and len(passage) >= LENGTH]
     if compared:
         for (_, same), flags in zip(compared, repeated_starts([p for p, _ in compared])):
             spans += [(r["row"], r["start"] + a, r["start"] + b + LENGTH) for a, b in _runs(flags) for r in same[:1] if len(same) == 1]

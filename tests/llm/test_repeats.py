@@ -40,6 +40,19 @@ def test_removed_bytes_match_all_strings(spark, monkeypatch):
     assert [got[i] for i in range(len(texts))] == plain(texts)
 
 
+def test_passage_in_many_surroundings_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(r, "CROWDED_PASSAGES", 20)
+    rng = random.Random(9)
+    noise = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    shared = noise(900)
+    texts = [noise(300) + shared + noise(300) for _ in range(200)] + odd_texts(rng)
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    got = {x["id"]: (x["n_bytes"], x["n_removed"], x["n_spans"], bytes(x["kept"])) for x in r.cut_repeats(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == plain(texts)
+    met = r.candidates(docs.selectExpr("string(doc_id) AS row", "text")).groupBy("anchor").count()
+    assert met.agg({"count": "max"}).first()[0] <= 20
+
+
 def test_merged_transforms_agree_with_counting():
     rng = random.Random(6)
     base = "".join(rng.choice("ab") for _ in range(2000)).encode()
