@@ -26,7 +26,7 @@ SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\u000b\f\r"
 
 # How far above its group's median a measure may always lie, however narrow the group's range is.
-SLACK = {"word_length": 4.0, "symbol_share": 0.05, "dup_line_share": 0.2, "repeat_share": 0.3}
+SLACK = {"word_length": 4.0, "symbol_share": 0.05, "dup_line_share": 0.4}
 
 
 def _let(value: Column, result: Callable[[Column], Column]) -> Column:
@@ -62,9 +62,9 @@ def _joined(hashes: str, distance: int) -> Column:
 
 
 def measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with the whole text replaced by n_words and its word_chars, n_symbols, n_dup_lines and n_repeat_words.
+    """``docs`` with the whole text replaced by n_words and its word_chars, n_symbols, n_lines, n_dup_lines and n_repeat_words.
 
-    Null and empty texts have zero of each.  Words are compared by 64-bit hashes.  The hash of a
+    Only lines with a word count.  Null and empty texts have zero of each.  Words are compared by 64-bit hashes.  The hash of a
     window is built by doubling: from words to pairs, fours and eights.
     """
     others = [c for c in docs.columns if c != text]
@@ -74,13 +74,14 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
         *others,
         F.length(F.translate(value, BLANKS, "")).cast("long").alias("word_chars"),
         (F.length(value) - F.length(F.translate(value, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        _let(F.filter(F.split(value, "\n"), line_has_word), lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        _let(F.filter(F.split(value, "\n"), line_has_word), lambda x: F.struct(F.size(x).alias("all"), F.size(F.array_distinct(x)).alias("distinct"))).alias("_lines"),
         F.transform(F.filter(F.split(value, r"[\x20\x09-\x0D]+"), lambda w: w != ""), lambda w: F.xxhash64(w)).alias("_w1"),
     )
     for n in (1, 2, 4):
         rows = rows.withColumn(f"_w{2 * n}", _joined(f"_w{n}", n))
     windows = F.slice("_w8", 1, F.greatest(F.size("_w1") - (WINDOW_WORDS - 1), F.lit(0)))
-    rows = rows.select(*others, F.size("_w1").cast("long").alias("n_words"), "word_chars", "n_symbols", "n_dup_lines", windows.alias("_windows"))
+    lines = F.col("_lines.all").cast("long").alias("n_lines"), (F.col("_lines.all") - F.col("_lines.distinct")).cast("long").alias("n_dup_lines")
+    rows = rows.select(*others, F.size("_w1").cast("long").alias("n_words"), "word_chars", "n_symbols", *lines, windows.alias("_windows"))
     repeated = F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), _covered_words(F.col("_windows"))).otherwise(0)
     return rows.withColumn("n_repeat_words", repeated.cast("long")).drop("_windows")
 
@@ -94,8 +95,7 @@ def _ratios() -> dict[str, Column]:
     return {
         "word_length": F.col("word_chars") / F.col("n_words"),
         "symbol_share": F.col("n_symbols") / F.col("word_chars"),
-        "dup_line_share": F.col("n_dup_lines") / F.col("n_words"),
-        "repeat_share": F.col("n_repeat_words") / F.col("n_words"),
+        "dup_line_share": F.col("n_dup_lines") / F.col("n_lines"),
     }
 
 
@@ -136,4 +136,4 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str =
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The measures of every document, whether it fails the base rules, and whether it is kept."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "lang", "source", "text")
-    return judge(docs).drop("lang", "source")
+    return judge(docs).drop("lang", "source", "n_lines")

@@ -42,5 +42,14 @@ def test_limits_follow_the_source(spark):
     assert all(got[i] == (False, True) for i in range(250))
 
 
+def test_texts_of_copied_lines_are_dropped(spark):
+    rng = random.Random(3)
+    line = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(6))
+    rows = [(i, "\n".join(line() for _ in range(10)), "en", "web") for i in range(30)]
+    rows.append((100, "\n".join(f"{line()}\nsee more\nsee more" for _ in range(7)), "en", "web"))
+    got = {r["doc_id"]: (r["base_failed"], r["kept"]) for r in q.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert got == {i: (False, True) for i in range(30)} | {100: (False, False)}
+
+
 def test_empty_table(spark):
     assert q.judge(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0
