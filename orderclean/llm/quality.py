@@ -19,8 +19,8 @@ from orderclean.llm.common import read, written
 WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-MIN_GROUP_ROWS = 200
-FENCE = 4.0
+PARENT_ROWS = 200
+FENCE = 7.6
 ACCURACY = 1_000
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\u000b\f\r"
@@ -103,21 +103,27 @@ def adaptive_limits(measured: DataFrame, lang: str = "lang", source: str = "sour
     """One row per (lang, source) of the texts that pass the base rules, with the highest usual value of each ratio.
 
     Sketches of the ratios are merged per group, per language and for the whole corpus in one
-    aggregation.  The limit is the median plus ``FENCE`` times its distance to the 90th percentile,
-    and at least ``SLACK`` above the median.  A group of fewer than ``MIN_GROUP_ROWS`` texts uses its
-    language's limits, and a language of fewer those of the whole corpus.
+    aggregation.  The limit is the median plus ``FENCE`` times its distance to the 75th percentile,
+    and at least ``SLACK`` above the median, so junk in up to a quarter of a group does not raise it.
+    A group's limits are averaged with its language's, and those with the whole corpus's: the parent
+    counts as ``PARENT_ROWS`` texts.  The average is geometric, as a small group's limit can be far too high.
     """
     sound = measured.filter(~base_failed()).select(F.col(lang).alias("lang"), F.col(source).alias("source"), *(c.alias(k) for k, c in _ratios().items()))
-    quantiles = [F.percentile_approx(k, [0.5, 0.9], ACCURACY).alias(k) for k in SLACK]
+    quantiles = [F.percentile_approx(k, [0.5, 0.75], ACCURACY).alias(k) for k in SLACK]
     levels = sound.groupingSets([["lang", "source"], ["lang"], []], "lang", "source").agg(F.grouping_id().alias("level"), F.count("*").alias("rows"), *quantiles)
     limits = [(F.col(k)[0] + F.greatest(FENCE * (F.col(k)[1] - F.col(k)[0]), F.lit(slack))).alias(k) for k, slack in SLACK.items()]
     levels = written(levels.select("level", "lang", "source", "rows", F.struct(*limits).alias("limits")), "quality-limits")
     group, language, corpus = (levels.filter(F.col("level") == k) for k in (0, 1, 3))
-    language = language.select(F.col("lang").alias("of"), F.when(F.col("rows") >= MIN_GROUP_ROWS, F.col("limits")).alias("by_language"))
-    corpus = corpus.select(F.col("limits").alias("by_corpus"))
-    joined = group.join(language, F.col("lang").eqNullSafe(F.col("of")), "left").join(F.broadcast(corpus), F.lit(True), "left")
-    own = F.when(F.col("rows") >= MIN_GROUP_ROWS, F.col("limits"))
-    return joined.select("lang", "source", F.coalesce(own, "by_language", "by_corpus").alias("limits"))
+    corpus = corpus.select(F.col("limits").alias("parent"))
+    language = language.join(F.broadcast(corpus), F.lit(True)).select(F.col("lang").alias("of"), _averaged().alias("parent"))
+    joined = group.join(language, F.col("lang").eqNullSafe(F.col("of")))
+    return joined.select("lang", "source", _averaged().alias("limits"))
+
+
+def _averaged() -> Column:
+    """The limits of ``rows`` texts averaged with their parent's."""
+    own = F.col("rows") / (F.col("rows") + PARENT_ROWS)
+    return F.struct(*(F.exp(own * F.log(F.col("limits")[k]) + (1 - own) * F.log(F.col("parent")[k])).alias(k) for k in SLACK))
 
 
 def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:

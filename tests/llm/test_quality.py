@@ -51,5 +51,15 @@ def test_texts_of_copied_lines_are_dropped(spark):
     assert got == {i: (False, True) for i in range(30)} | {100: (False, False)}
 
 
+def test_junk_in_a_large_part_of_a_source_is_dropped(spark):
+    rng = random.Random(4)
+    text = lambda mark: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) + mark for _ in range(60))
+    sizes = {"small": 40, "large": 240}
+    rows = [(source, i % 8 == 0, text("#" * rng.randint(2, 4) if i % 8 == 0 else "")) for source, n in sizes.items() for i in range(n)]
+    docs = spark.createDataFrame([(i, t, "es", source) for i, (source, _, t) in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    kept = {r["doc_id"]: r["kept"] for r in q.judge(docs).collect()}
+    assert kept == {i: not junk for i, (_, junk, _) in enumerate(rows)}
+
+
 def test_empty_table(spark):
     assert q.judge(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0
