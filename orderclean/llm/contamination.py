@@ -46,13 +46,13 @@ def fold_words(text: bytes | None) -> list[bytes]:
 class ItemAutomaton:
     """Generalised suffix automaton of test items, with the items behind each window."""
 
-    def __init__(self, items: list[tuple[str, bytes | None]], window: int = WINDOW) -> None:
+    def __init__(self, items: list[tuple[str | None, bytes | None]], window: int = WINDOW) -> None:
         self.window = window
         self.words: dict[bytes, int] = {}
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
-        self.owners: dict[int, set[str]] = {}
-        self.whole: dict[int, list[tuple[int, str]]] = {}
+        self.owners: dict[int, set[str | None]] = {}
+        self.whole: dict[int, list[tuple[int, str | None]]] = {}
         texts = [(item, [self.words.setdefault(w, len(self.words)) for w in fold_words(text)]) for item, text in items]
         for _, words in texts:
             last = 0
@@ -111,21 +111,21 @@ class ItemAutomaton:
         return state
 
     def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
-        """Spans of ``words`` inside windows or whole short items, and the items they belong to.
+        """Spans of ``words`` inside windows or whole short items, and the ids of the items they belong to.
 
-        Only runs of known words that are long enough to hold a match are streamed.
+        Items without an id give spans only.  Only runs of known words that are long enough to hold a match are streamed.
         """
         spans: list[tuple[int, int]] = []
-        items: set[str] = set()
+        items: set[str | None] = set()
         known = np.fromiter((i >= 0 for i in map(self.words.get, words, [-1] * len(words))), bool, len(words))
         edges = np.flatnonzero(np.diff(known, prepend=False, append=False))
         starts, ends = edges[::2], edges[1::2]
         long_enough = ends - starts >= self.shortest
         for start, end in zip(starts[long_enough].tolist(), ends[long_enough].tolist()):
             self._stream(words, start, end, spans, items)
-        return spans, items
+        return spans, items - {None}
 
-    def _stream(self, words: list[bytes], start: int, end: int, spans: list[tuple[int, int]], items: set[str]) -> None:
+    def _stream(self, words: list[bytes], start: int, end: int, spans: list[tuple[int, int]], items: set[str | None]) -> None:
         state, matched = 0, 0
         for at in range(start, end):
             word = self.words[words[at]]
@@ -157,11 +157,11 @@ def join_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return joined
 
 
-def item_blocks(items: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[str, bytes | None]]]:
+def item_blocks(items: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[str | None, bytes | None]]]:
     """The test items in blocks of at most ``BLOCK_BYTES`` of text, or of one longer item; one block at least."""
-    block: list[tuple[str, bytes | None]] = []
+    block: list[tuple[str | None, bytes | None]] = []
     size = 0
-    rows = items.filter(F.col(item_id).isNotNull() & F.col(text).isNotNull()).select(F.col(item_id).cast("string"), F.col(text).cast("binary"))
+    rows = items.filter(F.col(text).isNotNull()).select(F.col(item_id).cast("string"), F.col(text).cast("binary"))
     for item, value in rows.toLocalIterator():
         if block and size + len(value) > BLOCK_BYTES:
             yield block
@@ -175,8 +175,8 @@ def find_items(docs: DataFrame, items: DataFrame, found: str, text: str = "text"
     """``docs`` with a new column ``found``: n_words, n_hit, the spans of hit words and the ids of the items found.
 
     Items are matched in blocks of bounded size, one pass over the texts per block, so a test set of
-    any size needs bounded memory.  Null texts have no words; items without an id or words match
-    nothing; items that share an id count as one.
+    any size needs bounded memory.  Null texts have no words; items without words match
+    nothing; items that share an id count as one; those without an id are matched but not listed.
     """
     schema = T.StructType([*docs.schema.fields, T.StructField(found, FOUND)])
     result = docs.withColumn(found, F.lit(None).cast(FOUND))

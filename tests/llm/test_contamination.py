@@ -10,7 +10,7 @@ from orderclean.llm import contamination as c
 DOC_SCHEMA = "doc_id long, text string, found string, n_words int"
 
 
-def brute(text: str | None, items: dict[str, str | None], window: int = 13) -> tuple[int, int, list[str]]:
+def brute(text: str | None, items: dict[str | None, str | None], window: int = 13) -> tuple[int, int, list[str]]:
     def split(value):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), value or ""))
 
@@ -21,7 +21,7 @@ def brute(text: str | None, items: dict[str, str | None], window: int = 13) -> t
         windows = {tuple(parts[i : i + size]) for i in range(len(parts) - size + 1)} if size else set()
         at = [i for i in range(len(words) - size + 1) if tuple(words[i : i + size]) in windows]
         hit |= {i + k for i in at for k in range(size)}
-        ids += [item] if at else []
+        ids += [item] if at and item is not None else []
     return len(words), len(hit), sorted(ids)
 
 
@@ -49,6 +49,7 @@ def test_blocks_and_clashing_columns(spark, monkeypatch):
     items, texts = odd_texts(random.Random(99))
     docs = spark.createDataFrame([(i, t, "mine", i) for i, t in enumerate(texts)] + [(None, None, None, None), (0, texts[0], "mine", 0)], DOC_SCHEMA)
     bench = spark.createDataFrame([(int(k), v) for k, v in items.items()] + [(None, "a b"), (95, None), (3, items["3"])], "item_id int, text string")
+    items[None] = "a b"
     monkeypatch.setattr(c, "BLOCK_BYTES", 60)
     rows = c.find_items(docs, bench, "hits").collect()
     assert len(rows) == len(texts) + 2
