@@ -40,16 +40,18 @@ def load_dump_tables(spark: SparkSession, root: str) -> DataFrame:
 def upsert_dump_batch(spark: SparkSession, root: str) -> DataFrame:
     """Merge the dump's accepted rows into the seven tables by id and count inserted and replaced ids.
 
-    Each merged table is written as a new version under this run's folder.
+    Each merged table is written as a new version under this run's folder.  Rejected statements, and
+    single tuples without an id, are listed in its ``_rejected`` table.
     """
     run = new_run_dir(spark, "upsert_dump_batch")
     st = table(spark, root, "dump_statements")
     classified_path = f"{run}/_classified"
     dump.classify_inserts(st).write.parquet(classified_path)
     classified = spark.read.parquet(classified_path)
-    classified.filter(F.col("reason").isNotNull()).select(
-        "statement_id", "dump_file", "line_no", "table_name", "reason"
-    ).write.parquet(f"{run}/_rejected")
+    statements = classified.filter(F.col("reason").isNotNull()).select(
+        "statement_id", "dump_file", "line_no", "table_name", "reason", F.lit(None).cast("int").alias("tuple_no")
+    )
+    statements.unionByName(dump.tuples_without_id(classified)).write.parquet(f"{run}/_rejected")
     names = list(DUMP_TABLES.values())
 
     def merge(name: str):

@@ -159,6 +159,19 @@ def typed_rows(classified: DataFrame, name: str, keep_position: bool = False) ->
     return exploded.select(*cols)
 
 
+def tuples_without_id(classified: DataFrame) -> DataFrame:
+    """Tuples of accepted statements whose id, the first field, is null: no merge by id can place them."""
+    accepted = classified.filter(F.col("reason").isNull())
+    exploded = accepted.select("statement_id", "dump_file", "line_no", "table_name", "target", F.posexplode("tuples").alias("pos", "fields"))
+    missing = F.lit(False)
+    for name in DUMP_TABLES.values():
+        typed = F.element_at(F.col("fields"), 1).try_cast(SPECS[name].columns[0][1])
+        missing = F.when(F.col("target") == name, typed.isNull()).otherwise(missing)
+    return exploded.filter(missing).select(
+        "statement_id", "dump_file", "line_no", "table_name", F.lit("null_id").alias("reason"), (F.col("pos") + 1).cast("int").alias("tuple_no")
+    )
+
+
 def load_counts(classified: DataFrame) -> DataFrame:
     """Per target table (all seven): statements_loaded, statements_rejected, rows_loaded."""
     known = classified.filter(F.col("target").isNotNull())

@@ -139,3 +139,13 @@ def test_load_keeps_the_rows_that_were_there(spark, data_dir):
         before, after = (spark.read.parquet(p) for p in (f"{folder}/{name}.parquet", f"{newest}/{name}"))
         assert after.count() == before.count() + loaded
         assert before.exceptAll(after).isEmpty()
+
+
+def test_merge_lists_tuples_without_an_id(spark):
+    schema = "statement_id long, dump_file string, line_no int, table_name string, target string, tuples array<array<string>>, n_tuples int, reason string"
+    rows = [
+        (1, "a.sql", 3, "Customers", "customers", [["1", "x", None], [None, "y", None]], 2, None),
+        (2, "a.sql", 4, "Customers", "customers", [[None]], 1, "arity"),
+    ]
+    found = dump.tuples_without_id(spark.createDataFrame(rows, schema)).collect()
+    assert [tuple(r) for r in found] == [(1, "a.sql", 3, "Customers", "null_id", 2)]
