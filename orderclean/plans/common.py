@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderclean.session import new_run_dir
 from orderclean.sources.tables import read_table, read_tables
 from orderclean.sources.writes import write_and_read, write_many
 
-__all__ = ["table", "tables", "write_and_read", "write_many", "write_result"]
+__all__ = ["row_counts", "table", "tables", "write_and_read", "write_many", "write_result"]
 
 
 def tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
@@ -26,3 +28,9 @@ def write_result(spark: SparkSession, job: str, outputs: dict[str, DataFrame]) -
     run = new_run_dir(spark, job)
     return {name: write_and_read(df, os.path.join(run, name)) for name, df in outputs.items()}
 
+
+
+def row_counts(frames: dict[str, DataFrame], column: str) -> DataFrame:
+    """(table_name, ``column``): the number of rows of each table, empty ones included."""
+    counts = [df.agg(F.count(F.lit(1)).alias(column)).select(F.lit(name).alias("table_name"), column) for name, df in frames.items()]
+    return reduce(DataFrame.unionByName, counts)

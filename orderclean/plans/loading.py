@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderclean.operators import duplicates as D
 from orderclean.operators import reconcile as M
-from orderclean.plans.common import table, tables, write_and_read, write_many
+from orderclean.plans.common import row_counts, table, tables, write_and_read, write_many
 from orderclean.schema import DUMP_TABLES, SPECS
 from orderclean.session import cut_lineage, new_run_dir
 from orderclean.sources import catalog, dump
+from orderclean.sources.store import TableStore
+from orderclean.sources.tables import table_path
 
 
 def parse_dump_tuples(spark: SparkSession, root: str) -> DataFrame:
@@ -25,49 +28,72 @@ def dump_rejects(spark: SparkSession, root: str) -> DataFrame:
     return dump.rejected_statements(table(spark, root, "dump_statements"))
 
 
-def load_dump_tables(spark: SparkSession, root: str) -> DataFrame:
+def _dump_store(spark: SparkSession, root: str, target: str) -> TableStore:
+    """The store at ``target``; a new one begins with the given tables, which are read where they lie."""
+    store = dump.dump_store(spark, target)
+    if not store.commits():
+        store.commit({name: table_path(root, name) for name in DUMP_TABLES.values()}, root)
+    return store
+
+
+def load_dump_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Append the dump's accepted rows to the seven tables and count statements and rows per table.
 
-    The tables are first copied to a fresh folder of this run, so the given ones stay as they are;
-    rejected statements are quarantined beside them with their reason.
+    ``target`` is the store of the tables, by default a new one of this run that begins with the given
+    rows; the given files stay as they are.  Rejected statements are kept there with their reason.
     """
     run = new_run_dir(spark, "load_dump_tables")
-    write_many([(table(spark, root, name), f"{run}/{name}") for name in DUMP_TABLES.values()])
-    counts = dump.load_dump(table(spark, root, "dump_statements"), run)
-    return write_and_read(counts, f"{run}/_counts")
+    store = _dump_store(spark, root, target or f"{run}/tables")
+    return write_and_read(dump.load_dump(store, table(spark, root, "dump_statements"), root), f"{run}/counts")
 
 
-def upsert_dump_batch(spark: SparkSession, root: str) -> DataFrame:
+def load_successive_dumps(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load every dump file in order of its name, each by a run of its own, into one set of tables.
+
+    ``target`` is the store of the tables, by default a new one that begins with the given rows.  Dumps
+    loaded there before add nothing.  Reports, per dump and table, the statements and rows loaded and the
+    rows that the table then holds.
+    """
+    run = new_run_dir(spark, "load_successive_dumps")
+    store = _dump_store(spark, root, target or f"{run}/tables")
+    statements = table(spark, root, "dump_statements")
+    files = sorted((r["dump_file"] for r in statements.select("dump_file").distinct().collect()), key=lambda name: name.encode())
+    nothing = "dump_file string, table_name string, statements_loaded bigint, statements_rejected bigint, rows_loaded bigint, rows_after bigint"
+    report = spark.createDataFrame([], nothing)
+    for i, name in enumerate(files):
+        loaded = dump.load_dump(store, statements.filter(F.col("dump_file") == name), name)
+        after = row_counts({t: store.table(t) for t in DUMP_TABLES.values()}, "rows_after")
+        rows = loaded.join(after, "table_name").withColumn("dump_file", F.lit(name)).select(*report.columns)
+        report = report.unionByName(write_and_read(rows, f"{run}/counts/{i}"))
+    return report
+
+
+def upsert_dump_batch(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Merge the dump's accepted rows into the seven tables by id and count inserted and replaced ids.
 
-    Each merged table is written as a new version under this run's folder.  Rejected statements, and
-    single tuples without an id, are listed in its ``_rejected`` table.
+    ``target`` is the store of the tables, by default a new one of this run that begins with the given
+    rows; all merged tables replace the earlier ones together, and merging again into the same store inserts
+    nothing.  Rejected statements, and single tuples without an id, are listed in the run's ``rejected`` table.
     """
     run = new_run_dir(spark, "upsert_dump_batch")
-    st = table(spark, root, "dump_statements")
-    classified_path = f"{run}/_classified"
-    dump.classify_inserts(st).write.parquet(classified_path)
-    classified = spark.read.parquet(classified_path)
+    store = _dump_store(spark, root, target or f"{run}/tables")
+    classified = write_and_read(dump.classify_inserts(table(spark, root, "dump_statements")), f"{run}/classified")
     statements = classified.filter(F.col("reason").isNotNull()).select(
         "statement_id", "dump_file", "line_no", "table_name", "reason", F.lit(None).cast("int").alias("tuple_no")
     )
-    statements.unionByName(dump.tuples_without_id(classified)).write.parquet(f"{run}/_rejected")
+    write_many([(statements.unionByName(dump.tuples_without_id(classified)), f"{run}/rejected")])
     names = list(DUMP_TABLES.values())
+    before = {name: store.table(name) for name in names}
 
     def merge(name: str):
-        loaded = dump.typed_rows(classified, name, keep_position=True)
-        return dump.upsert(table(spark, root, name), loaded, SPECS[name].key)
+        return dump.upsert(before[name], dump.typed_rows(classified, name, keep_position=True), SPECS[name].key)
 
     # Each table's merge is independent; their batch-sized steps run as concurrent jobs.
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
         results = dict(zip(names, pool.map(merge, names)))
-    merges = [(results[n][0], f"{run}/{n}") for n in names]
-    parts = [results[n][1].select(F.lit(n).alias("table_name"), "rows_inserted", "rows_replaced") for n in names]
-    write_many(merges)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return write_and_read(out, f"{run}/_counts")
+    store.commit(store.write({name: merged for name, (merged, _) in results.items()}), run, replaces=True)
+    counts = [counted.select(F.lit(name).alias("table_name"), "rows_inserted", "rows_replaced") for name, (_, counted) in results.items()]
+    return write_and_read(reduce(DataFrame.unionByName, counts), f"{run}/counts")
 
 
 def create_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -121,5 +147,7 @@ def write_cleaned(spark: SparkSession, root: str) -> DataFrame:
         return M.payment_differences(t["shop_orders"], final_items, df)
 
     pay_failed, pay_written = catalog.write_if_clean(fixed, payments_check, f"{run}/payments")
+    if pay_written and payments_check(spark.read.parquet(f"{run}/payments")).count():
+        raise RuntimeError(f"the payments at {run}/payments differ from those that were checked")
     rows = [("order_items", items_failed, items_written), ("payments", pay_failed, pay_written)]
     return spark.createDataFrame(rows, "table_name string, failed_checks bigint, written boolean")

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderclean.functions.draws import instant
-from orderclean.schema import NOW, TableSpec
+from orderclean.schema import NOW, SPECS, TableSpec
 from orderclean.session import cut_lineage
+from orderclean.sources.store import TableStore
 
 
 def apply_defaults(batch: DataFrame, spec: TableSpec, as_of: dt.datetime) -> DataFrame:
@@ -57,9 +58,11 @@ def by_position(batch: DataFrame, spec: TableSpec) -> DataFrame:
     return batch.select(*[F.col(src).cast(dtype).alias(name) for src, (name, dtype) in zip(batch.columns, spec.columns)])
 
 
-def append_rows(batch: DataFrame, spec: TableSpec, table_dir: str) -> None:
-    """Append a batch, bound by position, to the Parquet table at ``table_dir``.
+def append_rows(store: TableStore, batches: dict[str, DataFrame], source: str) -> None:
+    """Append batches, bound by position, to the tables they are named after; all become visible at once.
 
-    No reference is checked here: a load appends all tables first and audits foreign keys after.
+    Batches of the store's own tables are taken as they are.  No reference is checked here: a load appends
+    all tables first and audits foreign keys after.
     """
-    by_position(batch, spec).write.mode("append").parquet(table_dir)
+    bound = {name: by_position(batch, SPECS[name]) if name in SPECS else batch for name, batch in batches.items()}
+    store.commit(store.write(bound), source)

@@ -19,13 +19,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderclean.schema import DUMP_TABLES, SPECS, TableSpec
 from orderclean.session import cut_lineage
-from orderclean.sources.writes import write_many
+from orderclean.sources.batch import append_rows
+from orderclean.sources.store import TableStore
 
 # Regular expressions (Java syntax).  Possessive quantifiers keep matching linear on long strings.
 LEADING_COMMENTS = r"^(?:[ \t]*+(?:--[^\n]*+)?\r?\n)*+"
@@ -37,6 +38,20 @@ INSERT_HEAD = r"^INSERT\s++INTO\s++`?([^`\s(]++)`?"
 COMPLETE_INSERT = rf"(?s)^INSERT\s++INTO\s++`?[^`\s(]++`?\s++VALUES\s*+{TUPLE}(?:\s*+,\s*+{TUPLE})*+\s*+;\s*+$"
 INSTANT_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
+# What a store of loaded tables knows about statements.
+LEDGER = {
+    "taken_statements": T.StructType([T.StructField("statement_id", T.LongType())]),
+    "rejected_statements": T.StructType(
+        [
+            T.StructField("statement_id", T.LongType()),
+            T.StructField("dump_file", T.StringType()),
+            T.StructField("line_no", T.LongType()),
+            T.StructField("table_name", T.StringType()),
+            T.StructField("reason", T.StringType()),
+        ]
+    ),
+}
+
 REJECT_REASONS = ("incomplete", "unknown_table", "arity", "type")
 
 
@@ -189,21 +204,33 @@ def load_counts(classified: DataFrame) -> DataFrame:
     )
 
 
-def load_dump(statements: DataFrame, out_dir: str) -> DataFrame:
-    """Append the accepted tuples to ``out_dir/<table>`` and quarantine rejected statements.
+def dump_store(spark: SparkSession, root: str) -> TableStore:
+    """The seven tables a dump loads into, with the statements loaded so far and those rejected."""
+    return TableStore(spark, root, {name: SPECS[name].schema for name in DUMP_TABLES.values()} | LEDGER)
+
+
+def _new_statements(store: TableStore, statements: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The classified INSERTs that no earlier run has taken, written once, and their rows for the ledger.
 
-    Rejected statements go to ``out_dir/_rejected`` with their reason.  Returns the per-table counts.
-    The classified statements are written once and reread, so parsing runs a single time.
+    A statement is taken at most once, whatever became of it: a repeated dump neither appends rows nor
+    rejects anything again.
     """
-    spark = statements.sparkSession
-    classified_path = f"{out_dir}/_classified"
-    classify_inserts(statements).write.mode("errorifexists").parquet(classified_path)
-    classified = spark.read.parquet(classified_path)
-    rejected = classified.filter(F.col("reason").isNotNull()).select(
-        "statement_id", "dump_file", "line_no", "table_name", "reason"
-    )
-    writes = [(typed_rows(classified, name), f"{out_dir}/{name}") for name in DUMP_TABLES.values()]
-    write_many(writes + [(rejected, f"{out_dir}/_rejected")], mode="append")
+    taken = store.table("taken_statements")
+    written = store.write({"classified": classify_inserts(statements.join(taken, "statement_id", "left_anti"))})
+    classified = store.spark.read.parquet(written["classified"])
+    rejected = classified.filter("reason is not null").select(*LEDGER["rejected_statements"].names)
+    return classified, {"taken_statements": classified.select("statement_id"), "rejected_statements": rejected}
+
+
+def load_dump(store: TableStore, statements: DataFrame, source: str) -> DataFrame:
+    """Append the accepted tuples of new statements to the store's tables, and count them per table.
+
+    All tables and the ledger change in one commit, so a load that broke off has changed nothing and is
+    completed by running it again.
+    """
+    classified, ledger = _new_statements(store, statements)
+    if not classified.isEmpty():
+        append_rows(store, {name: typed_rows(classified, name) for name in DUMP_TABLES.values()} | ledger, source)
     return load_counts(classified)
 
 

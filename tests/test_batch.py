@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderclean.schema import SPECS
 from orderclean.sources import batch
+from orderclean.sources.store import TableStore
 
 
 def test_defaults_fill_only_omitted_columns(spark):
@@ -49,8 +50,9 @@ def test_assign_ids_orders_text_dates_and_nothing(spark):
 def test_append_binds_by_position(spark, scratch_dir):
     rows = [(1, "Toys", None), (2, "Games", 1)]
     b = spark.createDataFrame(rows, "a int, b string, c int")
-    batch.append_rows(b, SPECS["categories"], f"{scratch_dir}/categories")
-    batch.append_rows(b, SPECS["categories"], f"{scratch_dir}/categories")
-    got = spark.read.parquet(f"{scratch_dir}/categories")
+    store = TableStore(spark, scratch_dir, {"categories": SPECS["categories"].schema})
+    batch.append_rows(store, {"categories": b}, "first")
+    batch.append_rows(store, {"categories": b}, "second")
+    got = store.table("categories")
     assert got.schema == SPECS["categories"].schema
     assert sorted(map(tuple, got.collect()), key=str) == sorted(rows * 2, key=str)

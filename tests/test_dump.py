@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
-import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderclean.plans import loading
-from orderclean.schema import DUMP_STATEMENTS_SCHEMA, SPECS
-from orderclean.session import output_root
+from orderclean.schema import DUMP_STATEMENTS_SCHEMA, DUMP_TABLES, SPECS
 from orderclean.sources import dump
 
 
@@ -102,13 +101,37 @@ def test_reject_reasons(spark):
 
 
 def test_load_counts(spark, scratch_dir):
-    counts = {r["table_name"]: tuple(r)[1:] for r in dump.load_dump(_statements(spark), scratch_dir).collect()}
+    store = dump.dump_store(spark, scratch_dir)
+    counts = {r["table_name"]: tuple(r)[1:] for r in dump.load_dump(store, _statements(spark), "f.sql").collect()}
     assert counts["customers"] == (1, 0, 2)
     assert counts["shop_orders"] == (0, 3, 0)
     assert counts["payments"] == (0, 1, 0)
     assert counts["products"] == (0, 1, 0)
     assert len(counts) == 7
-    assert spark.read.parquet(f"{scratch_dir}/customers").count() == 2
+    assert sorted(map(tuple, store.table("customers").collect())) == CUSTOMERS
+    assert {(r["statement_id"], r["reason"]) for r in store.table("rejected_statements").collect()} == {(3, "incomplete"), (4, "unknown_table"), (5, "arity"), (6, "type"), (7, "type"), (8, "incomplete")}
+
+
+def test_later_dumps_append_and_repeated_ones_add_nothing(spark, scratch_dir, monkeypatch):
+    store = dump.dump_store(spark, scratch_dir)
+    more = [(20, "g.sql", 1, "INSERT INTO `Payments` VALUES (1,2,NULL,'Card',10.00,'USD'),(2,2,NULL,'Card',5,'USD');"), (3, "f.sql", 9, "INSERT INTO `Orders` VALUES (1")]
+    first, second = _statements(spark), spark.createDataFrame(more, DUMP_STATEMENTS_SCHEMA)
+    dump.load_dump(store, first, "f.sql")
+
+    def broken(*_, **__):
+        raise OSError("the connection was lost")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "commit", broken)
+        with pytest.raises(OSError):
+            dump.load_dump(store, second, "g.sql")
+    assert store.table("payments").count() == 0
+    for expected in (2, 0):
+        loaded = dump.load_dump(store, second, "g.sql").agg(F.sum("rows_loaded"), F.sum("statements_rejected")).first()
+        assert tuple(loaded) == (expected, 0)
+    dump.load_dump(store, first, "f.sql")
+    assert [store.table(name).count() for name in ("customers", "payments", "rejected_statements")] == [2, 2, 6]
+    assert [c["source"] for c in store.commits()] == ["f.sql", "g.sql"]
 
 
 def test_upsert_replaces_by_highest_position(spark):
@@ -130,17 +153,50 @@ def test_money_and_decimal_checks_accept_rounding_but_not_overflow(spark):
     assert decimal.Decimal("99999999.99") < 10**8
 
 
-def test_load_keeps_the_rows_that_were_there(spark, data_dir):
+def test_load_keeps_the_rows_that_were_there(spark, data_dir, scratch_dir):
     folder = f"{data_dir}/sf0.001"
-    counts = {r["table_name"]: r["rows_loaded"] for r in loading.load_dump_tables(spark, folder).collect()}
-    runs = f"{output_root(spark)}/load_dump_tables"
-    newest = max(os.scandir(runs), key=lambda d: d.stat().st_mtime).path
+    counts = {r["table_name"]: r["rows_loaded"] for r in loading.load_dump_tables(spark, folder, scratch_dir).collect()}
     for name, loaded in counts.items():
-        before, after = (spark.read.parquet(p) for p in (f"{folder}/{name}.parquet", f"{newest}/{name}"))
+        before, after = spark.read.parquet(f"{folder}/{name}.parquet"), dump.dump_store(spark, scratch_dir).table(name)
         assert after.count() == before.count() + loaded
         assert before.exceptAll(after).isEmpty()
 
 
+def test_dump_files_load_one_after_another(spark, data_dir, scratch_dir):
+    """The given dump, dealt out to three files, loads the same rows as in one piece."""
+    tables = f"{scratch_dir}/given"
+    for name in (*DUMP_TABLES.values(), "dump_statements"):
+        rows = spark.read.parquet(f"{data_dir}/odd/{name}.parquet")
+        if name == "dump_statements":
+            rows = rows.withColumn("dump_file", F.concat(F.lit("Zz"), F.col("statement_id") % 3))
+        rows.write.parquet(f"{tables}/{name}.parquet")
+    report = [r.asDict() for r in loading.load_successive_dumps(spark, tables, f"{scratch_dir}/store").collect()]
+    whole = {r["table_name"]: r.asDict() for r in loading.load_dump_tables(spark, tables).collect()}
+    assert len(report) == 21
+    for name, expected in whole.items():
+        own = sorted((r for r in report if r["table_name"] == name), key=lambda r: r["dump_file"])
+        for count in ("statements_loaded", "statements_rejected", "rows_loaded"):
+            assert sum(r[count] for r in own) == expected[count]
+        held = spark.read.parquet(f"{tables}/{name}.parquet").count()
+        for r in own:
+            held += r["rows_loaded"]
+            assert r["rows_after"] == held
+    again = loading.load_successive_dumps(spark, tables, f"{scratch_dir}/store").collect()
+    assert {(r["rows_loaded"], r["statements_rejected"]) for r in again} == {(0, 0)}
+    assert {r["rows_after"] for r in again} == {r["rows_after"] for r in report if r["dump_file"] == "Zz2"}
+
+
+def test_merging_again_inserts_nothing(spark, data_dir, scratch_dir):
+    first = {r["table_name"]: tuple(r)[1:] for r in loading.upsert_dump_batch(spark, f"{data_dir}/odd", scratch_dir).collect()}
+    merged = {name: dump.dump_store(spark, scratch_dir).table(name) for name in first}
+    second = {r["table_name"]: tuple(r)[1:] for r in loading.upsert_dump_batch(spark, f"{data_dir}/odd", scratch_dir).collect()}
+    assert sum(inserted for inserted, _ in first.values()) > 0
+    assert second == {name: (0, inserted + replaced) for name, (inserted, replaced) in first.items()}
+    for name, before in merged.items():
+        after = dump.dump_store(spark, scratch_dir).table(name)
+        assert before.exceptAll(after).isEmpty() and after.count() == before.count()
+
+
 def test_merge_lists_tuples_without_an_id(spark):
     schema = "statement_id long, dump_file string, line_no int, table_name string, target string, tuples array<array<string>>, n_tuples int, reason string"
     rows = [
