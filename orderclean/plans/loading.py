@@ -13,7 +13,7 @@ from orderclean.operators import reconcile as M
 from orderclean.plans.common import row_counts, table, tables, write_and_read, write_many
 from orderclean.schema import DUMP_TABLES, SPECS
 from orderclean.session import cut_lineage, new_run_dir
-from orderclean.sources import catalog, dump
+from orderclean.sources import catalog, dump, dump_writer
 from orderclean.sources.store import TableStore
 from orderclean.sources.tables import table_path
 
@@ -28,7 +28,7 @@ def dump_rejects(spark: SparkSession, root: str) -> DataFrame:
     return dump.rejected_statements(table(spark, root, "dump_statements"))
 
 
-def _dump_store(spark: SparkSession, root: str, target: str) -> TableStore:
+def dump_store_of(spark: SparkSession, root: str, target: str) -> TableStore:
     """The store at ``target``; a new one begins with the given tables, which are read where they lie."""
     store = dump.dump_store(spark, target)
     if not store.commits():
@@ -43,7 +43,7 @@ def load_dump_tables(spark: SparkSession, root: str, target: str | None = None)
     rows; the given files stay as they are.  Rejected statements are kept there with their reason.
     """
     run = new_run_dir(spark, "load_dump_tables")
-    store = _dump_store(spark, root, target or f"{run}/tables")
+    store = dump_store_of(spark, root, target or f"{run}/tables")
     return write_and_read(dump.load_dump(store, table(spark, root, "dump_statements"), root), f"{run}/counts")
 
 
@@ -55,7 +55,7 @@ def load_successive_dumps(spark: SparkSession, root: str, target: str | None = N
     rows that the table then holds.
     """
     run = new_run_dir(spark, "load_successive_dumps")
-    store = _dump_store(spark, root, target or f"{run}/tables")
+    store = dump_store_of(spark, root, target or f"{run}/tables")
     statements = table(spark, root, "dump_statements")
     files = sorted((r["dump_file"] for r in statements.select("dump_file").distinct().collect()), key=lambda name: name.encode())
     nothing = "dump_file string, table_name string, statements_loaded bigint, statements_rejected bigint, rows_loaded bigint, rows_after bigint"
@@ -76,7 +76,7 @@ def upsert_dump_batch(spark: SparkSession, root: str, target: str | None = None)
     nothing.  Rejected statements, and single tuples without an id, are listed in the run's ``rejected`` table.
     """
     run = new_run_dir(spark, "upsert_dump_batch")
-    store = _dump_store(spark, root, target or f"{run}/tables")
+    store = dump_store_of(spark, root, target or f"{run}/tables")
     classified = write_and_read(dump.classify_inserts(table(spark, root, "dump_statements")), f"{run}/classified")
     statements = classified.filter(F.col("reason").isNotNull()).select(
         "statement_id", "dump_file", "line_no", "table_name", "reason", F.lit(None).cast("int").alias("tuple_no")
@@ -151,3 +151,11 @@ def write_cleaned(spark: SparkSession, root: str) -> DataFrame:
         raise RuntimeError(f"the payments at {run}/payments differ from those that were checked")
     rows = [("order_items", items_failed, items_written), ("payments", pay_failed, pay_written)]
     return spark.createDataFrame(rows, "table_name string, failed_checks bigint, written boolean")
+
+
+def export_sql_dump(spark: SparkSession, root: str) -> DataFrame:
+    """All eight tables as INSERT statements, also written as dump files that the shop's database can load."""
+    run = new_run_dir(spark, "export_sql_dump")
+    statements = write_and_read(dump_writer.dump_statements(tables(spark, root, *SPECS)), f"{run}/statements")
+    dump_writer.write_dump_files(statements, f"{run}/files")
+    return statements
