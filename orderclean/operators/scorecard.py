@@ -10,9 +10,10 @@ rows of child X (a missing child still yields one joined row, so its factor is `
 a test that looks only at ``o`` counts ``prod_X max(n_X, 1)`` joined rows, and a test that looks at
 one child row ``x`` counts ``[test(o, x)]`` times the factors of the other children.
 
-Children that fail against an order row are counted by range: ``weight_outside`` adds up the
-children before and after a window from running sums per order and day, so no child is ever paired
-with an order row, nor a shipment with a payment.
+Children that fail against an order row are counted by range.  Where all children of an order lie on
+one side of a window's bounds, their first and last instants decide.  For the other orders
+``weight_outside`` adds up the children before and after the window from running sums per order and day,
+so no child is ever paired with an order row, nor a shipment with a payment.
 
 Customers and products are looked up by id; their copies share one id and one set of values, so
 they are reduced to one row per id with a copy count.  These lookups are checkpointed before they
@@ -23,6 +24,7 @@ holds a large share of all rows.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -115,24 +117,56 @@ def weight_outside(points: DataFrame, bounds: DataFrame) -> DataFrame:
     return counted.join(days, day).select(*bounds.columns, missed.alias("missed"))
 
 
+def _span(kind: str, of_kind: Column, t: str = "t", weight: str = "w") -> list[Column]:
+    """First and last instant and total weight of an order's rows of one kind that have both."""
+    counts = of_kind & (F.col(weight) > 0) & F.col(t).isNotNull()
+    first, last = (extreme(F.when(counts, F.col(t))) for extreme in (F.min, F.max))
+    return [first.alias(f"first_{kind}"), last.alias(f"last_{kind}"), F.sum(F.when(counts, F.col(weight))).alias(f"w_{kind}")]
+
+
+def _missed_by_span(kind: str, start: str, days: int | None) -> Column:
+    """The weight outside the window, if the span of its order's rows tells it; null if it does not."""
+    first, last, weight, begin = F.col(f"first_{kind}"), F.col(f"last_{kind}"), F.col(f"w_{kind}"), F.col(start)
+    end = begin if days is None else F.timestamp_add("MICROSECOND", F.lit(1), add_days(begin, days))
+    before = F.lit(0) if days is None else F.when(last < begin, weight).when(first >= begin, F.lit(0))
+    after = F.when(first >= end, weight).when(last < end, F.lit(0))
+    return F.when(first.isNull() | begin.isNull(), F.lit(0)).otherwise(before + after).cast("bigint")
+
+
+def _with_missed(rows: DataFrame, keys: list[str], rules: dict[str, tuple[str, str, int | None]], points: DataFrame) -> DataFrame:
+    """``rows`` with ``fail_<rule>``: the weight of ``points`` outside the window each rule sets from the row.
+
+    ``rows`` is unique by ``keys``, among them order_id, and carries the span of its order's points.  Only
+    orders with points on both sides of a bound are counted from sorted points.
+    """
+    rows = cut_lineage(rows.select("*", *[_missed_by_span(*rule).alias(f"fail_{name}") for name, rule in rules.items()]))
+    unsure = {name: F.col(f"fail_{name}").isNull() for name in rules}
+    none = F.array().cast("array<struct<kind:string,t:timestamp_ntz,upper:boolean>>")
+    windows = [F.when(unsure[name], _window_bounds(F.col(start), days, kind)).otherwise(none) for name, (kind, start, days) in rules.items()]
+    bounds = rows.filter(reduce(Column.__or__, unsure.values())).select(*keys, F.inline(F.concat(*windows)))
+    near = points.join(bounds.select("order_id").distinct(), "order_id", "left_semi")
+    counted = weight_outside(near, bounds).groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(
+        *[_sum_when(kind, "missed").alias(f"_{name}") for name, (kind, _, _) in rules.items()]
+    )
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    failing = {f"fail_{name}": F.coalesce(f"fail_{name}", f"_{name}", F.lit(0)) for name in rules}
+    return rows.join(counted, same, "left").withColumns(failing).select(*rows.columns)
+
+
 def _shipments(shipping: DataFrame, payments: DataFrame, compared: bool) -> DataFrame:
     """Shipments per order and ship date; ``w`` counts their pairs with payments they do not follow within a day.
 
     A shipment follows a payment in time if the payment lies within the day before it.
     """
     late = _flag(outside(F.col("delivery_date"), F.col("ship_date"), DELIVERY_DAYS))
-    sent = shipping.groupBy("order_id", F.col("ship_date").alias("t")).agg(F.count(F.lit(1)).alias("n"), F.sum(late).alias("fail"))
+    sent = shipping.groupBy("order_id", "ship_date").agg(F.count(F.lit(1)).alias("n"), F.sum(late).alias("fail"))
     if not compared:
-        return sent.withColumn("w", F.lit(0).cast("bigint"))
-    paid = payments.groupBy("order_id", F.col("payment_date").alias("t")).agg(F.count(F.lit(1)).alias("w"))
-    window = _window_bounds(add_days(F.col("t"), -SHIP_DAYS), SHIP_DAYS, "P")
-    bounds = sent.select("order_id", F.col("t").alias("ship_date"), F.inline(window))
-    missed = weight_outside(paid.withColumn("kind", F.lit("P")), bounds).select(
-        "order_id", F.col("ship_date").alias("t"), "missed"
-    )
-    both = sent.unionByName(missed, allowMissingColumns=True).groupBy("order_id", "t")
-    totals = both.agg(F.sum("n").alias("n"), F.sum("fail").alias("fail"), F.coalesce(F.sum("missed"), F.lit(0)).alias("missed"))
-    return totals.select("order_id", "t", "n", "fail", (F.col("n") * F.col("missed")).alias("w"))
+        return sent.withColumnRenamed("ship_date", "t").withColumn("w", F.lit(0).cast("bigint"))
+    paid = payments.select("order_id", F.lit("P").alias("kind"), F.col("payment_date").alias("t"), F.lit(1).cast("bigint").alias("w"))
+    spans = paid.groupBy("order_id").agg(*_span("P", F.lit(True)))
+    dated = sent.join(spans, "order_id", "left").withColumn("day_before", add_days(F.col("ship_date"), -SHIP_DAYS))
+    counted = _with_missed(dated, ["order_id", "ship_date"], {"paid": ("P", "day_before", SHIP_DAYS)}, paid)
+    return counted.select("order_id", F.col("ship_date").alias("t"), "n", "fail", (F.col("n") * F.col("fail_paid")).alias("w"))
 
 
 # The window each rule on children sets from the order row: child kind, its start, and its days (None: all before it).
@@ -145,19 +179,22 @@ _ORDER_RULES = {
 
 
 def _children(tables: dict[str, DataFrame], counters: tuple[str, ...]) -> DataFrame:
-    """The related rows of each order, one row per kind and instant.
+    """The related rows of each order with their kind and instant.
 
     ``n`` counts the joined rows they stand for, ``w`` those that a test against the order row can
     fail, and ``fail`` those failing a test that does not depend on it.  Instants are kept for the kinds
     that ``counters`` compare with the order row.
     """
-    lines = tables["order_items"].select("order_id", "product_id").join(product_lookup(tables["products"]), "product_id", "left")
+    with ThreadPoolExecutor() as pool:
+        products = pool.submit(product_lookup, tables["products"])
+        sent = pool.submit(_shipments, tables["shipping"], tables["payments"], "invalid_ship_date" in counters)
+    lines = tables["order_items"].select("order_id", "product_id").join(products.result(), "product_id", "left")
     found = F.coalesce("p_rows", F.lit(0))
     updated_wrongly = _flag(outside(F.col("p_updated_at"), F.col("created_at"), PRODUCT_UPDATE_DAYS))
     one = F.lit(1).cast("bigint")
     parts = {
         "L": lines.select("order_id", F.col("created_at").alias("t"), F.greatest(found, one).alias("n"), found.alias("w"), (found * updated_wrongly).alias("fail")),
-        "S": _shipments(tables["shipping"], tables["payments"], "invalid_ship_date" in counters),
+        "S": sent.result(),
         "P": tables["payments"].select("order_id", F.col("payment_date").alias("t"), one.alias("n"), one.alias("w")),
         "R": tables["reviews"].select("order_id", F.col("review_date").alias("t"), one.alias("n"), one.alias("w")),
     }
@@ -166,8 +203,8 @@ def _children(tables: dict[str, DataFrame], counters: tuple[str, ...]) -> DataFr
         (part if kind in dated else part.withColumn("t", F.lit(None).cast("timestamp_ntz"))).withColumn("kind", F.lit(kind))
         for kind, part in parts.items()
     ]
-    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows).filter(F.col("order_id").isNotNull())
-    return union.groupBy("order_id", "kind", "t").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "w", "fail")])
+    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+    return union.filter(F.col("order_id").isNotNull())
 
 
 ORDER_VARIANT = ["order_id", "customer_id", "order_date", "o_updated_at"]
@@ -187,21 +224,20 @@ def order_counts(tables: dict[str, DataFrame], counters: tuple[str, ...] = COUNT
     """One row per distinct order row: its copies, the factors ``f_X`` of its related rows, its
     customer's sign-up, and the failing rows that ``counters`` need (``fail_<counter>``)."""
     variants = _order_variants(tables["shop_orders"])
-    children = _children(tables, counters)
     rules = {name: rule for name, rule in _ORDER_RULES.items() if name in counters}
-    if rules:
-        children = cut_lineage(children)
-        windows = [_window_bounds(F.col(start), days, kind) for kind, start, days in rules.values()]
-        failing = weight_outside(children.filter("w > 0"), variants.select("*", F.inline(F.concat(*windows))))
-        variants = variants.unionByName(failing.drop("t", "upper"), allowMissingColumns=True).groupBy(*ORDER_VARIANT, "m").agg(
-            *[_sum_when(kind, "missed").alias(f"fail_{name}") for name, (kind, _, _) in rules.items()]
-        )
+    with ThreadPoolExecutor() as pool:
+        customers = pool.submit(customer_lookup, tables["customers"])
+        children = _children(tables, counters)
+        children = cut_lineage(children) if rules else children
     totals = children.groupBy("order_id").agg(
         *[_sum_when(kind, "n").alias(f"n_{kind}") for kind in "SLPR"],
         _sum_when("L", "fail").alias("fail_invalid_product_updated_date"),
         _sum_when("S", "fail").alias("fail_invalid_delivery_date"),
+        *[column for kind, _, _ in rules.values() for column in _span(kind, F.col("kind") == kind)],
     )
-    counted = variants.join(totals, "order_id", "left").join(customer_lookup(tables["customers"]), "customer_id", "left")
+    counted = variants.join(totals, "order_id", "left").join(customers.result(), "customer_id", "left")
+    if rules:
+        counted = _with_missed(counted, ORDER_VARIANT, rules, children.filter("w > 0").select("order_id", "kind", "t", "w"))
     factors = {"C": "c_rows"} | {kind: f"n_{kind}" for kind in "SLPR"}
     return counted.select("*", *[F.greatest(F.coalesce(n, F.lit(0)), F.lit(1)).alias(f"f_{k}") for k, n in factors.items()])
 

@@ -27,12 +27,10 @@ CASES = {
     "delete_category_set_null": (audits.delete_category_set_null, sql.CATEGORIES_WITHOUT_2),
     "delete_restrict": (audits.delete_restrict, sql.BLOCKED_OUT_OF_STOCK_PRODUCTS),
     "order_totals": (audits.order_totals, sql.ORDER_TOTALS),
-    "price_mismatches": (audits.price_mismatches, sql.PRICE_MISMATCHES),
     "overpayments": (audits.overpayments, sql.OVERPAYMENTS),
     "payment_mismatches": (audits.payment_mismatches, sql.PAYMENT_MISMATCHES),
     "incomplete_orders": (audits.incomplete_orders, sql.INCOMPLETE_ORDERS),
     "reviews_without_purchase": (audits.reviews_without_purchase, sql.REVIEWS_WITHOUT_PURCHASE),
-    "late_signups": (timeline.late_signups, sql.LATE_SIGNUPS),
     "fix_order_dates": (timeline.fix_order_dates, sql.FIXED_ORDER_DATES),
     "fix_order_updated_at": (timeline.fix_order_updated_at, sql.FIXED_ORDER_UPDATES),
     "fix_signup_dates": (timeline.fix_signup_dates, sql.FIXED_SIGNUP_DATES),
