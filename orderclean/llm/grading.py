@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderclean.llm.common import binary_values, held_out, read
+from orderclean.llm.common import binary_values, free_name, held_out, read
 
 SAMPLE_ROWS = 3_000
 BUCKETS = 1 << 16
@@ -108,8 +108,9 @@ def grade_texts(docs: DataFrame, model: GradeModel, wanted: int | None = None, t
     """(all columns but the text, expected_grade, tail_probability): the probability of grade ``wanted`` or better.
 
     ``wanted`` defaults to the best grade.  Null texts are graded as empty ones.  Without any grade to
-    learn from both columns are null.
+    learn from both columns are null.  Columns of these names stay, and the new ones get an underscore in front.
     """
+    added = [free_name(docs, name) for name in ("expected_grade", "tail_probability")]
     others = [field for field in docs.schema if field.name != text]
     names = [field.name for field in others]
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -124,10 +125,9 @@ def grade_texts(docs: DataFrame, model: GradeModel, wanted: int | None = None, t
                 expected = float(grades[0] + tail @ np.diff(grades)) if len(grades) else None
                 rows.append((expected, None if not len(grades) else float(tail[place]) if place >= 0 else 1.0))
             kept = [batch.column(name) for name in names]
-            yield pa.RecordBatch.from_arrays([*kept, *(pa.array([r[i] for r in rows], pa.float64()) for i in (0, 1))], [*names, "expected_grade", "tail_probability"])
+            yield pa.RecordBatch.from_arrays([*kept, *(pa.array([r[i] for r in rows], pa.float64()) for i in (0, 1))], [*names, *added])
 
-    added = [T.StructField(name, T.DoubleType()) for name in ("expected_grade", "tail_probability")]
-    return docs.mapInArrow(graded, T.StructType([*others, *added]))
+    return docs.mapInArrow(graded, T.StructType([*others, *(T.StructField(name, T.DoubleType()) for name in added)]))
 
 
 def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:

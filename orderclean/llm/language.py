@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderclean.llm.common import held_out, read
+from orderclean.llm.common import free_name, held_out, read
 
 UNDETERMINED = "und"
 SAMPLE_ROWS = 1_000
@@ -138,7 +138,11 @@ def predict(model: LanguageModel, text: str | None, known: WordScores) -> tuple[
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", lang_column: str = "lang_pred", score_column: str = "score") -> DataFrame:
-    """``docs`` with the language of each whole text and its score in two new columns."""
+    """``docs`` with the language of each whole text and its score in two new columns.
+
+    Columns of these names stay, and the new ones get an underscore in front.
+    """
+    added = free_name(docs, lang_column), free_name(docs, score_column)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,9 +154,9 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", lang_col
                     known = WordScores(shared.value)
                 found.append(predict(shared.value, value.as_py(), known))
             columns = [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, lang_column, score_column])
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *added])
 
-    return docs.mapInArrow(identified, T.StructType([*docs.schema.fields, T.StructField(lang_column, T.StringType()), T.StructField(score_column, T.DoubleType())]))
+    return docs.mapInArrow(identified, T.StructType([*docs.schema.fields, T.StructField(added[0], T.StringType()), T.StructField(added[1], T.DoubleType())]))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

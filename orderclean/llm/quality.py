@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderclean.llm.common import read, written
+from orderclean.llm.common import free_name, read, written
 
 WINDOW_WORDS = 8
 MIN_WORDS = 20
@@ -129,14 +129,17 @@ def _averaged() -> Column:
 def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
     """``docs`` with the text replaced by its measures, base_failed and kept.
 
-    Null languages and sources are groups of their own.  The measures are written as a table, so they
-    are computed once and Spark can split a source that holds a large part of all rows.
+    Null languages and sources are groups of their own.  Columns with the name of a new one stay, and the new
+    one gets an underscore in front.  The measures are written as a table, so they are computed once and Spark
+    can split a source that holds a large part of all rows.
     """
-    measured = written(measures(docs, text), "quality-measures")
-    limits = written(adaptive_limits(measured, lang, source), "quality-group-limits").withColumnsRenamed({"lang": "_lang", "source": "_source"})
-    rows = measured.join(limits, F.col(lang).eqNullSafe(F.col("_lang")) & F.col(source).eqNullSafe(F.col("_source")), "left")
+    given = docs.select(F.struct(*(c for c in docs.columns if c != text)).alias("row"), F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(source).alias("source"))
+    measured = written(measures(given), "quality-measures")
+    limits = written(adaptive_limits(measured), "quality-group-limits").withColumnsRenamed({"lang": "_lang", "source": "_source"})
+    rows = measured.join(limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
     usual = reduce(lambda a, b: a & b, (F.coalesce(ratio <= F.col("limits")[k], F.lit(True)) for k, ratio in _ratios().items()))
-    return rows.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & usual).drop("_lang", "_source", "limits")
+    new = {c: F.col(c) for c in measured.columns if c not in ("row", "lang", "source")} | {"base_failed": base_failed(), "kept": ~base_failed() & usual}
+    return rows.select("row.*", *(column.alias(free_name(docs, name)) for name, column in new.items()))
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

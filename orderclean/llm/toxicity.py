@@ -94,7 +94,7 @@ def score_texts(model: ToxicityModel, texts: list[bytes | None], known: dict[byt
     split = [(text or b"").translate(_FOLD).split() for text in texts]
     if len(known) > KNOWN_WORDS:
         known.clear()
-    new = list(set().union(*split) - known.keys())
+    new = [word for word in set().union(*split) if word not in known]
     if new:
         buckets, owners, share = word_grams(new)
         known.update(zip(new, np.bincount(owners, model.weights[buckets] * share).tolist()))
@@ -193,8 +193,10 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", score_column: str = "score") -> DataFrame:
     """``docs`` with the probability of the label for each whole text in a new column ``score_column``.
 
+    If ``docs`` has a column of that name, it stays and the new one gets an underscore in front.
     Null and empty texts, and texts without a letter or digit, get the score of the bias alone.
     """
+    name = free_name(docs, score_column)
     small = docs.sparkSession.sparkContext.broadcast(ToxicityModel(model.weights.astype(np.float32), model.bias, None, None))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,9 +205,9 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", score_colum
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
                 scores = score_texts(small.value, binary_values(part, text), known)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores, pa.float64())], [*part.schema.names, score_column])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores, pa.float64())], [*part.schema.names, name])
 
-    return docs.mapInArrow(scored, T.StructType([*docs.schema.fields, T.StructField(score_column, T.DoubleType())]))
+    return docs.mapInArrow(scored, T.StructType([*docs.schema.fields, T.StructField(name, T.DoubleType())]))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
