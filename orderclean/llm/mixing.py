@@ -2,7 +2,8 @@
 
 The tokens of each source are totalled, each source gets a target, and the ratio of target to total is
 the source's repetition rate.  A document is emitted floor(rate) times, plus once more with a
-probability equal to the rate's fraction, drawn from a hash of its id, so that reruns agree.
+probability equal to the rate's fraction, drawn from a hash of its id and of the seed that serves its
+source best, so that reruns agree.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from orderclean.llm.common import free_name, read, written
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MAX_REPEATS = 2
+DRAWS = 32
 BLANKS = " \t\n\u000b\f\r"
 
 
@@ -49,6 +51,27 @@ def source_targets(sizes: DataFrame, source: str, size: str, weights: tuple[int,
     return rated.withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
 
 
+def _copies(rate: Column, seed: Column, id_column: str) -> Column:
+    """floor(rate), and one more with the probability of the rest, drawn from seed and id."""
+    draw = F.pmod(F.xxhash64(seed, F.col(id_column)), F.lit(1 << 30)) / float(1 << 30)
+    return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+
+
+def _seeded_targets(docs: DataFrame, id_column: str, text: str, source: str, weights: tuple[int, ...], share: float, max_repeats: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """(id, source, size) of every row, and each source's size, target, rate and seed, both written as tables.
+
+    One draw can miss the target of a source with few or very unequal documents by far.  So ``DRAWS`` seeds
+    are tried on every source, and the one whose words come nearest to the target is kept.
+    """
+    sizes = written(docs.select(F.col(id_column).alias("id"), F.col(source).alias("source"), word_count(text).alias("size")), "mix-sizes")
+    targets = written(source_targets(sizes, "source", "size", weights, share, max_repeats).withColumnRenamed("source", "of"), "mix-targets")
+    seeds = [F.lit(seed + k).cast("long") for k in range(DRAWS)]
+    rated = sizes.join(targets, F.col("source").eqNullSafe(F.col("of")))
+    taken = rated.groupBy("of", "source_size", "target", "rate").agg(*(F.sum(F.col("size") * _copies(F.col("rate"), s, "id")).alias(f"taken_{k}") for k, s in enumerate(seeds)))
+    best = F.array_min(F.array(*(F.struct(F.abs(F.col(f"taken_{k}") - F.col("target")).alias("missed"), s.alias("seed")) for k, s in enumerate(seeds))))
+    return sizes, written(taken.select("of", "source_size", "target", "rate", best["seed"].alias("seed")), "mix-seeds")
+
+
 def repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text", source: str = "source", weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, max_repeats: int = MAX_REPEATS, seed: int = 17) -> DataFrame:
     """id, source, size, source_size, target and copies for every row of ``docs``.
 
@@ -56,24 +79,18 @@ def repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text", sour
     The totals are written as a table first, so Spark joins them by their known size and can split a
     source that holds a large part of all rows.
     """
-    sizes = written(docs.select(F.col(id_column).alias("id"), F.col(source).alias("source"), word_count(text).alias("size")), "mix-sizes")
-    targets = written(source_targets(sizes, "source", "size", weights, share, max_repeats), "mix-targets")
-    rows = sizes.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(1 << 30)) / float(1 << 30)
-    copies = F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")
-    return rows.withColumn("copies", copies).drop("rate")
+    sizes, targets = _seeded_targets(docs, id_column, text, source, weights, share, max_repeats, seed)
+    rows = sizes.join(targets, F.col("source").eqNullSafe(F.col("of")))
+    return rows.select("id", "source", "size", "source_size", "target", _copies(F.col("rate"), F.col("seed"), "id").alias("copies"))
 
 
 def mix(docs: DataFrame, id_column: str = "doc_id", text: str = "text", source: str = "source", weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, max_repeats: int = MAX_REPEATS, seed: int = 17) -> DataFrame:
     """``docs`` with every row repeated or left out as its source's rate asks; the columns stay as they are."""
-    size, rate = free_name(docs, "mix_size"), free_name(docs, "mix_rate")
-    sizes = written(docs.select(F.col(source).alias("source"), word_count(text).alias(size)).groupBy("source").agg(F.sum(size).alias("size")), "mix-sizes")
-    targets = written(source_targets(sizes, "source", "size", weights, share, max_repeats), "mix-targets")
-    targets = targets.select(F.col("source").alias(size), F.col("rate").alias(rate))
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_column)), F.lit(1 << 30)) / float(1 << 30)
-    copies = F.floor(rate) + (draw < F.col(rate) - F.floor(rate)).cast("long")
-    rows = docs.join(targets, F.col(source).eqNullSafe(F.col(size)))
-    return rows.withColumn(rate, F.explode(F.array_repeat(F.lit(1), copies.cast("int")))).drop(size, rate)
+    _, targets = _seeded_targets(docs, id_column, text, source, weights, share, max_repeats, seed)
+    mixed = free_name(docs, "mixed")
+    rows = docs.join(targets.select(F.struct("of", "rate", "seed").alias(mixed)), F.col(source).eqNullSafe(F.col(mixed)["of"]))
+    copies = _copies(F.col(mixed)["rate"], F.col(mixed)["seed"], id_column)
+    return rows.withColumn(mixed, F.explode(F.array_repeat(F.lit(1), copies.cast("int")))).drop(mixed)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def test_targets_and_repeats(spark):
         taken[r["source"]] += r["copies"] * r["size"]
     assert len(got) == len(rows)
     for source, target in expected.items():
-        assert abs(taken[source] - target) <= 0.15 * target + 200
+        assert abs(taken[source] - target) <= 0.01 * target + 20
     mixed = m.mix(docs.withColumnRenamed("doc_id", "size"), id_column="size")
     assert mixed.columns == ["size", "text", "source"]
     assert Counter(r["size"] for r in mixed.collect()) == Counter({k: n for r in got if (n := r["copies"]) for k in [r["id"]]}) + Counter({7: 2 * next(r["copies"] for r in got if r["id"] == 7 and r["size"] == 2)})
