@@ -13,11 +13,13 @@ streams: frequencies (token, frequency), blocks (offset, size, tokens, lanes, cr
 from __future__ import annotations
 
 import os
-import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +40,9 @@ WORD = np.uint64(32)
 LANES = 4096
 BLOCK_TOKENS = 1 << 20
 FILE_TOKENS = 1 << 23
-KNOWN_WORDS = 1_000_000
-
-_SENTENCE_MARK = re.compile(rb"(?<=[A-Za-z0-9])([.,])(?=\s|$)")
-_CASE_MATTERS = re.compile(rb"<\||[\xcc\xcd]")
+# Words whose ids a Python worker keeps, and those it still keeps once there are more: the first ones, as frequent words come early.
+KNOWN_WORDS = 500_000
+LASTING_WORDS = 150_000
 
 
 def frequencies(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -163,31 +164,52 @@ class TokenFile:
 
 
 class WordTokens(dict):
-    """Token ids, as little-endian 32-bit bytes, of each blank-separated word.
+    """Token ids, as little-endian 32-bit bytes, of each blank-separated word seen so far.
 
-    No token of a tokenizer that drops blanks spans one.  Such a tokenizer also splits a sentence mark
-    from the word before it, so words are kept without it.  ``fold`` lower-cases A-Z for tokenizers
-    that do so themselves; texts with special tokens or combining marks, which case may change, are
-    left alone.
+    That serves tokenizers that drop blanks, as none of their tokens spans one; with any other, texts are
+    encoded whole.  Trial texts tell what else a tokenizer does: whether it puts A-Z into small letters,
+    splits a sentence mark from the word before it, and keeps letters together, so that its model alone can
+    encode them.  Texts with special tokens or combining marks, which case may change, keep their case.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__()
         self.tokenizer = tokenizer
-        self.fold = tokenizer.encode("A", add_special_tokens=False).ids == tokenizer.encode("a", add_special_tokens=False).ids
-
-    def words(self, text: bytes) -> list[bytes]:
-        text = _SENTENCE_MARK.sub(rb" \1", text)
-        return (text.lower() if self.fold and not _CASE_MATTERS.search(text) else text).split()
+        each = lambda *words: [i for word in words for i in self._ids(word)]
+        self.by_word = each(" ab cd  ef\n\t1 gh ") == each("ab", "cd", "ef", "1", "gh")
+        self.fold = each("ABC Q") == each("abc", "q")
+        self.marks_apart = each("ab.", "c1, d") == each("ab", ".", "c1", ",", "d")
+        letters = "".join(a + b for a in ascii_lowercase for b in ascii_lowercase)
+        self.letters_together = each(letters) == self._letter_ids(letters)
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _letter_ids(self, word: str) -> list[int]:
+        return [token.id for token in self.tokenizer.model.tokenize(word)]
+
+    def __missing__(self, word: bytes) -> bytes:
+        if self.marks_apart and word[-1:] in (b".", b",") and word[-2:-1].isalnum():
+            coded = self[word[:-1]] + self[word[-1:]]
+        elif self.letters_together and word.isalpha() and word.islower():
+            coded = array("I", self._letter_ids(word.decode())).tobytes()
+        else:
+            coded = array("I", self._ids(word.decode())).tobytes()
+        self[word] = coded
+        return coded
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
-        split = [self.words(text or b"") for text in texts]
+        if not self.by_word:
+            return [array("I", self._ids((text or b"").decode())).tobytes() for text in texts]
         if len(self) > KNOWN_WORDS:
+            lasting = dict(islice(self.items(), LASTING_WORDS))
             self.clear()
-        new = list(set().union(*split) - self.keys())
-        coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.update(zip(new, (np.array(x.ids, "<u4").tobytes() for x in coded)))
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+            self.update(lasting)
+        return [b"".join(map(self.__getitem__, self._words(text or b""))) for text in texts]
+
+    def _words(self, text: bytes) -> list[bytes]:
+        keeps_case = not self.fold or b"<|" in text or b"\xcc" in text or b"\xcd" in text
+        return (text if keeps_case else text.lower()).split()
 
 
 @lru_cache(maxsize=1)

@@ -52,3 +52,12 @@ def test_documents_round_trip(spark, monkeypatch):
     got = sorted((tuple(r) for r in t.tokenize_to_files(docs).collect()), key=lambda r: r[1])
     assert got == expected
     assert t.tokenize_to_files(docs.limit(0)).count() == 0
+
+
+def test_tokenizers_that_keep_blanks_get_whole_texts(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["the cat", " the  cat.", "a\n\nb", None, "It's, it.", "the cat"]
+    expected = [np.array([*Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids, 9], "<u4").tobytes() for text in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = t.tokenize_to_files(docs, path, end_id=9).orderBy("doc_id").collect()
+    assert [(r["n_tokens"], r["ids_crc32"]) for r in got] == [(len(e) // 4, zlib.crc32(e)) for e in expected]
