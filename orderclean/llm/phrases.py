@@ -29,12 +29,12 @@ SLICES = 64
 UNKNOWN = "und"
 
 # Memory of one task's tries: paths they may hold before subtrees leave, and those in a container before it bursts.
-MAX_PATHS = 1_500_000
+MAX_PATHS = 900_000
 BURST_PATHS = 4_096
 ID_BITS = 21
 MAX_WORDS = 900_000
 # Bytes of text that are counted at once, and that wait to be counted together.
-CHUNK = 1 << 22
+CHUNK = 1 << 21
 WAITING = 4 * CHUNK
 PARTITIONS_PER_TASK = 2
 
