@@ -1,12 +1,14 @@
-"""Sales reports: monthly sales by category, customer retention, value scores and products bought together."""
+"""Sales reports: monthly sales, retention, products bought together, customer scores and nested orders."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderclean.operators.consistency import newest_per_order
 from orderclean.operators.duplicates import keep_first
 from orderclean.operators.graph import category_ancestry
+from orderclean.operators.reconcile import order_totals
 from orderclean.session import cut_lineage
 
 MONEY = "decimal(18,2)"
@@ -104,3 +106,62 @@ def products_bought_together(items: DataFrame) -> DataFrame:
         together = together.join(holding.select(F.col("product_id").alias(f"product_id_{side}"), F.col("n").alias(f"n_{side}")), f"product_id_{side}")
     lift = F.col("orders_together") * F.lit(float(total)) / (F.col("n_a") * F.col("n_b"))
     return together.select("product_id_a", "product_id_b", "orders_together", lift.alias("lift"))
+
+
+def values_at(df: DataFrame, column: str, places: list[int]) -> list:
+    """The values that stand at ``places``, counted from 1, when all rows are sorted by ``column``.
+
+    Equal values are counted first and then dealt out in ranges; only the ranges that hold a place are sorted.
+    """
+    counted = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    ranged = cut_lineage(counted.repartitionByRange("value").withColumn("range", F.spark_partition_id()))
+    before, holding = 0, {}
+    for r in sorted(ranged.groupBy("range").agg(F.sum("n").alias("n")).collect(), key=lambda r: r["range"]):
+        holding |= {place: (r["range"], place - before) for place in places if before < place <= before + r["n"]}
+        before += r["n"]
+    rows = ranged.filter(F.col("range").isin([k for k, _ in holding.values()]))
+    up_to = rows.withColumn("up_to", F.sum("n").over(Window.partitionBy("range").orderBy("value")))
+    at = [F.min(F.when((F.col("range") == k) & (F.col("up_to") >= place), F.col("value"))).alias(f"at_{i}") for i, (k, place) in enumerate(holding[p] for p in places)]
+    return list(up_to.agg(*at).first())
+
+
+def customer_value_scores(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Each customer's last order, orders and revenue, with a score from 1 to 5 for each.
+
+    A score is one more than the fifths of all customers that lie strictly below, so ties share it.  The
+    newest row of an order counts, and one line per product.
+    """
+    lines = keep_first(items, ["order_id", "product_id"], "order_item_id")
+    dated = newest_per_order(orders).filter("order_date is not null and customer_id is not null")
+    valued = dated.join(order_totals(lines), "order_id", "left")
+    customers = cut_lineage(
+        valued.groupBy("customer_id").agg(
+            F.max("order_date").alias("last_order_date"),
+            F.count(F.lit(1)).alias("orders"),
+            F.coalesce(F.sum("order_total"), F.lit(0)).cast(MONEY).alias("revenue"),
+        )
+    )
+    n = customers.count()
+    scored = customers
+    for score, column in (("recency_score", "last_order_date"), ("frequency_score", "orders"), ("monetary_score", "revenue")):
+        # At least k fifths of the rows lie below a value exactly if it exceeds the value at this place.
+        limits = values_at(customers, column, [-(-k * n // 5) for k in range(1, 5)]) if n else []
+        above = [(F.col(column) > F.lit(limit).cast(customers.schema[column].dataType)).cast("int") for limit in limits]
+        scored = scored.withColumn(score, sum(above, F.lit(1)))
+    return scored
+
+
+def order_documents(orders: DataFrame, items: DataFrame, payments: DataFrame, shipping: DataFrame, reviews: DataFrame) -> DataFrame:
+    """One nested record per order id found in any table: its newest row, and its lines, payments, shipments and reviews.
+
+    Exact copies stand once, in order of their ids, and an order without any gets an empty list.  All tables
+    meet in one aggregation, so no order is joined with its children.
+    """
+    children = {"lines": items, "payments": payments, "shipments": shipping, "reviews": reviews}
+    head = ("updated_at", "order_date", "status", "customer_id")
+    rows = orders.select("order_id", F.struct(*head).alias("head"))
+    for name, child in children.items():
+        record = F.struct(*(c for c in child.columns if c != "order_id"))
+        rows = rows.unionByName(child.select("order_id", record.alias(name)), allowMissingColumns=True)
+    gathered = rows.filter("order_id is not null").groupBy("order_id").agg(F.max("head").alias("head"), *(F.sort_array(F.collect_set(name)).alias(name) for name in children))
+    return gathered.select("order_id", "head.customer_id", "head.order_date", "head.status", "head.updated_at", *children)

@@ -44,3 +44,15 @@ def refresh_sales_after_dump(spark: SparkSession, root: str, target: str | None
     before = report("previous_report")
     upsert_dump_batch(spark, root, store.root)
     return sales.changed_sales(before, report("monthly_category_sales"))
+
+
+def customer_value_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer scored by how recently, how often and for how much they bought."""
+    return sales.customer_value_scores(table(spark, root, "shop_orders"), table(spark, root, "order_items"))
+
+
+def order_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each order with its lines, payments, shipments and reviews in one nested record; written out."""
+    names = ("shop_orders", "order_items", "payments", "shipping", "reviews")
+    records = sales.order_documents(*(table(spark, root, name) for name in names))
+    return write_and_read(records, f"{new_run_dir(spark, 'order_documents')}/orders")

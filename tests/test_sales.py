@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -90,3 +91,48 @@ def test_products_bought_together(spark, odd, monkeypatch, block):
     pairs = Counter(pair for products in contents.values() for pair in combinations(sorted(products), 2))
     found = {tuple(r)[:3]: r["lift"] for r in reports.products_bought_together(spark, odd).collect()}
     assert found == {(a, b, n): pytest.approx(n * len(contents) / (single[a] * single[b]), rel=1e-12) for (a, b), n in pairs.items()}
+
+
+def newest_orders(spark, odd) -> dict:
+    lowest_null = lambda *values: [(v is not None, v) if v is not None else (False,) for v in values]
+    newest = {}
+    for o in sorted(rows(spark, odd, "shop_orders"), key=lambda o: lowest_null(o["updated_at"], o["order_date"], o["status"], o["customer_id"])):
+        newest[o["order_id"]] = o
+    return newest
+
+
+def test_customer_value_scores(spark, odd):
+    lines, found = {}, defaultdict(list)
+    for line in sorted(rows(spark, odd, "order_items"), key=lambda r: -r["order_item_id"]):
+        lines[line["order_id"], line["product_id"]] = line
+    value = Counter()
+    for (order, _), line in lines.items():
+        value[order] += line["unit_price"] * (line["quantity"] or 0)
+    for order, o in newest_orders(spark, odd).items():
+        if o["order_date"]:
+            found[o["customer_id"]].append((o["order_date"], value[order]))
+    figures = {c: (max(d for d, _ in of), len(of), sum(v for _, v in of)) for c, of in found.items()}
+    ranked = [sorted(column) for column in zip(*figures.values())]
+    expected = {c: (*f, *(1 + 5 * bisect_left(column, v) // len(figures) for v, column in zip(f, ranked))) for c, f in figures.items()}
+    scores = reports.customer_value_scores(spark, odd)
+    assert [t for _, t in scores.dtypes] == ["bigint", "timestamp_ntz", "bigint", "decimal(18,2)", "int", "int", "int"]
+    assert {r[0]: tuple(r)[1:] for r in scores.collect()} == expected
+    nothing = sales.customer_value_scores(*(read_table(spark, odd, name).limit(0) for name in ("shop_orders", "order_items")))
+    assert nothing.count() == 0 and nothing.schema.names == scores.schema.names
+
+
+def test_order_documents(spark, odd):
+    newest = newest_orders(spark, odd)
+    children = {"lines": "order_items", "payments": "payments", "shipments": "shipping", "reviews": "reviews"}
+    expected = {name: defaultdict(set) for name in children}
+    for name, table in children.items():
+        for r in rows(spark, odd, table):
+            expected[name][r["order_id"]].add(tuple(v for c, v in r.asDict().items() if c != "order_id"))
+    documents = reports.order_documents(spark, odd).collect()
+    assert {d["order_id"] for d in documents} == {k for of in (newest, *expected.values()) for k in of if k is not None}
+    assert len(documents) == len({d["order_id"] for d in documents})
+    for d in documents:
+        o = newest.get(d["order_id"])
+        assert tuple(d)[1:5] == ((o["customer_id"], o["order_date"], o["status"], o["updated_at"]) if o else (None,) * 4)
+        for name in children:
+            assert [tuple(r) for r in d[name]] == sorted(expected[name][d["order_id"]], key=lambda r: r[0])
