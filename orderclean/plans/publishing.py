@@ -1,13 +1,16 @@
-"""The clean database: eight consistent tables, checked and then published together."""
+"""Copies of the whole database: a clean one, checked and then published together, and one without personal data."""
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderclean.operators import consistency as C
 from orderclean.operators import duplicates as D
 from orderclean.operators import reconcile as M
 from orderclean.operators.constraints import check_constraints
+from orderclean.operators.pseudonyms import pseudonymise
 from orderclean.operators.scorecard import COUNTERS, date_scorecard
 from orderclean.plans.common import row_counts, tables, write_and_read, write_many
 from orderclean.plans.timeline import REPAIRED_COLUMNS, run_repairs
@@ -91,3 +94,25 @@ def publish_clean_database(spark: SparkSession, root: str, target: str | None =
     rejected = {name: spark.read.parquet(f"{run}/rejected/{name}") for name in SPECS}
     counts = row_counts(t, "rows_in").join(row_counts(rejected, "rows_rejected"), "table_name")
     return write_and_read(counts.join(row_counts(store.tables(), "rows_published"), "table_name"), f"{run}/counts")
+
+
+# Columns that can tell who a customer is.
+PERSONAL_COLUMNS = {
+    "customers": ("first_name", "last_name", "email", "phone_number"),
+    "shipping": ("shipping_address", "tracking_number"),
+    "reviews": ("review_text",),
+}
+
+
+def pseudonymise_database(spark: SparkSession, root: str, secret: str | None = None, target: str | None = None) -> DataFrame:
+    """Write copies of all eight tables that can be shared, with invented text for personal data; returns the customers.
+
+    One ``secret`` gives the same text in every run.  Without one, a random secret is drawn and forgotten.
+    ``target`` is the store of the copies, by default a new one of this run.
+    """
+    t = tables(spark, root, *SPECS)
+    secret = secret or secrets.token_hex(32)
+    shared = {name: pseudonymise(t[name], columns, secret) for name, columns in PERSONAL_COLUMNS.items()}
+    store = TableStore(spark, target or new_run_dir(spark, "pseudonymise_database"), SCHEMAS)
+    store.commit(store.write({**t, **shared}), root, replaces=True)
+    return store.table("customers")
