@@ -1,16 +1,20 @@
-"""Copies of the whole database: a clean one, checked and then published together, and one without personal data."""
+"""Copies of the whole database: a clean one, one without personal data, and a small one for development."""
 
 from __future__ import annotations
 
 import secrets
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderclean.functions.draws import DEFAULT_SEED
 from orderclean.operators import consistency as C
 from orderclean.operators import duplicates as D
 from orderclean.operators import reconcile as M
 from orderclean.operators.constraints import check_constraints
 from orderclean.operators.pseudonyms import pseudonymise
+from orderclean.operators.sampling import draw_sample, sampled_rows
 from orderclean.operators.scorecard import COUNTERS, date_scorecard
 from orderclean.plans.common import row_counts, tables, write_and_read, write_many
 from orderclean.plans.timeline import REPAIRED_COLUMNS, run_repairs
@@ -116,3 +120,18 @@ def pseudonymise_database(spark: SparkSession, root: str, secret: str | None = N
     store = TableStore(spark, target or new_run_dir(spark, "pseudonymise_database"), SCHEMAS)
     store.commit(store.write({**t, **shared}), root, replaces=True)
     return store.table("customers")
+
+
+def development_sample(spark: SparkSession, root: str, share: float = 0.05, seed: int = DEFAULT_SEED, target: str | None = None) -> DataFrame:
+    """Write a small copy of the eight tables without broken references, and list the ids it keeps with the reason.
+
+    It holds a ``share`` of all customers with all that belongs to them.  ``target`` is the store of the
+    copies, by default a new one of this run.
+    """
+    run = new_run_dir(spark, "development_sample")
+    t = tables(spark, root, *SPECS)
+    kept = draw_sample(t, share, seed)
+    store = TableStore(spark, target or f"{run}/tables", SCHEMAS)
+    store.commit(store.write(sampled_rows(t, kept)), root, replaces=True)
+    listed = [ids.select(F.lit(name).alias("table_name"), F.col("id").alias("row_id"), "reason") for name, ids in kept.items()]
+    return write_and_read(reduce(DataFrame.unionByName, listed), f"{run}/kept")
