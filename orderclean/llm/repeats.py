@@ -31,12 +31,11 @@ LENGTH = 400
 ANCHOR = 200
 SYMBOL = 50
 PIECE_BYTES = 2_000_000
-SHARD_BYTES = 500_000
-CHUNK_BYTES = 4_000_000
+SHARD_BYTES = 250_000
+CHUNK_BYTES = 1_000_000
 ROW_BYTES = 50
 CROWDED_PASSAGES = 2_000
 MAX_KNOWN_STRINGS = 1_000_000
-FILTER_BITS = 27
 PLACE_BITS = np.uint64(30)
 
 _BYTES = np.random.default_rng(11).integers(0, 1 << 63, 256, np.uint64) | np.uint64(1)
@@ -115,7 +114,7 @@ class Shard:
             after[:-step or None] = rank[step:] if step < n else 0
             after[rank < self.terminators] = 0
             key = rank * (2 * n + 1) + after
-            self.order = np.argsort(key, kind="stable")
+            self.order = np.argsort(key)
             new = np.diff(key[self.order], prepend=-1) != 0
             if new.all():
                 break
@@ -128,21 +127,25 @@ class Shard:
         self.transform = before[self.order]
 
 
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """Places of small whole numbers in stable order; sorting keys and places as one number is several times faster."""
+    bits = len(keys).bit_length()
+    return np.sort(keys << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
 def merged_repeats(shards: list[Shard], symbols: int = LENGTH // SYMBOL) -> list[np.ndarray]:
     """For each shard, whether the string of ``symbols`` symbols at each position also starts anywhere else."""
     sizes = [len(s.order) for s in shards]
-    interleave = np.repeat(np.arange(len(shards)), sizes)
+    interleave = np.repeat(np.arange(len(shards), dtype=np.uint16), sizes)
     codes = np.unique(np.concatenate([s.transform for s in shards]), return_inverse=True)[1]
     codes += int(all((s.transform != 0).all() for s in shards))
-    columns = np.split(codes, np.cumsum(sizes)[:-1])
-    ended = np.repeat(np.arange(len(shards)), [s.terminators for s in shards])
+    ended = np.repeat(np.arange(len(shards), dtype=np.uint16), [s.terminators for s in shards])
     block = np.zeros(len(interleave), np.int64)
     for _ in range(symbols):
         before = np.empty(len(interleave), np.int64)
-        for k, column in enumerate(columns):
-            before[interleave == k] = column
+        before[np.argsort(interleave, kind="stable")] = codes
         going = np.flatnonzero(before)
-        going = going[np.argsort(before[going], kind="stable")]
+        going = going[_stable_order(before[going])]
         differs = (np.diff(before[going], prepend=-1) != 0) | (np.diff(block[going], prepend=-1) != 0)
         interleave = np.concatenate([ended, interleave[going]])
         block = np.cumsum(np.concatenate([np.ones(len(ended), bool), differs]))
@@ -191,50 +194,47 @@ def _pieces(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.R
                 start, size = i + 1, 0
 
 
-def repeated_anchor_filter(texts: DataFrame) -> np.ndarray:
-    """Two tables of fixed size: bits set for the anchors of two or more passages, and for crowded anchors.
-
-    The low bits of an anchor's hash name its bit, as the high ones are small in all anchors.
-    Unrelated anchors may share a bit; their passages then meet nobody and fall out later, or are
-    split into strings without need.
-    """
+def repeated_anchors(texts: DataFrame) -> DataFrame:
+    """(row, repeated, crowded): each row's anchors of two or more passages, and those of very many, for texts of (row, text)."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, values in _pieces(batches, "text"):
-            found, counts = np.unique(passages(values)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["anchor", "n"])
+        for batch, values in _pieces(batches, "text"):
+            anchor, text, _, _ = passages(values)
+            order = np.lexsort((anchor, text))
+            anchor, text = anchor[order], text[order]
+            first = np.flatnonzero((np.diff(anchor, prepend=0) != 0) | (np.diff(text, prepend=-1) != 0))
+            counts = np.diff(first, append=len(anchor))
+            columns = [batch.column("row").take(pa.array(text[first])), pa.array(anchor[first].view(np.int64)), pa.array(counts)]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "anchor", "n"])
 
-    counted = texts.select("text").mapInArrow(anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).filter("n > 1")
-    word = F.shiftright(F.col("anchor").bitwiseAND((1 << FILTER_BITS) - 1), 6)
-    words = counted.select(word.alias("word"), F.expr("shiftleft(1L, cast(anchor & 63 as int))").alias("bits"), "n")
-    crowded = F.when(F.col("n") > CROWDED_PASSAGES, F.col("bits")).otherwise(0)
-    tables = np.zeros((2, 1 << FILTER_BITS - 6), np.int64)
-    rows = words.groupBy("word").agg(F.bit_or("bits").alias("bits"), F.bit_or(crowded).alias("crowded")).toArrow()
-    for table, name in zip(tables, ("bits", "crowded")):
-        table[rows["word"].to_numpy()] = rows[name].to_numpy()
-    return tables.view(np.uint64)
+    schema = T.StructType([texts.schema["row"], T.StructField("anchor", T.LongType()), T.StructField("n", T.LongType())])
+    found = written(texts.mapInArrow(anchors, schema), "anchors")
+    counted = written(found.groupBy("anchor").agg(F.sum("n").alias("passages")).filter("passages > 1"), "repeated-anchors")
+    crowded = F.when(F.col("passages") > CROWDED_PASSAGES, F.col("anchor"))
+    return found.join(counted, "anchor").groupBy("row").agg(F.collect_set("anchor").alias("repeated"), F.collect_set(crowded).alias("crowded"))
 
 
 def candidates(docs: DataFrame) -> DataFrame:
     """(anchor, row, start, n, passage) of what has to meet, by anchor, for docs of (row, text).
 
-    Passages that are equal within one task need no comparison: all their strings repeat.  Only one
-    of them goes on to meet the rest, so groups of copies shrink before they are shuffled.  Settled
-    passages have no bytes.  Strings of crowded anchors have their own hash as anchor and a name as bytes.
+    Texts without a repeated anchor are left out before their passages are cut.  Passages that are equal
+    within one task need no comparison: all their strings repeat.  Only one of them goes on to meet the
+    rest, so groups of copies shrink before they are shuffled.  Settled passages have no bytes.  Strings
+    of crowded anchors have their own hash as anchor and a name as bytes.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(repeated_anchor_filter(docs))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (table, crowded), seen = shared.value, {}
+        seen: dict[bytes, tuple] = {}
         repeated = np.empty(0, np.uint64)
         for batch, values in _pieces(batches, "text"):
             anchor, text, start, count = passages(values)
-            bit = anchor & np.uint64((1 << FILTER_BITS) - 1)
-            chosen = np.flatnonzero(table[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1))
-            many = crowded[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)
+            anchor = anchor.view(np.int64)
+            shared, crowded = (batch.column(name).flatten().to_numpy() for name in ("repeated", "crowded"))
+            chosen = np.flatnonzero(np.isin(anchor, shared))
+            many = np.isin(anchor, crowded)
             rows = batch.column("row").to_pylist()
             out, split = [], []
-            for a, t, s, n, m in zip(*(x[chosen].tolist() for x in (anchor.view(np.int64), text, start, count, many))):
+            for a, t, s, n, m in zip(*(x[chosen].tolist() for x in (anchor, text, start, count, many))):
                 passage = values[t][s : s + n + LENGTH - 1]
                 name = hashlib.blake2b(passage, digest_size=16).digest()
                 known = seen.get(name)
@@ -252,7 +252,7 @@ def candidates(docs: DataFrame) -> DataFrame:
             yield _candidate_batch(out)
 
     schema = T.StructType([T.StructField("anchor", T.LongType()), docs.schema["row"], T.StructField("start", T.LongType()), T.StructField("n", T.LongType()), T.StructField("passage", T.BinaryType())])
-    return docs.mapInArrow(find, schema)
+    return docs.join(written(repeated_anchors(docs), "rows-with-repeated-anchors"), "row").mapInArrow(find, schema)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:

@@ -53,6 +53,17 @@ def test_passage_in_many_surroundings_is_spread(spark, monkeypatch):
     assert met.agg({"count": "max"}).first()[0] <= 20
 
 
+def test_only_passages_with_a_repeated_anchor_are_cut(spark):
+    rng = random.Random(10)
+    noise = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    shared = noise(400)
+    texts = [noise(3000) for _ in range(100)] + [noise(500) + shared + noise(500) for _ in range(2)]
+    docs = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "row string, text string").repartition(3)
+    met = r.candidates(docs).collect()
+    assert {x["row"] for x in met} == {"100", "101"}
+    assert len(met) <= 6
+
+
 def test_merged_transforms_agree_with_counting():
     rng = random.Random(6)
     base = "".join(rng.choice("ab") for _ in range(2000)).encode()
