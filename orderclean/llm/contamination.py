@@ -8,7 +8,8 @@ a window long, or covers a whole shorter item, the words are part of a test item
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,8 @@ from orderclean.llm.common import binary_values, free_name, read, written
 
 WINDOW = 13
 MAX_COVERED_PERCENT = 5
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 20_000_000
+LISTED_MOVES = 24
 
 # Digits, letters and everything outside ASCII are word characters; A-Z become a-z.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or 48 <= c <= 57 or c >= 128 else 32 for c in range(256))
@@ -44,61 +46,111 @@ def fold_words(text: bytes | None) -> list[bytes]:
 
 
 class ItemAutomaton:
-    """Generalised suffix automaton of test items, with the items behind each window."""
+    """Generalised suffix automaton of test items, with the items behind each window.
 
-    def __init__(self, items: list[tuple[str | None, bytes | None]], window: int = WINDOW) -> None:
+    States and moves are numbers in flat arrays, some 60 bytes a word.  The moves of a state form a
+    linked list; states with many of them also get a table.
+    """
+
+    def __init__(self, items: Iterable[tuple[str | None, bytes | None]], window: int = WINDOW) -> None:
         self.window = window
         self.words: dict[bytes, int] = {}
-        self.next: list[dict[int, int]] = [{}]
-        self.link, self.length = [-1], [0]
-        self.owners: dict[int, set[str | None]] = {}
-        self.whole: dict[int, list[tuple[int, str | None]]] = {}
-        texts = [(item, [self.words.setdefault(w, len(self.words)) for w in fold_words(text)]) for item, text in items]
-        for _, words in texts:
-            last = 0
-            for word in words:
-                last = self._extend(last, word)
-        self.shortest = min([window, *(len(words) for _, words in texts if words)])
-        for item, words in texts:
+        self.link, self.length, self.last_move = array("i", [-1]), array("i", [0]), array("i", [-1])
+        self.move_word, self.move_to, self.earlier_move = array("i"), array("i"), array("i")
+        self.tables: dict[int, dict[int, int]] = {}
+        self.ids: list[str | None] = []
+        texts = []
+        for item, text in items:
+            words = array("i", [self.words.setdefault(w, len(self.words)) for w in fold_words(text)])
+            if words:
+                self.ids.append(item)
+                texts.append(words)
+                last = 0
+                for word in words:
+                    last = self._extend(last, word)
+        self.shortest = min([window, *map(len, texts)])
+        self.owner = array("i", [-1]) * len(self.link)
+        self.owners: dict[int, set[int]] = {}
+        self.whole: dict[int, list[tuple[int, int]]] = {}
+        for item, words in enumerate(texts):
             state = 0
             for n, word in enumerate(words, 1):
-                state = self.next[state][word]
+                state = self.move_to[self._move(state, word)]
                 if n >= window:
-                    self.owners.setdefault(self._ending(state, window), set()).add(item)
-            if 0 < len(words) < window:
+                    self._own(self._ending(state, window), item)
+            if len(words) < window:
                 self.whole.setdefault(self._ending(state, len(words)), []).append((len(words), item))
-        self.whole_below = [self._nearest_whole(state) for state in range(len(self.next))] if self.whole else None
+        self.whole_below = array("i", map(self._nearest_whole, range(len(self.link)))) if self.whole else None
 
-    def _new(self, length: int, moves: dict[int, int], link: int) -> int:
-        self.next.append(moves)
+    def _new(self, length: int, link: int) -> int:
         self.length.append(length)
         self.link.append(link)
-        return len(self.next) - 1
+        self.last_move.append(-1)
+        return len(self.link) - 1
+
+    def _moves(self, state: int) -> Iterator[int]:
+        move = self.last_move[state]
+        while move >= 0:
+            yield move
+            move = self.earlier_move[move]
+
+    def _move(self, state: int, word: int) -> int:
+        """The move from ``state`` by ``word``, or -1."""
+        if state in self.tables:
+            return self.tables[state].get(word, -1)
+        move = self.last_move[state]
+        while move >= 0 and self.move_word[move] != word:
+            move = self.earlier_move[move]
+        return move
+
+    def _add_move(self, state: int, word: int, target: int) -> None:
+        move = len(self.move_to)
+        self.move_word.append(word)
+        self.move_to.append(target)
+        self.earlier_move.append(self.last_move[state])
+        self.last_move[state] = move
+        if state in self.tables:
+            self.tables[state][word] = move
+        elif sum(1 for _ in self._moves(state)) > LISTED_MOVES:
+            self.tables[state] = {self.move_word[m]: m for m in self._moves(state)}
 
     def _extend(self, last: int, word: int) -> int:
         """The state of the item read so far plus ``word``; new words extend all its suffixes."""
-        if word in self.next[last]:
-            return self._exact(last, word)
-        state = self._new(self.length[last] + 1, {}, 0)
-        while last >= 0 and word not in self.next[last]:
-            self.next[last][word] = state
+        move = self._move(last, word)
+        if move >= 0:
+            return self._exact(last, word, move)
+        state = self._new(self.length[last] + 1, 0)
+        while last >= 0 and move < 0:
+            self._add_move(last, word, state)
             last = self.link[last]
+            move = self._move(last, word) if last >= 0 else -1
         if last >= 0:
-            self.link[state] = self._exact(last, word)
+            self.link[state] = self._exact(last, word, move)
         return state
 
-    def _exact(self, source: int, word: int) -> int:
+    def _exact(self, source: int, word: int, move: int) -> int:
         """The state reached from ``source`` whose longest string is exactly one word longer, split off if needed."""
-        target = self.next[source][word]
+        target = self.move_to[move]
         if self.length[target] == self.length[source] + 1:
             return target
-        split = self._new(self.length[source] + 1, dict(self.next[target]), self.link[target])
+        split = self._new(self.length[source] + 1, self.link[target])
+        for copied in list(self._moves(target)):
+            self._add_move(split, self.move_word[copied], self.move_to[copied])
         self.link[target] = split
-        while source >= 0 and self.next[source].get(word) == target:
-            self.next[source][word] = split
+        while move >= 0 and self.move_to[move] == target:
+            self.move_to[move] = split
             source = self.link[source]
+            move = self._move(source, word) if source >= 0 else -1
         return split
 
+    def _own(self, state: int, item: int) -> None:
+        """Note that the window of ``state`` stands in ``item``; few windows stand in several."""
+        first = self.owner[state]
+        if first < 0:
+            self.owner[state] = item
+        elif first != item:
+            self.owners.setdefault(state, {first}).add(item)
+
     def _ending(self, state: int, length: int) -> int:
         """The state that holds the last ``length`` words of ``state``'s strings."""
         while self.length[self.link[state]] >= length:
@@ -116,27 +168,30 @@ class ItemAutomaton:
         Items without an id give spans only.  Only runs of known words that are long enough to hold a match are streamed.
         """
         spans: list[tuple[int, int]] = []
-        items: set[str | None] = set()
+        items: set[int] = set()
         known = np.fromiter((i >= 0 for i in map(self.words.get, words, [-1] * len(words))), bool, len(words))
         edges = np.flatnonzero(np.diff(known, prepend=False, append=False))
         starts, ends = edges[::2], edges[1::2]
         long_enough = ends - starts >= self.shortest
         for start, end in zip(starts[long_enough].tolist(), ends[long_enough].tolist()):
             self._stream(words, start, end, spans, items)
-        return spans, items - {None}
+        return spans, {self.ids[item] for item in items} - {None}
 
-    def _stream(self, words: list[bytes], start: int, end: int, spans: list[tuple[int, int]], items: set[str | None]) -> None:
+    def _stream(self, words: list[bytes], start: int, end: int, spans: list[tuple[int, int]], items: set[int]) -> None:
         state, matched = 0, 0
         for at in range(start, end):
             word = self.words[words[at]]
-            while state and word not in self.next[state]:
+            move = self._move(state, word)
+            while move < 0:
                 state = self.link[state]
                 matched = self.length[state]
-            state = self.next[state][word]
+                move = self._move(state, word)
+            state = self.move_to[move]
             matched += 1
             if matched >= self.window:
                 spans.append((at + 1 - self.window, at + 1))
-                items |= self.owners[self._ending(state, self.window)]
+                ending = self._ending(state, self.window)
+                items |= self.owners.get(ending) or {self.owner[ending]}
             below = self.whole_below[state] if self.whole_below else 0
             while below:
                 for length, item in self.whole[below]:
@@ -175,7 +230,8 @@ def find_items(docs: DataFrame, items: DataFrame, found: str, text: str = "text"
     """``docs`` with a new column ``found``: n_words, n_hit, the spans of hit words and the ids of the items found.
 
     Items are matched in blocks of bounded size, one pass over the texts per block, so a test set of
-    any size needs bounded memory.  Null texts have no words; items without words match
+    any size needs bounded memory: a full block takes some 400 MB while its automaton is built, once, and
+    half of that in each Python worker.  Null texts have no words; items without words match
     nothing; items that share an id count as one; those without an id are matched but not listed.
     """
     schema = T.StructType([*docs.schema.fields, T.StructField(found, FOUND)])
@@ -184,10 +240,10 @@ def find_items(docs: DataFrame, items: DataFrame, found: str, text: str = "text"
     for number, block in enumerate(item_blocks(items, item_id, item_text)):
         if number:
             result = written(result, "contamination-pass")
-        shared = context.broadcast(block)
+        shared = context.broadcast(ItemAutomaton(block, window))
 
         def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            automaton = ItemAutomaton(shared.value, window)
+            automaton = shared.value
             for batch in batches:
                 before = batch.column(found).to_pylist()
                 rows = []

@@ -34,8 +34,9 @@ def odd_texts(rng: random.Random) -> tuple[dict[str, str], list[str | None]]:
     return items, [*texts, None, "", "...", "SOLO", "  "]
 
 
-def test_automaton_finds_what_brute_force_finds():
+def test_automaton_finds_what_brute_force_finds(monkeypatch):
     for seed in range(15):
+        monkeypatch.setattr(c, "LISTED_MOVES", (24, 1)[seed % 2])
         items, texts = odd_texts(random.Random(seed))
         automaton = c.ItemAutomaton([(k, v.encode()) for k, v in items.items()])
         for text in texts:
