@@ -252,7 +252,8 @@ def candidates(docs: DataFrame) -> DataFrame:
             yield _candidate_batch(out)
 
     schema = T.StructType([T.StructField("anchor", T.LongType()), docs.schema["row"], T.StructField("start", T.LongType()), T.StructField("n", T.LongType()), T.StructField("passage", T.BinaryType())])
-    return docs.join(written(repeated_anchors(docs), "rows-with-repeated-anchors"), "row").mapInArrow(find, schema)
+    shared = written(repeated_anchors(docs.select("row", "text")), "rows-with-repeated-anchors")
+    return docs.join(shared, "row").mapInArrow(find, schema)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -336,8 +337,9 @@ def cut_repeats(docs: DataFrame, text: str = "text", id_column: str = "doc_id")
     """
     row = F.concat_ws("/", F.hex(F.xxhash64(text)), F.col(id_column).cast("string"))
     numbered = docs.select(row.alias("row"), F.col(id_column).alias("id"), F.col(text).alias("text"))
-    spans = repeated_spans(numbered.select("row", "text")).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    rows = numbered.join(written(spans, "repeated-spans"), "row", "left")
+    spans = repeated_spans(numbered).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    # One query with the same columns of the texts in both joins by row, so that Spark shuffles the texts once for both.
+    rows = numbered.join(spans, "row", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
