@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -226,40 +227,59 @@ def item_blocks(items: DataFrame, item_id: str, text: str) -> Iterator[list[tupl
     yield block
 
 
+def _match(docs: DataFrame, block: list[tuple[str | None, bytes | None]], found: str, text: str, window: int) -> DataFrame:
+    """``docs`` with the items of ``block`` added to what its column ``found`` already holds."""
+    shared = docs.sparkSession.sparkContext.broadcast(ItemAutomaton(block, window))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = shared.value
+        for batch in batches:
+            before = batch.column(found).to_pylist()
+            rows = []
+            for value, earlier in zip(binary_values(batch, text), before):
+                words = fold_words(value)
+                spans, ids = automaton.find(words)
+                if earlier:
+                    spans += zip(earlier["starts"], earlier["ends"])
+                    ids |= set(earlier["items"])
+                spans = join_spans(spans)
+                rows.append({"n_words": len(words), "n_hit": sum(e - s for s, e in spans), "starts": [s for s, _ in spans], "ends": [e for _, e in spans], "items": sorted(ids)})
+            columns = [c for name, c in zip(batch.schema.names, batch.columns) if name != found]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(rows, _FOUND_ARROW)], [n for n in batch.schema.names if n != found] + [found])
+
+    return docs.mapInArrow(scan, docs.schema)
+
+
+def _hits(docs: DataFrame, block: list[tuple[str | None, bytes | None]], text: str, window: int) -> DataFrame:
+    """(digest, found) of each distinct text with a word of an item of ``block``, as a table."""
+    texts = docs.select(F.col(text).alias("text"), F.lit(None).cast(FOUND).alias("found"))
+    hit = _match(texts, block, "found", "text", window).filter("found.n_hit > 0")
+    return written(hit.groupBy(F.md5("text").alias("digest")).agg(F.first("found").alias("found")), "contamination-hits")
+
+
 def find_items(docs: DataFrame, items: DataFrame, found: str, text: str = "text", item_id: str = "item_id", item_text: str = "text", window: int = WINDOW) -> DataFrame:
     """``docs`` with a new column ``found``: n_words, n_hit, the spans of hit words and the ids of the items found.
 
     Items are matched in blocks of bounded size, one pass over the texts per block, so a test set of
     any size needs bounded memory: a full block takes some 400 MB while its automaton is built, once, and
-    half of that in each Python worker.  Null texts have no words; items without words match
+    half of that in each Python worker.  Passes before the last read the texts and write only what they
+    found, once per distinct text; the last one takes it up.  Null texts have no words; items without words match
     nothing; items that share an id count as one; those without an id are matched but not listed.
     """
-    schema = T.StructType([*docs.schema.fields, T.StructField(found, FOUND)])
-    result = docs.withColumn(found, F.lit(None).cast(FOUND))
-    context = docs.sparkSession.sparkContext
-    for number, block in enumerate(item_blocks(items, item_id, item_text)):
-        if number:
-            result = written(result, "contamination-pass")
-        shared = context.broadcast(ItemAutomaton(block, window))
-
-        def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            automaton = shared.value
-            for batch in batches:
-                before = batch.column(found).to_pylist()
-                rows = []
-                for value, earlier in zip(binary_values(batch, text), before):
-                    words = fold_words(value)
-                    spans, ids = automaton.find(words)
-                    if earlier:
-                        spans += zip(earlier["starts"], earlier["ends"])
-                        ids |= set(earlier["items"])
-                    spans = join_spans(spans)
-                    rows.append({"n_words": len(words), "n_hit": sum(e - s for s, e in spans), "starts": [s for s, _ in spans], "ends": [e for _, e in spans], "items": sorted(ids)})
-                columns = [c for name, c in zip(batch.schema.names, batch.columns) if name != found]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(rows, _FOUND_ARROW)], [n for n in batch.schema.names if n != found] + [found])
-
-        result = result.mapInArrow(scan, schema)
-    return result
+    blocks = item_blocks(items, item_id, item_text)
+    last, earlier = next(blocks), []
+    for block in blocks:
+        earlier.append(_hits(docs, last, text, window))
+        last = block
+    nothing = F.lit(None).cast(FOUND)
+    if not earlier:
+        return _match(docs.withColumn(found, nothing), last, found, text, window)
+    digest = free_name(docs, "digest")
+    parts = [F.flatten(F.collect_list(F.col("found")[name])).alias(name) for name in ("starts", "ends", "items")]
+    merged = reduce(DataFrame.unionByName, earlier).groupBy(F.col("digest").alias(digest)).agg(*parts)
+    known = merged.select(digest, F.struct(F.lit(0).alias("n_words"), F.lit(0).alias("n_hit"), "starts", "ends", "items").cast(FOUND).alias(found))
+    given = docs.join(written(known, "contamination-known"), F.md5(F.col(text)) == F.col(digest), "left").drop(digest)
+    return _match(given, last, found, text, window)
 
 
 def over_limit(found: str, percent: int = MAX_COVERED_PERCENT) -> Column:
