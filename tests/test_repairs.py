@@ -71,6 +71,22 @@ def test_full_repair_zeroes_the_scorecard(spark, tables, scratch_dir):
         assert sorted(map(tuple, again[name].collect()), key=str) == sorted(map(tuple, repaired[name].collect()), key=str)
 
 
+def test_only_orders_with_several_dates_or_payments_still_count(tables, scratch_dir):
+    orders = tables["shop_orders"]
+    # Every tenth order is entered again three days later, made up for the test.
+    moved = orders.filter("order_id % 10 = 0").withColumn("order_date", F.expr("order_date + INTERVAL 3 DAYS"))
+    given = tables | {"shop_orders": orders.unionByName(moved)}
+    repaired, _ = timeline.run_repairs(given, scratch_dir)
+    several_dates = repaired["shop_orders"].groupBy("order_id").agg(F.count_distinct("order_date").alias("n")).filter("n > 1")
+    several_payments = repaired["payments"].distinct().groupBy("order_id").agg(F.count("*").alias("n")).filter("n > 1")
+    assert several_dates.count() > 0 and several_payments.count() > 0
+    clear = repaired["shop_orders"].join(several_dates.union(several_payments), "order_id", "left_anti")
+    counters = V.date_scorecard({**repaired, "order_items": tables["order_items"], "shop_orders": clear}).collect()[0].asDict()
+    assert set(counters.values()) == {0}
+    counters = V.date_scorecard({**repaired, "order_items": tables["order_items"]}).collect()[0].asDict()
+    assert {k for k, v in counters.items() if v} <= {"invalid_payment_date", "invalid_ship_date", "invalid_review_dates"}
+
+
 def test_literal_signup_repair_clears_other_signups(spark):
     from orderclean.schema import SPECS
 
