@@ -5,7 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderclean.operators import duplicates as D
@@ -48,7 +48,7 @@ def load_dump_tables(spark: SparkSession, root: str, target: str | None = None)
 
 
 def load_successive_dumps(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Load every dump file in order of its name, each by a run of its own, into one set of tables.
+    """Load every dump file in order of its name, each by a commit of its own, into one set of tables.
 
     ``target`` is the store of the tables, by default a new one that begins with the given rows.  Dumps
     loaded there before add nothing.  Reports, per dump and table, the statements and rows loaded and the
@@ -56,16 +56,10 @@ def load_successive_dumps(spark: SparkSession, root: str, target: str | None = N
     """
     run = new_run_dir(spark, "load_successive_dumps")
     store = dump_store_of(spark, root, target or f"{run}/tables")
-    statements = table(spark, root, "dump_statements")
-    files = sorted((r["dump_file"] for r in statements.select("dump_file").distinct().collect()), key=lambda name: name.encode())
-    nothing = "dump_file string, table_name string, statements_loaded bigint, statements_rejected bigint, rows_loaded bigint, rows_after bigint"
-    report = spark.createDataFrame([], nothing)
-    for i, name in enumerate(files):
-        loaded = dump.load_dump(store, statements.filter(F.col("dump_file") == name), name)
-        after = row_counts({t: store.table(t) for t in DUMP_TABLES.values()}, "rows_after")
-        rows = loaded.join(after, "table_name").withColumn("dump_file", F.lit(name)).select(*report.columns)
-        report = report.unionByName(write_and_read(rows, f"{run}/counts/{i}"))
-    return report
+    held = write_and_read(row_counts({t: store.table(t) for t in DUMP_TABLES.values()}, "held"), f"{run}/held")
+    loaded = dump.load_dumps(store, table(spark, root, "dump_statements"))
+    so_far = F.sum("rows_loaded").over(Window.partitionBy("table_name").orderBy("dump_file"))
+    return write_and_read(loaded.join(held, "table_name").select(*loaded.columns, (F.col("held") + so_far).alias("rows_after")), f"{run}/counts")
 
 
 def upsert_dump_batch(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

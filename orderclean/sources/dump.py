@@ -163,15 +163,15 @@ def rejected_statements(statements: DataFrame) -> DataFrame:
     )
 
 
-def typed_rows(classified: DataFrame, name: str, keep_position: bool = False) -> DataFrame:
-    """The accepted tuples aimed at table ``name`` as typed rows in the table's column order."""
+def typed_rows(classified: DataFrame, name: str, keep_position: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The accepted tuples aimed at table ``name`` as typed rows in the table's column order, columns ``keep`` first."""
     spec = SPECS[name]
     accepted = classified.filter(F.col("reason").isNull() & (F.col("target") == name))
-    exploded = accepted.select("statement_id", F.posexplode("tuples").alias("pos", "fields"))
+    exploded = accepted.select(*keep, "statement_id", F.posexplode("tuples").alias("pos", "fields"))
     cols = [F.element_at(F.col("fields"), i + 1).try_cast(dt).alias(c) for i, (c, dt) in enumerate(spec.columns)]
     if keep_position:
         cols = [F.col("statement_id"), (F.col("pos") + 1).cast("int").alias("tuple_no")] + cols
-    return exploded.select(*cols)
+    return exploded.select(*keep, *cols)
 
 
 def tuples_without_id(classified: DataFrame) -> DataFrame:
@@ -187,18 +187,22 @@ def tuples_without_id(classified: DataFrame) -> DataFrame:
     )
 
 
-def load_counts(classified: DataFrame) -> DataFrame:
-    """Per target table (all seven): statements_loaded, statements_rejected, rows_loaded."""
-    known = classified.filter(F.col("target").isNotNull())
-    counted = known.groupBy("target").agg(
+def load_counts(classified: DataFrame, dumps: DataFrame | None = None) -> DataFrame:
+    """Per target table (all seven): statements_loaded, statements_rejected, rows_loaded.
+
+    With ``dumps``, a table of dump files, the same for each of them.
+    """
+    by = [] if dumps is None else dumps.columns
+    known = classified.filter(F.col("target").isNotNull()).withColumnRenamed("table_name", "written_as").withColumnRenamed("target", "table_name")
+    counted = known.groupBy(*by, "table_name").agg(
         F.count(F.when(F.col("reason").isNull(), 1)).alias("statements_loaded"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("statements_rejected"),
         F.sum(F.when(F.col("reason").isNull(), F.col("n_tuples")).otherwise(0)).alias("rows_loaded"),
     )
-    spark = classified.sparkSession
-    names = spark.createDataFrame([(n,) for n in DUMP_TABLES.values()], "table_name string")
-    joined = names.join(counted.withColumnRenamed("target", "table_name"), "table_name", "left")
+    names = classified.sparkSession.createDataFrame([(n,) for n in DUMP_TABLES.values()], "table_name string")
+    joined = (names if dumps is None else dumps.crossJoin(names)).join(counted, [*by, "table_name"], "left")
     return joined.select(
+        *by,
         "table_name",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("statements_loaded", "statements_rejected", "rows_loaded")],
     )
@@ -234,6 +238,35 @@ def load_dump(store: TableStore, statements: DataFrame, source: str) -> DataFram
     return load_counts(classified)
 
 
+def load_dumps(store: TableStore, statements: DataFrame) -> DataFrame:
+    """Append every dump file to the store in order of its name, each by a commit of its own; counts per file and table.
+
+    All files are parsed and written together, so that many small ones cost no more than a large one.  Each
+    file's rows lie in folders of their own.  A statement that several files hold belongs to the first.
+    """
+    files = sorted((r["dump_file"] for r in statements.select("dump_file").distinct().collect()), key=lambda name: name.encode())
+    dumps = store.spark.createDataFrame(list(enumerate(files)), "dump_no int, dump_file string")
+    first = statements.groupBy("statement_id").agg(F.min(F.struct("dump_file", "line_no", "statement")).alias("s")).select("statement_id", "s.*")
+    taken = store.table("taken_statements")
+    found = classify_inserts(first.join(taken, "statement_id", "left_anti")).join(F.broadcast(dumps), "dump_file")
+    # Neighbouring statements stay together: a task then writes to the folders of few dumps.
+    written = store.write({"classified": found.repartitionByRange("dump_no", "statement_id")})
+    classified = store.spark.read.parquet(written["classified"])
+
+    rejected = classified.filter("reason is not null").select("dump_no", *LEDGER["rejected_statements"].names)
+    rows = {name: typed_rows(classified, name, keep=("dump_no",)) for name in DUMP_TABLES.values()}
+    folders = store.write(rows | {"taken_statements": classified.select("dump_no", "statement_id"), "rejected_statements": rejected}, partition_by=["dump_no"])
+    parts = classified.groupBy("dump_no").agg(
+        F.collect_set(F.when(F.col("reason").isNull() & (F.col("n_tuples") > 0), F.col("target"))).alias("filled"), F.count("reason").alias("rejected")
+    )
+    changes = []
+    for part in sorted(parts.collect(), key=lambda part: part["dump_no"]):
+        names = ["taken_statements", *part["filled"], *(["rejected_statements"] if part["rejected"] else [])]
+        changes.append(({name: f"{folders[name]}/dump_no={part['dump_no']}" for name in names}, files[part["dump_no"]]))
+    store.commit_each(changes)
+    return load_counts(classified, dumps.select("dump_file"))
+
+
 def upsert(existing: DataFrame, loaded: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Merge ``loaded`` rows (with statement_id, tuple_no) into ``existing`` by ``key``.
 

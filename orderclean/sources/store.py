@@ -52,11 +52,11 @@ class TableStore:
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in self.schemas}
 
-    def write(self, tables: dict[str, DataFrame]) -> dict[str, str]:
+    def write(self, tables: dict[str, DataFrame], partition_by: list[str] | None = None) -> dict[str, str]:
         """Write tables to new folders, which stay unread until they are committed."""
         run = f"{self.root}/data/{uuid.uuid4().hex}"
         folders = {name: f"{run}/{name}" for name in tables}
-        write_many([(tables[name], folder) for name, folder in folders.items()])
+        write_many([(tables[name], folder) for name, folder in folders.items()], partition_by=partition_by)
         return folders
 
     def commit(self, folders: dict[str, str], source: str, replaces: bool = False) -> None:
@@ -65,9 +65,15 @@ class TableStore:
         The log grows by one file, which is complete or absent.  Folders may lie outside the store: given
         tables take part without being copied, and are only read.
         """
+        self.commit_each([(folders, source)], replaces)
+
+    def commit_each(self, changes: list[tuple[dict[str, str], str]], replaces: bool = False) -> None:
+        """One commit for each (folders, source) in their order, all written to the log together."""
+        if not changes:
+            return
         number = max((c["number"] for c in self.commits()), default=-1) + 1
-        row = self.spark.createDataFrame([(number, source, replaces, folders)], COMMIT_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        rows = [(number + i, source, replaces, folders) for i, (folders, source) in enumerate(changes)]
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
 
     def publish(self, folders: dict[str, str], source: str, check: Callable[[dict[str, DataFrame]], dict[str, int]]) -> None:
         """Replace all named tables by those in ``folders`` if ``check`` of them finds nothing.

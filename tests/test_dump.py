@@ -186,6 +186,22 @@ def test_dump_files_load_one_after_another(spark, data_dir, scratch_dir):
     assert {r["rows_after"] for r in again} == {r["rows_after"] for r in report if r["dump_file"] == "Zz2"}
 
 
+def test_many_dump_files_take_no_more_jobs_than_few(spark, scratch_dir):
+    """Each made-up file is a commit of its own; a statement in two files belongs to the first."""
+    jobs = {}
+    for n in (2, 12):
+        rows = [(i, f"{i:02}.sql", 1, f"INSERT INTO `Payments` VALUES ({i},2,NULL,'Card',5,'USD');") for i in range(n)]
+        rows += [(0, "01.sql", 1, rows[0][3]), (n, "01.sql", 2, "INSERT INTO `Payments` VALUES (1")]
+        store = dump.dump_store(spark, f"{scratch_dir}/{n}")
+        spark.sparkContext.setJobGroup(f"dumps {n}", "")
+        counts = {r["dump_file"]: tuple(r)[2:] for r in dump.load_dumps(store, spark.createDataFrame(rows, DUMP_STATEMENTS_SCHEMA)).filter("table_name = 'payments'").collect()}
+        jobs[n] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"dumps {n}"))
+        assert counts == {f"{i:02}.sql": (1, int(i == 1), 1) for i in range(n)}
+        assert [c["source"] for c in store.commits()] == sorted(counts)
+        assert sorted(r[0] for r in store.table("payments").collect()) == list(range(n))
+    assert 0 < jobs[12] <= jobs[2] + 2
+
+
 def test_merging_again_inserts_nothing(spark, data_dir, scratch_dir):
     first = {r["table_name"]: tuple(r)[1:] for r in loading.upsert_dump_batch(spark, f"{data_dir}/odd", scratch_dir).collect()}
     merged = {name: dump.dump_store(spark, scratch_dir).table(name) for name in first}
