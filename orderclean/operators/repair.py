@@ -41,8 +41,13 @@ def _replace(df: DataFrame, column: str, value: Column) -> DataFrame:
 
 
 def _lookup(df: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """Left join to ``source``, which must hold one row per ``key``."""
-    return df.join(source, key, "left")
+    """Left join to ``source``, which must hold one row per ``key``.
+
+    Rows without a key match nothing; a hash of their first column deals them out, or all would meet in one task.
+    """
+    place = F.coalesce(F.col(key), F.xxhash64(df.columns[0]))
+    found = source.withColumnRenamed(key, "__key")
+    return df.join(found, (place == F.col("__key")) & F.col(key).isNotNull(), "left").drop("__key")
 
 
 def _first_order_dates(orders: DataFrame, key: str = "order_id") -> DataFrame:

@@ -4,6 +4,7 @@ repair leaves every scorecard counter at zero except the multi-payment ship-date
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 import os
 
 import pytest
@@ -132,3 +133,20 @@ def test_change_log_lists_exactly_the_changed_values(spark, tables, scratch_dir)
     before = tables["shop_orders"].select(F.col("order_id").cast("string").alias("row_id"), "order_date")
     outside_period = before.filter(~F.col("order_date").between(dt.datetime(2024, 9, 1), dt.datetime(2025, 8, 31)))
     assert order_dates.select("row_id").distinct().count() == outside_period.select("row_id").distinct().count()
+
+
+def test_reviews_without_order_spread_over_tasks(spark):
+    reviews = spark.range(1000).selectExpr("id review_id", "if(id < 10, id, null) order_id", "timestamp_ntz'2020-01-01 00:00:00' review_date")
+    orders = spark.range(10).selectExpr("id order_id", "timestamp_ntz'2025-01-01 00:00:00' order_date")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    kept = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = T.fix_review_dates(reviews, orders).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+    assert len(rows) == 1000 and sum(r["review_date"].year == 2025 for r in rows) == 10
+    in_task = Counter(r["task"] for r in rows if r["order_id"] is None)
+    assert max(in_task.values()) < 500
