@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from orderclean.functions.text import db_text_key, id_text
 from orderclean.schema import SPECS, TableSpec
-from orderclean.session import cut_lineage
+from orderclean.session import cut_lineage, new_run_dir
+from orderclean.sources.writes import write_and_read
 
 VIOLATION_COLUMNS = ["table_name", "rule", "column_name", "row_key"]
 MONEY_LIMIT = 10**8  # decimal(10,2) holds absolute values below 10^8
+IDS_PER_TASK = 1_000_000
 
 
 def _violations(spec: TableSpec, df: DataFrame, rule: str, column: Column | str) -> DataFrame:
@@ -73,15 +75,38 @@ def check_not_null(tables: dict[str, DataFrame], specs: dict[str, TableSpec] = S
     return union_all(parts).distinct()
 
 
+def deal_by_id(rows: DataFrame, id_col: str, per_task: int = IDS_PER_TASK) -> DataFrame:
+    """``rows`` with equal ids together, in a number of tasks that follows from the number of rows.
+
+    Ids compress so well that their size in bytes says little about the memory they need.
+    """
+    return rows.repartition(rows.count() // per_task + 1, id_col)
+
+
+def missing_parents(parent_ids: DataFrame, references: list[DataFrame]) -> DataFrame:
+    """Distinct non-NULL ids (one column, ``__ref``) that occur in ``references`` but not in ``parent_ids``.
+
+    An id with very many references is one entry in its task.  The result is written to a folder of its own: mostly it is small, and joins then need not shuffle for it.
+    """
+    marked = union_all([parent_ids.withColumn("__exists", F.lit(True)), *(refs.withColumn("__exists", F.lit(False)) for refs in references)])
+    dealt = deal_by_id(marked.filter(F.col("__ref").isNotNull()), "__ref")
+    missing = dealt.groupBy("__ref").agg(F.bool_or("__exists").alias("__exists")).filter(~F.col("__exists")).select("__ref")
+    return write_and_read(missing, new_run_dir(missing.sparkSession, "missing_parents"))
+
+
 def check_foreign_keys(tables: dict[str, DataFrame], specs: dict[str, TableSpec] = SPECS) -> DataFrame:
     """Non-NULL references with no parent row; a NULL reference passes."""
-    parts = []
-    for name, spec in specs.items():
+    children: dict[tuple[str, str], list] = {}
+    for spec in specs.values():
         for fk in spec.foreign_keys:
-            parent_ids = tables[fk.parent].select(F.col(fk.parent_column).alias("__ref")).distinct()
-            child = tables[name].select(spec.key, F.col(fk.column).alias("__ref")).filter(F.col("__ref").isNotNull())
-            orphans = child.join(parent_ids, "__ref", "left_anti")
-            parts.append(_violations(spec, orphans, "foreign_key", fk.column))
+            children.setdefault((fk.parent, fk.parent_column), []).append((spec, fk.column))
+    parts = []
+    for (parent, parent_column), keys in children.items():
+        references = [tables[spec.name].select(F.col(column).alias("__ref")) for spec, column in keys]
+        missing = missing_parents(tables[parent].select(F.col(parent_column).alias("__ref")), references)
+        for spec, column in keys:
+            orphans = tables[spec.name].join(missing, F.col(column) == F.col("__ref"), "left_semi")
+            parts.append(_violations(spec, orphans, "foreign_key", column))
     return union_all(parts).distinct()
 
 

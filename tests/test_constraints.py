@@ -77,3 +77,12 @@ def test_restricted_delete_keeps_all_or_deletes_all(spark, tables):
 
     assert delete(1, 2) == ({"Cable", "Hub", "Lamp"}, [(1, True, True)])
     assert delete(2) == ({"Cable", "Lamp"}, [])
+
+
+def test_more_ids_take_more_tasks(spark):
+    ids = spark.range(1000).selectExpr("id % 100 as id")
+    dealt = K.deal_by_id(ids, "id", per_task=100)
+    assert dealt.rdd.getNumPartitions() == 11
+    assert dealt.groupBy("id", F.spark_partition_id()).count().filter("count = 10").count() == 100
+    missing = K.missing_parents(spark.range(5).toDF("__ref"), [spark.range(7).toDF("__ref"), spark.sql("select 9L __ref union all select null")])
+    assert sorted(r[0] for r in missing.collect()) == [5, 6, 9]
