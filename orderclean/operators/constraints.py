@@ -41,7 +41,7 @@ def check_primary_keys(tables: dict[str, DataFrame], specs: dict[str, TableSpec]
     """Ids that are NULL or held by more than one row (exact copies included)."""
     parts = []
     for name, spec in specs.items():
-        counted = tables[name].groupBy(spec.key).agg(F.count(F.lit(1)).alias("__n"))
+        counted = deal_by_id(tables[name].select(spec.key), spec.key).groupBy(spec.key).agg(F.count(F.lit(1)).alias("__n"))
         bad = counted.filter((F.col("__n") > 1) | F.col(spec.key).isNull())
         parts.append(_violations(spec, bad, "primary_key", spec.key))
     return union_all(parts)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderclean.operators import constraints as K
 from orderclean.schema import SPECS
@@ -86,3 +87,11 @@ def test_more_ids_take_more_tasks(spark):
     assert dealt.groupBy("id", F.spark_partition_id()).count().filter("count = 10").count() == 100
     missing = K.missing_parents(spark.range(5).toDF("__ref"), [spark.range(7).toDF("__ref"), spark.sql("select 9L __ref union all select null")])
     assert sorted(r[0] for r in missing.collect()) == [5, 6, 9]
+
+
+def test_large_tables_are_checked_in_more_tasks(spark, monkeypatch):
+    deal = K.deal_by_id
+    monkeypatch.setattr(K, "deal_by_id", lambda rows, id_col, *_: deal(rows, id_col, per_task=10))
+    specs = {"categories": SPECS["categories"]}
+    rows = {"categories": spark.range(100).selectExpr("id as category_id", "'x' as category_name", "cast(null as long) as parent_category_id")}
+    assert K.check_primary_keys(rows, specs).rdd.getNumPartitions() == 11
