@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from orderclean.functions.text import db_text_key, id_text
 from orderclean.schema import SPECS, TableSpec
-from orderclean.session import cut_lineage, new_run_dir
+from orderclean.session import new_run_dir
 from orderclean.sources.writes import write_and_read
 
 VIOLATION_COLUMNS = ["table_name", "rule", "column_name", "row_key"]
 MONEY_LIMIT = 10**8  # decimal(10,2) holds absolute values below 10^8
 IDS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 250_000  # of whole rows
 
 
 def _violations(spec: TableSpec, df: DataFrame, rule: str, column: Column | str) -> DataFrame:
@@ -180,27 +181,25 @@ def quarantine(tables: dict[str, DataFrame], specs: dict[str, TableSpec] = SPECS
 
     A row is quarantined if its id breaks a row-level rule, if another distinct row holds the same
     id, or if its id is NULL.  Every row carries ``rules`` (the sorted rules its id breaks, NULL if
-    none) and ``quarantined``.  The violations of all tables are computed once and shared.
+    none) and ``quarantined``.  The broken rules of all tables are found once and shared.
     """
-    violations = cut_lineage(row_violations(tables, specs).select("table_name", "row_key", "rule"))
-    out = {}
+    distinct_rows = {name: deal_by_id(tables[name], spec.key, ROWS_PER_TASK).distinct() for name, spec in specs.items()}
+    found = [row_violations(tables, specs).select("table_name", "row_key", "rule")]
     for name, spec in specs.items():
-        distinct_rows = tables[name].distinct()
-        key_text = id_text(spec.key)
         dup_ids = (
-            distinct_rows.groupBy(spec.key)
+            distinct_rows[name]
+            .groupBy(spec.key)
             .agg(F.count(F.lit(1)).alias("__n"))
             .filter((F.col("__n") > 1) | F.col(spec.key).isNull())
-            .select(key_text.alias("row_key"), F.lit("primary_key").alias("rule"))
-        )
-        own = violations.filter(F.col("table_name") == name).select("row_key", "rule")
-        rules = (
-            own.unionByName(dup_ids)
-            .groupBy("row_key")
-            .agg(F.array_sort(F.collect_set("rule")).alias("rules"))
         )
-        keyed = distinct_rows.withColumn("__row_key", key_text)
-        flagged = keyed.join(rules, keyed["__row_key"].eqNullSafe(rules["row_key"]), "left")
+        found.append(dup_ids.select(F.lit(name).alias("table_name"), id_text(spec.key).alias("row_key"), F.lit("primary_key").alias("rule")))
+    rules = union_all(found).groupBy("table_name", "row_key").agg(F.array_sort(F.collect_set("rule")).alias("rules"))
+    # Written, so that the joins know how few they mostly are and leave the tables where they lie.
+    rules = write_and_read(rules, new_run_dir(rules.sparkSession, "broken_rules"))
+    out = {}
+    for name, spec in specs.items():
+        own = rules.filter(F.col("table_name") == name).select("row_key", "rules")
+        flagged = distinct_rows[name].join(own, id_text(spec.key).eqNullSafe(F.col("row_key")), "left")
         out[name] = flagged.select(*spec.column_names, "rules", F.col("rules").isNotNull().alias("quarantined"))
     return out
 
