@@ -95,5 +95,6 @@ def test_large_tables_are_checked_in_more_tasks(spark, monkeypatch):
     specs = {"categories": SPECS["categories"]}
     rows = {"categories": spark.range(100).selectExpr("id as category_id", "'x' as category_name", "cast(null as long) as parent_category_id")}
     assert K.check_primary_keys(rows, specs).rdd.getNumPartitions() == 11
-    flagged = K.quarantine(rows, specs)["categories"]
+    nothing = {name: spark.createDataFrame([], spec.schema) for name, spec in SPECS.items()}
+    flagged = K.quarantine(nothing | rows)["categories"]
     assert flagged.rdd.getNumPartitions() == 11 and flagged.filter("quarantined").isEmpty()
