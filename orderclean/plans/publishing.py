@@ -14,7 +14,7 @@ from orderclean.operators import duplicates as D
 from orderclean.operators import reconcile as M
 from orderclean.operators.constraints import check_constraints
 from orderclean.operators.pseudonyms import pseudonymise
-from orderclean.operators.sampling import draw_sample, sampled_rows
+from orderclean.operators.sampling import draw_sample
 from orderclean.operators.scorecard import COUNTERS, date_scorecard
 from orderclean.plans.common import row_counts, tables, write_and_read, write_many
 from orderclean.plans.timeline import REPAIRED_COLUMNS, run_repairs
@@ -130,8 +130,15 @@ def development_sample(spark: SparkSession, root: str, share: float = 0.05, seed
     """
     run = new_run_dir(spark, "development_sample")
     t = tables(spark, root, *SPECS)
-    kept = draw_sample(t, share, seed)
     store = TableStore(spark, target or f"{run}/tables", SCHEMAS)
-    store.commit(store.write(sampled_rows(t, kept)), root, replaces=True)
+    folders: dict[str, str] = {}
+
+    def save(rows: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        written = store.write(rows)
+        folders.update(written)
+        return {name: spark.read.schema(SCHEMAS[name]).parquet(folder) for name, folder in written.items()}
+
+    kept = draw_sample(t, save, share, seed)
+    store.commit(folders, root, replaces=True)
     listed = [ids.select(F.lit(name).alias("table_name"), F.col("id").alias("row_id"), "reason") for name, ids in kept.items()]
     return write_and_read(reduce(DataFrame.unionByName, listed), f"{run}/kept")
