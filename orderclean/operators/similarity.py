@@ -10,7 +10,7 @@ Plan:
 2. Each distinct set gets ``BANDS * ROWS`` MinHash values: its shingle hashes are exploded and
    one aggregation takes, per set, the minimum of each of the seeded hash functions.  Each set is
    then emitted once per band under the hash of that band's values.
-3. Sets sharing a band bucket become candidate pairs; each candidate pair is verified with the exact
+3. A set goes by the lowest id that has it.  Sets sharing a band bucket become candidate pairs; each candidate pair is verified with the exact
    Jaccard index of the two shingle sets, so every reported pair is true and carries its exact value.
 4. Verified set pairs, and the pairs inside one signature (similarity 1), are expanded to review ids.
 
@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderclean.functions.text import db_text_key
-from orderclean.session import cut_lineage
-from orderclean.session import cut_lineage
+from orderclean.session import cut_lineage, new_run_dir
+from orderclean.sources.writes import write_and_read
 
 TOKEN = r"[\p{L}\p{Nd}]+"
 SHINGLE_SIZE = 3
@@ -56,33 +56,36 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold:
     # checkpointed.
     members = cut_lineage(with_sets.select("id", F.sha2(F.array_join("sh", "\u0001"), 256).alias("sig"), "sh"))
 
-    sets = members.groupBy("sig").agg(F.first("sh").alias("sh"))
-    per_shingle = sets.select("sig", F.explode("sh").alias("s")).select("sig", F.xxhash64("s").alias("h"))
-    mins = per_shingle.groupBy("sig").agg(*[F.min(F.xxhash64("h", F.lit(i))).alias(f"m{i}") for i in range(BANDS * ROWS)])
-    hashed = mins.select("sig", F.array(*[F.col(f"m{i}") for i in range(BANDS * ROWS)]).alias("mh"))
-    banded = hashed.select(
-        "sig",
-        F.posexplode(
-            F.array(*[F.xxhash64(F.lit(b), F.slice("mh", b * ROWS + 1, ROWS)) for b in range(BANDS)])
-        ).alias("band", "bucket"),
-    )
-    a = banded.select(F.col("sig").alias("sig_a"), "band", "bucket")
-    b = banded.select(F.col("sig").alias("sig_b"), "band", "bucket")
-    candidates = a.join(b, ["band", "bucket"]).filter(F.col("sig_a") < F.col("sig_b")).select("sig_a", "sig_b").distinct()
-
-    sa = sets.select(F.col("sig").alias("sig_a"), F.col("sh").alias("sh_a"))
-    sb = sets.select(F.col("sig").alias("sig_b"), F.col("sh").alias("sh_b"))
-    verified = candidates.join(sa, "sig_a").join(sb, "sig_b")
+    # One number takes far less room in the many band rows than a signature.
+    sets = members.groupBy("sig").agg(F.min("id").alias("set"), F.first("sh").alias("sh"))
+    per_shingle = sets.select("sig", "set", F.explode("sh").alias("s")).select("sig", "set", F.xxhash64("s").alias("h"))
+    mins = per_shingle.groupBy("sig", "set").agg(*[F.min(F.xxhash64("h", F.lit(i))).alias(f"m{i}") for i in range(BANDS * ROWS)])
+    hashed = mins.select("set", F.array(*[F.col(f"m{i}") for i in range(BANDS * ROWS)]).alias("mh"))
+    buckets = F.array(*[F.xxhash64(F.lit(b), F.slice("mh", b * ROWS + 1, ROWS)) for b in range(BANDS)])
+    banded = hashed.select("set", F.explode(buckets).alias("bucket"))
+    a = banded.select(F.col("set").alias("set_a"), "bucket")
+    b = banded.select(F.col("set").alias("set_b"), "bucket")
+    candidates = a.join(b, "bucket").filter(F.col("set_a") < F.col("set_b")).select("set_a", "set_b").distinct()
+    # Candidates and their shingles are written: Spark then sees how few they mostly are, and does not shuffle all shingles for them.
+    run = new_run_dir(docs.sparkSession, "similar_texts")
+    candidates = write_and_read(candidates, f"{run}/candidates")
+    paired = candidates.select(F.col("set_a").alias("id")).unionByName(candidates.select(F.col("set_b").alias("id"))).distinct()
+    texts = write_and_read(members.select("id", "sh").join(paired, "id", "left_semi"), f"{run}/shingles")
+
+    sa = texts.select(F.col("id").alias("set_a"), F.col("sh").alias("sh_a"))
+    sb = texts.select(F.col("id").alias("set_b"), F.col("sh").alias("sh_b"))
+    verified = candidates.join(sa, "set_a").join(sb, "set_b")
     inter = F.size(F.array_intersect("sh_a", "sh_b"))
     union = F.size("sh_a") + F.size("sh_b") - inter
     sim = (inter / union).cast("double")
-    similar_sets = verified.select("sig_a", "sig_b", sim.alias("similarity")).filter(F.col("similarity") >= threshold)
+    similar_sets = verified.select("set_a", "set_b", sim.alias("similarity")).filter(F.col("similarity") >= threshold)
 
-    ma = members.select(F.col("sig").alias("sig_a"), F.col("id").alias("id_1"))
-    mb = members.select(F.col("sig").alias("sig_b"), F.col("id").alias("id_2"))
-    across = similar_sets.join(ma, "sig_a").join(mb, "sig_b").select("id_1", "id_2", "similarity")
+    of_set = members.select("id", "sig").join(members.groupBy("sig").agg(F.min("id").alias("set")), "sig")
+    ma = of_set.select(F.col("set").alias("set_a"), F.col("id").alias("id_1"))
+    mb = of_set.select(F.col("set").alias("set_b"), F.col("id").alias("id_2"))
+    across = similar_sets.join(ma, "set_a").join(mb, "set_b").select("id_1", "id_2", "similarity")
     inside = (
-        ma.join(mb, F.col("sig_a") == F.col("sig_b"))
+        ma.join(mb, F.col("set_a") == F.col("set_b"))
         .filter(F.col("id_1") < F.col("id_2"))
         .select("id_1", "id_2", F.lit(1.0).alias("similarity"))
     )

@@ -52,3 +52,13 @@ def test_pairs_match_brute_force(spark):
     assert set(got) == set(expected)
     for k, v in got.items():
         assert abs(v - expected[k]) < 1e-12
+
+
+def test_shingles_of_all_texts_are_not_shuffled_for_few_pairs(spark):
+    # Made-up reviews, of which two are nearly the same.
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(20))) for i in range(50)] + [(50, " ".join(f"w0x{j}" for j in range(19)))]
+    pairs = near_duplicate_pairs(spark.createDataFrame(rows, "review_id bigint, review_text string"), "review_id", "review_text")
+    plan = spark._jvm.PythonSQLUtils.explainString(pairs._jdf.queryExecution(), "formatted")
+    shuffles = [step for step in plan.split("\n\n") if ") Exchange" in step]
+    assert shuffles and not any("sh_a#" in step or "sh_b#" in step for step in shuffles)
+    assert [tuple(r)[:2] for r in pairs.collect()] == [(0, 50)]
