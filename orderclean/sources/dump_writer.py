@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,14 +39,32 @@ def _literal(column: str, dtype: T.DataType) -> Column:
 def insert_statements(rows: DataFrame, spec: TableSpec, tuples_per_statement: int = TUPLES_PER_STATEMENT) -> DataFrame:
     """(table_name, statement_no, statement): all rows, copies included, as INSERTs of a bounded number of tuples.
 
-    Rows are numbered where they are read, and those whose numbers share a multiple of
-    ``tuples_per_statement`` share a statement; numbers of different tasks lie far apart.
+    Every statement is put together by the task that reads its rows, so none of them is shuffled.  It has the
+    number of its first row by ``tuples_per_statement``; rows of different tasks have numbers that lie far apart.
     """
+
+    def statement_of(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        first, tuples = parts[0].column(0)[0].as_py(), (text for part in parts for text in part.column(1).to_pylist())
+        return pa.RecordBatch.from_pydict({"statement_no": [first // tuples_per_statement], "tuples": [",".join(tuples)]})
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, room = [], tuples_per_statement
+        for batch in batches:
+            while batch.num_rows:
+                parts.append(batch.slice(0, room))
+                room -= parts[-1].num_rows
+                batch = batch.slice(parts[-1].num_rows)
+                if not room:
+                    yield statement_of(parts)
+                    parts, room = [], tuples_per_statement
+        if parts:
+            yield statement_of(parts)
+
     values = F.concat(F.lit("("), F.concat_ws(",", *(_literal(c, dtype) for c, dtype in spec.columns)), F.lit(")"))
     numbered = rows.select(F.monotonically_increasing_id().alias("row_no"), values.alias("tuple"))
-    grouped = numbered.groupBy(F.floor(F.col("row_no") / tuples_per_statement).alias("statement_no")).agg(F.array_join(F.collect_list("tuple"), ",").alias("tuples"))
+    joined = numbered.mapInArrow(join, "statement_no bigint, tuples string")
     statement = F.concat(F.lit(f"INSERT INTO `{sql_name(spec)}` VALUES "), F.col("tuples"), F.lit(";"))
-    return grouped.select(F.lit(sql_name(spec)).alias("table_name"), "statement_no", statement.alias("statement"))
+    return joined.select(F.lit(sql_name(spec)).alias("table_name"), "statement_no", statement.alias("statement"))
 
 
 def dump_statements(tables: dict[str, DataFrame]) -> DataFrame:
@@ -55,13 +75,27 @@ def dump_statements(tables: dict[str, DataFrame]) -> DataFrame:
 def write_dump_files(statements: DataFrame, folder: str) -> None:
     """Write statements as text files below ``folder``, each with foreign-key checks off first and on last.
 
-    ``statements`` is a written table, as it is counted first.
+    Every task writes the statements it reads; a file is full after ``STATEMENTS_PER_FILE`` of them.
     """
-    files = statements.count() // STATEMENTS_PER_FILE + 1
-    file = F.pmod(F.xxhash64("table_name", "statement_no"), F.lit(files))
-    lines = statements.select(file.alias("file"), F.lit(1).alias("place"), "table_name", "statement_no", F.col("statement").alias("value"))
-    used = lines.select("file").distinct()
-    for place, text in ((0, FILE_HEAD), (2, FILE_FOOT)):
-        lines = lines.unionByName(used.select("file", F.lit(place).alias("place"), F.lit(text).alias("value")), allowMissingColumns=True)
-    together = lines.repartition("file").sortWithinPartitions("file", "place", "table_name", "statement_no")
-    together.select("file", "value").write.partitionBy("file").text(folder)
+
+    def lines(texts: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([texts], ["value"])
+
+    def fill_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head, foot = (lines(pa.array([text])) for text in (FILE_HEAD, FILE_FOOT))
+        yield head
+        room = STATEMENTS_PER_FILE
+        for batch in batches:
+            texts = batch.column(0)
+            while len(texts):
+                if not room:
+                    yield foot
+                    yield head
+                    room = STATEMENTS_PER_FILE
+                part, texts = texts[:room], texts[room:]
+                yield lines(part)
+                room -= len(part)
+        yield foot
+
+    filled = statements.select(F.col("statement").alias("value")).mapInArrow(fill_files, "value string")
+    filled.write.option("maxRecordsPerFile", STATEMENTS_PER_FILE + 2).text(folder)

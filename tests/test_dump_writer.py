@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderclean.plans.loading import export_sql_dump
 from orderclean.schema import SPECS
 from orderclean.sources import dump
-from orderclean.sources.dump_writer import FILE_FOOT, FILE_HEAD, insert_statements, write_dump_files
+from orderclean.sources.dump_writer import FILE_FOOT, FILE_HEAD, STATEMENTS_PER_FILE, insert_statements, write_dump_files
 from orderclean.sources.tables import read_tables
 
 
@@ -49,3 +49,18 @@ def test_files_switch_checks_off_and_on(spark, scratch_dir):
                 assert lines[0] == FILE_HEAD and lines[-1] == FILE_FOOT
                 found += lines[1:-1]
     assert sorted(found) == sorted(f"x{i}" for i in range(450))
+
+
+def test_full_files_are_closed_and_statements_stay_in_their_tasks(spark, scratch_dir):
+    rows = spark.range(1, numPartitions=1).select(F.lit("T").alias("table_name"), F.explode(F.sequence(F.lit(0), F.lit(2 * STATEMENTS_PER_FILE))).alias("statement_no"))
+    write_dump_files(rows.withColumn("statement", F.concat(F.lit("x"), "statement_no")), f"{scratch_dir}/files")
+    sizes = []
+    for name in os.listdir(f"{scratch_dir}/files"):
+        if name.endswith(".txt"):
+            with open(f"{scratch_dir}/files/{name}", encoding="utf-8") as file:
+                lines = file.read().splitlines()
+            assert lines[0] == FILE_HEAD and lines[-1] == FILE_FOOT
+            sizes.append(len(lines) - 2)
+    assert sorted(sizes) == [1, STATEMENTS_PER_FILE, STATEMENTS_PER_FILE]
+    payments = spark.createDataFrame([], SPECS["payments"].schema)
+    assert "Exchange" not in insert_statements(payments, SPECS["payments"])._jdf.queryExecution().executedPlan().toString()
