@@ -191,10 +191,7 @@ def review_order_choices(
     )
     candidates = lines.join(owners, "order_id", "inner")
     rank = F.xxhash64(F.lit(seed), F.col("customer_id"), F.col("product_id"), F.col("order_id"))
-    best = candidates.groupBy("customer_id", "product_id").agg(
-        F.min(F.struct(rank.alias("h"), F.col("order_id").alias("o"))).alias("__best")
-    )
-    return best.select("customer_id", "product_id", F.col("__best.o").alias("__linked"))
+    return candidates.groupBy("customer_id", "product_id").agg(F.min_by("order_id", rank).alias("__linked"))
 
 
 def link_reviews_to_orders(

@@ -31,7 +31,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderclean.functions.draws import add_days, instant, outside
-from orderclean.session import cut_lineage
+from orderclean.session import cut_lineage, new_run_dir
+from orderclean.sources.writes import write_and_read
 
 # The business period: orders must fall between these instants, both at midnight.
 PERIOD_START = dt.datetime(2024, 9, 1)
@@ -137,17 +138,20 @@ def _with_missed(rows: DataFrame, keys: list[str], rules: dict[str, tuple[str, s
     """``rows`` with ``fail_<rule>``: the weight of ``points`` outside the window each rule sets from the row.
 
     ``rows`` is unique by ``keys``, among them order_id, and carries the span of its order's points.  Only
-    orders with points on both sides of a bound are counted from sorted points.
+    orders with points on both sides of a bound are counted from sorted points.  Their ids and counts are
+    written: mostly they are few, and joins then need not shuffle all points and rows for them.
     """
     rows = cut_lineage(rows.select("*", *[_missed_by_span(*rule).alias(f"fail_{name}") for name, rule in rules.items()]))
     unsure = {name: F.col(f"fail_{name}").isNull() for name in rules}
     none = F.array().cast("array<struct<kind:string,t:timestamp_ntz,upper:boolean>>")
     windows = [F.when(unsure[name], _window_bounds(F.col(start), days, kind)).otherwise(none) for name, (kind, start, days) in rules.items()]
     bounds = rows.filter(reduce(Column.__or__, unsure.values())).select(*keys, F.inline(F.concat(*windows)))
-    near = points.join(bounds.select("order_id").distinct(), "order_id", "left_semi")
+    run = new_run_dir(rows.sparkSession, "unsure_orders")
+    near = points.join(write_and_read(bounds.select("order_id").distinct(), f"{run}/order_ids"), "order_id", "left_semi")
     counted = weight_outside(near, bounds).groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(
         *[_sum_when(kind, "missed").alias(f"_{name}") for name, (kind, _, _) in rules.items()]
     )
+    counted = write_and_read(counted, f"{run}/missed")
     same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
     failing = {f"fail_{name}": F.coalesce(f"fail_{name}", f"_{name}", F.lit(0)) for name in rules}
     return rows.join(counted, same, "left").withColumns(failing).select(*rows.columns)
@@ -235,7 +239,7 @@ def order_counts(tables: dict[str, DataFrame], counters: tuple[str, ...] = COUNT
         _sum_when("S", "fail").alias("fail_invalid_delivery_date"),
         *[column for kind, _, _ in rules.values() for column in _span(kind, F.col("kind") == kind)],
     )
-    counted = variants.join(totals, "order_id", "left").join(customers.result(), "customer_id", "left")
+    counted = variants.join(customers.result(), "customer_id", "left").join(totals, "order_id", "left")
     if rules:
         counted = _with_missed(counted, ORDER_VARIANT, rules, children.filter("w > 0").select("order_id", "kind", "t", "w"))
     factors = {"C": "c_rows"} | {kind: f"n_{kind}" for kind in "SLPR"}

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderclean.operators import repair as T
 from orderclean.operators import scorecard as V
 from orderclean.plans import timeline
+from orderclean.schema import SPECS
 from orderclean.sources.tables import read_tables
 
 
@@ -150,3 +151,9 @@ def test_reviews_without_order_spread_over_tasks(spark):
     assert len(rows) == 1000 and sum(r["review_date"].year == 2025 for r in rows) == 10
     in_task = Counter(r["task"] for r in rows if r["order_id"] is None)
     assert max(in_task.values()) < 500
+
+
+def test_order_choices_are_made_without_sorting(spark):
+    orders, items, products, customers = (spark.createDataFrame([], SPECS[name].schema) for name in ("shop_orders", "order_items", "products", "customers"))
+    plan = T.review_order_choices(orders, items, products, customers)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
