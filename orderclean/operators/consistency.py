@@ -7,12 +7,16 @@ categories and customers, then products and orders, then all that belongs to an
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderclean.functions.text import db_text_key
-from orderclean.operators.constraints import MONEY_LIMIT
+from orderclean.operators.constraints import MONEY_LIMIT, deal_by_id
 from orderclean.schema import TableSpec
+from orderclean.session import new_run_dir
+from orderclean.sources.writes import write_and_read
 
 
 def newest_per_order(orders: DataFrame) -> DataFrame:
@@ -21,6 +25,20 @@ def newest_per_order(orders: DataFrame) -> DataFrame:
     return orders.groupBy("order_id").agg(newest).select("order_id", "newest.customer_id", "newest.order_date", "newest.status", "newest.updated_at")
 
 
+def merge_by_id(rows: DataFrame, key: str, merge: Callable[[DataFrame], DataFrame] = DataFrame.distinct) -> DataFrame:
+    """``rows`` with those that share an id, or have none, replaced by what ``merge`` makes of them.
+
+    Only ids are shuffled to find these rows.  The shared ids are written: mostly they are few, and all other
+    rows then stay where they lie.
+    """
+    ids = rows.select(F.col(key).alias("_shared")).filter("_shared is not null")
+    shared = deal_by_id(ids, "_shared").groupBy("_shared").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("_shared")
+    shared = write_and_read(shared, new_run_dir(rows.sparkSession, "shared_ids"))
+    marked = rows.join(shared, F.col(key) == F.col("_shared"), "left")
+    alone = F.col("_shared").isNull() & F.col(key).isNotNull()
+    return marked.filter(alone).drop("_shared").unionByName(merge(marked.filter(~alone).drop("_shared")))
+
+
 def broken_rules(spec: TableSpec) -> Column:
     """The rules a row breaks by itself, each as 'rule column': missing values, unknown statuses, ranges and limits."""
     tests = [("primary_key", spec.key, F.col(spec.key).isNull())]
@@ -33,22 +51,22 @@ def broken_rules(spec: TableSpec) -> Column:
 
 
 def check_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Distinct rows with the ``rules`` each breaks by itself."""
-    return rows.select(*spec.column_names).distinct().withColumn("rules", broken_rules(spec))
+    """``rows`` with the ``rules`` each breaks by itself."""
+    return rows.select(*spec.column_names).withColumn("rules", broken_rules(spec))
 
 
-def check_references(checked: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
-    """``checked`` rows with the references to no row of ``parents`` added to ``rules``; a null reference is none.
+def check_references(checked: DataFrame, spec: TableSpec, missing: dict[str, DataFrame]) -> DataFrame:
+    """``checked`` rows with their references to missing rows added to ``rules``; a null reference is none.
 
-    ``parents`` holds the remaining rows of each parent table, with unique ids, in a written table: Spark can
-    then split a parent that a large share of all rows refers to.
+    ``missing`` holds, for each parent table to check, the ids that are referred to but do not remain in it, as
+    found by ``missing_parents``.
     """
     for key in spec.foreign_keys:
-        found = parents[key.parent].select(F.col(key.parent_column).alias("_parent"))
-        checked = checked.join(found, F.col(key.column) == F.col("_parent"), "left")
-        missing = F.col(key.column).isNotNull() & F.col("_parent").isNull()
-        rules = F.when(missing, F.array_append("rules", F.lit(f"foreign_key {key.column}"))).otherwise(F.col("rules"))
-        checked = checked.withColumn("rules", rules).drop("_parent")
+        if key.parent in missing:
+            lost = missing[key.parent].withColumnRenamed("__ref", "_lost")
+            checked = checked.join(lost, F.col(key.column) == F.col("_lost"), "left")
+            rules = F.when(F.col("_lost").isNotNull(), F.array_append("rules", F.lit(f"foreign_key {key.column}"))).otherwise(F.col("rules"))
+            checked = checked.withColumn("rules", rules).drop("_lost")
     return checked
 
 
@@ -60,16 +78,16 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.filter(F.size("rules") > 0)
 
 
-def account_owners(customers: DataFrame) -> DataFrame:
-    """(customer_id, owner_id): every customer, and the lowest id with an email the database holds for the same."""
-    keyed = customers.select("customer_id", db_text_key("email").alias("_email"))
+def merged_accounts(customers: DataFrame) -> DataFrame:
+    """(customer_id, email, owner_id) of customers whose email the database holds for that of a lower id, the owner."""
+    keyed = customers.select("customer_id", "email", db_text_key("email").alias("_email"))
     owners = keyed.groupBy("_email").agg(F.min("customer_id").alias("owner_id"))
-    return keyed.join(owners, "_email").select("customer_id", "owner_id")
+    return keyed.join(owners, "_email").filter("customer_id <> owner_id").select("customer_id", "email", "owner_id")
 
 
-def move_to_owner(rows: DataFrame, owners: DataFrame) -> DataFrame:
-    """``rows`` with customer_id replaced by the id that owns the account; unknown customers stay."""
-    moved = owners.filter("customer_id <> owner_id").withColumnRenamed("customer_id", "_from")
+def move_to_owner(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """``rows`` with the customer_id of merged accounts replaced by their owner's; other customers stay."""
+    moved = merged.select(F.col("customer_id").alias("_from"), "owner_id")
     owner = F.coalesce("owner_id", "customer_id")
     return rows.join(moved, F.col("customer_id") == F.col("_from"), "left").withColumn("customer_id", owner).drop("_from", "owner_id")
 

@@ -45,10 +45,9 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     Implemented as a per-key minimum of the whole row (ordered by ``order_col`` first), which Spark
     aggregates partially before the shuffle, so a hot key does not land whole in one task.
     """
-    cols = df.columns
-    ordered = F.struct(F.col(order_col).alias("__order"), *[F.col(c) for c in cols])
-    best = df.groupBy(*keys).agg(F.min(ordered).alias("__best"))
-    return best.select(*[F.col(f"__best.{c}").alias(c) for c in cols])
+    ordered = [order_col, *(c for c in df.columns if c != order_col and c not in keys)]
+    best = df.groupBy(*keys).agg(F.min(F.struct(*ordered)).alias("__best"))
+    return best.select(*[F.col(f"__best.{c}").alias(c) if c in ordered else F.col(c) for c in df.columns])
 
 
 def keep_first_window(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderclean.functions.text import db_text_key
+from orderclean.operators.repair import lookup
 
 TOTAL_TYPE = "decimal(18,2)"
 
@@ -76,7 +77,7 @@ def fix_payment_amounts(payments: DataFrame, orders: DataFrame, items: DataFrame
     the money type is an error.
     """
     totals = known_order_totals(orders, items).withColumnRenamed("order_total", "__total")
-    joined = payments.join(totals, "order_id", "left")
+    joined = lookup(payments, totals, "order_id")
     fitting = F.col("__total").try_cast("decimal(10,2)")
     too_large = F.raise_error(F.concat(F.lit("order total does not fit the amount: "), F.col("__total").cast("string"))).cast("decimal(10,2)")
     new_total = F.when(F.col("__total").isNotNull() & fitting.isNull(), too_large).otherwise(fitting)

@@ -40,7 +40,7 @@ def _replace(df: DataFrame, column: str, value: Column) -> DataFrame:
     return df.select(*[value.alias(c) if c == column else F.col(c) for c in df.columns])
 
 
-def _lookup(df: DataFrame, source: DataFrame, key: str) -> DataFrame:
+def lookup(df: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Left join to ``source``, which must hold one row per ``key``.
 
     Rows without a key match nothing; a hash of their first column deals them out, or all would meet in one task.
@@ -85,7 +85,7 @@ def fix_signup_dates(
     signup can land on the first order itself), and every other customer's signup becomes NULL.
     """
     first = _first_order_dates(orders, "customer_id").withColumnRenamed("__order_date", "__first")
-    joined = _lookup(customers, first, "customer_id")
+    joined = lookup(customers, first, "customer_id")
     draw = uniform(seed, "customers.signup_date.day", "customer_id", n=SIGNUP_BACKDATE_DAYS)
     back = draw if literal else F.lit(1) + draw
     signup = F.col("signup_date")
@@ -105,7 +105,7 @@ def fix_product_created_at(
         .groupBy("product_id")
         .agg(F.min("__order_date").alias("__first"))
     )
-    joined = _lookup(products, first, "product_id")
+    joined = lookup(products, first, "product_id")
     days = F.lit(1) + uniform(seed, "products.created_at.day", "product_id", n=PRODUCT_CREATED_BACKDATE_DAYS)
     secs = uniform(seed, "products.created_at.second", "product_id", n=SECONDS_PER_DAY)
     new = add_seconds(add_days(F.col("__first"), -days), -secs)
@@ -125,7 +125,7 @@ def fix_product_updated_at(products: DataFrame, seed: int = DEFAULT_SEED) -> Dat
 
 def fix_payment_dates(payments: DataFrame, orders: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Redraw payment dates outside [order date, +2 days] to order date + U(86400) seconds."""
-    joined = _lookup(payments, _first_order_dates(orders), "order_id")
+    joined = lookup(payments, _first_order_dates(orders), "order_id")
     od, pd_ = F.col("__order_date"), F.col("payment_date")
     new = add_seconds(od, uniform(seed, "payments.payment_date.second", "payment_id", n=SECONDS_PER_DAY))
     value = F.when(outside(pd_, od, PAYMENT_DAYS), new).otherwise(pd_)
@@ -146,7 +146,7 @@ def fix_ship_date_from_payment(shipping: DataFrame, orders: DataFrame, payments:
         .groupBy("order_id")
         .agg(F.min("payment_date").alias("__pay"))
     )
-    joined = _lookup(shipping, qualifying, "order_id")
+    joined = lookup(shipping, qualifying, "order_id")
     value = F.when(F.col("__pay").isNotNull(), add_days(F.col("__pay"), 1)).otherwise(F.col("ship_date"))
     return joined.select(*[value.alias(c) if c == "ship_date" else F.col(c) for c in shipping.columns])
 
@@ -160,7 +160,7 @@ def fix_ship_date_from_order(shipping: DataFrame, orders: DataFrame, payments: D
     latest_update = orders.groupBy("order_id").agg(F.max("updated_at").alias("__upd"))
     earliest_payment = payments.groupBy("order_id").agg(F.min("payment_date").alias("__pay"))
     qualifying = latest_update.join(earliest_payment, "order_id", "inner").filter(F.col("__upd") > F.col("__pay"))
-    joined = _lookup(shipping, qualifying.select("order_id", "__upd"), "order_id")
+    joined = lookup(shipping, qualifying.select("order_id", "__upd"), "order_id")
     value = F.when(F.col("__upd").isNotNull(), add_days(F.col("__upd"), 1)).otherwise(F.col("ship_date"))
     return joined.select(*[value.alias(c) if c == "ship_date" else F.col(c) for c in shipping.columns])
 
@@ -176,22 +176,21 @@ def fix_delivery_dates(shipping: DataFrame, seed: int = DEFAULT_SEED) -> DataFra
 
 
 def review_order_choices(
-    orders: DataFrame, items: DataFrame, products: DataFrame, customers: DataFrame, seed: int = DEFAULT_SEED
+    orders: DataFrame, items: DataFrame, products: DataFrame, customers: DataFrame, seed: int = DEFAULT_SEED, reviews: DataFrame | None = None
 ) -> DataFrame:
     """One order per (customer_id, product_id) purchase: the purchase order with the smallest hash.
 
+    With ``reviews``, only for purchases that one of them is about.
+
     All orders of a customer containing a product are candidates; the choice is an aggregate, which
     Spark combines map-side, so a customer with a huge order history costs no single hot task.
     """
-    lines = items.select("order_id", "product_id").join(products.select("product_id").distinct(), "product_id", "left_semi")
-    owners = (
-        orders.select("order_id", "customer_id")
-        .distinct()
-        .join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
-    )
-    candidates = lines.join(owners, "order_id", "inner")
+    candidates = items.select("order_id", "product_id").join(orders.select("order_id", "customer_id").distinct(), "order_id")
+    if reviews is not None:
+        candidates = candidates.join(reviews.select("customer_id", "product_id"), ["customer_id", "product_id"], "left_semi")
     rank = F.xxhash64(F.lit(seed), F.col("customer_id"), F.col("product_id"), F.col("order_id"))
-    return candidates.groupBy("customer_id", "product_id").agg(F.min_by("order_id", rank).alias("__linked"))
+    choices = candidates.groupBy("customer_id", "product_id").agg(F.min_by("order_id", rank).alias("__linked"))
+    return choices.join(products.select("product_id"), "product_id", "left_semi").join(customers.select("customer_id"), "customer_id", "left_semi")
 
 
 def link_reviews_to_orders(
@@ -203,7 +202,7 @@ def link_reviews_to_orders(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Point each review at an order in which its customer bought the product; no candidate, no change."""
-    choices = review_order_choices(orders, items, products, customers, seed)
+    choices = review_order_choices(orders, items, products, customers, seed, reviews)
     joined = reviews.join(choices, ["customer_id", "product_id"], "left")
     value = F.coalesce(F.col("__linked"), F.col("order_id"))
     return joined.select(*[value.alias(c) if c == "order_id" else F.col(c) for c in reviews.columns])
@@ -211,7 +210,7 @@ def link_reviews_to_orders(
 
 def fix_review_dates(reviews: DataFrame, orders: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Redraw linked review dates outside [order date, +50 days] to order date + U(50) days."""
-    joined = _lookup(reviews, _first_order_dates(orders), "order_id")
+    joined = lookup(reviews, _first_order_dates(orders), "order_id")
     od, rd = F.col("__order_date"), F.col("review_date")
     new = add_days(od, uniform(seed, "reviews.review_date.day", "review_id", n=REVIEW_DRAW_DAYS))
     value = F.when(outside(rd, od, REVIEW_DAYS), new).otherwise(rd)

@@ -12,7 +12,7 @@ from orderclean.functions.draws import DEFAULT_SEED
 from orderclean.operators import consistency as C
 from orderclean.operators import duplicates as D
 from orderclean.operators import reconcile as M
-from orderclean.operators.constraints import check_constraints
+from orderclean.operators.constraints import check_constraints, missing_parents
 from orderclean.operators.pseudonyms import pseudonymise
 from orderclean.operators.sampling import draw_sample
 from orderclean.operators.scorecard import COUNTERS, date_scorecard
@@ -39,34 +39,27 @@ def database_faults(t: dict[str, DataFrame]) -> dict[str, int]:
 
 
 def _settled(t: dict[str, DataFrame], run: str) -> dict[str, DataFrame]:
-    """Every table's distinct rows with the rules they break, written below ``run``, parents before children."""
-    spark = t["shop_orders"].sparkSession
-    done: dict[str, DataFrame] = {}
-
-    def settle(checked: dict[str, DataFrame]) -> None:
-        write_many([(df, f"{run}/checked/{name}") for name, df in checked.items()])
-        done.update({name: spark.read.parquet(f"{run}/checked/{name}") for name in checked})
-
-    def children(*names: str, owners: DataFrame | None = None) -> dict[str, DataFrame]:
-        found = {}
-        for name in names:
-            rows = C.newest_per_order(t[name]) if name == "shop_orders" else t[name]
-            checked = C.check_rows(rows, SPECS[name])
-            if "customer_id" in rows.columns:
-                checked = C.move_to_owner(checked, owners)
-            found[name] = C.check_references(checked, SPECS[name], {k: C.accepted(df) for k, df in done.items()})
-        return found
-
-    settle({name: C.check_rows(t[name], SPECS[name]) for name in ("categories", "customers")})
-    owners = write_and_read(C.account_owners(C.accepted(done["customers"])), f"{run}/account_owners")
-    owning = owners.filter("customer_id = owner_id").select("customer_id")
-    merged = done["customers"]
-    done["customers"] = merged.join(owning, "customer_id", "left_semi")
-    settle(children("products", "shop_orders", owners=owners))
-    settle(children("order_items", "payments", "shipping", "reviews", owners=owners))
-    # Customers merged into another account are neither rejected nor kept.
-    done["customers"] = C.rejected(merged).unionByName(done["customers"])
-    return done
+    """Every table's distinct rows with the rules they break, parents before children.
+
+    What is shuffled and written on the way are ids: those that rows share, those of merged accounts and those
+    of missing parents.  Mostly they are few, and whole rows then stay where they lie.
+    """
+    checked: dict[str, DataFrame] = {}
+    missing: dict[str, DataFrame] = {}
+    for name, spec in SPECS.items():
+        rows = C.merge_by_id(t[name].select(*spec.column_names), spec.key, C.newest_per_order if name == "shop_orders" else DataFrame.distinct)
+        rows = C.check_rows(rows, spec)
+        if name != "customers" and "customer_id" in rows.columns:
+            rows = C.move_to_owner(rows, merged)
+        checked[name] = C.check_references(rows, spec, missing)
+        references = [t[child.name].select(F.col(key.column).alias("__ref")) for child in SPECS.values() for key in child.foreign_keys if key.parent == name != child.name]
+        if references:
+            missing[name] = missing_parents(C.accepted(checked[name]).select(F.col(spec.key).alias("__ref")), references)
+        if name == "customers":
+            # Customers merged into another account are neither rejected nor kept.
+            merged = write_and_read(C.merged_accounts(C.accepted(rows)), f"{run}/merged_accounts")
+            checked[name] = rows.join(merged, (F.size("rules") == 0) & (rows["customer_id"] == merged["customer_id"]) & (rows["email"] == merged["email"]), "left_anti")
+    return checked
 
 
 def publish_clean_database(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -85,11 +78,12 @@ def publish_clean_database(spark: SparkSession, root: str, target: str | None =
     kept = {name: C.accepted(df).select(*SPECS[name].column_names) for name, df in checked.items()}
 
     categories = C.without_lost_parents(kept["categories"]).select(*SPECS["categories"].column_names)
-    items = D.keep_first(kept["order_items"], ["order_id", "product_id"], "order_item_id")
+    # By order, the lines need one shuffle, and later sums per order find them side by side.
+    items = D.keep_first(kept["order_items"].repartition("order_id"), ["order_id", "product_id"], "order_item_id")
     write_many([(categories, f"{run}/categories"), (items, f"{run}/order_items")] + [(df, f"{run}/rejected/{name}") for name, df in rejects.items()])
     items = spark.read.schema(SCHEMAS["order_items"]).parquet(f"{run}/order_items")
-    paid = write_and_read(M.fix_payment_amounts(kept["payments"], kept["shop_orders"], items), f"{run}/paid")
-    run_repairs({**kept, "order_items": items, "payments": paid}, f"{run}/repaired")
+    paid = M.fix_payment_amounts(kept["payments"], kept["shop_orders"], items)
+    run_repairs({**kept, "order_items": items, "payments": paid}, f"{run}/repaired", copies=False)
 
     folders = {name: f"{run}/{'repaired/' if name in REPAIRED_COLUMNS else ''}{name}" for name in SPECS}
     store = TableStore(spark, target or f"{run}/published", SCHEMAS)

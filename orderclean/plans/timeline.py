@@ -178,7 +178,7 @@ REPAIRED_COLUMNS = {
 
 
 def _change_rows(name: str, tracked: DataFrame) -> DataFrame:
-    """Distinct (table_name, row_id, column_name, old_value, new_value) for every changed value."""
+    """(table_name, row_id, column_name, old_value, new_value) for every changed value of every row."""
     key = SPECS[name].key
     parts = []
     for c in REPAIRED_COLUMNS[name]:
@@ -193,10 +193,10 @@ def _change_rows(name: str, tracked: DataFrame) -> DataFrame:
                 as_text(c).alias("new_value"),
             )
         )
-    return reduce(lambda a, b: a.unionByName(b), parts).distinct()
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def run_repairs(t: dict[str, DataFrame], out_dir: str, seed: int = DEFAULT_SEED, lo=V.PERIOD_START, hi=V.PERIOD_END):
+def run_repairs(t: dict[str, DataFrame], out_dir: str, seed: int = DEFAULT_SEED, lo=V.PERIOD_START, hi=V.PERIOD_END, copies: bool = True):
     """Run all eleven repairs in dependency order, writing each table once it is final.
 
     Each repaired table is written to ``out_dir/<table>`` and read back before later steps use it,
@@ -205,6 +205,7 @@ def run_repairs(t: dict[str, DataFrame], out_dir: str, seed: int = DEFAULT_SEED,
     rows are checkpointed once and written twice: the table itself and its changed values under
     ``out_dir/_changes/<table>``.  Tables that depend only on the repaired
     orders are written side by side.  Returns (repaired tables, change log), both read back.
+    Copies of a row share their entries in the log; with ``copies`` false there are none to look for.
     """
     spark = t["shop_orders"].sparkSession
     tracked = {
@@ -217,7 +218,8 @@ def run_repairs(t: dict[str, DataFrame], out_dir: str, seed: int = DEFAULT_SEED,
         writes = []
         for name, df in kept.items():
             writes.append((df.select(*SPECS[name].column_names), f"{out_dir}/{name}"))
-            writes.append((_change_rows(name, df), f"{out_dir}/_changes/{name}"))
+            changes = _change_rows(name, df)
+            writes.append((changes.distinct() if copies else changes, f"{out_dir}/_changes/{name}"))
         write_many(writes)
         return {name: spark.read.schema(SPECS[name].schema).parquet(f"{out_dir}/{name}") for name in frames}
 

@@ -7,8 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from orderclean.operators.consistency import merge_by_id
 from orderclean.operators.constraints import check_constraints
-from orderclean.plans.publishing import SCHEMAS, database_faults, publish_clean_database
+from orderclean.plans.publishing import SCHEMAS, _settled, database_faults, publish_clean_database
 from orderclean.schema import SPECS
 from orderclean.sources.store import CheckFailed, TableStore
 
@@ -68,6 +69,23 @@ def test_each_rule_on_a_small_shop(spark, scratch_dir):
     assert [(r["review_id"], r["customer_id"], r["order_id"]) for r in shop["reviews"].collect()] == [(1, 1, 1)]
 
 
+def test_only_rows_sharing_an_id_are_moved(spark):
+    given = spark.range(0, 1000, 1, 4).selectExpr("if(id in (7, 990), 7, if(id > 997, null, id)) AS id", "if(id > 997, 'same', 'x') AS text")
+    placed = {r["id"]: r["task"] for r in given.withColumn("task", F.spark_partition_id()).collect()}
+    rows = merge_by_id(given, "id").withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 998 and len({r["id"] for r in rows}) == 998
+    assert all(r["task"] == placed[r["id"]] for r in rows if r["id"] not in (7, None))
+
+
+def test_checked_tables_are_not_written_on_the_way(spark, scratch_dir):
+    write_shop(spark, f"{scratch_dir}/given", ROWS)
+    t = {name: spark.read.schema(SCHEMAS[name]).parquet(f"{scratch_dir}/given/{name}.parquet") for name in SPECS}
+    checked = _settled(t, f"{scratch_dir}/run")
+    assert {(r["payment_id"], tuple(r["rules"])) for r in checked["payments"].collect()} == {(1, ()), (2, ("foreign_key order_id",)), (3, ("type_limit currency",))}
+    kept = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(f"{scratch_dir}/run").select("path").collect()
+    assert not [r["path"] for r in kept if "/merged_accounts/" not in r["path"]]
+
+
 def test_laws_hold_on_odd_tables_and_on_none(spark, data_dir, scratch_dir):
     publish_clean_database(spark, f"{data_dir}/odd", f"{scratch_dir}/shop")
     shop = TableStore(spark, f"{scratch_dir}/shop", SCHEMAS).tables()

@@ -157,3 +157,14 @@ def test_order_choices_are_made_without_sorting(spark):
     orders, items, products, customers = (spark.createDataFrame([], SPECS[name].schema) for name in ("shop_orders", "order_items", "products", "customers"))
     plan = T.review_order_choices(orders, items, products, customers)._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_order_choices_can_be_limited_to_reviewed_purchases(spark):
+    orders = spark.createDataFrame([(1, 1), (2, 1), (3, 2)], "order_id long, customer_id long")
+    items = spark.createDataFrame([(1, 5), (2, 5), (2, 6), (3, 5), (3, 7)], "order_id long, product_id long")
+    products, customers = items.filter("product_id < 7"), orders.select("customer_id")
+    reviews = spark.createDataFrame([(1, 5), (1, 5), (2, 7), (2, 8)], "customer_id long, product_id long")
+    every = {tuple(r) for r in T.review_order_choices(orders, items, products, customers).select("customer_id", "product_id", "__linked").collect()}
+    some = {tuple(r) for r in T.review_order_choices(orders, items, products, customers, reviews=reviews).select("customer_id", "product_id", "__linked").collect()}
+    assert {r[:2] for r in every} == {(1, 5), (1, 6), (2, 5)}
+    assert some == {r for r in every if r[:2] == (1, 5)}
