@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderclean.functions.text import db_text_key
-from orderclean.operators.constraints import MONEY_LIMIT, deal_by_id
+from orderclean.operators.constraints import IDS_PER_TASK, MONEY_LIMIT, deal_by_id
 from orderclean.schema import TableSpec
 from orderclean.session import new_run_dir
 from orderclean.sources.writes import write_and_read
@@ -25,18 +25,20 @@ def newest_per_order(orders: DataFrame) -> DataFrame:
     return orders.groupBy("order_id").agg(newest).select("order_id", "newest.customer_id", "newest.order_date", "newest.status", "newest.updated_at")
 
 
-def merge_by_id(rows: DataFrame, key: str, merge: Callable[[DataFrame], DataFrame] = DataFrame.distinct) -> DataFrame:
+def merge_by_id(rows: DataFrame, key: str, merge: Callable[[DataFrame], DataFrame] = DataFrame.distinct, size: int | None = None) -> DataFrame:
     """``rows`` with those that share an id, or have none, replaced by what ``merge`` makes of them.
 
-    Only ids are shuffled to find these rows.  The shared ids are written: mostly they are few, and all other
-    rows then stay where they lie.
+    Only ids are shuffled to find these rows.  The shared ids and the merged rows are written: mostly they are
+    few, all other rows then stay where they lie, and each use of the result reads ``rows`` once.  ``size`` is
+    the number of ``rows``, if it is known.
     """
     ids = rows.select(F.col(key).alias("_shared")).filter("_shared is not null")
-    shared = deal_by_id(ids, "_shared").groupBy("_shared").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("_shared")
+    shared = deal_by_id(ids, "_shared", IDS_PER_TASK, size).groupBy("_shared").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("_shared")
     shared = write_and_read(shared, new_run_dir(rows.sparkSession, "shared_ids"))
     marked = rows.join(shared, F.col(key) == F.col("_shared"), "left")
     alone = F.col("_shared").isNull() & F.col(key).isNotNull()
-    return marked.filter(alone).drop("_shared").unionByName(merge(marked.filter(~alone).drop("_shared")))
+    merged = write_and_read(merge(marked.filter(~alone).drop("_shared")), new_run_dir(rows.sparkSession, "merged_rows"))
+    return marked.filter(alone).drop("_shared").unionByName(merged)
 
 
 def broken_rules(spec: TableSpec) -> Column:

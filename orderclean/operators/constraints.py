@@ -38,11 +38,21 @@ def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def check_primary_keys(tables: dict[str, DataFrame], specs: dict[str, TableSpec] = SPECS) -> DataFrame:
-    """Ids that are NULL or held by more than one row (exact copies included)."""
+def count_rows(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """The number of rows of each table, counted in one job."""
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n") for name, df in tables.items()]
+    return {r["name"]: r["n"] for r in union_all(parts).collect()}
+
+
+def check_primary_keys(tables: dict[str, DataFrame], specs: dict[str, TableSpec] = SPECS, sizes: dict[str, int] | None = None) -> DataFrame:
+    """Ids that are NULL or held by more than one row (exact copies included).
+
+    ``sizes`` are the tables' numbers of rows, counted here if not given.
+    """
+    sizes = sizes or count_rows({name: tables[name] for name in specs})
     parts = []
     for name, spec in specs.items():
-        counted = deal_by_id(tables[name].select(spec.key), spec.key).groupBy(spec.key).agg(F.count(F.lit(1)).alias("__n"))
+        counted = deal_by_id(tables[name].select(spec.key), spec.key, IDS_PER_TASK, sizes[name]).groupBy(spec.key).agg(F.count(F.lit(1)).alias("__n"))
         bad = counted.filter((F.col("__n") > 1) | F.col(spec.key).isNull())
         parts.append(_violations(spec, bad, "primary_key", spec.key))
     return union_all(parts)
@@ -76,35 +86,42 @@ def check_not_null(tables: dict[str, DataFrame], specs: dict[str, TableSpec] = S
     return union_all(parts).distinct()
 
 
-def deal_by_id(rows: DataFrame, id_col: str, per_task: int = IDS_PER_TASK) -> DataFrame:
+def deal_by_id(rows: DataFrame, id_col: str, per_task: int = IDS_PER_TASK, size: int | None = None) -> DataFrame:
     """``rows`` with equal ids together, in a number of tasks that follows from the number of rows.
 
-    Ids compress so well that their size in bytes says little about the memory they need.
+    Ids compress so well that their size in bytes says little about the memory they need.  A ``size`` that
+    the rows do not exceed saves counting them, for which all that leads to them would run once more.
     """
-    return rows.repartition(rows.count() // per_task + 1, id_col)
+    return rows.repartition((rows.count() if size is None else size) // per_task + 1, id_col)
 
 
-def missing_parents(parent_ids: DataFrame, references: list[DataFrame]) -> DataFrame:
+def missing_parents(parent_ids: DataFrame, references: list[DataFrame], size: int | None = None) -> DataFrame:
     """Distinct non-NULL ids (one column, ``__ref``) that occur in ``references`` but not in ``parent_ids``.
 
     An id with very many references is one entry in its task.  The result is written to a folder of its own: mostly it is small, and joins then need not shuffle for it.
+    ``size`` is a number of rows that parents and references together do not exceed, if it is known.
     """
     marked = union_all([parent_ids.withColumn("__exists", F.lit(True)), *(refs.withColumn("__exists", F.lit(False)) for refs in references)])
-    dealt = deal_by_id(marked.filter(F.col("__ref").isNotNull()), "__ref")
+    dealt = deal_by_id(marked.filter(F.col("__ref").isNotNull()), "__ref", IDS_PER_TASK, size)
     missing = dealt.groupBy("__ref").agg(F.bool_or("__exists").alias("__exists")).filter(~F.col("__exists")).select("__ref")
     return write_and_read(missing, new_run_dir(missing.sparkSession, "missing_parents"))
 
 
-def check_foreign_keys(tables: dict[str, DataFrame], specs: dict[str, TableSpec] = SPECS) -> DataFrame:
-    """Non-NULL references with no parent row; a NULL reference passes."""
+def check_foreign_keys(tables: dict[str, DataFrame], specs: dict[str, TableSpec] = SPECS, sizes: dict[str, int] | None = None) -> DataFrame:
+    """Non-NULL references with no parent row; a NULL reference passes.
+
+    ``sizes`` are the tables' numbers of rows, counted here if not given.
+    """
     children: dict[tuple[str, str], list] = {}
     for spec in specs.values():
         for fk in spec.foreign_keys:
             children.setdefault((fk.parent, fk.parent_column), []).append((spec, fk.column))
+    sizes = sizes or count_rows({name: tables[name] for name in {parent for parent, _ in children} | {spec.name for keys in children.values() for spec, _ in keys}})
     parts = []
     for (parent, parent_column), keys in children.items():
         references = [tables[spec.name].select(F.col(column).alias("__ref")) for spec, column in keys]
-        missing = missing_parents(tables[parent].select(F.col(parent_column).alias("__ref")), references)
+        size = sizes[parent] + sum(sizes[spec.name] for spec, _ in keys)
+        missing = missing_parents(tables[parent].select(F.col(parent_column).alias("__ref")), references, size)
         for spec, column in keys:
             orphans = tables[spec.name].join(missing, F.col(column) == F.col("__ref"), "left_semi")
             parts.append(_violations(spec, orphans, "foreign_key", column))
@@ -148,11 +165,12 @@ def check_type_limits(tables: dict[str, DataFrame], specs: dict[str, TableSpec]
 
 def check_constraints(tables: dict[str, DataFrame], specs: dict[str, TableSpec] = SPECS) -> DataFrame:
     """Every rule at once: one row per distinct violation."""
+    sizes = count_rows({name: tables[name] for name in specs})
     parts = [
-        check_primary_keys(tables, specs),
+        check_primary_keys(tables, specs, sizes),
         check_unique_email(tables["customers"]),
         check_not_null(tables, specs),
-        check_foreign_keys(tables, specs),
+        check_foreign_keys(tables, specs, sizes),
         check_enums(tables, specs),
         check_ranges(tables, specs),
         check_type_limits(tables, specs),

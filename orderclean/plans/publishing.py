@@ -12,7 +12,7 @@ from orderclean.functions.draws import DEFAULT_SEED
 from orderclean.operators import consistency as C
 from orderclean.operators import duplicates as D
 from orderclean.operators import reconcile as M
-from orderclean.operators.constraints import check_constraints, missing_parents
+from orderclean.operators.constraints import check_constraints, count_rows, missing_parents
 from orderclean.operators.pseudonyms import pseudonymise
 from orderclean.operators.sampling import draw_sample
 from orderclean.operators.scorecard import COUNTERS, date_scorecard
@@ -38,23 +38,27 @@ def database_faults(t: dict[str, DataFrame]) -> dict[str, int]:
     }
 
 
-def _settled(t: dict[str, DataFrame], run: str) -> dict[str, DataFrame]:
+def _settled(t: dict[str, DataFrame], run: str, sizes: dict[str, int] | None = None) -> dict[str, DataFrame]:
     """Every table's distinct rows with the rules they break, parents before children.
 
     What is shuffled and written on the way are ids: those that rows share, those of merged accounts and those
-    of missing parents.  Mostly they are few, and whole rows then stay where they lie.
+    of missing parents.  Mostly they are few, and whole rows then stay where they lie.  ``sizes`` are the tables'
+    numbers of rows, counted here if not given.
     """
+    sizes = sizes or count_rows(t)
     checked: dict[str, DataFrame] = {}
     missing: dict[str, DataFrame] = {}
     for name, spec in SPECS.items():
-        rows = C.merge_by_id(t[name].select(*spec.column_names), spec.key, C.newest_per_order if name == "shop_orders" else DataFrame.distinct)
+        rows = C.merge_by_id(t[name].select(*spec.column_names), spec.key, C.newest_per_order if name == "shop_orders" else DataFrame.distinct, sizes[name])
         rows = C.check_rows(rows, spec)
         if name != "customers" and "customer_id" in rows.columns:
             rows = C.move_to_owner(rows, merged)
         checked[name] = C.check_references(rows, spec, missing)
-        references = [t[child.name].select(F.col(key.column).alias("__ref")) for child in SPECS.values() for key in child.foreign_keys if key.parent == name != child.name]
-        if references:
-            missing[name] = missing_parents(C.accepted(checked[name]).select(F.col(spec.key).alias("__ref")), references)
+        children = [(child.name, key.column) for child in SPECS.values() for key in child.foreign_keys if key.parent == name != child.name]
+        if children:
+            references = [t[child].select(F.col(column).alias("__ref")) for child, column in children]
+            size = sizes[name] + sum(sizes[child] for child, _ in children)
+            missing[name] = missing_parents(C.accepted(checked[name]).select(F.col(spec.key).alias("__ref")), references, size)
         if name == "customers":
             # Customers merged into another account are neither rejected nor kept.
             merged = write_and_read(C.merged_accounts(C.accepted(rows)), f"{run}/merged_accounts")
@@ -73,7 +77,8 @@ def publish_clean_database(spark: SparkSession, root: str, target: str | None =
     """
     run = new_run_dir(spark, "publish_clean_database")
     t = tables(spark, root, *SPECS)
-    checked = _settled(t, run)
+    given = write_and_read(row_counts(t, "rows_in"), f"{run}/given")
+    checked = _settled(t, run, {r["table_name"]: r["rows_in"] for r in given.collect()})
     rejects = {name: C.rejected(df) for name, df in checked.items()}
     kept = {name: C.accepted(df).select(*SPECS[name].column_names) for name, df in checked.items()}
 
@@ -90,7 +95,7 @@ def publish_clean_database(spark: SparkSession, root: str, target: str | None =
     store.publish(folders, run, database_faults)
 
     rejected = {name: spark.read.parquet(f"{run}/rejected/{name}") for name in SPECS}
-    counts = row_counts(t, "rows_in").join(row_counts(rejected, "rows_rejected"), "table_name")
+    counts = given.join(row_counts(rejected, "rows_rejected"), "table_name")
     return write_and_read(counts.join(row_counts(store.tables(), "rows_published"), "table_name"), f"{run}/counts")
 
 

@@ -43,14 +43,19 @@ class TableStore:
 
     def table(self, name: str) -> DataFrame:
         """The table as of the last commit; empty before the first one."""
+        return self._table(name, self.commits())
+
+    def _table(self, name: str, commits: list[Row]) -> DataFrame:
         folders: list[str] = []
-        for commit in self.commits():
+        for commit in commits:
             if name in commit["folders"]:
                 folders = [*([] if commit["replaces"] else folders), commit["folders"][name]]
         return self.spark.read.schema(self.schemas[name]).parquet(*folders) if folders else self.spark.createDataFrame([], self.schemas[name])
 
     def tables(self) -> dict[str, DataFrame]:
-        return {name: self.table(name) for name in self.schemas}
+        """All tables as of one commit; the log is read once."""
+        commits = self.commits()
+        return {name: self._table(name, commits) for name in self.schemas}
 
     def write(self, tables: dict[str, DataFrame], partition_by: list[str] | None = None) -> dict[str, str]:
         """Write tables to new folders, which stay unread until they are committed."""

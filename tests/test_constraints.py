@@ -82,6 +82,8 @@ def test_restricted_delete_keeps_all_or_deletes_all(spark, tables):
 
 def test_more_ids_take_more_tasks(spark):
     ids = spark.range(1000).selectExpr("id % 100 as id")
+    failing = ids.filter(F.raise_error(F.lit("rows were counted")).isNull())
+    assert K.deal_by_id(failing, "id", per_task=100, size=250)._jdf.queryExecution().optimizedPlan().numPartitions() == 3
     dealt = K.deal_by_id(ids, "id", per_task=100)
     assert dealt.rdd.getNumPartitions() == 11
     assert dealt.groupBy("id", F.spark_partition_id()).count().filter("count = 10").count() == 100

@@ -77,6 +77,24 @@ def test_only_rows_sharing_an_id_are_moved(spark):
     assert all(r["task"] == placed[r["id"]] for r in rows if r["id"] not in (7, None))
 
 
+def test_merged_rows_read_their_table_once(spark, scratch_dir):
+    given = [(1, "x", None), (1, "x", None), (2, "y", None), (None, "z", None), (None, "z", None), (3, None, 7), (3, None, 8)]
+    spark.createDataFrame(given, SCHEMAS["categories"]).write.parquet(f"{scratch_dir}/given")
+    rows = merge_by_id(spark.read.schema(SCHEMAS["categories"]).parquet(f"{scratch_dir}/given"), "category_id", size=len(given))
+    assert sorted(map(str, rows.collect())) == sorted(map(str, spark.createDataFrame(sorted(set(given), key=str), SCHEMAS["categories"]).collect()))
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    reads = [leaf for leaf in (plan.collectLeaves().apply(i) for i in range(plan.collectLeaves().size())) if f"{scratch_dir}/given" in leaf.relation().location().rootPaths().mkString()]
+    assert len(reads) == 1
+
+
+def test_tables_of_a_store_read_its_log_once(spark, scratch_dir, monkeypatch):
+    store = TableStore(spark, scratch_dir, SCHEMAS)
+    store.commit(store.write({"categories": spark.createDataFrame([(1, "x", None)], SCHEMAS["categories"])}), "first")
+    reads = []
+    monkeypatch.setattr(TableStore, "commits", lambda self, read=TableStore.commits: reads.append(1) or read(self))
+    assert {name: df.count() for name, df in store.tables().items() if df.count()} == {"categories": 1} and len(reads) == 1
+
+
 def test_checked_tables_are_not_written_on_the_way(spark, scratch_dir):
     write_shop(spark, f"{scratch_dir}/given", ROWS)
     t = {name: spark.read.schema(SCHEMAS[name]).parquet(f"{scratch_dir}/given/{name}.parquet") for name in SPECS}
