pseudonymise_database: replace texts where their rows lie

Symptom: making a copy without personal data shuffled over four times its input.
Evidence: on 0.11 GB 459 MB were shuffled. Each personal column was shuffled to find distinct texts, again to group their spellings, and a third time with the replacements, for which whole rows were shuffled too, once per column. Yet only texts spelled in several ways depend on other rows.
Fix: one shuffle of the column finds the texts with several spellings. These few are written and looked up; all other replacements are computed in the row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1374 -> 1144 s, shuffle 4.64 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 15 -> 23 s, peak JVM execution memory of a task 201 -> 117 MB; at 6 GB of input CPU 6181 -> 5629 s, shuffle 27.03 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 9.13 -> 9.13 GB, longest task 64 -> 51 s, peak JVM execution memory of a task 705 -> 503 MB; with hot keys, at 1 GB of input CPU 1325 -> 1193 s, shuffle 4.62 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 14 -> 31 s, peak JVM execution memory of a task 201 -> 117 MB.

@@ -3,6 +3,9 @@
 A replacement's letters come from a keyed hash of all spellings that the shop's database holds for the same
 text, and the case of these letters from a keyed hash of the exact spelling.  So equal texts stay equal,
 texts that differ in case or accents alone still do so, and nobody without the secret can try out likely names.
+
+Most texts are spelled in one way only.  Their replacement depends on nothing but the text, so it is made where
+the row lies; only texts with several spellings are looked up.
 """
 
 from __future__ import annotations
@@ -11,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderclean.functions.text import db_text_key
-from orderclean.session import cut_lineage
+from orderclean.session import cut_lineage, new_run_dir
+from orderclean.sources.writes import write_and_read
 
 # Letters of a replacement: as many as the shortest personal column holds.
 LETTERS = 30
@@ -23,25 +27,39 @@ def _keyed_hash(secret: str, purpose: str, text: str) -> Column:
     return F.sha2(F.concat(F.lit(f"{secret}|{purpose}|"), inner), 256)
 
 
+def _invented(secret: str, column: str, first: str, text: str) -> Column:
+    """The replacement of ``text``, of whose spellings ``first`` is the lowest."""
+    letters = F.translate(_keyed_hash(secret, f"{column} letters", first), "0123456789abcdef", "abcdefghijklmnop")
+    digits = F.substring(_keyed_hash(secret, f"{column} case", text), 1, LETTERS)
+    pairs = F.arrays_zip(F.split(F.substring(letters, 1, LETTERS), "").alias("letter"), F.split(digits, "").alias("digit"))
+    return F.array_join(F.transform(pairs, lambda p: F.when(p["digit"] >= "8", F.upper(p["letter"])).otherwise(p["letter"])), "")
+
+
+def several_spellings(rows: DataFrame, column: str) -> DataFrame:
+    """The distinct texts of ``column`` that the database holds for equal to another one there."""
+    texts = rows.select(column).filter(F.col(column) != "")
+    spellings = texts.groupBy(db_text_key(column)).agg(F.collect_set(column).alias("values")).filter(F.size("values") > 1)
+    return spellings.select(F.explode("values").alias(column))
+
+
 def replacements(rows: DataFrame, column: str, secret: str) -> DataFrame:
     """(value, replacement) for every distinct text of ``column`` but null and the empty one."""
     values = rows.select(F.col(column).alias("value")).filter("value <> ''").distinct()
     spellings = values.groupBy(db_text_key("value").alias("same")).agg(F.min("value").alias("first"), F.collect_list("value").alias("values"))
-    hashed = spellings.select("first", F.explode("values").alias("value")).select(
-        "value",
-        F.translate(_keyed_hash(secret, f"{column} letters", "first"), "0123456789abcdef", "abcdefghijklmnop").alias("letters"),
-        _keyed_hash(secret, f"{column} case", "value").alias("case"),
-    )
-    letter = lambda i: F.substring("letters", i, F.lit(1))
-    cased = F.transform(F.sequence(F.lit(1), F.lit(LETTERS)), lambda i: F.when(F.substring("case", i, F.lit(1)) >= "8", F.upper(letter(i))).otherwise(letter(i)))
-    return hashed.select("value", F.array_join(cased, "").alias("replacement"))
+    spelled = spellings.select("first", F.explode("values").alias("value"))
+    return spelled.select("value", _invented(secret, column, "first", "value").alias("replacement"))
 
 
 def pseudonymise(rows: DataFrame, columns: tuple[str, ...], secret: str) -> DataFrame:
-    """``rows`` with the texts of ``columns`` replaced; null and empty texts, copies and other columns stay."""
-    order = rows.columns
+    """``rows`` with the texts of ``columns`` replaced; null and empty texts, copies and other columns stay.
+
+    Texts with several spellings are written: mostly they are few, and the rows then stay where they lie.
+    """
+    given, order, run = rows, rows.columns, new_run_dir(rows.sparkSession, "spellings")
     for column in columns:
-        found = cut_lineage(replacements(rows, column, secret))
+        spelled = write_and_read(several_spellings(given, column), f"{run}/{column}")
+        found = cut_lineage(replacements(spelled, column, secret))
         joined = rows.join(found, F.col(column) == F.col("value"), "left")
-        rows = joined.withColumn(column, F.coalesce("replacement", column)).select(*order)
+        replaced = F.coalesce("replacement", _invented(secret, column, column, column))
+        rows = joined.withColumn(column, F.when(F.col(column) != "", replaced).otherwise(F.col(column))).select(*order)
     return rows

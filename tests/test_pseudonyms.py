@@ -25,6 +25,24 @@ def test_spellings_stay_apart_as_the_database_tells_them(spark):
     assert replacements(rows.limit(0), "name", "s").count() == 0
 
 
+def test_rows_with_one_spelling_each_stay_where_they_lie(spark):
+    text = "CASE WHEN id < 2 THEN 'Ana' WHEN id = 2 THEN 'ANA' WHEN id = 3 THEN '' WHEN id > 4 THEN sha1(string(id)) END"
+    rows = spark.range(0, 20000, 1, 4).selectExpr("id", f"{text} AS name")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        made = pseudonymise(rows, ("name",), "s")
+        plan = made._jdf.queryExecution().executedPlan().toString()
+        found = {r["id"]: r["name"] for r in made.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "hashpartitioning" not in plan and "BroadcastHashJoin" in plan
+    assert len(found) == 20000 and found[0] == found[1] != found[2] and found[0].lower() == found[2].lower()
+    assert found[3] == "" and found[4] is None and len(set(found.values())) == 19999
+    everything = {r["value"]: r["replacement"] for r in replacements(rows, "name", "s").collect()}
+    assert all(found[r["id"]] == everything[r["name"]] for r in rows.filter("name <> ''").collect())
+
+
 def test_audits_find_the_same_customers(spark, data_dir, scratch_dir):
     given = read_tables(spark, f"{data_dir}/odd")
     customers = pseudonymise_database(spark, f"{data_dir}/odd", "secret", scratch_dir)
