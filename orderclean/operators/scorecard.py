date_scorecard: compare related rows with their order in one shuffle

Symptom: counting broken timeline rules shuffled four times its input.
Evidence: on 0.11 GB 424 MB were shuffled. Half of it served orders whose lines, payments, shipments or reviews lie on both sides of a limit: all these rows were shuffled twice to find those orders, then three times more by day to be counted, and all orders once more to take up the counts.
Fix: if an order has only one row to compare, which is the usual case, its related rows are joined to it once and tested directly. The counts are added up as they are, so orders are not joined again. Orders with several such rows are still counted by day. Of customers, only what later steps need is shuffled on.
Effect: at 1 GB of input CPU 915 -> 752 s, shuffle 4.05 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.07 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 478 -> 436 MB; at 6 GB of input CPU 3678 -> 2733 s, shuffle 27.95 -> 15.45 GB, spill 3.05 -> 3.05 GB, read 5.38 -> 6.49 GB, longest task 28 -> 35 s, peak JVM execution memory of a task 1738 -> 1745 MB; with hot keys, at 1 GB of input CPU 858 -> 759 s, shuffle 2.75 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 1.03 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 436 -> 538 MB.

@@ -10,10 +10,11 @@ rows of child X (a missing child still yields one joined row, so its factor is `
 a test that looks only at ``o`` counts ``prod_X max(n_X, 1)`` joined rows, and a test that looks at
 one child row ``x`` counts ``[test(o, x)]`` times the factors of the other children.
 
-Children that fail against an order row are counted by range.  Where all children of an order lie on
-one side of a window's bounds, their first and last instants decide.  For the other orders
-``weight_outside`` adds up the children before and after the window from running sums per order and day,
-so no child is ever paired with an order row, nor a shipment with a payment.
+Where all children of an order lie on one side of a window's bounds, their first and last instants tell
+how many fail.  Otherwise each child is compared with the order row, if the order has only one that needs
+it.  For orders with several such rows ``weight_outside`` adds up the children before and after the window
+from running sums per order and day, so no child is ever paired with more than one order row, nor with more
+than one shipment.
 
 Customers and products are looked up by id; their copies share one id and one set of values, so
 they are reduced to one row per id with a copy count.  These lookups are checkpointed before they
@@ -134,27 +135,39 @@ def _missed_by_span(kind: str, start: str, days: int | None) -> Column:
     return F.when(first.isNull() | begin.isNull(), F.lit(0)).otherwise(before + after).cast("bigint")
 
 
-def _with_missed(rows: DataFrame, keys: list[str], rules: dict[str, tuple[str, str, int | None]], points: DataFrame) -> DataFrame:
+def _with_missed(rows: DataFrame, rules: dict[str, tuple[str, str, int | None]], points: DataFrame, once: list[str]) -> DataFrame:
     """``rows`` with ``fail_<rule>``: the weight of ``points`` outside the window each rule sets from the row.
 
-    ``rows`` is unique by ``keys``, among them order_id, and carries the span of its order's points.  Only
-    orders with points on both sides of a bound are counted from sorted points.  Their ids and counts are
-    written: mostly they are few, and joins then need not shuffle all points and rows for them.
+    ``rows`` carries the span of its order's points, which mostly tells the weight.  Where points lie on both
+    sides of a bound, the row is followed by parts of it: the sums over all of them count, and the columns
+    ``once`` are 0 in the parts.  The only such row of its order has one part for each point.  Where an order
+    has several, pairing would multiply them, so their points are counted by range.  Unsure rows are written:
+    mostly they are few, and joins then need not shuffle all points for them.
     """
-    rows = cut_lineage(rows.select("*", *[_missed_by_span(*rule).alias(f"fail_{name}") for name, rule in rules.items()]))
-    unsure = {name: F.col(f"fail_{name}").isNull() for name in rules}
+    spans = [f"{part}_{kind}" for kind, _, _ in rules.values() for part in ("first", "last", "w")]
+    fails = [f"fail_{name}" for name in rules]
+    rows = cut_lineage(rows.select("*", *[_missed_by_span(*rule).alias(f"fail_{name}") for name, rule in rules.items()]).drop(*spans))
+    run = new_run_dir(rows.sparkSession, "unsure_rows")
+    unsure = rows.filter(reduce(Column.__or__, [F.col(fail).isNull() for fail in fails])).withColumns({c: F.lit(0).cast("bigint") for c in once})
+    unsure = write_and_read(unsure, f"{run}/rows")
+    several = unsure.groupBy("order_id").agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1").select("order_id")
+    several = write_and_read(several, f"{run}/order_ids")
+
+    def parts(found: DataFrame, weight: dict[str, Column]) -> DataFrame:
+        missed = {f"fail_{name}": F.when(F.col(f"fail_{name}").isNull() & (F.col("kind") == kind), weight[name]) for name, (kind, _, _) in rules.items()}
+        return found.withColumns({fail: F.coalesce(value, F.lit(0)) for fail, value in missed.items()}).select(*rows.columns)
+
+    tests = {name: F.col("t") >= F.col(start) if days is None else outside(F.col("t"), F.col(start), days) for name, (_, start, days) in rules.items()}
+    paired = points.join(unsure.join(several, "order_id", "left_anti"), "order_id")
+    known = rows.withColumns({fail: F.coalesce(fail, F.lit(0)) for fail in fails})
+    result = known.unionByName(parts(paired, {name: F.when(test, F.col("w")) for name, test in tests.items()}))
+    if several.isEmpty():
+        return result
     none = F.array().cast("array<struct<kind:string,t:timestamp_ntz,upper:boolean>>")
-    windows = [F.when(unsure[name], _window_bounds(F.col(start), days, kind)).otherwise(none) for name, (kind, start, days) in rules.items()]
-    bounds = rows.filter(reduce(Column.__or__, unsure.values())).select(*keys, F.inline(F.concat(*windows)))
-    run = new_run_dir(rows.sparkSession, "unsure_orders")
-    near = points.join(write_and_read(bounds.select("order_id").distinct(), f"{run}/order_ids"), "order_id", "left_semi")
-    counted = weight_outside(near, bounds).groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(
-        *[_sum_when(kind, "missed").alias(f"_{name}") for name, (kind, _, _) in rules.items()]
-    )
-    counted = write_and_read(counted, f"{run}/missed")
-    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
-    failing = {f"fail_{name}": F.coalesce(f"fail_{name}", f"_{name}", F.lit(0)) for name in rules}
-    return rows.join(counted, same, "left").withColumns(failing).select(*rows.columns)
+    windows = [F.when(F.col(f"fail_{name}").isNull(), _window_bounds(F.col(start), days, kind)).otherwise(none) for name, (kind, start, days) in rules.items()]
+    bounds = unsure.join(several, "order_id", "left_semi").select("*", F.inline(F.concat(*windows)))
+    counted = weight_outside(points.join(several, "order_id", "left_semi"), bounds)
+    return result.unionByName(parts(counted, dict.fromkeys(rules, F.col("missed"))))
 
 
 def _shipments(shipping: DataFrame, payments: DataFrame, compared: bool) -> DataFrame:
@@ -169,8 +182,8 @@ def _shipments(shipping: DataFrame, payments: DataFrame, compared: bool) -> Data
     paid = payments.select("order_id", F.lit("P").alias("kind"), F.col("payment_date").alias("t"), F.lit(1).cast("bigint").alias("w"))
     spans = paid.groupBy("order_id").agg(*_span("P", F.lit(True)))
     dated = sent.join(spans, "order_id", "left").withColumn("day_before", add_days(F.col("ship_date"), -SHIP_DAYS))
-    counted = _with_missed(dated, ["order_id", "ship_date"], {"paid": ("P", "day_before", SHIP_DAYS)}, paid)
-    return counted.select("order_id", F.col("ship_date").alias("t"), "n", "fail", (F.col("n") * F.col("fail_paid")).alias("w"))
+    counted = _with_missed(dated.withColumn("copies", F.col("n")), {"paid": ("P", "day_before", SHIP_DAYS)}, paid, ["n", "fail"])
+    return counted.select("order_id", F.col("ship_date").alias("t"), "n", "fail", (F.col("copies") * F.col("fail_paid")).alias("w"))
 
 
 # The window each rule on children sets from the order row: child kind, its start, and its days (None: all before it).
@@ -225,8 +238,11 @@ def _sum_when(kind: str, value: str) -> Column:
 
 
 def order_counts(tables: dict[str, DataFrame], counters: tuple[str, ...] = COUNTERS) -> DataFrame:
-    """One row per distinct order row: its copies, the factors ``f_X`` of its related rows, its
-    customer's sign-up, and the failing rows that ``counters`` need (``fail_<counter>``)."""
+    """Distinct order rows: their copies, the factors ``f_X`` of their related rows, and the failing rows
+    that ``counters`` need (``fail_<counter>``).
+
+    Some rows are followed by parts, which add to their failing rows; ``own`` is 1 for a row and 0 for a part.
+    """
     variants = _order_variants(tables["shop_orders"])
     rules = {name: rule for name, rule in _ORDER_RULES.items() if name in counters}
     with ThreadPoolExecutor() as pool:
@@ -239,9 +255,13 @@ def order_counts(tables: dict[str, DataFrame], counters: tuple[str, ...] = COUNT
         _sum_when("S", "fail").alias("fail_invalid_delivery_date"),
         *[column for kind, _, _ in rules.values() for column in _span(kind, F.col("kind") == kind)],
     )
-    counted = variants.join(customers.result(), "customer_id", "left").join(totals, "order_id", "left")
+    # All that later steps need of a customer is computed before orders are shuffled again.
+    signed_up = (F.coalesce("c_rows", F.lit(0)) * _flag(F.col("signup_date") >= F.col("order_date"))).alias("fail_invalid_signup_dates")
+    ordered = variants.join(customers.result(), "customer_id", "left").select("order_id", "order_date", "o_updated_at", "m", "c_rows", signed_up)
+    counted = ordered.join(totals, "order_id", "left").withColumn("own", F.lit(1).cast("bigint"))
     if rules:
-        counted = _with_missed(counted, ORDER_VARIANT, rules, children.filter("w > 0").select("order_id", "kind", "t", "w"))
+        once = ["own", "fail_invalid_signup_dates", "fail_invalid_product_updated_date", "fail_invalid_delivery_date"]
+        counted = _with_missed(counted, rules, children.filter("w > 0").select("order_id", "kind", "t", "w"), once)
     factors = {"C": "c_rows"} | {kind: f"n_{kind}" for kind in "SLPR"}
     return counted.select("*", *[F.greatest(F.coalesce(n, F.lit(0)), F.lit(1)).alias(f"f_{k}") for k, n in factors.items()])
 
@@ -257,7 +277,7 @@ def counter_columns(counters: tuple[str, ...] = COUNTERS, lo: dt.datetime = PERI
     failing = {
         "invalid_orders": (lambda: _flag(~od.between(_ts(lo), _ts(hi))), "CSLPR"),
         "invalid_orders_updated_at": (lambda: _flag(outside(upd, od, ORDER_UPDATE_DAYS)), "CSLPR"),
-        "invalid_signup_dates": (lambda: F.coalesce("c_rows", F.lit(0)) * _flag(F.col("signup_date") >= od), "SLPR"),
+        "invalid_signup_dates": (None, "SLPR"),
         "invalid_product_creating_date": (None, "CSPR"),
         "invalid_product_updated_date": (None, "CSPR"),
         "invalid_payment_date": (None, "CSLR"),
@@ -268,7 +288,7 @@ def counter_columns(counters: tuple[str, ...] = COUNTERS, lo: dt.datetime = PERI
     sums = []
     for name in counters:
         test, others = failing[name]
-        rows = test() if test else F.coalesce(f"fail_{name}", F.lit(0))
+        rows = F.col("own") * test() if test else F.coalesce(f"fail_{name}", F.lit(0))
         sums.append(F.sum(F.col("m") * rows * _factors(*others)).cast("bigint").alias(name))
     return sums
 

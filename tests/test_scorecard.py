@@ -172,6 +172,20 @@ def test_hot_order_counts_without_building_the_fan_out(spark):
     assert max(rows.values()) > 100_000
 
 
+def test_rows_of_a_single_order_row_are_shuffled_once_to_compare_them(spark):
+    """Points on both sides of a bound are compared with their order row, without sorting them or joining rows back."""
+    at = lambda day: D(2025, 1, day)
+    points = spark.createDataFrame([(i, "P", at(day), 1) for i in (1, 2, 3, None) for day in (1, 4, 9)], "order_id bigint, kind string, t timestamp_ntz, w bigint")
+    spans = points.groupBy("order_id").agg(*V._span("P", F.col("kind") == "P"))
+    missed = lambda given: V._with_missed(spark.createDataFrame(given, "order_id bigint, start timestamp_ntz, own bigint").join(spans, "order_id", "left"), {"late": ("P", "start", 2)}, points, ["own"])
+    sums = lambda df: {tuple(r) for r in df.groupBy("order_id", "start").agg(F.sum("own"), F.sum("fail_late")).collect()}
+    single = missed([(1, at(3), 1), (2, at(20), 1), (4, at(3), 1), (None, at(3), 1), (3, None, 1)])
+    assert sums(single) == {(1, at(3), 1, 2), (2, at(20), 1, 3), (4, at(3), 1, 0), (None, at(3), 1, 0), (3, None, 1, 0)}
+    assert "Window" not in single._jdf.queryExecution().optimizedPlan().toString()
+    several = missed([(1, at(3), 1), (1, at(8), 1), (1, at(8), 1), (2, at(1), 1)])
+    assert sums(several) == {(1, at(3), 1, 2), (1, at(8), 2, 4), (2, at(1), 1, 2)}
+
+
 def test_a_window_splits_points_before_inside_and_after(spark):
     """Both ends of a window belong to it, on its first, last and any other day; other orders and kinds do not count."""
     at = lambda day, hour=0: D(2025, 1, day, hour)
